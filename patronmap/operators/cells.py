@@ -38,7 +38,10 @@ SPENT_PER_PASS = 0.75
 
 @dataclass(frozen=True, eq=False)
 class Cells:
-    """Parallel arrays with an entry per cell. A spread is the mean squared distance from the cell's mean."""
+    """Parallel arrays with an entry per cell. A spread is the mean squared distance from the cell's mean.
+
+    Cells are in the order of their smallest customer id, which floating-point noise in the points cannot change.
+    """
 
     columns: tuple[str, ...]
     group_column: str | None
@@ -123,7 +126,7 @@ def _measure(
             *(F.expr(f"{extreme}(`{name}`) as `{extreme}_{name}`") for extreme in ("min", "max") for name in columns),
         )
     )
-    table = figures.limit(limit + 1).toArrow().sort_by("cell")
+    table = figures.limit(limit + 1).toArrow().sort_by([("first_key", "ascending"), ("cell", "ascending")])
     if table.num_rows > limit:
         raise DataError(f"The points fall into more than {limit:,} groups")
     means, lows, highs = (as_matrix(table[prefix + name] for name in columns) for prefix in ("", "min_", "max_"))

@@ -64,7 +64,7 @@ def label_customers(customers: DataFrame, segments: DataFrame) -> DataFrame:
     return customers.join(segments.select(KEY, "segment"), KEY)
 
 
-def label_transactions(sales: DataFrame, segments: DataFrame, busy: Sequence[int]) -> DataFrame:
+def label_transactions(sales: DataFrame, segments: DataFrame, busy: DataFrame) -> DataFrame:
     """Give the sale lines of labelled customers their segment. ``busy`` comes from ``skew.busy_customers``."""
     return join_by_customer(sales, segments.select(KEY, "segment"), busy).select(*sales.columns, "segment")
 

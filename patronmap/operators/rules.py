@@ -35,6 +35,9 @@ RULE_FEATURES = (
     "tenure_days",
 )
 
+# Among few customers, a handful on the wrong side of a binned threshold can tip a whole subtree.
+EVERY_THRESHOLD_UP_TO = 5000
+
 MAX_SEGMENTS = 100
 ROOT = 1
 
@@ -79,19 +82,20 @@ def fit_rules(
     # MLlib's candidate thresholds depend on the order of the rows, so that order is fixed.
     numbers = [F.col(name).cast("double") for name in columns]
     rows = materialize(labelled.sortWithinPartitions(KEY).select("segment", *numbers))
-    segments = sorted(row.segment for row in collect_at_most(rows.select("segment").distinct(), MAX_SEGMENTS, "segments"))
-    if not segments:
+    sizes = dict(collect_at_most(rows.groupBy("segment").count(), MAX_SEGMENTS, "segments"))
+    if not sizes:
         raise DataError("There are no labelled customers to learn rules from")
-    grown = _recounted(rows, _grow(rows, columns, segments, settings, seed) if len(segments) > 1 else {})
+    grown = _recounted(rows, _grow(rows, columns, sizes, settings, seed) if len(sizes) > 1 else {})
     kept, _ = _pruned(grown, ROOT, settings.complexity * _errors(grown.counts[ROOT]))
     reached = [ROOT, *(child for node in kept for child in (2 * node, 2 * node + 1))]
     return RuleTree(kept, {node: grown.counts[node] for node in reached})
 
 
 def _grow(
-    rows: DataFrame, columns: Sequence[str], segments: list[str], settings: TreeSettings, seed: int
+    rows: DataFrame, columns: Sequence[str], sizes: Mapping[str, int], settings: TreeSettings, seed: int
 ) -> dict[int, Split]:
     """MLlib's splits, under which a value equal to the threshold still goes to the lower side."""
+    segments, customers = sorted(sizes), sum(sizes.values())
     label = (F.array_position(F.lit(segments), F.col("segment")) - 1).cast("double")
     classes = {"ml_attr": {"type": "nominal", "num_vals": len(segments)}}
     assembled = VectorAssembler(inputCols=list(columns), outputCol="features").transform(rows)
@@ -99,7 +103,7 @@ def _grow(
         impurity="gini",
         maxDepth=settings.max_depth,
         minInstancesPerNode=settings.min_leaf,
-        maxBins=settings.max_bins,
+        maxBins=customers if customers <= EVERY_THRESHOLD_UP_TO else settings.max_bins,
         seed=seed,
     )
     model = learner.fit(assembled.select("features", label.alias("label", metadata=classes)))

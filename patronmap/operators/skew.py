@@ -2,38 +2,43 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronmap.session import shuffle_partitions
 from patronmap.sources.schemas import KEY
 
-SMALLEST_BUSY_SHARE = 1e-4
+SLICES_PER_PARTITION = 32
+MAX_SLICES = 100_000
 
 
-def busy_customers(lines: DataFrame) -> list[int]:
-    """Every customer whose lines would fill more than a quarter of a shuffle partition, and maybe a few others.
+def busy_customers(lines: DataFrame) -> DataFrame:
+    """The customers who hold more than one slice of all lines, each with the number of ``slices`` they fill.
 
-    One scan of the id column finds them, in constant memory. There are at most 1 / SMALLEST_BUSY_SHARE.
+    Their shares add up to at most 1, so there are fewer than MAX_SLICES of them. Only the id column is read,
+    and the shares need not be exact: raw lines serve as well as clean ones, and are cheaper to count.
     """
-    share = max(0.25 / shuffle_partitions(lines.sparkSession), SMALLEST_BUSY_SHARE)
-    return sorted(lines.select(KEY).dropna().freqItems([KEY], share).first()[0])
+    slices = min(SLICES_PER_PARTITION * shuffle_partitions(lines.sparkSession), MAX_SLICES)
+    counts = lines.where(F.isnotnull(KEY)).groupBy(KEY).count()
+    filled = F.ceil(F.col("count") / counts.select(F.sum("count")).scalar() * slices).cast("int")
+    return counts.select(KEY, filled.alias("slices")).where(F.col("slices") > 1)
 
 
-def join_by_customer(lines: DataFrame, customers: DataFrame, busy: Sequence[int]) -> DataFrame:
-    """An inner join on the id that spreads the lines of the ``busy`` customers over all partitions.
+def join_by_customer(lines: DataFrame, customers: DataFrame, busy: DataFrame) -> DataFrame:
+    """An inner join on the id in which the lines of each ``busy`` customer are salted into their slices.
 
-    Only their rows of ``customers`` are copied, once per partition. That table grows with the data, so
-    whether it is small enough to broadcast is left to Spark's own size check.
+    Only those customers' rows are copied, once per slice. ``customers`` grows with the data, so whether it is
+    small enough to broadcast is left to Spark's own size check.
     """
-    salts = shuffle_partitions(lines.sparkSession)
-    is_busy = F.col(KEY).isin(list(busy))
-    line_salt = F.pmod(F.hash("invoice_no", "stock_code", "invoice_date", "quantity"), F.lit(salts))
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_busy, salts - 1).otherwise(0)))
+
+    def with_slices(table: DataFrame) -> DataFrame:
+        return table.join(F.broadcast(busy), KEY, "left").fillna({"slices": 1})
+
+    own_slice = F.pmod(F.hash("invoice_no", "stock_code", "invoice_date", "quantity"), F.col("slices"))
+    every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
     return (
-        lines.withColumn("_salt", F.when(is_busy, line_salt).otherwise(0))
-        .join(customers.withColumn("_salt", every_salt), [KEY, "_salt"])
-        .drop("_salt")
+        with_slices(lines)
+        .withColumn("slice", own_slice)
+        .join(with_slices(customers).withColumn("slice", every_slice), [KEY, "slice"])
+        .drop("slice", "slices")
     )

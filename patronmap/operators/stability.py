@@ -46,10 +46,10 @@ def _per_resample(
         cells.locate(drawn)
         .withColumn("resample", F.explode("drawn_in"))
         .groupBy("resample", "cell")
-        .agg(F.count("*").alias("size"), *(F.avg(name).alias(name) for name in cells.columns))
+        .agg(F.min(KEY).alias(KEY), F.count("*").alias("size"), *(F.avg(name).alias(name) for name in cells.columns))
         .repartitionById(tasks, "resample")
         .groupBy("resample")
-        .applyInArrow(lambda summary: cluster(summary.sort_by("cell")), ddl)
+        .applyInArrow(lambda summary: cluster(summary.sort_by(KEY)), ddl)
     )
 
 
@@ -86,10 +86,11 @@ def bootstrap_ward(points: DataFrame, tree: Dendrogram, settings: ClusterSetting
     To test clusters of standardised scores, standardise the points before summarising them.
     """
     cells, k, linkage = tree.cells, settings.k, tree.linkage
-    columns, cell_ids, spreads, original = cells.columns, cells.ids, cells.spreads, tree.clusters(k)
+    columns, spreads, original = cells.columns, cells.spreads, tree.clusters(k)
+    place_of = {cell: place for place, cell in enumerate(cells.ids.tolist())}
 
     def overlap(summary: pa.Table) -> pa.Table:
-        places = np.searchsorted(cell_ids, summary["cell"].to_numpy())
+        places = [place_of[cell] for cell in summary["cell"].to_pylist()]
         means, sizes = as_matrix(summary[name] for name in columns), summary["size"].to_numpy()
         shared = np.zeros((k + 1, k), dtype=np.int64)
         np.add.at(shared, (original[places], cut(agglomerate(means, spreads[places], sizes, linkage), k)), sizes)

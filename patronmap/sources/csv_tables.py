@@ -17,6 +17,8 @@ _DIALECT = {
     "header": "true",
     "quote": '"',
     "escape": '"',
+    # Left unset, this is the NUL character, which the reader would then drop from quoted values.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": "false",

@@ -7,6 +7,8 @@ needs no shuffle and no Python, and works on streams as well.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -57,9 +59,9 @@ def read_delivery_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _computed_once(value: Column) -> Column:
-    """Filters are not pushed through a generator, so they reuse the value and don't parse the record again."""
-    return F.explode(F.array(value))
+def _computed_once(values: Iterable[Column]) -> Column:
+    """Filters are not pushed through a generator, so they reuse its columns and don't parse the record again."""
+    return F.inline(F.array(F.struct(*values)))
 
 
 def _split_record(text: Column) -> Column:
@@ -73,9 +75,9 @@ def _field_value(field: Column) -> Column:
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
 
 
-def _typed_values() -> Column:
+def _typed_values() -> list[Column]:
     """The eight values in their declared types; null where the text doesn't fit."""
-    text = {name: F.col(f"text.{name}") for name in LINE_COLUMNS}
+    text = {name: F.col(f"sent_{name}") for name in LINE_COLUMNS}
     date = text["invoice_date"]
     castable = {
         **text,
@@ -86,17 +88,17 @@ def _typed_values() -> Column:
         "unit_price": F.when(text["unit_price"].rlike(PLAIN_DECIMAL), text["unit_price"]),
         "customer_id": F.nullif(F.regexp_extract(text["customer_id"], CUSTOMER_ID, 1), F.lit("")),
     }
-    return F.struct(*(castable[name].try_cast(kind).alias(name) for name, kind in INVOICE_LINES.types.items()))
+    return [castable[name].try_cast(kind).alias(name) for name, kind in INVOICE_LINES.types.items()]
 
 
 def _reject_reason() -> Column:
     return (
-        F.when(F.isnull("fields"), "stray_quotes")
-        .when(F.size("fields") != len(LINE_COLUMNS), "wrong_field_count")
-        .when(F.isnull("line.invoice_no"), "missing_invoice_no")
-        .when(F.isnull("line.invoice_date"), "bad_invoice_date")
-        .when(F.isnotnull("text.quantity") & F.isnull("line.quantity"), "bad_quantity")
-        .when(F.isnotnull("text.unit_price") & F.isnull("line.unit_price"), "bad_unit_price")
+        F.when(F.isnull("field_count"), "stray_quotes")
+        .when(F.col("field_count") != len(LINE_COLUMNS), "wrong_field_count")
+        .when(F.isnull("invoice_no"), "missing_invoice_no")
+        .when(F.isnull("invoice_date"), "bad_invoice_date")
+        .when(F.isnotnull("sent_quantity") & F.isnull("quantity"), "bad_quantity")
+        .when(F.isnotnull("sent_unit_price") & F.isnull("unit_price"), "bad_unit_price")
     )
 
 
@@ -107,14 +109,14 @@ def parse_records(exports: DataFrame) -> DataFrame:
     id that isn't a number makes the line a guest's and doesn't reject it.
     """
     require_columns(exports, INVOICE_EXPORTS.columns, INVOICE_EXPORTS.name)
-    values = (_field_value(F.get("fields", place)).alias(name) for place, name in enumerate(LINE_COLUMNS))
+    values = (_field_value(F.get("fields", place)).alias(f"sent_{name}") for place, name in enumerate(LINE_COLUMNS))
     return (
         exports.where(F.col("line_no") != 1)
         .withColumn("record", drop_invalid_utf8(F.col("raw_line")))
         .withColumn("fields", _split_record(F.col("record")))
-        .withColumn("text", _computed_once(F.struct(*values)))
-        .withColumn("line", _computed_once(_typed_values()))
-        .select(*INVOICE_EXPORTS.columns, "line.*", _reject_reason().alias("reject_reason"))
+        .select(*INVOICE_EXPORTS.columns, F.array_size("fields").alias("field_count"), _computed_once(values))
+        .select("*", _computed_once(_typed_values()))
+        .select(*INVOICE_EXPORTS.columns, *LINE_COLUMNS, _reject_reason().alias("reject_reason"))
     )
 
 

@@ -1,11 +1,16 @@
 """The Spark session and the folders of tables that the tests share."""
 
 import os
+import shutil
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from patronmap.session import CHECKPOINT_SETTING, session_builder
 from patronmap.sources.store import TableStore
+from tests.samples import ODD_LINES, ODD_RECORDS, delivery, invoice_lines
 
 
 @pytest.fixture(scope="session")
@@ -15,6 +20,7 @@ def spark(tmp_path_factory):
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:+UseTransparentHugePages")
         .config(CHECKPOINT_SETTING, str(tmp_path_factory.mktemp("shared")))
         .getOrCreate()
     )
@@ -37,6 +43,39 @@ def large_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark, tiny_dir, tmp_path_factory):
+    """Awkward lines and records, and customer tables with heavy ties, debts, a constant feature and lone labels."""
+    folder = tmp_path_factory.mktemp("odd")
+    pq.write_table(invoice_lines(spark, ODD_LINES).toArrow(), folder / "invoice_lines.parquet")
+    pq.write_table(delivery(spark, ODD_RECORDS).toArrow(), folder / "invoice_exports.parquet")
+    shutil.copy(f"{tiny_dir}/saved_models.parquet", folder)
+
+    def altered(name, **cycles):
+        table = pq.read_table(f"{tiny_dir}/{name}.parquet")
+        for column, values in cycles.items():
+            place = table.schema.get_field_index(column)
+            cycled = np.resize(np.array(values, dtype=object), table.num_rows)
+            table = table.set_column(place, column, pa.array(cycled, table.schema.types[place]))
+        pq.write_table(table, folder / f"{name}.parquet")
+
+    altered(
+        "stored_features",
+        customer_id=range(1, 1000),
+        net_monetary=[0.0, 0.0, -1.0, -250.5, -0.5, 12.5, 12.5, 1e6, 0.0, 7.0, 1742.5],
+        return_value_rate=[0.1],
+        country=["Other", "Other", "spain", "Spain", "Spain ", "Ørn", "", "A", "B", "C"],
+    )
+    altered("stored_scores", customer_id=range(4, 1000), pc1=[9.5, -1.0, 0.0, -0.0, 2.25, 9.5, 0.5])
+    altered("stored_segments", customer_id=range(5, 1000), segment=["a", "Z", *"ABCAC" * 50])
+    altered(
+        "new_customers",
+        customer_id=[None, 7, 7, *range(10, 60)],
+        log_recency=[1.0, 2.0, 3.0, np.nan, None, np.inf, -np.inf, 4.0, 5.0],
+    )
+    return str(folder)
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return TableStore(spark, str(tmp_path / "store"))

@@ -1,10 +1,13 @@
-"""Comparing tables regardless of the order of their rows."""
+"""Reading results, and the assertions that several test modules share."""
 
 import math
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
+
+from tests import brute_force
 
 
 def as_arrow(table):
@@ -44,3 +47,39 @@ def run_sql(sql, data_dir):
 
 def assert_matches_sql(result, sql, data_dir):
     assert_same_table(result, run_sql(sql, data_dir))
+
+
+def frame(table, *order):
+    """A table in pandas, in a fixed order."""
+    return as_arrow(table).to_pandas().sort_values(list(order or ["customer_id"]), ignore_index=True)
+
+
+def read_frame(data_dir, name):
+    return frame(pq.read_table(f"{data_dir}/{name}.parquet"))
+
+
+def rows(table):
+    """A table's rows as sorted tuples."""
+    return sorted(map(tuple, table.collect()), key=lambda row: [(value is not None, value) for value in row])
+
+
+def stored(store, name):
+    """A written table, read without any of the library's help."""
+    return store.spark.read.parquet(store.path(name))
+
+
+def physical_plan(table):
+    return table._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_good_kmeans(points, labels, k=3):
+    """There are k clusters, they are about the tightest possible, and they have settled."""
+    assert len(set(labels)) == k
+    assert brute_force.within_ss(points, labels) <= 1.005 * brute_force.lowest_within_ss(points, k)
+    assert brute_force.share_nearest_own_mean(points, labels) > 0.995
+
+
+def assert_named_by_spend(customers, label):
+    medians = customers.groupby(label).net_monetary.median()
+    assert medians.index.tolist() == ["A", "B", "C"]
+    assert medians.is_monotonic_decreasing

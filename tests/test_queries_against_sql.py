@@ -87,3 +87,6 @@ QUERIES_AND_SQL = [
 class TestAgainstSql:
     def test_on_the_sample_tables(self, spark, small_dir, query, sql):
         assert_matches_sql(query(spark, small_dir), sql, small_dir)
+
+    def test_on_odd_rows(self, spark, odd_dir, query, sql):
+        assert_matches_sql(query(spark, odd_dir), sql, odd_dir)
