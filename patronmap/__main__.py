@@ -11,9 +11,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from patronmap.config import DEFAULTS, Settings, load_settings
-from patronmap.errors import DataError, MissingInputError, RunFailedError
-from patronmap.plans.deliveries import ingest_deliveries, merge_deliveries
-from patronmap.plans.end_to_end import fail_on, open_stores, run_all, write_checks, write_reports
+from patronmap.errors import JobError
+from patronmap.plans.deliveries import LAST_DELIVERY, ingest_deliveries, merge_deliveries
+from patronmap.plans.end_to_end import fail_on, run_all, write_checks, write_reports
 from patronmap.plans.fit import fit_segmentation
 from patronmap.plans.prepare import prepare_customer_features
 from patronmap.plans.score import score_from_invoices, score_new_customers
@@ -21,6 +21,7 @@ from patronmap.session import session_builder
 from patronmap.sources.exports import read_delivery_files
 from patronmap.sources.model_store import load_model
 from patronmap.sources.schemas import INVOICE_EXPORTS, INVOICE_LINES, NEW_CUSTOMERS
+from patronmap.sources.store import open_stores
 from patronmap.streaming import jobs as streams
 from patronmap.streaming.tables import read_stream
 
@@ -66,7 +67,7 @@ def settings_from(arguments: argparse.Namespace) -> Settings:
 def run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run one job to its end."""
     settings = settings_from(arguments)
-    inputs, output = open_stores(spark, settings)
+    inputs, output = open_stores(spark, settings.paths)
     rules, version = settings.cleaning, arguments.model_version
 
     def exports() -> DataFrame:
@@ -88,7 +89,7 @@ def run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
         case "score-invoices":
             score_from_invoices(inputs.read(INVOICE_LINES), load_model(output, version), output, rules)
         case "ingest":
-            ingest_deliveries(exports(), output)
+            ingest_deliveries(exports(), output.folder(LAST_DELIVERY))
         case "merge":
             merge_deliveries(exports(), output, settings)
         case "stream-lines":
@@ -102,11 +103,11 @@ def run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Returns the exit status: 1 if the data, a missing input or a failed check stopped the job."""
+    """Returns the exit status: 1 if a setting, the data, a missing input or a failed check stopped the job."""
     arguments = parse_arguments(argv)
     try:
         run_job(session_builder(f"patronmap {arguments.job}").getOrCreate(), arguments)
-    except (DataError, MissingInputError, RunFailedError) as error:
+    except JobError as error:
         logging.getLogger("patronmap").error("%s", error)
         return 1
     return 0

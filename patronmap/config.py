@@ -7,6 +7,8 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field, fields, is_dataclass, replace
 from typing import Any
 
+from patronmap.errors import SettingsError
+
 # Stock codes of postage, discounts, fees and manual adjustments, which are not products.
 NON_PRODUCT_CODES = ("POST", "D", "C2", "M", "BANK CHARGES", "AMAZONFEE", "DOT", "CRUK", "PADS", "B")
 
@@ -27,7 +29,7 @@ CAMPAIGN_PERSONAS = {"A": "Wholesale-leaning regulars", "B": "Engaged retail", "
 
 def _require(holds: bool, message: str) -> None:
     if not holds:
-        raise ValueError(message)
+        raise SettingsError(message)
 
 
 @dataclass(frozen=True)
@@ -117,6 +119,7 @@ class ClusterSettings:
             min(self.starts, self.max_iterations, self.resamples, self.gap_set_starts) >= 1,
             "starts, iterations and resamples must be at least 1",
         )
+        _require(self.seed >= 0, "seed must not be negative")
         _require(self.gap_sets >= 2, "gap_sets must be at least 2")
 
 

@@ -1,13 +1,21 @@
 """The errors that stop a job."""
 
 
-class DataError(ValueError):
+class JobError(Exception):
+    """A job cannot go on, for a reason that its message explains to the user."""
+
+
+class SettingsError(JobError, ValueError):
+    """A setting is unknown, missing or out of range."""
+
+
+class DataError(JobError, ValueError):
     """A table breaks a rule that the job depends on."""
 
 
-class MissingInputError(FileNotFoundError):
+class MissingInputError(JobError, FileNotFoundError):
     """A table or model that the job needs has not been written."""
 
 
-class RunFailedError(RuntimeError):
+class RunFailedError(JobError):
     """A run went through all of its stages, but a report or a final check failed."""

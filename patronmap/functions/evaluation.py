@@ -1,0 +1,15 @@
+"""Control over how often Spark evaluates a costly expression."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def computed_once(*named_values: Column) -> Column:
+    """Select this to get the named columns behind a generator, which filters are not pushed through.
+
+    A pushed filter gets its own copy of every expression that it depends on. For a chain of steps that each
+    use the last one several times, such as parsing or a binary search, those copies multiply.
+    """
+    return F.inline(F.array(F.struct(*named_values)))

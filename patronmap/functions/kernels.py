@@ -22,12 +22,17 @@ def as_matrix(columns: Iterable[pa.Array | pa.ChunkedArray]) -> np.ndarray:
     return np.array([column.to_numpy(zero_copy_only=False) for column in columns], dtype=float).T
 
 
+def rows_where(points: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The chosen rows, still stored column by column, which is how the other steps read them."""
+    return points.T.take(np.flatnonzero(chosen), axis=1).T
+
+
 def nearest(points: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each point's nearest centre, from 0, and its squared distance. It agrees with the SQL form to the bit."""
-    labels, best = np.zeros(len(points), dtype=np.int32), np.full(len(points), np.inf)
+    labels, best = np.zeros(len(points), dtype=np.intp), np.full(len(points), np.inf)
     for label, center in enumerate(centers):
         distance = sum((points[:, axis] - origin) ** 2 for axis, origin in enumerate(center))
-        np.putmask(labels, distance < best, label)
+        np.maximum(labels, (distance < best) * label, out=labels)
         np.minimum(best, distance, out=best)
     return labels, best
 
@@ -37,10 +42,23 @@ def sums_by_label(labels: np.ndarray, k: int, columns: Iterable[np.ndarray]) ->
     return np.array([np.bincount(labels, column, k) for column in columns], dtype=float).T
 
 
+def is_drawn(ids: np.ndarray, resample: int, seed: int, chance: float) -> np.ndarray:
+    """Which customers a resample holds. The SplitMix64 hash of the id decides, so nothing needs storing."""
+    mixed = ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    mixed += np.random.SeedSequence([seed, resample]).generate_state(1, np.uint64)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        mixed ^= mixed >> np.uint64(shift)
+        mixed *= np.uint64(factor)
+    return mixed < np.uint64(chance * 2**64)
+
+
 def weighted_kmeans(
-    points: np.ndarray, weights: np.ndarray, k: int, max_iterations: int, random: np.random.Generator
+    points: np.ndarray, weights: np.ndarray, k: int, iterations: int, random: np.random.Generator, movers: float = 0
 ) -> tuple[float, np.ndarray]:
-    """The cost and centres of one k-means++ start (Arthur and Vassilvitskii 2007), run until it settles."""
+    """The cost and centres of one k-means++ start (Arthur and Vassilvitskii 2007).
+
+    Lloyd's steps follow until one of them reassigns at most ``movers`` points.
+    """
     origin = points[weights.argmax()]
     points = points - origin
     centers, gaps, chances = np.empty((k, points.shape[1])), np.inf, weights
@@ -50,11 +68,13 @@ def weighted_kmeans(
         gaps = np.minimum(gaps, ((points - centers[label]) ** 2).sum(axis=1))
         chances = weights * gaps
 
-    weighted, labels = [weights, *(points.T * weights)], None
+    weighted, labels = [weights, *(points.T * weights)], -1
     extended = np.column_stack([points, np.ones(len(points))])
-    for _ in range(max_iterations):
-        earlier, labels = labels, (extended @ np.vstack([-2 * centers.T, (centers**2).sum(axis=1)])).argmin(axis=1)
-        if np.array_equal(earlier, labels):
+    for _ in range(iterations):
+        # A point's own squared length is the same for every centre, so it can be left out of the comparison.
+        closeness = extended @ np.vstack([-2 * centers.T, (centers**2).sum(axis=1)])
+        earlier, labels = labels, closeness.argmin(axis=1)
+        if np.count_nonzero(earlier != labels) <= movers:
             break
         sums = sums_by_label(labels, k, weighted)
         np.divide(sums[:, 1:], sums[:, :1], out=centers, where=sums[:, :1] > 0)

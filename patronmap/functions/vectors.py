@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -20,6 +21,11 @@ def _offset(column: str, origin: float) -> str:
     return f"({_name(column)} - {_number(origin)})"
 
 
+def number_array(values: Sequence, ddl: str = "array<double>") -> Column:
+    """A long array as a single literal. ``F.lit`` would call the JVM, and grow the plan, once per element."""
+    return F.from_json(F.lit(json.dumps(values)), ddl)
+
+
 def product_sums(columns: Sequence[str], center: Sequence[float]) -> Column:
     """An aggregate: the lower triangle of the sums of products of the centred columns, as nested arrays."""
     offsets = [_offset(name, origin) for name, origin in zip(columns, center, strict=True)]
@@ -35,17 +41,12 @@ def projection(
     return F.expr(" + ".join(f"{_offset(name, c)} / {_number(s)} * {_number(w)}" for name, c, s, w in terms))
 
 
-def squared_distances(columns: Sequence[str], centers: Sequence[Sequence[float]]) -> Column:
-    """An array with the squared Euclidean distance from the row to each centre."""
+def nearest_centroid(columns: Sequence[str], centers: Sequence[Sequence[float]]) -> Column:
+    """The position, from 1, of the centre at the least Euclidean distance from the row. The first wins a tie."""
 
     def squared_distance(center: Sequence[float]) -> str:
         offsets = [_offset(name, origin) for name, origin in zip(columns, center, strict=True)]
         return " + ".join(f"{offset} * {offset}" for offset in offsets)
 
-    return F.expr(f"array({', '.join(squared_distance(center) for center in centers)})")
-
-
-def nearest_centroid(columns: Sequence[str], centers: Sequence[Sequence[float]]) -> Column:
-    """The position, from 1, of the centre nearest to the row. The first one wins a tie."""
-    distances = squared_distances(columns, centers)
-    return F.array_position(distances, F.array_min(distances)).cast("int")
+    distances = f"array({', '.join(map(squared_distance, centers))})"
+    return F.expr(f"int(array_position({distances}, array_min({distances})))")

@@ -7,7 +7,7 @@ each distinct point is a cell of its own and the results are exact.
 
 The boxes adapt to the data. Each pass is one Spark aggregation that measures the current cells. Those that
 are too coarse for their weight are then cut by a finer grid, so neither outliers nor dense clumps spoil the
-resolution. The cuts depend only on counts and extremes, never on the order or partitioning of the rows.
+resolution. The cuts don't depend on the order or the partitioning of the rows.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from patronmap.functions.kernels import as_matrix
 from patronmap.small_tables import small_table
 from patronmap.sources.schemas import KEY
 
-# What the cells keep small: the sum over all points of their cell's diameter, to this power.
+# What the cells keep small: the sum over all points of their cell's radius, to this power.
 FOR_MEAN_DISTANCES = 1
 FOR_SUMS_OF_SQUARES = 2
 FOR_EXTREMES = 16
@@ -82,6 +82,7 @@ def summarise_points(
     """Summarise the points in at most ``max_cells`` cells, or in that many for each value of ``group_column``."""
     cells = _measure(points, tuple(columns), group_column, (), MAX_GROUPS)
     limit = len(cells) * max_cells
+    corner_and_widths = [f"_{part}_{name} double" for part in ("low", "width") for name in columns]
     for _ in range(MAX_PASSES):
         cuts = [
             cut
@@ -90,7 +91,7 @@ def summarise_points(
         ]
         if not cuts:
             break
-        grid = small_table(points.sparkSession, cuts, "cell bigint, _low array<double>, _width array<double>")
+        grid = small_table(points.sparkSession, cuts, f"cell bigint, {', '.join(corner_and_widths)}")
         cells = _measure(points, cells.columns, group_column, (*cells.grids, grid), limit)
     return cells
 
@@ -103,11 +104,8 @@ def cell_statistics(columns: Sequence[str]) -> list[Column]:
 
 def _locate(points: DataFrame, columns: Sequence[str], group_column: str | None, grids: Sequence[DataFrame]) -> DataFrame:
     # On an axis of width 0, every distinct value is a box of its own.
-    boxes = ", ".join(
-        f"if(_width[{axis}] > 0, floor((`{name}` - _low[{axis}]) / _width[{axis}]), `{name}`)"
-        for axis, name in enumerate(columns)
-    )
-    finer = F.expr(f"if(_low is null, cell, xxhash64(cell, {boxes}))").alias("cell")
+    boxes = ", ".join(f"if(_width_{x} > 0, floor(({x} - _low_{x}) / _width_{x}), {x})" for x in columns)
+    finer = F.expr(f"if(_low_{columns[0]} IS NULL, cell, xxhash64(cell, {boxes})) AS cell")
     located = points.withColumn("cell", F.xxhash64(group_column or F.lit(0)))
     for grid in grids:
         located = located.join(F.broadcast(grid), "cell", "left").select(*points.columns, finer)
@@ -155,9 +153,10 @@ def _plan_cuts(cells: Cells, chosen: np.ndarray, max_cells: int, power: int) ->
     if sizes.sum() - len(sizes) <= free:
         parts = np.full(extents.shape, np.inf)
     else:
-        # The cuts per axis that minimise the sum of size * diameter ** power are in these proportions.
+        # The cuts per axis that minimise the sum of size * radius ** power are in these proportions.
         diameters, dimensions = np.linalg.norm(extents, axis=1), extents.shape[1]
-        fineness = sizes ** (1 / (dimensions + power)) * diameters ** (power / (dimensions + power))
+        radii = np.sqrt(cells.spreads[divisible]) if power <= FOR_SUMS_OF_SQUARES else diameters / 2
+        fineness = sizes ** (1 / (dimensions + power)) * radii ** (power / (dimensions + power))
         fineness /= fineness.max()
         if max_cells / (fineness**dimensions).sum() < COARSE_SHARE:
             return []
@@ -165,9 +164,8 @@ def _plan_cuts(cells: Cells, chosen: np.ndarray, max_cells: int, power: int) ->
     boxes = parts.prod(axis=1)
     # A cell that would get a box per point is dissolved into its points. The margin keeps maxima inside the grid.
     widths = np.where((boxes >= sizes)[:, None], 0.0, extents / parts * (1 + 1e-9))
-    cut = boxes > 1
-    ids, lows = cells.ids[divisible], cells.lows[divisible]
-    return list(zip(ids[cut].tolist(), lows[cut].tolist(), widths[cut].tolist(), strict=True))
+    ids, grids = cells.ids[divisible][boxes > 1], np.hstack([cells.lows[divisible], widths])[boxes > 1]
+    return [(cell, *grid) for cell, grid in zip(ids.tolist(), grids.tolist(), strict=True)]
 
 
 def _finest_affordable(proportions: np.ndarray, sizes: np.ndarray, allowance: float) -> np.ndarray:

@@ -22,7 +22,9 @@ WEEKDAY_NAMES = tuple(day.name.title() for day in calendar.Day)
 def is_product(rules: CleaningRules = DEFAULTS.cleaning) -> Column:
     """False for postage, fees and the like, in any letter case. A line without a code is a product."""
     codes = [code.upper() for code in rules.non_product_codes]
-    return F.isnull("stock_code") | ~F.upper("stock_code").isin(codes)
+    # Most product codes start with a digit and sort before every listed code, which spares upper-casing them.
+    sorts_first = F.col("stock_code") < min(["a", *codes])[:1]
+    return F.isnull("stock_code") | sorts_first | ~F.upper("stock_code").isin(codes)
 
 
 def is_cancellation(rules: CleaningRules = DEFAULTS.cleaning) -> Column:
@@ -47,7 +49,8 @@ def fill_descriptions(lines: DataFrame, rules: CleaningRules = DEFAULTS.cleaning
 
 def fill_gaps(lines: DataFrame, rules: CleaningRules = DEFAULTS.cleaning) -> DataFrame:
     """Give gaps one form each: the standard wording for a description, and null for a NaN or infinite price."""
-    price = F.when(is_finite("unit_price"), F.col("unit_price"))
+    # Adding zero turns -0.0 into 0.0, which a stream's state would otherwise keep apart.
+    price = F.when(is_finite("unit_price"), F.col("unit_price") + 0.0)
     return fill_descriptions(lines, rules).withColumn("unit_price", price)
 
 

@@ -61,12 +61,7 @@ def _pearson(table: DataFrame, means: dict[str, float]) -> DataFrame:
 
 def _spearman(table: DataFrame, means: dict[str, float]) -> DataFrame:
     above_middle_rank = F.col("smaller") + (F.col("tied") - F.col("present")) / 2
-    ranks = (
-        tied_ranks(table, KEY, list(means))
-        .groupBy(KEY)
-        .agg(*(F.max(F.when(F.col("feature") == name, above_middle_rank)).alias(name) for name in means))
-    )
-    return _pearson(ranks, dict.fromkeys(means, 0.0))
+    return _pearson(tied_ranks(table, KEY, list(means), above_middle_rank), dict.fromkeys(means, 0.0))
 
 
 def correlation_blocks(matrix: DataFrame) -> DataFrame:

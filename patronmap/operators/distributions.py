@@ -177,7 +177,6 @@ def rfm_quintiles(features: DataFrame) -> DataFrame:
     """
     # Negating recency makes a larger value the better one on all three measures.
     measures = {"r_score": -F.col("recency"), "f_score": F.col("frequency"), "m_score": F.col("net_monetary")}
-    ranks = tied_ranks(features.withColumns(measures), KEY, list(measures))
     score = F.expr("1 + (5 * smaller) div present").cast("int")
-    scores = ranks.groupBy(KEY).agg(*(F.max(F.when(F.col("feature") == name, score)).alias(name) for name in measures))
+    scores = tied_ranks(features.withColumns(measures), KEY, list(measures), score)
     return scores.withColumn("rfm_cell", F.concat(*(F.col(name).cast("string") for name in measures)))

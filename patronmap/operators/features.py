@@ -43,9 +43,9 @@ LOGGED_COLUMNS = (
 )
 
 
-def snapshot_after(table: DataFrame, column: str) -> Column:
-    """The moment from which recency is counted: 24 hours after the table's latest sale."""
-    return table.select(F.max(column) + F.expr("INTERVAL 24 HOURS")).scalar()
+def latest_snapshot() -> Column:
+    """An aggregate over customers: the moment from which recency is counted, 24 hours after the latest sale."""
+    return F.max("last_purchase") + F.expr("INTERVAL 24 HOURS")
 
 
 def order_totals(sales: DataFrame) -> DataFrame:
@@ -62,19 +62,27 @@ def order_averages(orders: DataFrame) -> DataFrame:
     )
 
 
+def _orders_and_spend(sales: DataFrame) -> DataFrame:
+    return sales.groupBy(KEY).agg(
+        F.max("invoice_date").alias("last_purchase"),
+        F.count_distinct("invoice_no").alias("frequency"),
+        F.sum("amount").alias("gross_monetary"),
+    )
+
+
+def with_recency(customers: DataFrame, snapshot: datetime | None = None) -> DataFrame:
+    """Add the snapshot, by default 24 hours after the latest last_purchase, and the whole days up to it."""
+    if snapshot is None:
+        moment = customers.select(latest_snapshot()).scalar()
+    else:
+        moment = F.lit(snapshot.isoformat()).cast("timestamp_ntz")
+    return customers.withColumn("snapshot", moment).withColumn("recency", whole_days_between("last_purchase", "snapshot"))
+
+
 def rfm(sales: DataFrame) -> DataFrame:
     """Per customer: the snapshot, whole days since the last purchase, distinct invoices and gross spend."""
-    return (
-        sales.groupBy(KEY)
-        .agg(
-            F.max("invoice_date").alias("last_purchase"),
-            F.count_distinct("invoice_no").alias("frequency"),
-            F.sum("amount").alias("gross_monetary"),
-        )
-        .withColumn("snapshot", snapshot_after(sales, "invoice_date"))
-        .withColumn("recency", whole_days_between("last_purchase", "snapshot"))
-        .select(KEY, "snapshot", "recency", "frequency", "gross_monetary")
-    )
+    customers = with_recency(materialize(_orders_and_spend(sales)))
+    return customers.select(KEY, "snapshot", "recency", "frequency", "gross_monetary")
 
 
 def line_averages(sales: DataFrame) -> DataFrame:
@@ -144,7 +152,7 @@ def net_and_return_rates(totals: DataFrame) -> DataFrame:
 
 def customer_returns(sales: DataFrame, cancellations: DataFrame) -> DataFrame:
     """Returns, net spend and return rates of every customer who cancelled, whether or not they bought."""
-    purchases = rfm(sales).select(KEY, "frequency", "gross_monetary")
+    purchases = _orders_and_spend(sales).drop("last_purchase")
     totals = return_totals(cancellations).join(purchases, KEY, "left")
     return net_and_return_rates(totals.fillna(0, ["frequency", "gross_monetary"]))
 
@@ -184,14 +192,8 @@ def features_from_totals(
     The price cap and the snapshot are the two figures that depend on all customers. Pass them to put new
     customers on the footing of an earlier table. The totals are materialized, so the lines are read once.
     """
-    totals = materialize(totals)
-    if snapshot is None:
-        moment = snapshot_after(totals, "last_purchase")
-    else:
-        moment = F.lit(snapshot.isoformat()).cast("timestamp_ntz")
-    measures = net_and_return_rates(purchase_ratios(totals))
-    capped = winsorize(measures, "avg_unit_price", winsor_quantile, price_cap)
-    logged = log_features(capped.withColumn("recency", whole_days_between("last_purchase", moment)))
+    measures = net_and_return_rates(purchase_ratios(with_recency(materialize(totals), snapshot)))
+    logged = log_features(winsorize(measures, "avg_unit_price", winsor_quantile, price_cap))
     copies = {"monetary": F.col("gross_monetary"), "log_monetary": F.col("log_gross_monetary")}
     return logged.withColumns(copies).select(*FEATURES.columns)
 

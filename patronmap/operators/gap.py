@@ -37,14 +37,14 @@ def uniform_dispersion(
     """Per k: expected_log_w, the mean log dispersion of the uniform sets, and its standard_error."""
     extents, size = principal_extents(points, cells), min(cells.points, settings.gap_set_points)
     seed, starts, iterations = settings.seed, settings.gap_set_starts, settings.max_iterations
-    ks = [k for k in ks if k < size]
+    ks, movers = [k for k in ks if k < size], settings.settled_share * size
 
     def cluster_uniform_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number in (number for batch in batches for number in batch["id"].to_pylist()):
             random = np.random.default_rng([seed, number])
             uniform = (random.random((len(extents), size)) * extents[:, None]).T
             for k in ks:
-                tries = [weighted_kmeans(uniform, np.ones(size), k, iterations, random) for _ in range(starts)]
+                tries = [weighted_kmeans(uniform, np.ones(size), k, iterations, random, movers) for _ in range(starts)]
                 labels, _ = nearest(uniform, min(tries, key=lambda found: found[0])[1])
                 dispersion = 0.0
                 for members in (uniform[labels == label] for label in np.unique(labels)):

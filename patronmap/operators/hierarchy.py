@@ -78,8 +78,11 @@ def merges_by_linkage(spark: SparkSession, trees: Sequence[Dendrogram]) -> DataF
     return reduce(DataFrame.union, tops)
 
 
-def hierarchical_labels(points: DataFrame, tree: Dendrogram, k: int, name: str = "raw_cluster") -> DataFrame:
-    """Cut the tree into ``k`` clusters and add every point's cluster under ``name``."""
-    rows = zip(tree.cells.ids.tolist(), tree.clusters(k).tolist(), strict=True)
-    clusters = small_table(points.sparkSession, rows, f"cell bigint, {name} int")
-    return tree.cells.locate(points).join(F.broadcast(clusters), "cell", "left").drop("cell")
+def hierarchical_labels(points: DataFrame, k: int, **trees: Dendrogram) -> DataFrame:
+    """Cut each tree into ``k`` clusters, and add every point's cluster in a column named like its argument."""
+    for cells in dict.fromkeys(tree.cells for tree in trees.values()):
+        cuts = {name: tree.clusters(k).tolist() for name, tree in trees.items() if tree.cells is cells}
+        ddl = "cell bigint, " + ", ".join(f"{name} int" for name in cuts)
+        clusters = small_table(points.sparkSession, zip(cells.ids.tolist(), *cuts.values(), strict=True), ddl)
+        points = cells.locate(points).join(F.broadcast(clusters), "cell", "left").drop("cell")
+    return points

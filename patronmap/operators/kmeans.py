@@ -7,9 +7,9 @@ points, and one scan advances every model. The same points and seed give the sam
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +18,15 @@ from pyspark.sql import functions as F
 
 from patronmap.config import DEFAULTS, ClusterSettings
 from patronmap.errors import DataError
-from patronmap.functions.kernels import as_matrix, nearest, sums_by_label, weighted_kmeans
-from patronmap.functions.vectors import nearest_centroid, squared_distances
+from patronmap.functions.kernels import as_matrix, nearest, rows_where, sums_by_label, weighted_kmeans
+from patronmap.functions.vectors import nearest_centroid
 from patronmap.operators.cells import Cells, summarise_points
 from patronmap.small_tables import small_table
 from patronmap.sources.schemas import KEY
 
+# Given a batch of customer ids and a model's number, says which of those customers the model is fitted on.
+Members = Callable[[np.ndarray, int], np.ndarray]
+
 
 @dataclass(frozen=True, eq=False)
 class KMeansFit:
@@ -111,78 +114,79 @@ def refine(
     columns: Sequence[str],
     starts: Mapping[int, np.ndarray],
     settings: ClusterSettings = DEFAULTS.clustering,
-    member_of: str | None = None,
+    members: Members | None = None,
 ) -> dict[int, KMeansFit]:
     """Run Lloyd's algorithm over all points for several numbered models, until each has settled.
 
-    If ``member_of`` names an array column, a point counts only for the models that it lists.
+    A fit is kept only once the following pass has shown that moving the centres to the means reassigns at
+    most ``settings.settled_share`` of the points. The centre of an empty cluster jumps to the worst-served point.
     """
     fits: dict[int, KMeansFit] = {}
     moving = dict(starts)
     for _ in range(settings.max_iterations):
         if not moving:
             break
-        earlier = {model: fits[model].centers for model in moving if model in fits}
-        for model, (fit, moved) in _lloyd_pass(points, tuple(columns), moving, earlier, member_of).items():
+        earlier = {model: fits[model].centers for model in moving if model in fits and fits[model].sizes.all()}
+        for model, (fit, moved, worst_served) in _lloyd_pass(points, tuple(columns), moving, earlier, members).items():
             del moving[model]
-            if model in fits and fits[model].sizes.all() and moved <= settings.settled_share * fit.sizes.sum():
+            if model in earlier and moved <= settings.settled_share * fit.sizes.sum():
                 continue
             fits[model] = fit
             if not fit.sizes.all() and fit.wcss > 0:
-                members = points.where(F.array_contains(member_of, model)) if member_of else points
-                moving[model] = _with_empty_center_moved(members, fit)
+                moving[model] = fit.centers.copy()
+                moving[model][fit.sizes.argmin()] = worst_served
             elif fit.within_ss.sum() < fit.wcss * (1 - 1e-14):
                 moving[model] = fit.means
     return dict(sorted(fits.items()))
 
 
-def _with_empty_center_moved(points: DataFrame, fit: KMeansFit) -> np.ndarray:
-    distance = F.array_min(squared_distances(fit.columns, fit.centers))
-    centers = fit.centers.copy()
-    centers[fit.sizes.argmin()] = points.orderBy(distance.desc(), KEY).select(*fit.columns).first()[:]
-    return centers
-
-
 def _lloyd_pass(
     points: DataFrame,
     columns: tuple[str, ...],
     models: Mapping[int, np.ndarray],
     earlier: Mapping[int, np.ndarray],
-    member_of: str | None,
-) -> dict[int, tuple[KMeansFit, int]]:
-    """Each model's clusters, and how many points lay in another cluster under its ``earlier`` centres."""
+    members: Members | None,
+) -> dict[int, tuple[KMeansFit, int, list[float]]]:
+    """Per model: its clusters, the points that its ``earlier`` centres assigned otherwise, and its worst-served point.
+
+    Every task sends one row of sums per model and cluster, however many points it holds.
+    """
     measures = ["size", "cost", "moved", *(f"pull_{axis}" for axis in range(len(columns)))]
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = {model: np.zeros((len(centers), len(measures))) for model, centers in models.items()}
+        worst = dict.fromkeys(models, [0.0])
         for batch in batches:
-            own = everyone = as_matrix(batch[name] for name in columns)
-            if member_of:
-                listed = np.zeros((max(models) + 1, len(batch)), dtype=bool)
-                numbers, rows = batch[member_of].flatten().to_numpy(), batch[member_of].value_parent_indices().to_numpy()
-                listed[numbers[numbers < len(listed)], rows[numbers < len(listed)]] = True
+            everyone = as_matrix(batch[name] for name in columns)
             for model, centers in models.items():
-                if member_of:
-                    own = everyone.T[:, listed[model]].T
+                own = rows_where(everyone, members(batch[KEY].to_numpy(), model)) if members else everyone
                 labels, costs = nearest(own, centers)
                 moved = labels != (nearest(own, earlier[model])[0] if model in earlier else labels)
-                pulls = (own[:, axis] - centers[labels, axis] for axis in range(len(columns)))
+                pulls = (own[:, axis] - centers[:, axis].take(labels) for axis in range(len(columns)))
                 totals[model] += sums_by_label(labels, len(centers), [None, costs, moved, *pulls])
-        table = np.array([(model, cluster, *row) for model, sums in totals.items() for cluster, row in enumerate(sums)])
-        yield pa.record_batch(list(table.T), names=["model", "cluster", *measures])
-
+                if len(own):
+                    worst[model] = max(worst[model], [costs.max(), *own[costs.argmax()]])
+        yield pa.RecordBatch.from_pylist(
+            [
+                {"model": model, "cluster": cluster, "worst": worst[model], **dict(zip(measures, row, strict=True))}
+                for model, sums in totals.items()
+                for cluster, row in enumerate(sums)
+            ]
+        )
+
+    ddl = "model bigint, cluster bigint, worst array<double>, " + ", ".join(f"{name} double" for name in measures)
     sums = (
-        points.select(*columns, *filter(None, [member_of]))
-        .mapInArrow(partial_sums, ", ".join(f"{name} double" for name in ["model", "cluster", *measures]))
+        points.select(*columns, *([KEY] if members else []))
+        .mapInArrow(partial_sums, ddl)
         .groupBy("model", "cluster")
-        .sum(*measures)
+        .agg(F.max("worst").alias("worst"), F.array(*map(F.sum, measures)).alias("sums"))
     )
-    table = np.array(sorted(map(tuple, sums.collect())))
     results = {}
-    for model, centers in models.items():
-        sizes, costs, moved, *pulls = table[table[:, 0] == model, 2:].T
-        means = centers + (np.array(pulls) / np.maximum(sizes, 1)).T
-        results[model] = KMeansFit(columns, centers, sizes.astype(np.int64), means, costs), int(moved.sum())
+    for model, group in groupby(sorted(sums.collect()), key=lambda row: row.model):
+        clusters, centers = list(group), models[model]
+        sizes, costs, moved, *pulls = np.array([cluster.sums for cluster in clusters]).T
+        fit = KMeansFit(columns, centers, sizes.astype(np.int64), centers + (pulls / np.maximum(sizes, 1)).T, costs)
+        results[model] = fit, int(moved.sum()), clusters[0].worst[1:]
     return results
 
 
@@ -192,7 +196,7 @@ def clusters_under(fits: Sequence[KMeansFit]) -> Column:
 
     def clusters(*columns: pa.Array) -> pa.Array:
         points = as_matrix(columns)
-        labels = np.column_stack([nearest(points, centers)[0] + 1 for centers in all_centers])
+        labels = np.column_stack([nearest(points, centers)[0] + 1 for centers in all_centers]).astype(np.int32)
         return pa.FixedSizeListArray.from_arrays(labels.ravel(), len(all_centers)).cast(pa.list_(pa.int32()))
 
     return F.arrow_udf(clusters, "array<int>")(*fits[0].columns)

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from patronmap.functions.numeric import is_missing
+from patronmap.functions.vectors import number_array
 from patronmap.operators.ranking import running_totals
 from patronmap.operators.reshape import features_long
 from patronmap.small_tables import small_table
@@ -80,8 +81,8 @@ def _statistics() -> list[Column]:
 
 def _sketch(value: Column) -> Column:
     """Evenly spaced approximate quantiles, each less than half a step from its true rank."""
-    shares = ", ".join(f"{step / SKETCH_STEPS!r}D" for step in range(SKETCH_STEPS + 1))
-    return F.percentile_approx(value, F.expr(f"array({shares})"), 2 * SKETCH_STEPS).alias("sketch")
+    shares = number_array([step / SKETCH_STEPS for step in range(SKETCH_STEPS + 1)])
+    return F.percentile_approx(value, shares, 2 * SKETCH_STEPS).alias("sketch")
 
 
 def _group_ddl(values: DataFrame, keys: Sequence[str]) -> str:

@@ -6,16 +6,18 @@ hold added to it. Only the small table of range totals is ever accumulated in on
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from patronmap.functions.evaluation import computed_once
 from patronmap.functions.numeric import is_missing
+from patronmap.functions.vectors import number_array
 from patronmap.session import materialize, shuffle_partitions
 
-MAX_CUTS = 4096
+MIN_CUTS = 255
+MAX_CUTS = 4095
 MAX_RANKED_COLUMNS = 100
 
 
@@ -57,18 +59,20 @@ def running_totals(
     )
 
 
-def tied_ranks(table: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """Per row and column: key, feature, and how many values are ``smaller``, ``tied`` with it and ``present``.
+def tied_ranks(table: DataFrame, key: str, columns: Sequence[str], rank: Column) -> DataFrame:
+    """One row per key, with every column replaced by an exact rank of its value. A missing value gives null.
 
-    Missing values get no row. Ranges lie between approximate quantiles, and every such cut is a range of its
-    own. A value that many rows share is always a cut; its rows need no sorting and are salted over all tasks.
+    ``rank`` says which rank is meant, in terms of how many of the column's values are ``smaller`` than the
+    row's, ``tied`` with it, and ``present`` at all. Ranges lie between approximate quantiles, and every such
+    cut is a range of its own. A value that many rows share is always a cut, so those rows are only counted,
+    and just the rows between two cuts are ever sorted together.
     """
     if len(columns) > MAX_RANKED_COLUMNS:
         raise ValueError(f"At most {MAX_RANKED_COLUMNS} columns can be ranked at once")
-    partitions = shuffle_partitions(table.sparkSession)
-    numbers = F.array(*(F.col(name).cast("double") for name in columns))
-    values = table.select(key, F.posexplode(numbers).alias("column_no", "value")).where(~is_missing("value"))
-    ranged = _with_range(values, _cuts(values, len(columns), min(4 * partitions, MAX_CUTS)))
+    numbers = ", ".join(f"{no}, double(`{name}`)" for no, name in enumerate(columns))
+    values = table.selectExpr(key, f"stack({len(columns)}, {numbers}) AS (column_no, value)").where(~is_missing("value"))
+    cut_count = min(max(4 * shuffle_partitions(table.sparkSession), MIN_CUTS), MAX_CUTS)
+    ranged = _with_range(values, _cuts(table, columns, cut_count))
 
     per_column = Window.partitionBy("column_no")
     ranges = (
@@ -76,36 +80,37 @@ def tied_ranks(table: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
         .agg(F.count("*").alias("size"))
         .withColumn("before", F.sum("size").over(per_column.orderBy("range_no")) - F.col("size"))
         .withColumn("present", F.sum("size").over(per_column))
+        .withColumn("on_cut", F.col("range_no") % 2 == 1)
     )
-    on_cut = F.col("range_no") % 2 == 1
-    salt = F.when(on_cut, F.pmod(F.xxhash64(key), F.lit(partitions))).otherwise(0)
-    in_range = Window.partitionBy("column_no", "range_no", salt).orderBy("value")
-    smaller_in_range = F.rank().over(in_range) - 1
     # At most MAX_RANKED_COLUMNS * (2 * MAX_CUTS + 1) ranges exist, whatever the table's size.
-    return ranged.join(F.broadcast(ranges), ["column_no", "range_no"], "left").select(
-        key,
-        F.get(F.lit(list(columns)), "column_no").alias("feature"),
-        (F.col("before") + smaller_in_range).alias("smaller"),
-        F.when(on_cut, F.col("size")).otherwise(F.count("*").over(in_range) - smaller_in_range).alias("tied"),
-        "present",
+    placed = ranged.join(F.broadcast(ranges), ["column_no", "range_no"])
+    in_range = Window.partitionBy("column_no", "range_no").orderBy("value")
+    on_cuts = placed.where("on_cut").withColumns({"smaller": F.col("before"), "tied": F.col("size")})
+    smaller_in_range = F.rank().over(in_range) - 1
+    between_cuts = placed.where("NOT on_cut").withColumns(
+        {"smaller": F.col("before") + smaller_in_range, "tied": F.count("*").over(in_range) - smaller_in_range}
+    )
+    result = [key, "column_no", rank.alias("rank")]
+    ranks = on_cuts.select(*result).union(between_cuts.select(*result))
+    return ranks.repartition(key).groupBy(key).agg(
+        *(F.expr(f"max(rank) FILTER (WHERE column_no = {no}) AS `{name}`") for no, name in enumerate(columns))
     )
 
 
-def _cuts(values: DataFrame, column_count: int, count: int) -> list[list[float]]:
+def _cuts(table: DataFrame, columns: Sequence[str], count: int) -> list[list[float]]:
     """Each column's distinct approximate quantiles, fixed as literals so that retries agree on them."""
-    shares = F.expr(f"array({', '.join(f'{step / count!r}D' for step in range(1, count + 1))})")
-    found = dict(values.groupBy("column_no").agg(F.percentile_approx("value", shares, 2 * count)).collect())
-    return [sorted(set(found.get(column_no, []))) for column_no in range(column_count)]
+    shares = number_array([step / count for step in range(1, count + 1)])
+    sketches = (F.percentile_approx(F.expr(f"nanvl(double(`{name}`), NULL)"), shares, 2 * count) for name in columns)
+    return [sorted(set(found or [])) for found in table.agg(F.array(*sketches).alias("cuts")).first().cuts]
 
 
 def _with_range(values: DataFrame, cuts: list[list[float]]) -> DataFrame:
-    """Add range_no by binary search: even between two cuts, odd on a cut."""
-    own_cuts = F.get(F.from_json(F.lit(json.dumps(cuts)), "array<array<double>>"), "column_no")
-    steps = [2**power for power in reversed(range(max(1, *map(len, cuts)).bit_length()))]
-    cuts_below = F.aggregate(
-        F.lit(steps),
-        F.lit(0),
-        lambda passed, step: F.when(F.get(own_cuts, passed + step - 1) < F.col("value"), passed + step).otherwise(passed),
-    )
-    on_cut = F.get(own_cuts, "cuts_below").eqNullSafe(F.col("value")).cast("int")
-    return values.withColumn("cuts_below", cuts_below).withColumn("range_no", 2 * F.col("cuts_below") + on_cut)
+    """Add range_no by binary search, one projection per step: even between two cuts, odd on a cut."""
+    all_cuts = number_array(cuts, "array<array<double>>")
+    own_cuts, passed, value = F.get(all_cuts, "column_no"), F.col("passed"), F.col("value")
+    values = values.withColumn("passed", F.lit(0))
+    for step in (2**power for power in reversed(range(max(map(len, cuts)).bit_length()))):
+        ahead = F.expr(f"passed + {step}")
+        values = values.withColumn("passed", F.when(F.try_element_at(own_cuts, ahead) < value, ahead).otherwise(passed))
+    range_no = 2 * passed + F.get(own_cuts, passed).eqNullSafe(value).cast("int")
+    return values.select("*", computed_once(range_no.alias("range_no")))

@@ -12,7 +12,7 @@ from patronmap.config import DEFAULTS, ClusterSettings, Settings
 from patronmap.model import PcaModel
 from patronmap.operators.agreement import rand_index, with_adjusted_rand
 from patronmap.operators.cells import summarise_points
-from patronmap.operators.hierarchy import LINKAGES, Dendrogram, build_tree, hierarchical_labels, other_trees
+from patronmap.operators.hierarchy import Dendrogram, build_tree, hierarchical_labels, other_trees
 from patronmap.operators.kmeans import KMeansFit, fit_kmeans
 from patronmap.operators.labelling import segment_letters, segment_of
 from patronmap.operators.moments import standardize
@@ -79,10 +79,8 @@ def linkage_sensitivity(
     """
     cells = summarise_points(scores, columns, settings.max_cells)
     ward, others = build_tree(cells), other_trees(scores, cells, settings.max_cells)
-    labelled = scores
-    for tree in (ward, *others):
-        labelled = hierarchical_labels(labelled, tree, settings.k, tree.linkage)
-    labelled = materialize(labelled.select(KEY, *LINKAGES))
+    trees = {tree.linkage: tree for tree in (ward, *others)}
+    labelled = materialize(hierarchical_labels(scores, settings.k, **trees).select(KEY, *trees))
 
     def result(tree: Dendrogram) -> Column:
         return F.struct(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from patronmap.functions.kernels import as_matrix, blur, distance_sums
 from patronmap.operators.cells import FOR_MEAN_DISTANCES, Cells, cell_statistics, summarise_points
-from patronmap.session import materialize, shuffle_partitions
+from patronmap.session import materialize
 from patronmap.sources.schemas import KEY
 
 CELLS_PER_SEGMENT = 1000
@@ -36,8 +36,7 @@ def silhouette_widths(
     These are the mean distances to the rest of the customer's own segment and to the nearest other segment.
     Every row needs a label.
     """
-    spark = points.sparkSession
-    points = materialize(points.select(KEY, label, *columns).repartition(shuffle_partitions(spark), KEY))
+    points = materialize(points.select(KEY, label, *columns))
     cells = summarise_points(points, columns, max_cells, FOR_MEAN_DISTANCES, label)
     names = sorted(set(cells.groups.tolist()))
     members = [cells.groups == name for name in names]

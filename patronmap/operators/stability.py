@@ -8,7 +8,8 @@ a retried task sees the same one, and all resamples share the same few scans.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,11 +17,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronmap.config import DEFAULTS, ClusterSettings
-from patronmap.functions.kernels import agglomerate, as_matrix, cut, weighted_kmeans
+from patronmap.functions.kernels import agglomerate, as_matrix, cut, is_drawn, nearest, sums_by_label, weighted_kmeans
 from patronmap.functions.numeric import sum_or_zero
 from patronmap.operators.cells import Cells
 from patronmap.operators.hierarchy import Dendrogram
-from patronmap.operators.kmeans import clusters_under, refine, require_distinct_points
+from patronmap.operators.kmeans import Members, refine, require_distinct_points
 from patronmap.small_tables import small_table
 from patronmap.sources.schemas import KEY
 
@@ -29,53 +30,83 @@ DISSOLVED_JACCARD = 0.5
 RECOVERED_JACCARD = 0.75
 
 
-def drawn_in(customers: int, settings: ClusterSettings) -> Column:
-    """An array with the numbers of the resamples that hold the row's customer."""
-    chance = -math.expm1(customers * math.log1p(-1 / customers))
-    below = int(chance * 2**64) - 2**63
-    numbers = F.sequence(F.lit(0), F.lit(settings.resamples - 1))
-    return F.filter(numbers, lambda number: F.xxhash64(F.lit(settings.seed), number, KEY) < below)
+def resampling(customers: int, seed: int) -> Members:
+    """Which of a batch of ids a numbered resample of ``customers`` holds."""
+    return partial(is_drawn, seed=seed, chance=-math.expm1(customers * math.log1p(-1 / customers)))
 
 
 def _per_resample(
-    drawn: DataFrame, cells: Cells, resamples: int, cluster: Callable[[pa.Table], pa.Table], ddl: str
+    points: DataFrame, cells: Cells, settings: ClusterSettings, cluster: Callable[..., Mapping], ddl: str
 ) -> DataFrame:
-    """Summarise every resample in the given cells, and apply ``cluster`` to each summary in a Spark task."""
-    tasks = min(resamples, drawn.sparkSession.sparkContext.defaultParallelism)
+    """Summarise every resample in the given cells, and cluster each summary in a Spark task.
+
+    ``cluster`` gets the resample's number and its occupied cells' places, means and sizes, and returns columns.
+    """
+    columns, ids, resamples, drawn = cells.columns, cells.ids, settings.resamples, resampling(cells.points, settings.seed)
+    by_id, measures = np.argsort(ids), ["size", *columns]
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros((resamples, len(ids), len(measures)))
+        for batch in batches:
+            places = by_id[np.searchsorted(ids, batch["cell"].to_numpy(), sorter=by_id)]
+            axes = as_matrix(batch[name] for name in columns).T
+            for number in range(resamples):
+                held = drawn(batch[KEY].to_numpy(), number).astype(float)
+                totals[number] += sums_by_label(places, len(ids), [held, *(axis * held for axis in axes)])
+        numbers, places = totals[:, :, 0].nonzero()
+        yield pa.record_batch([numbers.astype(np.int32), places, *totals[numbers, places].T], ["resample", "place", *measures])
+
+    def cluster_summary(summary: pa.Table) -> pa.Table:
+        summary = summary.sort_by("place")
+        number, sums = summary["resample"][0].as_py(), as_matrix(summary[name] for name in measures)
+        found = pa.table(cluster(number, summary["place"].to_numpy(), sums[:, 1:] / sums[:, :1], sums[:, 0]))
+        return found.add_column(0, "resample", pa.repeat(number, found.num_rows))
+
     return (
-        cells.locate(drawn)
-        .withColumn("resample", F.explode("drawn_in"))
-        .groupBy("resample", "cell")
-        .agg(F.min(KEY).alias(KEY), F.count("*").alias("size"), *(F.avg(name).alias(name) for name in cells.columns))
-        .repartitionById(tasks, "resample")
+        cells.locate(points)
+        .select(KEY, "cell", *columns)
+        .mapInArrow(partial_sums, "resample int, place bigint, " + ", ".join(f"{name} double" for name in measures))
+        .groupBy("resample", "place")
+        .agg(*(F.sum(name).alias(name) for name in measures))
+        .repartitionById(min(resamples, points.sparkSession.sparkContext.defaultParallelism), "resample")
         .groupBy("resample")
-        .applyInArrow(lambda summary: cluster(summary.sort_by(KEY)), ddl)
+        .applyInArrow(cluster_summary, f"resample bigint, {ddl}")
     )
 
 
 def bootstrap_kmeans(
     points: DataFrame, cells: Cells, label: str = "segment", settings: ClusterSettings = DEFAULTS.clustering
 ) -> DataFrame:
-    """The stability of each group of ``label`` when k-means is fitted afresh on every resample."""
+    """The stability of each group of ``label`` when k-means is fitted afresh, from one start, on every resample."""
     require_distinct_points(cells, settings.k)
     columns, k, seed, iterations = cells.columns, settings.k, settings.seed, settings.max_iterations
-
-    def start(summary: pa.Table) -> pa.Table:
-        number = summary["resample"][0].as_py()
-        means, sizes = as_matrix(summary[name] for name in columns), summary["size"].to_numpy().astype(float)
-        _, centers = weighted_kmeans(means, sizes, k, iterations, np.random.default_rng([seed, number]))
-        return pa.table({"resample": [number], "centers": [centers.tolist()]})
-
-    drawn = points.withColumn("drawn_in", drawn_in(cells.points, settings))
-    starts = _per_resample(drawn, cells, settings.resamples, start, "resample bigint, centers array<array<double>>")
-    fits = refine(drawn, columns, {no: np.array(centers) for no, centers in starts.collect()}, settings, "drawn_in")
-    # A resample that drew nobody has no fit, and no row asks for its place in the array.
-    every_fit = [fits.get(number) or fits[min(fits)] for number in range(settings.resamples)]
+    drawn = resampling(cells.points, seed)
+
+    def start(number: int, places: np.ndarray, means: np.ndarray, sizes: np.ndarray) -> Mapping:
+        _, centers = weighted_kmeans(means, sizes, k, iterations, np.random.default_rng([seed, k, number]))
+        return {"centers": [centers.tolist()]}
+
+    starts = _per_resample(points, cells, settings, start, "centers array<array<double>>").collect()
+    fits = refine(points, columns, {number: np.array(centers) for number, centers in starts}, settings, drawn)
+    all_centers = {number: fit.centers for number, fit in fits.items()}
+
+    def cross_tabulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            everyone, groups = as_matrix(batch[name] for name in columns), batch[label].dictionary_encode("encode")
+            rows, shared = groups.indices.to_numpy() * k, np.zeros((max(all_centers) + 1, len(groups.dictionary) * k))
+            for number, centers in all_centers.items():
+                held = drawn(batch[KEY].to_numpy(), number)
+                shared[number] = np.bincount(rows + nearest(everyone, centers)[0], held, shared.shape[1])
+            numbers, pairs = shared.nonzero()
+            found = [numbers, groups.dictionary.take(pairs // k), pairs % k, shared[numbers, pairs]]
+            yield pa.record_batch(found, ["resample", label, "found", "shared"])
+
+    ddl = f"resample bigint, {label} {points.schema[label].dataType.simpleString()}, found bigint, shared double"
     overlaps = (
-        drawn.select(label, clusters_under(every_fit).alias("clusters"), "drawn_in")
-        .withColumn("resample", F.explode("drawn_in"))
-        .groupBy("resample", label, F.get("clusters", "resample").alias("found"))
-        .agg(F.count("*").alias("shared"))
+        points.select(KEY, label, *columns)
+        .mapInArrow(cross_tabulate, ddl)
+        .groupBy("resample", label, "found")
+        .agg(F.sum("shared").alias("shared"))
     )
     return _stability(overlaps, points.groupBy(label).agg(F.count("*").alias("customers")), label, settings)
 
@@ -85,22 +116,15 @@ def bootstrap_ward(points: DataFrame, tree: Dendrogram, settings: ClusterSetting
 
     To test clusters of standardised scores, standardise the points before summarising them.
     """
-    cells, k, linkage = tree.cells, settings.k, tree.linkage
-    columns, spreads, original = cells.columns, cells.spreads, tree.clusters(k)
-    place_of = {cell: place for place, cell in enumerate(cells.ids.tolist())}
-
-    def overlap(summary: pa.Table) -> pa.Table:
-        places = [place_of[cell] for cell in summary["cell"].to_pylist()]
-        means, sizes = as_matrix(summary[name] for name in columns), summary["size"].to_numpy()
-        shared = np.zeros((k + 1, k), dtype=np.int64)
+    k, linkage, spreads, original = settings.k, tree.linkage, tree.cells.spreads, tree.clusters(settings.k)
+
+    def overlap(number: int, places: np.ndarray, means: np.ndarray, sizes: np.ndarray) -> Mapping:
+        shared = np.zeros((k + 1, k))
         np.add.at(shared, (original[places], cut(agglomerate(means, spreads[places], sizes, linkage), k)), sizes)
         old, new = shared.nonzero()
-        number = np.full(len(old), summary["resample"][0].as_py())
-        return pa.table({"resample": number, "raw_cluster": old.astype(np.int32), "found": new, "shared": shared[old, new]})
+        return {"raw_cluster": old.astype(np.int32), "found": new, "shared": shared[old, new]}
 
-    drawn = points.withColumn("drawn_in", drawn_in(cells.points, settings))
-    ddl = "resample bigint, raw_cluster int, found bigint, shared bigint"
-    overlaps = _per_resample(drawn, cells, settings.resamples, overlap, ddl)
+    overlaps = _per_resample(points, tree.cells, settings, overlap, "raw_cluster int, found bigint, shared double")
     sizes = enumerate(tree.cluster_sizes(k), start=1)
     members = small_table(points.sparkSession, sizes, "raw_cluster int, customers bigint")
     return _stability(overlaps, members, "raw_cluster", settings)

@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronmap.config import DEFAULTS, Settings
 from patronmap.operators.cleaning import clean_lines
 from patronmap.operators.features import TOTAL_COLUMNS, customer_totals, features_from_totals
+from patronmap.operators.skew import busy_customers, join_by_customer
 from patronmap.plans.prepare import load_clean_lines, write_features
-from patronmap.session import together
+from patronmap.session import materialize, together
 from patronmap.sources.exports import accepted_lines, delivery_log, parse_records, rejected_records
-from patronmap.sources.schemas import CANCELLATION_LINES, FEATURES, KEY, LINE_COLUMNS, SALE_LINES
+from patronmap.sources.schemas import CANCELLATION_LINES, FEATURES, INVOICE_LINES, KEY, LINE_COLUMNS, SALE_LINES
 from patronmap.sources.store import TableStore
 
-DELIVERED_LINES = "delivered_lines"
+LAST_DELIVERY = "last_delivery"
 REJECTED_RECORDS = "rejected_records"
 DELIVERY_LOG = "delivery_log"
 
@@ -22,7 +23,7 @@ DELIVERY_LOG = "delivery_log"
 def ingest_deliveries(exports: DataFrame, output: TableStore) -> DataFrame:
     """Store the accepted records as typed raw lines, quarantine the others, and account for every file.
 
-    A rerun replaces all three tables.
+    A rerun replaces all three tables. The output folder can serve as the input of the data stage.
     """
     records = parse_records(exports)
 
@@ -30,21 +31,22 @@ def ingest_deliveries(exports: DataFrame, output: TableStore) -> DataFrame:
         rejected = output.write(REJECTED_RECORDS, rejected_records(records))
         output.write(DELIVERY_LOG, delivery_log(exports, rejected))
 
-    lines, _ = together(output.spark, lambda: output.write(DELIVERED_LINES, accepted_lines(records)), quarantine)
+    lines, _ = together(output.spark, lambda: output.write(INVOICE_LINES.name, accepted_lines(records)), quarantine)
     return lines
 
 
 def unseen_lines(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     """The delivered lines that equal no stored line in all eight values.
 
-    A direct anti-join would shuffle the whole history. Finding the stored twins first lets Spark stream the
-    history past a small delivery, and the delivery's time range lets the scan skip the rest.
+    A direct anti-join would shuffle the whole history. Instead, stored lines from before the oldest delivered one
+    are dropped at the scan, and the rest are searched for twins, for which Spark can broadcast a small delivery.
     """
 
-    def same_line(left: str, right: str) -> list:
+    def same_line(left: str, right: str) -> list[Column]:
         return [F.col(f"{left}.{name}").eqNullSafe(F.col(f"{right}.{name}")) for name in LINE_COLUMNS]
 
-    twins = stored.alias("stored").join(delivered.alias("sent"), same_line("stored", "sent"), "left_semi")
+    recent = stored.where(F.col("invoice_date") >= delivered.select(F.min("invoice_date")).scalar())
+    twins = recent.alias("stored").join(delivered.alias("sent"), same_line("stored", "sent"), "left_semi")
     return delivered.alias("new").join(twins.alias("twin"), same_line("new", "twin"), "left_anti")
 
 
@@ -57,7 +59,7 @@ def merge_deliveries(exports: DataFrame, store: TableStore, settings: Settings =
     after a stop, run the same merge again.
     """
     stored_sales, stored_cancellations = load_clean_lines(store, settings.cleaning)
-    delivered = ingest_deliveries(exports, store)
+    delivered = ingest_deliveries(exports, store.folder(LAST_DELIVERY))
     new_sales, new_cancellations = clean_lines(delivered, settings.cleaning)
     together(
         store.spark,
@@ -67,8 +69,9 @@ def merge_deliveries(exports: DataFrame, store: TableStore, settings: Settings =
 
     sales, cancellations = load_clean_lines(store, settings.cleaning)
     if store.is_complete(FEATURES.name):
-        touched = delivered.select(KEY).distinct()
-        refreshed = customer_totals(sales.join(touched, KEY, "left_semi"), cancellations.join(touched, KEY, "left_semi"))
+        touched = materialize(delivered.select(KEY).distinct())
+        theirs = (join_by_customer(lines, touched, busy_customers(lines)) for lines in (sales, cancellations))
+        refreshed = customer_totals(*theirs)
         totals = store.read(FEATURES).join(touched, KEY, "left_anti").select(*TOTAL_COLUMNS).union(refreshed)
     else:
         # An earlier attempt stopped while replacing the features, and only the lines can be trusted.

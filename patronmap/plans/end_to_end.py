@@ -18,21 +18,13 @@ from patronmap.plans.study import ClusterStudy
 from patronmap.session import together
 from patronmap.sources.model_store import load_model
 from patronmap.sources.schemas import FEATURES, SCORES, SEGMENTS
-from patronmap.sources.store import TableStore
+from patronmap.sources.store import TableStore, open_stores
 
 CHECK_RESULTS = "check_results"
 
 _log = logging.getLogger(__name__)
 
 
-def open_stores(spark: SparkSession, settings: Settings) -> tuple[TableStore, TableStore]:
-    """The input and the output folder that the settings name."""
-    paths = settings.paths
-    if not paths.input_dir or not paths.output_dir:
-        raise ValueError("Both paths.input_dir and paths.output_dir must be set")
-    return TableStore(spark, paths.input_dir), TableStore(spark, paths.output_dir, paths.output_format)
-
-
 def write_reports(store: TableStore, settings: Settings = DEFAULTS, study: ClusterStudy | None = None) -> list[str]:
     """Write all five reports from the stage tables in ``store``, and return the names of those that failed."""
     features, scores, segments = map(store.read, (FEATURES, SCORES, SEGMENTS))
@@ -81,7 +73,7 @@ def run_all(spark: SparkSession, settings: Settings) -> FittedSegmentation:
     Every table is replaced as a whole and depends only on the input and the seed, so a run that was stopped
     is repaired by starting it again.
     """
-    inputs, output = open_stores(spark, settings)
+    inputs, output = open_stores(spark, settings.paths)
     prepare_customer_features(inputs, output, settings)
     fitted = fit_segmentation(output, output, settings)
     fail_on(write_reports(output, settings, fitted.study), write_checks(output, settings))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from patronmap.config import DEFAULTS, Settings
 from patronmap.errors import DataError
 from patronmap.model import PcaModel, SegmentationModel, Vector
+from patronmap.operators.features import latest_snapshot
 from patronmap.operators.labelling import attach_personas, cluster_assignments, label_customers, segment_letters
 from patronmap.operators.pca import fit_pca, pca_loadings, pca_scores
 from patronmap.operators.profiles import feature_profile, segment_headline
@@ -124,7 +125,7 @@ def fit_segmentation(inputs: TableStore, output: TableStore, settings: Settings
         )
         return letters, segments, labelled, profiles["segment_headline"]
 
-    footing = features.select(F.max("avg_unit_price_winsor"), F.max("last_purchase") + F.expr("INTERVAL 24 HOURS"))
+    footing = features.select(F.max("avg_unit_price_winsor"), latest_snapshot())
     (letters, segments, labelled, headline), diagnostics, (winsor_cap, snapshot) = together(
         output.spark, deliver, lambda: _write_diagnostics(study, output.folder("diagnostics")), footing.first
     )

@@ -31,9 +31,9 @@ class PreparedTables(NamedTuple):
 
 
 def write_sale_lines(raw: DataFrame, output: TableStore, rules: CleaningRules = DEFAULTS.cleaning) -> DataFrame:
-    """Clean, check and store the sale lines."""
+    """Clean, check and store the sale lines. In order of time, files are smaller and date filters skip pages."""
     sales, _ = clean_lines(raw, rules)
-    return output.write(SALE_LINES.name, guard_sales(sales))
+    return output.write(SALE_LINES.name, guard_sales(sales).sortWithinPartitions("invoice_date"))
 
 
 def write_cancellations(raw: DataFrame, output: TableStore, rules: CleaningRules = DEFAULTS.cleaning) -> DataFrame:

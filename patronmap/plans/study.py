@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import compress
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -77,14 +78,15 @@ def study_clusters(scores: DataFrame, settings: ClusterSettings = DEFAULTS.clust
     cells = summarise_points(scores, columns, settings.max_cells)
     require_distinct_points(cells, k)
     ks = range(1, settings.max_k + 1)
+    varying = list(compress(columns, cells.highs.max(axis=0) > cells.lows.min(axis=0)))
     fits, ward, scaled, uniform = together(
         spark,
         lambda: sweep_kmeans(scores, cells, ks, settings),
         lambda: build_tree(cells),
-        lambda: with_scaled_cluster(scores, columns, settings),
+        lambda: with_scaled_cluster(scores, varying, settings),
         lambda: materialize(uniform_dispersion(scores, cells, ks, settings)),
     )
-    labelled = materialize(hierarchical_labels(scaled.withColumn("kmeans_cluster", fits[k].cluster), ward, k, "ward_cluster"))
+    labelled = materialize(hierarchical_labels(scaled, k, ward_cluster=ward).withColumn("kmeans_cluster", fits[k].cluster))
     labellings = F.array_append(clusters_under(list(fits.values())), F.col("ward_cluster"))
     separations, against_ward, against_scaled = together(
         spark,

@@ -90,7 +90,7 @@ def ward_merges(spark: SparkSession, data_dir: str) -> DataFrame:
 def ward_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut Ward's tree into three clusters, name them by spend, and store and return the cluster table."""
     scores = read_table(spark, data_dir, SCORES)
-    clustered = hierarchy.hierarchical_labels(scores, hierarchy.build_tree(_cells(scores)), SETTINGS.k)
+    clustered = hierarchy.hierarchical_labels(scores, SETTINGS.k, raw_cluster=hierarchy.build_tree(_cells(scores)))
     clustered = materialize(clustered.select(KEY, "raw_cluster"))
     letters = name_clusters(clustered, read_table(spark, data_dir, FEATURES), SETTINGS.k)
     return write_segments(clustered, letters, "hclust", TableStore.scratch(spark, "ward"))

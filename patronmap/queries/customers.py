@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from patronmap.config import Paths, Settings
 from patronmap.operators import features, quality
 from patronmap.operators.features import LOGGED_COLUMNS
 from patronmap.plans import prepare
@@ -18,8 +19,9 @@ from patronmap.queries.lines import (
     read_clean_lines,
     read_sales,
 )
+from patronmap.session import new_work_folder
 from patronmap.sources.schemas import FEATURES, INVOICE_EXPORTS, INVOICE_LINES
-from patronmap.sources.store import TableStore, read_table
+from patronmap.sources.store import TableStore, open_stores, read_table
 
 
 def features_sql(raw: str, price_cap: str = "quantile_cont(avg_unit_price, 0.99) OVER ()") -> str:
@@ -65,7 +67,8 @@ CUSTOMER_FEATURES_SQL = features_sql("invoice_lines")
 
 def prepare_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the data stage, and return the feature table that it stored."""
-    return prepare.prepare_customer_features(TableStore(spark, data_dir), TableStore.scratch(spark, "prepare")).features
+    settings = Settings(paths=Paths(data_dir, new_work_folder(spark, "prepare")))
+    return prepare.prepare_customer_features(*open_stores(spark, settings.paths), settings).features
 
 
 MERGED_FEATURES_SQL = features_sql(f"(SELECT * FROM invoice_lines UNION ALL {ACCEPTED_RECORDS_SQL})")

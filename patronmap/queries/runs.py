@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
-from patronmap.config import CAMPAIGN_PERSONAS, DEFAULTS, VALUE_PERSONAS, Paths
+from patronmap.config import CAMPAIGN_PERSONAS, VALUE_PERSONAS, Paths, Settings
 from patronmap.plans import fit, reports
 from patronmap.plans.end_to_end import run_all
 from patronmap.plans.prepare import write_clean_lines
@@ -25,7 +23,7 @@ def fit_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run data, model, reports and checks on the raw invoice lines, and return the segmented customers."""
-    settings = replace(DEFAULTS, paths=Paths(data_dir, new_work_folder(spark, "run")))
+    settings = Settings(paths=Paths(data_dir, new_work_folder(spark, "run")))
     return run_all(spark, settings).labelled.select(KEY, "recency", "frequency", "net_monetary", "segment", "persona")
 
 

@@ -16,6 +16,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from patronmap.errors import SettingsError
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _folder_lock = threading.Lock()
@@ -53,7 +55,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def _temporary_folder(master: str) -> str:
     if not re.fullmatch(r"local(\[.*\])?", master):
-        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors of {master} share.")
+        raise SettingsError(f"Set {CHECKPOINT_SETTING} to a folder that all executors of {master} share.")
     folder = tempfile.mkdtemp(prefix="patronmap-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
     return folder

@@ -8,7 +8,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patronmap.errors import MissingInputError
+from patronmap.config import Paths
+from patronmap.errors import MissingInputError, SettingsError
 from patronmap.session import new_work_folder, together
 from patronmap.sources.csv_tables import read_csv, write_csv
 from patronmap.sources.files import is_committed, path_exists
@@ -73,6 +74,13 @@ class TableStore:
         return dict(zip(tables, together(self.spark, *(partial(write, name) for name in tables)), strict=True))
 
 
+def open_stores(spark: SparkSession, paths: Paths) -> tuple[TableStore, TableStore]:
+    """The configured input folder and output folder."""
+    if not paths.input_dir or not paths.output_dir:
+        raise SettingsError("Both input_dir and output_dir must be set")
+    return TableStore(spark, paths.input_dir), TableStore(spark, paths.output_dir, paths.output_format)
+
+
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """One table of a folder, with its declared types."""
     return TableStore(spark, data_dir).read(table)

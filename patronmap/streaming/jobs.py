@@ -11,17 +11,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronmap.config import DEFAULTS, CleaningRules
-from patronmap.functions.numeric import sum_or_zero, whole_days_between
+from patronmap.functions.numeric import sum_or_zero
 from patronmap.model import SegmentationModel
 from patronmap.operators import cleaning
-from patronmap.operators.features import net_spend, snapshot_after
+from patronmap.operators.features import net_spend, with_recency
 from patronmap.operators.scoring import score_customers, with_reject_reason
 from patronmap.plans.deliveries import REJECTED_RECORDS
 from patronmap.plans.score import REJECTED_CUSTOMERS, SCORED_CUSTOMERS
 from patronmap.sources.exports import parse_records, rejected_records
 from patronmap.sources.schemas import CANCELLATION_LINES, INVOICE_EXPORTS, KEY, LINE_COLUMNS, SALE_LINES
 from patronmap.sources.store import TableStore
-from patronmap.streaming.tables import append_batch, read_result, run_until_current, upsert_batch
+from patronmap.streaming.tables import append_batch, first_sightings, read_result, run_until_current, upsert_batch
 
 DAILY_REVENUE = "daily_revenue"
 CUSTOMER_TOTALS = "customer_totals"
@@ -37,7 +37,7 @@ def clean_deliveries(
     # A line is known by its typed values alone, and a rejected record also by its place in its file.
     origins = {name: F.when(rejected, F.col(name)) for name in INVOICE_EXPORTS.columns}
     records = cleaning.fill_gaps(parse_records(exports), rules).where(rejected | wanted).withColumns(origins)
-    unseen = records.dropDuplicates([*LINE_COLUMNS, "file_name", "line_no"])
+    unseen = first_sightings(records, record=records.columns)
 
     def tables(batch: DataFrame) -> dict[str, DataFrame]:
         sales, cancellations = cleaning.sales_and_cancellations(batch.where(~rejected).select(*LINE_COLUMNS), rules)
@@ -48,22 +48,22 @@ def clean_deliveries(
     return sales, cancellations
 
 
-def _with_first_sightings(lines: DataFrame, invoices: DataFrame) -> DataFrame:
-    """Each distinct line once, with its amount, and each distinct row of ``invoices`` once, marked new_invoice.
+def _new_lines_and_invoices(lines: DataFrame, per: str) -> DataFrame:
+    """Each distinct line once, with its amount, and a row of the kind 'invoice' for each new invoice of a ``per``.
 
-    Counting those marks gives an exact distinct count, without keeping a set of invoices in one state entry.
+    Counting those rows gives an exact distinct count, without keeping a set of invoices in one state entry.
     """
-    sightings = invoices.distinct().withColumn("new_invoice", F.lit(True))
-    return cleaning.with_amount(cleaning.drop_duplicate_lines(lines)).unionByName(sightings, allowMissingColumns=True)
+    lines = lines.select(*dict.fromkeys([*LINE_COLUMNS, per]))
+    return cleaning.with_amount(first_sightings(lines, line=lines.columns, invoice=[per, "invoice_no"]))
 
 
 def track_daily_revenue(raw: DataFrame, output: TableStore, rules: CleaningRules = DEFAULTS.cleaning) -> DataFrame:
     """Keep gross revenue and distinct invoices per day current, in a table partitioned by month."""
     sales = cleaning.product_lines(raw, rules).where(~cleaning.is_cancellation(rules) & cleaning.is_positive())
-    day = F.col("invoice_date").cast("date")
-    events = _with_first_sightings(sales, sales.select(day.cast("timestamp_ntz").alias("invoice_date"), "invoice_no"))
-    daily = events.groupBy(day.alias("sale_date")).agg(
-        F.sum("amount").alias("revenue"), F.count("new_invoice").alias("invoices")
+    daily = (
+        _new_lines_and_invoices(sales.withColumn("sale_date", F.col("invoice_date").cast("date")), per="sale_date")
+        .groupBy("sale_date")
+        .agg(F.sum("amount").alias("revenue"), F.count_if(F.col("kind") == "invoice").alias("invoices"))
     )
 
     def upsert(changed_days: DataFrame, number: int) -> None:
@@ -84,11 +84,11 @@ def track_customers(
     cancelled = cleaning.is_cancellation(rules)
     lines = cleaning.product_lines(raw, rules).where(cancelled | cleaning.is_positive())
     totals = (
-        _with_first_sightings(lines, lines.where(~cancelled).select(KEY, "invoice_no"))
+        _new_lines_and_invoices(lines, per=KEY)
         .groupBy(KEY)
         .agg(
             F.max(F.when(~cancelled, F.col("invoice_date"))).alias("last_purchase"),
-            F.count("new_invoice").alias("frequency"),
+            F.count_if((F.col("kind") == "invoice") & ~cancelled).alias("frequency"),
             sum_or_zero(F.when(~cancelled, F.col("amount"))).alias("gross_monetary"),
             sum_or_zero(F.when(cancelled, F.abs("amount"))).alias("return_value_abs"),
         )
@@ -99,10 +99,8 @@ def track_customers(
 
     run_until_current(totals, upsert, output, CUSTOMER_TOTALS, "update")
     buyers = read_result(output, CUSTOMER_TOTALS, totals.schema).where(F.col("frequency") > 0)
-    recency = whole_days_between("last_purchase", snapshot_after(buyers, "last_purchase")).alias("recency")
-    return buyers.select(
-        KEY, "last_purchase", recency, "frequency", "gross_monetary", "return_value_abs", net_spend().alias("net_monetary")
-    )
+    figures = with_recency(buyers).withColumn("net_monetary", net_spend())
+    return figures.select(KEY, "last_purchase", "recency", "frequency", "gross_monetary", "return_value_abs", "net_monetary")
 
 
 def score_arrivals(customers: DataFrame, model: SegmentationModel, output: TableStore) -> DataFrame:

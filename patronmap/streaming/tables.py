@@ -7,9 +7,10 @@ table exactly as if the batch had been written once.
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -42,6 +43,24 @@ def read_stream(store: TableStore, table: Table, max_files: int = MAX_FILES_PER_
     return table.conform(reader.option("maxFilesPerTrigger", max_files).parquet(store.path(table.name, "{parquet}")))
 
 
+def first_sightings(stream: DataFrame, **identities: Sequence[str]) -> DataFrame:
+    """For each named list of columns, every distinct combination of their values once, however late copies come.
+
+    ``kind`` holds the list's name, and the columns outside the list are null. Unlike its batch form, a streaming
+    ``distinct`` combines nothing before its shuffle, so a row that is sent very often would flood one task.
+    Copies within each Arrow batch are therefore dropped first.
+    """
+
+    def drop_near_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for kind, columns in identities.items():
+                distinct = pa.table(batch).group_by(list(columns), use_threads=False).aggregate([])
+                padded = pa.concat_tables([batch.schema.empty_table(), distinct], promote_options="default")
+                yield from padded.append_column("kind", pa.repeat(kind, padded.num_rows)).to_batches()
+
+    return stream.mapInArrow(drop_near_copies, stream.schema.toNullable().add("kind", "string")).distinct()
+
+
 def run_until_current(
     stream: DataFrame, write_batch: Callable[[DataFrame, int], object], output: TableStore, name: str, mode: str
 ) -> None:

@@ -255,9 +255,9 @@ class TestHierarchy:
 
 
 class TestStability:
-    def test_a_customer_is_drawn_as_often_as_with_replacement(self, spark):
-        drawn = table_of(spark, x=np.zeros(4000)).select(stability.drawn_in(4000, SETTINGS).alias("drawn_in"))
-        listed = np.array([np.isin(range(50), row.drawn_in) for row in drawn.collect()])
+    def test_a_customer_is_drawn_as_often_as_with_replacement(self):
+        drawn = stability.resampling(4000, seed=1)
+        listed = np.column_stack([drawn(np.arange(-2000, 2000), number) for number in range(50)])
         assert listed.mean(axis=0) == pytest.approx(1 - np.exp(-1), abs=0.03)
         assert np.abs(np.corrcoef(listed.T) - np.eye(50)).max() < 0.08
 
@@ -297,13 +297,13 @@ class TestStability:
         points, settings = np.random.default_rng(8).normal(size=(40, 3)), replace(SETTINGS, resamples=6)
         points[:4] = points[4]
         table = score_table(spark, points)
-        drawn_in = frame(table.withColumn("drawn_in", stability.drawn_in(40, settings))).drawn_in
+        drawn = stability.resampling(40, settings.seed)
 
         def three_clusters(members):
             return sorted(({*members[list(cluster)]} for cluster in brute_force.agglomerate(points[members], "ward")[-3][1]), key=min)
 
         scores = []
-        for members in (np.flatnonzero([number in listed for listed in drawn_in]) for number in range(6)):
+        for members in (np.flatnonzero(drawn(np.arange(1, 41), number)) for number in range(6)):
             originals = [cluster & set(members) for cluster in three_clusters(np.arange(40))]
             scores.append([max(len(old & new) / len(old | new) for new in three_clusters(members)) for old in originals])
         tree = hierarchy.build_tree(summarise_points(table, COMPONENTS, 100))

@@ -230,7 +230,7 @@ class TestMerge:
         (files / "late.csv").write_bytes(b"\n".join([HEADER, DELIVERED[-1], b"end of page"]))
         assert main(["merge", "--deliveries", str(files), "--input-dir", store.root, "--output-dir", store.root]) == 0
         assert store.read(FEATURES).where("customer_id = 4").first().net_monetary == 13
-        assert rows(stored(store, "rejected_records").drop("raw_line")) == [("late.csv", 3, "wrong_field_count")]
+        assert rows(stored(store, "last_delivery/rejected_records").drop("raw_line")) == [("late.csv", 3, "wrong_field_count")]
 
 
 class TestSettings:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from patronmap import session
-from patronmap.errors import DataError, MissingInputError
+from patronmap.errors import DataError, MissingInputError, SettingsError
 from patronmap.functions.text import drop_invalid_utf8
 from patronmap.operators.cleaning import clean_lines
 from patronmap.plans.deliveries import ingest_deliveries
@@ -193,7 +193,7 @@ class TestSharedResources:
 
     @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
     def test_a_cluster_never_gets_a_local_folder(self, master):
-        with pytest.raises(RuntimeError, match=session.CHECKPOINT_SETTING):
+        with pytest.raises(SettingsError, match=session.CHECKPOINT_SETTING):
             session._temporary_folder(master)
 
     def test_a_failing_action_does_not_stop_the_others(self, spark):

@@ -74,12 +74,13 @@ class TestQuantiles:
 class TestRanks:
     def test_tied_ranks_count_smaller_and_equal_values(self, spark, shapes):
         columns = {f"c{no}": np.resize(values, 12_000) for no, values in enumerate(shapes.values())}
-        found = frame(ranking.tied_ranks(table_of(spark, **columns), "customer_id", list(columns)))
+        counts = F.array("smaller", "tied", "present")
+        found = frame(ranking.tied_ranks(table_of(spark, **columns), "customer_id", list(columns), counts))
         for name, values in columns.items():
-            own, ordered = found[found.feature == name], np.sort(values)
-            assert (own.smaller == np.searchsorted(ordered, values)).all()
-            assert (own.smaller + own.tied == np.searchsorted(ordered, values, "right")).all()
-            assert (own.present == len(values)).all()
+            (smaller, tied, present), ordered = np.stack(found[name]).T, np.sort(values)
+            assert (smaller == np.searchsorted(ordered, values)).all()
+            assert (smaller + tied == np.searchsorted(ordered, values, "right")).all()
+            assert (present == len(values)).all()
 
     def test_running_totals_carry_over_between_ranges(self, spark):
         uncoalesced = spark.newSession()
