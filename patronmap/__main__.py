@@ -20,7 +20,7 @@ from patronmap.plans.score import score_from_invoices, score_new_customers
 from patronmap.session import session_builder
 from patronmap.sources.exports import read_delivery_files
 from patronmap.sources.model_store import load_model
-from patronmap.sources.schemas import INVOICE_EXPORTS, INVOICE_LINES, NEW_CUSTOMERS
+from patronmap.sources.schemas import INVOICE_EXPORTS, INVOICE_LINES, NEW_CUSTOMERS, Table
 from patronmap.sources.store import open_stores
 from patronmap.streaming import jobs as streams
 from patronmap.streaming.tables import read_stream
@@ -68,10 +68,15 @@ def run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run one job to its end."""
     settings = settings_from(arguments)
     inputs, output = open_stores(spark, settings.paths)
-    rules, version = settings.cleaning, arguments.model_version
+    rules, version, live = settings.cleaning, arguments.model_version, output.folder("live")
 
     def exports() -> DataFrame:
-        return read_delivery_files(spark, arguments.deliveries) if arguments.deliveries else inputs.read(INVOICE_EXPORTS)
+        if arguments.deliveries:
+            return read_delivery_files(spark, arguments.deliveries)
+        return inputs.read(INVOICE_EXPORTS)
+
+    def arrivals(table: Table) -> DataFrame:
+        return read_stream(inputs, table, settings.streams.max_files_per_batch)
 
     match arguments.job:
         case "all":
@@ -93,13 +98,13 @@ def run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
         case "merge":
             merge_deliveries(exports(), output, settings)
         case "stream-lines":
-            streams.clean_deliveries(read_stream(inputs, INVOICE_EXPORTS), output.folder("live"), rules)
+            streams.clean_deliveries(arrivals(INVOICE_EXPORTS), live, rules)
         case "stream-revenue":
-            streams.track_daily_revenue(read_stream(inputs, INVOICE_LINES), output.folder("live"), rules)
+            streams.track_daily_revenue(arrivals(INVOICE_LINES), live, rules)
         case "stream-rfm":
-            streams.track_customers(read_stream(inputs, INVOICE_LINES), output.folder("live"), rules)
+            streams.track_customers(arrivals(INVOICE_LINES), live, rules, settings.streams.customer_buckets)
         case "stream-scores":
-            streams.score_arrivals(read_stream(inputs, NEW_CUSTOMERS), load_model(output, version), output.folder("live"))
+            streams.score_arrivals(arrivals(NEW_CUSTOMERS), load_model(output, version), live)
 
 
 def main(argv: Sequence[str] | None = None) -> int:

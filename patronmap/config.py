@@ -147,6 +147,14 @@ class ReportSettings:
     personas: Mapping[str, str] = field(default_factory=CAMPAIGN_PERSONAS.copy)
 
 
+@dataclass(frozen=True)
+class StreamSettings:
+    """The size of a batch, and the number of partitions of the live customer table, which must never change."""
+
+    max_files_per_batch: int = 10_000
+    customer_buckets: int = 16
+
+
 @dataclass(frozen=True)
 class Settings:
     """One run's configuration. Each nested group is a section of the TOML file."""
@@ -160,6 +168,7 @@ class Settings:
     clustering: ClusterSettings = ClusterSettings()
     tree: TreeSettings = TreeSettings()
     reports: ReportSettings = ReportSettings()
+    streams: StreamSettings = StreamSettings()
 
 
 DEFAULTS = Settings()

@@ -48,14 +48,13 @@ def with_adjusted_rand(labelled: DataFrame, first: str, second: str) -> DataFram
     return labelled.withColumn("adjusted_rand", F.lit(rand_index(labelled, first, second)).cast("double"))
 
 
-def cluster_overlap(labelled: DataFrame, row: str, column: str, column_labels: Sequence[int] | Sequence[str]) -> DataFrame:
+def cluster_overlap(labelled: DataFrame, row: str, column: str, column_labels: Sequence[int | str]) -> DataFrame:
     """Cross-tabulate two labellings: customers, row_total, row_share, and each row's best_match.
 
     Every row label that occurs gets a cell for each of ``column_labels``, also where it is empty.
     """
-    kind = labelled.schema[column].dataType
     own = F.col(column)
-    every_column = F.explode(F.array_union(F.lit(list(column_labels)).cast(f"array<{kind.simpleString()}>"), F.array(own)))
+    every_column = F.explode(F.array_union(F.lit(list(column_labels)), F.array(own)))
     cells = (
         labelled.groupBy(row, column)
         .count()
@@ -89,9 +88,8 @@ def label_agreement(labelled: DataFrame, first: str, second: str, by: Sequence[s
 def for_every_version(results: DataFrame, versions: Sequence[str]) -> DataFrame:
     """Give each model_version a row, with zero counts where there were no customers to compare."""
     listed = small_table(results.sparkSession, [(version,) for version in versions], "model_version string")
-    return listed.join(F.broadcast(results), "model_version", "left").fillna(False).fillna(
-        0, [name for name, kind in results.dtypes if kind == "bigint"]
-    )
+    counts = [name for name, kind in results.dtypes if kind == "bigint"]
+    return listed.join(F.broadcast(results), "model_version", "left").fillna(0, counts).fillna(False)
 
 
 def segment_migration(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -102,7 +102,9 @@ def cell_statistics(columns: Sequence[str]) -> list[Column]:
     return [F.count("*").alias("size"), spread.alias("spread"), *(F.avg(name).alias(name) for name in columns)]
 
 
-def _locate(points: DataFrame, columns: Sequence[str], group_column: str | None, grids: Sequence[DataFrame]) -> DataFrame:
+def _locate(
+    points: DataFrame, columns: Sequence[str], group_column: str | None, grids: Sequence[DataFrame]
+) -> DataFrame:
     # On an axis of width 0, every distinct value is a box of its own.
     boxes = ", ".join(f"if(_width_{x} > 0, floor(({x} - _low_{x}) / _width_{x}), {x})" for x in columns)
     finer = F.expr(f"if(_low_{columns[0]} IS NULL, cell, xxhash64(cell, {boxes})) AS cell")
@@ -158,7 +160,7 @@ def _plan_cuts(cells: Cells, chosen: np.ndarray, max_cells: int, power: int) ->
         radii = np.sqrt(cells.spreads[divisible]) if power <= FOR_SUMS_OF_SQUARES else diameters / 2
         fineness = sizes ** (1 / (dimensions + power)) * radii ** (power / (dimensions + power))
         fineness /= fineness.max()
-        if max_cells / (fineness**dimensions).sum() < COARSE_SHARE:
+        if (len(sizes) + free) / (fineness**dimensions).sum() < COARSE_SHARE:
             return []
         parts = _finest_affordable(extents * (fineness / diameters)[:, None], sizes, len(sizes) + free * SPENT_PER_PASS)
     boxes = parts.prod(axis=1)

@@ -86,4 +86,5 @@ def correlation_blocks(matrix: DataFrame) -> DataFrame:
             first_merge.setdefault(feature, (height(closest), ",".join(sorted(union))))
         groups = [group for group in groups if group not in closest] + [union]
     rows = [(name, position, *first_merge[name]) for group in groups for position, name in enumerate(group, start=1)]
-    return small_table(matrix.sparkSession, rows, "feature string, position int, join_height double, first_block string")
+    ddl = "feature string, position int, join_height double, first_block string"
+    return small_table(matrix.sparkSession, rows, ddl)

@@ -76,7 +76,7 @@ def with_recency(customers: DataFrame, snapshot: datetime | None = None) -> Data
         moment = customers.select(latest_snapshot()).scalar()
     else:
         moment = F.lit(snapshot.isoformat()).cast("timestamp_ntz")
-    return customers.withColumn("snapshot", moment).withColumn("recency", whole_days_between("last_purchase", "snapshot"))
+    return customers.withColumns({"snapshot": moment, "recency": whole_days_between("last_purchase", moment)})
 
 
 def rfm(sales: DataFrame) -> DataFrame:
@@ -109,13 +109,13 @@ def purchase_behaviour(sales: DataFrame) -> DataFrame:
         F.min("invoice_date").alias("earliest"),
         F.max("invoice_date").alias("latest"),
     )
-    preference = F.when(F.isnotnull("country"), F.struct(-F.col("lines"), "country"))
+    commonest_first = F.when(F.isnotnull("country"), F.struct(-F.col("lines"), "country"))
     volume = per_country.groupBy(KEY).agg(
         F.sum("amount").alias("gross_monetary"),
         F.sum("quantity").alias("total_quantity"),
         F.min("earliest").alias("first_purchase"),
         F.max("latest").alias("last_purchase"),
-        F.min(preference)["country"].alias("country"),
+        F.min(commonest_first)["country"].alias("country"),
     )
     return volume.join(variety, KEY)
 

@@ -209,7 +209,8 @@ def cluster_table(spark: SparkSession, fits: Iterable[KMeansFit], columns: Seque
         for fit in fits
         for no in range(fit.k)
     ]
-    return small_table(spark, rows, f"k int, raw_cluster int, cluster_size bigint, {_center_ddl(columns)}, within_ss double")
+    ddl = f"k int, raw_cluster int, cluster_size bigint, {_center_ddl(columns)}, within_ss double"
+    return small_table(spark, rows, ddl)
 
 
 def elbow_curve(spark: SparkSession, fits: Iterable[KMeansFit], columns: Sequence[str]) -> DataFrame:

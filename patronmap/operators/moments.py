@@ -96,8 +96,9 @@ def standardize(table: DataFrame, columns: Sequence[str], center: bool = True, s
 def modelling_matrix(features: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per customer and model feature, with its value and its z-score. Stops on a missing value."""
     moments = column_moments(features, columns).require_complete()
-    entries = (
-        F.struct(F.lit(name).alias("feature"), F.col(name).cast("double").alias("value"), moments.z_score(name).alias("z"))
-        for name in columns
-    )
-    return features.select(KEY, F.inline(F.array(*entries)))
+
+    def entry(name: str) -> Column:
+        value = F.col(name).cast("double")
+        return F.struct(F.lit(name).alias("feature"), value.alias("value"), moments.z_score(name).alias("z"))
+
+    return features.select(KEY, F.inline(F.array(*map(entry, columns))))

@@ -70,9 +70,9 @@ def tied_ranks(table: DataFrame, key: str, columns: Sequence[str], rank: Column)
     if len(columns) > MAX_RANKED_COLUMNS:
         raise ValueError(f"At most {MAX_RANKED_COLUMNS} columns can be ranked at once")
     numbers = ", ".join(f"{no}, double(`{name}`)" for no, name in enumerate(columns))
-    values = table.selectExpr(key, f"stack({len(columns)}, {numbers}) AS (column_no, value)").where(~is_missing("value"))
+    values = table.selectExpr(key, f"stack({len(columns)}, {numbers}) AS (column_no, value)")
     cut_count = min(max(4 * shuffle_partitions(table.sparkSession), MIN_CUTS), MAX_CUTS)
-    ranged = _with_range(values, _cuts(table, columns, cut_count))
+    ranged = _with_range(values.where(~is_missing("value")), _cuts(table, columns, cut_count))
 
     per_column = Window.partitionBy("column_no")
     ranges = (
@@ -92,9 +92,9 @@ def tied_ranks(table: DataFrame, key: str, columns: Sequence[str], rank: Column)
     )
     result = [key, "column_no", rank.alias("rank")]
     ranks = on_cuts.select(*result).union(between_cuts.select(*result))
-    return ranks.repartition(key).groupBy(key).agg(
-        *(F.expr(f"max(rank) FILTER (WHERE column_no = {no}) AS `{name}`") for no, name in enumerate(columns))
-    )
+    side_by_side = (F.expr(f"max(rank) FILTER (WHERE column_no = {no}) AS `{name}`") for no, name in enumerate(columns))
+    # A key's ranks lie in different tasks, so combining before the shuffle would only make the rows wider.
+    return ranks.repartition(key).groupBy(key).agg(*side_by_side)
 
 
 def _cuts(table: DataFrame, columns: Sequence[str], count: int) -> list[list[float]]:

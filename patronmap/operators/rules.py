@@ -126,7 +126,8 @@ def _recounted(rows: DataFrame, splits: Mapping[int, Split]) -> RuleTree:
     def leaf(node: int) -> Column:
         if node not in splits:
             return F.lit(node)
-        return F.when(F.col(splits[node].feature) <= splits[node].threshold, leaf(2 * node)).otherwise(leaf(2 * node + 1))
+        feature, threshold = splits[node]
+        return F.when(F.col(feature) <= threshold, leaf(2 * node)).otherwise(leaf(2 * node + 1))
 
     used = sorted({split.feature for split in splits.values()})
     extremes = [F.array(F.min(name), F.max(name)).alias(name) for name in used]
@@ -184,12 +185,13 @@ def rule_list(spark: SparkSession, tree: RuleTree) -> DataFrame:
         feature, threshold = tree.splits[node // 2]
         return [*conditions(node // 2), f"{feature} {'>=' if node % 2 else '<'} {threshold!r}"]
 
-    rows = [
-        (node, " AND ".join(conditions(node)) or "true", tree.commonest(node), counts.total(), 1 - _errors(counts) / counts.total())
-        for node, counts in sorted(tree.counts.items())
-        if node not in tree.splits
-    ]
-    return small_table(spark, rows, "node_id int, rule string, predicted_segment string, customers bigint, purity double")
+    rows = []
+    for leaf in sorted(tree.counts.keys() - tree.splits.keys()):
+        segment, customers = tree.commonest(leaf), tree.counts[leaf].total()
+        rule = " AND ".join(conditions(leaf)) or "true"
+        rows.append((leaf, rule, segment, customers, tree.counts[leaf][segment] / customers))
+    ddl = "node_id int, rule string, predicted_segment string, customers bigint, purity double"
+    return small_table(spark, rows, ddl)
 
 
 def rule_accuracy(labelled: DataFrame, tree: RuleTree) -> DataFrame:

@@ -42,8 +42,9 @@ def _per_resample(
 
     ``cluster`` gets the resample's number and its occupied cells' places, means and sizes, and returns columns.
     """
-    columns, ids, resamples, drawn = cells.columns, cells.ids, settings.resamples, resampling(cells.points, settings.seed)
-    by_id, measures = np.argsort(ids), ["size", *columns]
+    columns, ids, by_id = cells.columns, cells.ids, np.argsort(cells.ids)
+    resamples, drawn = settings.resamples, resampling(cells.points, settings.seed)
+    measures = ["size", *columns]
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((resamples, len(ids), len(measures)))
@@ -54,7 +55,8 @@ def _per_resample(
                 held = drawn(batch[KEY].to_numpy(), number).astype(float)
                 totals[number] += sums_by_label(places, len(ids), [held, *(axis * held for axis in axes)])
         numbers, places = totals[:, :, 0].nonzero()
-        yield pa.record_batch([numbers.astype(np.int32), places, *totals[numbers, places].T], ["resample", "place", *measures])
+        sums = totals[numbers, places].T
+        yield pa.record_batch([numbers.astype(np.int32), places, *sums], ["resample", "place", *measures])
 
     def cluster_summary(summary: pa.Table) -> pa.Table:
         summary = summary.sort_by("place")

@@ -176,11 +176,10 @@ def validate_raw_lines(raw: DataFrame, rules: CleaningRules = DEFAULTS.cleaning)
 
 def null_profile(table: DataFrame) -> DataFrame:
     """Per column: the table's rows, and how many of them are null or NaN there."""
-    results = (
-        F.struct(F.lit(rule.column).alias("column_name"), F.count("*").alias("total_rows"), rule.violations.alias("missing"))
-        for rule in _missing_rules(table, table.columns)
-    )
-    return table.agg(F.array(*results).alias("results")).select(F.inline("results"))
+    missing = F.array(*(F.count_if(_missing(table, name)) for name in table.columns))
+    counts = table.agg(F.count("*").alias("total_rows"), F.map_from_arrays(F.lit(table.columns), missing).alias("gaps"))
+    listed = counts.select("total_rows", F.explode("gaps").alias("column_name", "missing"))
+    return listed.select("column_name", "total_rows", "missing")
 
 
 def key_set_difference(base: DataFrame, compared: Mapping[str, DataFrame]) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +30,8 @@ def ingest_deliveries(exports: DataFrame, output: TableStore) -> DataFrame:
     records = parse_records(exports)
 
     def quarantine() -> None:
-        rejected = output.write(REJECTED_RECORDS, rejected_records(records))
+        # Only Parquet keeps a rejected record byte for byte.
+        rejected = replace(output, format="parquet").write(REJECTED_RECORDS, rejected_records(records))
         output.write(DELIVERY_LOG, delivery_log(exports, rejected))
 
     lines, _ = together(output.spark, lambda: output.write(INVOICE_LINES.name, accepted_lines(records)), quarantine)
@@ -63,8 +66,8 @@ def merge_deliveries(exports: DataFrame, store: TableStore, settings: Settings =
     new_sales, new_cancellations = clean_lines(delivered, settings.cleaning)
     together(
         store.spark,
-        lambda: store.write(SALE_LINES.name, unseen_lines(new_sales, stored_sales), "append"),
-        lambda: store.write(CANCELLATION_LINES.name, unseen_lines(new_cancellations, stored_cancellations), "append"),
+        lambda: store.append(SALE_LINES.name, unseen_lines(new_sales, stored_sales)),
+        lambda: store.append(CANCELLATION_LINES.name, unseen_lines(new_cancellations, stored_cancellations)),
     )
 
     sales, cancellations = load_clean_lines(store, settings.cleaning)

@@ -34,6 +34,8 @@ COMPONENT_MODEL = "component_model"
 LABELLED_CUSTOMERS = "labelled_customers"
 UNLABELLED_CUSTOMERS = "unlabelled_customers"
 LABEL_COVERAGE = "label_coverage"
+HEADLINE = "segment_headline"
+FEATURE_PROFILE = "feature_profile"
 
 
 class FittedSegmentation(NamedTuple):
@@ -120,10 +122,8 @@ def fit_segmentation(inputs: TableStore, output: TableStore, settings: Settings
         letters = name_clusters(clustered, features, clustering.k)
         segments = write_segments(clustered, letters, clustering.label_source, output)
         labelled = write_labelled_customers(features, segments, settings.personas, output)
-        profiles = output.write_all(
-            {"segment_headline": lambda: segment_headline(labelled), "feature_profile": lambda: feature_profile(labelled)}
-        )
-        return letters, segments, labelled, profiles["segment_headline"]
+        profiles = {HEADLINE: lambda: segment_headline(labelled), FEATURE_PROFILE: lambda: feature_profile(labelled)}
+        return letters, segments, labelled, output.write_all(profiles)[HEADLINE]
 
     footing = features.select(F.max("avg_unit_price_winsor"), latest_snapshot())
     (letters, segments, labelled, headline), diagnostics, (winsor_cap, snapshot) = together(

@@ -1,9 +1,8 @@
-"""The five reports. Each validates its inputs, writes the tables behind its charts, and returns them by name."""
+"""The five reports. Each writes the tables behind its charts and figures, and returns them by name."""
 
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

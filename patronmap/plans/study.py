@@ -86,7 +86,8 @@ def study_clusters(scores: DataFrame, settings: ClusterSettings = DEFAULTS.clust
         lambda: with_scaled_cluster(scores, varying, settings),
         lambda: materialize(uniform_dispersion(scores, cells, ks, settings)),
     )
-    labelled = materialize(hierarchical_labels(scaled, k, ward_cluster=ward).withColumn("kmeans_cluster", fits[k].cluster))
+    with_ward = hierarchical_labels(scaled, k, ward_cluster=ward)
+    labelled = materialize(with_ward.withColumn("kmeans_cluster", fits[k].cluster))
     labellings = F.array_append(clusters_under(list(fits.values())), F.col("ward_cluster"))
     separations, against_ward, against_scaled = together(
         spark,

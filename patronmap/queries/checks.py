@@ -2,27 +2,46 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from patronmap.config import MODEL_FEATURES
 from patronmap.operators import validation
 from patronmap.plans import checks
+from patronmap.queries.lines import CANCELLATION_LINES_SQL, SALE_LINES_SQL, read_clean_lines
 from patronmap.queries.scoring import LABEL_AGREEMENT_SQL, NEWEST_MODEL_SQL
-from patronmap.sources.schemas import FEATURES, KEY, NEW_CUSTOMERS, SCORES, SEGMENTS
+from patronmap.sources.schemas import CANCELLATION_LINES, FEATURES, KEY, NEW_CUSTOMERS, SALE_LINES, SCORES, SEGMENTS
 from patronmap.sources.store import TableStore, read_table
 
-_CUSTOMER_RULES = (
+
+def _violations_sql(relation: str, rules: Iterable[tuple[str, str, str]]) -> str:
+    return " UNION ALL ".join(
+        f"""SELECT '{rule}' AS rule, '{name}' AS column_name, {count} AS violations, violations = 0 AS passed
+        FROM {relation}"""
+        for rule, name, count in rules
+    )
+
+
+def _finite_rules(*names: str) -> list[tuple[str, str, str]]:
+    return [("not_finite", name, f"count(*) FILTER (isfinite({name}) IS NOT true)") for name in names]
+
+
+_KEY_RULES = (
     ("empty_table", KEY, "(count(*) = 0)::BIGINT"),
     ("repeated_key", KEY, "count(customer_id) - count(DISTINCT customer_id)"),
-    *(("missing", name, f"count(*) FILTER ({name} IS NULL OR isnan({name}))") for name in (KEY, *MODEL_FEATURES)),
+    ("missing", KEY, "count(*) - count(customer_id)"),
+)
+_FEATURE_RULES = (
+    *_KEY_RULES,
+    *(("missing", name, f"count(*) FILTER ({name} IS NULL OR isnan({name}))") for name in MODEL_FEATURES),
     ("out_of_range", "frequency", "count(*) FILTER (frequency < 1)"),
     ("out_of_range", "recency", "count(*) FILTER (recency < 0)"),
-    *(("not_finite", name, f"count(*) FILTER (isfinite({name}) IS NOT true)") for name in validation.MONEY_COLUMNS),
-)
-CUSTOMER_VIOLATIONS_SQL = " UNION ALL ".join(
-    f"SELECT '{rule}' AS rule, '{name}' AS column_name, {count} AS violations, violations = 0 AS passed FROM new_customers"
-    for rule, name, count in _CUSTOMER_RULES
+    *_finite_rules(*validation.MONEY_COLUMNS),
 )
+CUSTOMER_VIOLATIONS_SQL = _violations_sql(NEW_CUSTOMERS.name, _FEATURE_RULES)
 
 
 def validate_new_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +49,45 @@ def validate_new_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.validate_customer_features(read_table(spark, data_dir, NEW_CUSTOMERS))
 
 
+_STAGE_REPORTS = {
+    SALE_LINES.name: _violations_sql(
+        f"({SALE_LINES_SQL})",
+        [("not_positive", name, f"count(*) FILTER ({name} <= 0)") for name in ("quantity", "unit_price")],
+    ),
+    CANCELLATION_LINES.name: _violations_sql(
+        f"({CANCELLATION_LINES_SQL})",
+        [("cancellation_prefix", "invoice_no", "count(*) FILTER (invoice_no NOT LIKE 'C%')")],
+    ),
+    FEATURES.name: _violations_sql(FEATURES.name, _FEATURE_RULES),
+    SCORES.name: _violations_sql(SCORES.name, [*_KEY_RULES, *_finite_rules("pc1", "pc2", "pc3")]),
+    SEGMENTS.name: _violations_sql(
+        SEGMENTS.name,
+        [
+            *_KEY_RULES,
+            ("missing", "segment", "count(*) - count(segment)"),
+            ("label_count", "segment", "abs(count(DISTINCT segment) - 3)"),
+        ],
+    ),
+}
+STAGE_VIOLATIONS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, * FROM ({report})" for name, report in _STAGE_REPORTS.items()
+)
+
+
+def validate_stage_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The violations of every single rule in the five stage tables, to trace a failed check to its column."""
+    sales, cancellations = read_clean_lines(spark, data_dir)
+    reports = {
+        SALE_LINES: validation.validate_transactions(sales),
+        CANCELLATION_LINES: validation.validate_cancellations(cancellations),
+        FEATURES: validation.validate_customer_features(read_table(spark, data_dir, FEATURES)),
+        SCORES: validation.validate_pc_scores(read_table(spark, data_dir, SCORES)),
+        SEGMENTS: validation.validate_clusters(read_table(spark, data_dir, SEGMENTS)),
+    }
+    named = (report.select(F.lit(table.name).alias("table_name"), "*") for table, report in reports.items())
+    return reduce(DataFrame.union, named)
+
+
 UNSHARED_IDS_SQL = " UNION ALL ".join(
     f"""
     SELECT '{table}' AS compared_table, customer_id,
@@ -48,7 +106,7 @@ def key_set_difference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _ALL_FINITE_SQL = " AND ".join(f"isfinite({name})" for name in (*validation.MONEY_COLUMNS, *MODEL_FEATURES))
 STAGE_CHECKS_SQL = f"""
-WITH counted(check_name, failures) AS (
+WITH unshared AS ({UNSHARED_IDS_SQL}), counted(check_name, failures) AS (
     SELECT 'features_valid', count(*) FROM (
         SELECT * FROM stored_features
         QUALIFY count(*) OVER (PARTITION BY customer_id) > 1 OR frequency < 1 OR recency < 0
@@ -62,8 +120,8 @@ WITH counted(check_name, failures) AS (
         SELECT * FROM stored_segments
         QUALIFY count(*) OVER (PARTITION BY customer_id) > 1 OR segment IS NULL OR k IS DISTINCT FROM 3
     )
-    UNION ALL SELECT 'scores_match_features', count(*) FROM ({UNSHARED_IDS_SQL}) WHERE compared_table = 'stored_scores'
-    UNION ALL SELECT 'segments_match_features', count(*) FROM ({UNSHARED_IDS_SQL}) WHERE compared_table = 'stored_segments'
+    UNION ALL SELECT 'scores_match_features', count(*) FROM unshared WHERE compared_table = 'stored_scores'
+    UNION ALL SELECT 'segments_match_features', count(*) FROM unshared WHERE compared_table = 'stored_segments'
     UNION ALL SELECT 'segment_count', abs(3 - count(DISTINCT segment)) FROM stored_segments
     UNION ALL SELECT 'model_shape', (len(centers) <> 3 OR n_components < 3)::BIGINT FROM {NEWEST_MODEL_SQL}
 )

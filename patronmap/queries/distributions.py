@@ -50,7 +50,8 @@ SELECT 'pc1' AS feature, unnest([50, 75, 90, 95, 99, 100]) AS pct,
     unnest(quantile_cont(pc1, [0.5, 0.75, 0.9, 0.95, 0.99, 1])) AS value
 FROM stored_scores
 UNION ALL
-SELECT 'avg_unit_price_winsor', unnest([50, 90, 99, 100]), unnest(quantile_cont(avg_unit_price_winsor, [0.5, 0.9, 0.99, 1]))
+SELECT 'avg_unit_price_winsor', unnest([50, 90, 99, 100]),
+    unnest(quantile_cont(avg_unit_price_winsor, [0.5, 0.9, 0.99, 1]))
 FROM stored_features
 """
 
@@ -68,7 +69,8 @@ def tail_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles and tail quantiles of price and spend from a single scan, within 0.01% of their rank."""
-    return distributions.approximate_quantiles(read_table(spark, data_dir, FEATURES), PRICE_AND_SPEND, SKETCHED_PERCENTS)
+    features = read_table(spark, data_dir, FEATURES)
+    return distributions.approximate_quantiles(features, PRICE_AND_SPEND, SKETCHED_PERCENTS)
 
 
 def histogram_sql(values: str, bins: int) -> str:
@@ -98,7 +100,9 @@ def feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.union(distributions.histogram(read_table(spark, data_dir, SCORES), ["pc1"], FINE_BINS))
 
 
-_LOGGED_SPEND_SQL = "SELECT 'net' AS feature, ln(1 + net_monetary) AS value FROM stored_features WHERE net_monetary > -1"
+_LOGGED_SPEND_SQL = """
+SELECT 'net' AS feature, ln(1 + net_monetary) AS value FROM stored_features WHERE net_monetary > -1
+"""
 NET_SPEND_HISTOGRAM_SQL = f"""
 SELECT bin, exp(lower_edge) - 1 AS lower_edge, exp(upper_edge) - 1 AS upper_edge, customers
 FROM ({histogram_sql(_LOGGED_SPEND_SQL, 60)})

@@ -26,8 +26,8 @@ def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stacked_lines(sales: DataFrame, cancellations: DataFrame, kind: str) -> DataFrame:
     """Both line tables as one, told apart by the column ``kind``."""
-    columns = CANCELLATION_LINES.columns
-    return sales.select(F.lit("sale").alias(kind), *columns).union(cancellations.select(F.lit("cancellation"), *columns))
+    marked_sales = sales.select(F.lit("sale").alias(kind), *CANCELLATION_LINES.columns)
+    return marked_sales.union(cancellations.select(F.lit("cancellation"), *CANCELLATION_LINES.columns))
 
 
 def kept_lines_sql(raw: str) -> str:
@@ -150,7 +150,8 @@ WITH known AS (
     UNION ALL SELECT 4, 'cancellation', count(*) FROM kept WHERE NOT {IS_CANCELLATION_SQL}
     UNION ALL SELECT 5, 'not_positive', count(*) FROM kept WHERE {IS_SALE_SQL}
 )
-SELECT step_no, step_name, lag(rows_out) OVER (ORDER BY step_no) AS rows_in, rows_in - rows_out AS rows_removed, rows_out
+SELECT step_no, step_name, lag(rows_out) OVER (ORDER BY step_no) AS rows_in,
+    rows_in - rows_out AS rows_removed, rows_out
 FROM steps QUALIFY step_no > 0
 """
 

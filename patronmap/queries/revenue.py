@@ -46,7 +46,8 @@ def revenue_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TOP_COUNTRIES_SQL = f"""
-SELECT *, revenue / sum(revenue) OVER () AS share, (rank() OVER (ORDER BY round(revenue * 100) DESC))::INT AS revenue_rank
+SELECT *, revenue / sum(revenue) OVER () AS share,
+    (rank() OVER (ORDER BY round(revenue * 100) DESC))::INT AS revenue_rank
 FROM (SELECT country, sum(amount) AS revenue FROM ({SALE_LINES_SQL}) GROUP BY ALL) QUALIFY revenue_rank <= 10
 """
 
@@ -117,10 +118,12 @@ def anomaly_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SPIKE_PRODUCTS_SQL = f"""
-SELECT (row_number() OVER (ORDER BY round(revenue * 100) DESC, stock_code NULLS LAST, description))::INT AS product_rank, *
+SELECT (row_number() OVER (
+    ORDER BY round(revenue * 100) DESC, stock_code NULLS LAST, description
+))::INT AS product_rank, *
 FROM (
     SELECT stock_code, description,
-        CASE WHEN length(description) > 35 THEN left(description, 32) || '...' ELSE description END AS short_description,
+        if(length(description) > 35, left(description, 32) || '...', description) AS short_description,
         sum(amount) AS revenue, sum(quantity)::BIGINT AS quantity, count(DISTINCT invoice_no) AS invoices
     FROM ({_SPIKE_SALES_SQL}) GROUP BY stock_code, description
 ) QUALIFY product_rank <= 8

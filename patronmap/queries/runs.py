@@ -79,8 +79,8 @@ FROM renamed JOIN headline USING (stored_segment)
 def profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the profile report, and return its executive summary."""
     features, segments = read_table(spark, data_dir, FEATURES), read_table(spark, data_dir, SEGMENTS)
-    tables = reports.profile_report(features, segments, read_sales(spark, data_dir), TableStore.scratch(spark, "profiles"))
-    return tables["executive_summary"]
+    sales, output = read_sales(spark, data_dir), TableStore.scratch(spark, "profiles")
+    return reports.profile_report(features, segments, sales, output)["executive_summary"]
 
 
 PERSONA_TABLE_SQL = f"""

@@ -48,8 +48,8 @@ SCORED_CUSTOMERS_SQL = f"SELECT customer_id, {', '.join(SCORED_COLUMNS)} FROM ({
 
 def score_new_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the new customers with the newest model, quarantining unusable rows. Returns the stored result."""
-    inputs = TableStore(spark, data_dir)
-    scored = score.score_new_customers(inputs.read(NEW_CUSTOMERS), load_model(inputs), TableStore.scratch(spark, "score"))
+    inputs, output = TableStore(spark, data_dir), TableStore.scratch(spark, "score")
+    scored = score.score_new_customers(inputs.read(NEW_CUSTOMERS), load_model(inputs), output)
     return scored.select(KEY, *SCORED_COLUMNS)
 
 
@@ -61,8 +61,8 @@ SELECT customer_id, net_monetary, {", ".join(SCORED_COLUMNS)} FROM ({scored_sql(
 
 def score_from_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segment the buyers in the raw invoice lines with the newest model. Returns the stored result."""
-    inputs = TableStore(spark, data_dir)
-    scored = score.score_from_invoices(inputs.read(INVOICE_LINES), load_model(inputs), TableStore.scratch(spark, "score"))
+    inputs, output = TableStore(spark, data_dir), TableStore.scratch(spark, "score")
+    scored = score.score_from_invoices(inputs.read(INVOICE_LINES), load_model(inputs), output)
     return scored.select(KEY, "net_monetary", *SCORED_COLUMNS)
 
 
@@ -93,7 +93,8 @@ WITH fields AS (
     FROM saved_models
 ), matrix_rows AS (SELECT *, generate_subscripts(matrix, 1) AS place, unnest(matrix) AS numbers FROM fields)
 SELECT model_version, field, place::INT AS row_no, generate_subscripts(numbers, 1)::INT AS col_no,
-    labels[place] AS row_label, CASE WHEN field = 'centers' THEN map_from_entries(personas)[labels[place]] END AS persona,
+    labels[place] AS row_label,
+    CASE WHEN field = 'centers' THEN map_from_entries(personas)[labels[place]] END AS persona,
     unnest(numbers) AS value
 FROM matrix_rows
 """
@@ -112,7 +113,8 @@ SELECT model_version, raw_cluster, customers, median_net,
     chr(64 + (row_number() OVER (PARTITION BY model_version ORDER BY median_net DESC, raw_cluster))::INT) AS segment,
     saved_segment
 FROM (
-    SELECT model_version, raw_cluster, segment AS saved_segment, count(*) AS customers, median(net_monetary) AS median_net
+    SELECT model_version, raw_cluster, segment AS saved_segment,
+        count(*) AS customers, median(net_monetary) AS median_net
     FROM ({_ASSIGNED_SQL}) GROUP BY ALL
 )
 """
@@ -171,11 +173,15 @@ def adjusted_rand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CLUSTER_OVERLAP_SQL = f"""
-WITH rescored AS (SELECT segment, raw_cluster, len(centers) AS k FROM ({_RESCORED_SQL}) JOIN {NEWEST_MODEL_SQL} USING (model_version)),
-grid AS (SELECT segment, unnest(generate_series(1, max(k)))::INT AS raw_cluster FROM rescored GROUP BY segment)
+WITH rescored AS (
+    SELECT segment, raw_cluster, len(centers) AS k FROM ({_RESCORED_SQL}) JOIN {NEWEST_MODEL_SQL} USING (model_version)
+), grid AS (SELECT segment, unnest(generate_series(1, max(k)))::INT AS raw_cluster FROM rescored GROUP BY segment)
 SELECT *, customers / sum(customers) OVER (PARTITION BY segment) AS row_share,
     row_number() OVER (PARTITION BY segment ORDER BY customers DESC, raw_cluster) = 1 AS best_match
-FROM (SELECT segment, raw_cluster, count(k) AS customers FROM grid LEFT JOIN rescored USING (segment, raw_cluster) GROUP BY ALL)
+FROM (
+    SELECT segment, raw_cluster, count(k) AS customers
+    FROM grid LEFT JOIN rescored USING (segment, raw_cluster) GROUP BY ALL
+)
 """
 
 
@@ -183,4 +189,5 @@ def cluster_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored segments against the newest model's clusters, to see which segments split."""
     model = load_model(TableStore(spark, data_dir))
     assigned = scoring.with_raw_cluster(read_labelled(spark, data_dir), model)
-    return agreement.cluster_overlap(assigned, "segment", "raw_cluster", range(1, len(model.centers) + 1)).drop("row_total")
+    clusters = range(1, len(model.centers) + 1)
+    return agreement.cluster_overlap(assigned, "segment", "raw_cluster", clusters).drop("row_total")

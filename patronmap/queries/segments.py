@@ -57,7 +57,8 @@ SELECT *, customers / sum(customers) OVER () AS pct_customers,
     revenue_net / nullif(round(sum(revenue_net) OVER (), 6), 0) AS pct_revenue
 FROM (
     SELECT segment, count(*) AS customers, sum(net_monetary) AS revenue_net, sum(gross_monetary) AS revenue_gross,
-        median(net_monetary) AS median_net_spend, median(frequency) AS median_orders, median(recency) AS median_recency_d
+        median(net_monetary) AS median_net_spend, median(frequency) AS median_orders,
+        median(recency) AS median_recency_d
     FROM {LABELLED_SQL} GROUP BY ALL
 )
 """

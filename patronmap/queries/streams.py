@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from patronmap.queries.customers import CUSTOMER_FEATURES_SQL
-from patronmap.queries.lines import ACCEPTED_RECORDS_SQL, IS_CANCELLATION_SQL, IS_SALE_SQL, kept_lines_sql, stacked_lines
+from patronmap.queries.lines import (
+    ACCEPTED_RECORDS_SQL,
+    IS_CANCELLATION_SQL,
+    IS_SALE_SQL,
+    kept_lines_sql,
+    stacked_lines,
+)
 from patronmap.queries.scoring import SCORED_COLUMNS, scored_sql
 from patronmap.sources.model_store import load_model
 from patronmap.sources.schemas import INVOICE_EXPORTS, INVOICE_LINES, KEY, NEW_CUSTOMERS
@@ -51,4 +57,5 @@ SELECT customer_id, {", ".join(SCORED_COLUMNS)} FROM ({scored_sql("new_customers
 def stream_score_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score a stream of feature rows with the newest model, and return the rows that were appended."""
     inputs, output = TableStore(spark, data_dir), TableStore.scratch(spark, "live-scores")
-    return jobs.score_arrivals(read_stream(inputs, NEW_CUSTOMERS), load_model(inputs), output).select(KEY, *SCORED_COLUMNS)
+    scored = jobs.score_arrivals(read_stream(inputs, NEW_CUSTOMERS), load_model(inputs), output)
+    return scored.select(KEY, *SCORED_COLUMNS)

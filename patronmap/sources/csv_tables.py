@@ -9,7 +9,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 ROWS_PER_FILE = 2_000_000
 
@@ -27,9 +27,9 @@ _DIALECT = {
 }
 
 
-def write_csv(table: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_csv(writer: DataFrameWriter, path: str) -> None:
     """Write a table as headed CSV files."""
-    table.write.mode(mode).options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+    writer.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, types: Mapping[str, str], other_type: str = "string") -> DataFrame:

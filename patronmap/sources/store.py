@@ -6,7 +6,8 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from patronmap.config import Paths
 from patronmap.errors import MissingInputError, SettingsError
@@ -44,25 +45,42 @@ class TableStore:
 
     def read(self, table: Table) -> DataFrame:
         """Load a table with its declared types. Stops if it is absent, half written or lacks a column."""
-        for format in dict.fromkeys((self.format, *FORMATS)):
-            path = self.path(table.name, format)
-            if not path_exists(self.spark, path):
-                continue
-            if path_exists(self.spark, f"{path}/_temporary") and not is_committed(self.spark, path):
-                raise MissingInputError(f"Table {table.name} at {path} is only partly written. Run its job again.")
+        present = (kind for kind in (self.format, *FORMATS) if path_exists(self.spark, self.path(table.name, kind)))
+        if (format := next(present, None)) is None:
+            raise MissingInputError(f"Table {table.name} was not found in {self.root}. Run the job that writes it.")
+        path = self.path(table.name, format)
+        unfinished = MissingInputError(f"Table {table.name} at {path} is only partly written. Run its job again.")
+        if path_exists(self.spark, f"{path}/_temporary") and not is_committed(self.spark, path):
+            raise unfinished
+        try:
             if format == "csv":
                 return table.conform(read_csv(self.spark, path, table.types, table.other_type))
             return table.conform(self.spark.read.parquet(path))
-        raise MissingInputError(f"Table {table.name} was not found in {self.root}. Run the job that writes it first.")
+        except AnalysisException as error:
+            if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+                raise unfinished from error
+            raise
+
+    def write(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace a table, and return it as stored, so that later steps don't compute it again."""
+        self._save(name, rows.write.mode("overwrite"))
+        if self.format == "csv":
+            return read_csv(self.spark, self.path(name), dict(rows.dtypes))
+        return self.spark.read.schema(rows.schema).parquet(self.path(name))
+
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows to a table. If this is stopped, some may have been added, and those are visible at once.
+
+        By default, the finished tasks of a killed job stay hidden and are published by the next append to the
+        folder. A rerun could not see those rows, and would add them a second time.
+        """
+        self._save(name, rows.write.mode("append").option("mapreduce.fileoutputcommitter.algorithm.version", "2"))
 
-    def write(self, name: str, rows: DataFrame, mode: str = "overwrite") -> DataFrame:
-        """Replace a table, or append to it, and return it as stored, so that later steps don't recompute it."""
-        path = self.path(name)
+    def _save(self, name: str, writer: DataFrameWriter) -> None:
         if self.format == "csv":
-            write_csv(rows, path, mode)
-            return read_csv(self.spark, path, dict(rows.dtypes))
-        rows.write.mode(mode).parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+            write_csv(writer, self.path(name))
+        else:
+            writer.parquet(self.path(name))
 
     def write_all(self, tables: Mapping[str, DataFrame | Callable[[], DataFrame]]) -> dict[str, DataFrame]:
         """Write independent tables at the same time. Give a function for a table that takes work to set up."""

@@ -21,11 +21,10 @@ from patronmap.plans.score import REJECTED_CUSTOMERS, SCORED_CUSTOMERS
 from patronmap.sources.exports import parse_records, rejected_records
 from patronmap.sources.schemas import CANCELLATION_LINES, INVOICE_EXPORTS, KEY, LINE_COLUMNS, SALE_LINES
 from patronmap.sources.store import TableStore
-from patronmap.streaming.tables import append_batch, first_sightings, read_result, run_until_current, upsert_batch
+from patronmap.streaming.tables import append_arrivals, first_sightings, upsert_changes
 
 DAILY_REVENUE = "daily_revenue"
 CUSTOMER_TOTALS = "customer_totals"
-CUSTOMER_BUCKETS = 16
 
 
 def clean_deliveries(
@@ -37,15 +36,13 @@ def clean_deliveries(
     # A line is known by its typed values alone, and a rejected record also by its place in its file.
     origins = {name: F.when(rejected, F.col(name)) for name in INVOICE_EXPORTS.columns}
     records = cleaning.fill_gaps(parse_records(exports), rules).where(rejected | wanted).withColumns(origins)
-    unseen = first_sightings(records, record=records.columns)
 
-    def tables(batch: DataFrame) -> dict[str, DataFrame]:
-        sales, cancellations = cleaning.sales_and_cancellations(batch.where(~rejected).select(*LINE_COLUMNS), rules)
-        return {SALE_LINES.name: sales, CANCELLATION_LINES.name: cancellations, REJECTED_RECORDS: rejected_records(batch)}
+    def split(batch: DataFrame) -> dict[str, DataFrame]:
+        sales, cancelled = cleaning.sales_and_cancellations(batch.where(~rejected).select(*LINE_COLUMNS), rules)
+        return {SALE_LINES.name: sales, CANCELLATION_LINES.name: cancelled, REJECTED_RECORDS: rejected_records(batch)}
 
-    run_until_current(unseen, lambda batch, no: append_batch(output, tables(batch), no), output, "clean_lines", "append")
-    sales, cancellations, _ = (read_result(output, name, table.schema) for name, table in tables(unseen).items())
-    return sales, cancellations
+    tables = append_arrivals(first_sightings(records, record=records.columns), split, output, "clean_lines")
+    return tables[SALE_LINES.name], tables[CANCELLATION_LINES.name]
 
 
 def _new_lines_and_invoices(lines: DataFrame, per: str) -> DataFrame:
@@ -65,16 +62,14 @@ def track_daily_revenue(raw: DataFrame, output: TableStore, rules: CleaningRules
         .groupBy("sale_date")
         .agg(F.sum("amount").alias("revenue"), F.count_if(F.col("kind") == "invoice").alias("invoices"))
     )
-
-    def upsert(changed_days: DataFrame, number: int) -> None:
-        upsert_batch(output, DAILY_REVENUE, changed_days, "sale_date", F.trunc("sale_date", "month"), number)
-
-    run_until_current(daily, upsert, output, DAILY_REVENUE, "update")
-    return read_result(output, DAILY_REVENUE, daily.schema)
+    return upsert_changes(daily, output, DAILY_REVENUE, "sale_date", F.trunc("sale_date", "month"))
 
 
 def track_customers(
-    raw: DataFrame, output: TableStore, rules: CleaningRules = DEFAULTS.cleaning, buckets: int = CUSTOMER_BUCKETS
+    raw: DataFrame,
+    output: TableStore,
+    rules: CleaningRules = DEFAULTS.cleaning,
+    buckets: int = DEFAULTS.streams.customer_buckets,
 ) -> DataFrame:
     """Keep every customer's totals current, and return the buyers among them with recency and net spend.
 
@@ -93,22 +88,18 @@ def track_customers(
             sum_or_zero(F.when(cancelled, F.abs("amount"))).alias("return_value_abs"),
         )
     )
-
-    def upsert(changed_customers: DataFrame, number: int) -> None:
-        upsert_batch(output, CUSTOMER_TOTALS, changed_customers, KEY, F.pmod(F.hash(KEY), F.lit(buckets)), number)
-
-    run_until_current(totals, upsert, output, CUSTOMER_TOTALS, "update")
-    buyers = read_result(output, CUSTOMER_TOTALS, totals.schema).where(F.col("frequency") > 0)
-    figures = with_recency(buyers).withColumn("net_monetary", net_spend())
-    return figures.select(KEY, "last_purchase", "recency", "frequency", "gross_monetary", "return_value_abs", "net_monetary")
+    stored = upsert_changes(totals, output, CUSTOMER_TOTALS, KEY, F.pmod(F.hash(KEY), F.lit(buckets)))
+    buyers = with_recency(stored.where(F.col("frequency") > 0))
+    figures = buyers.select(KEY, "last_purchase", "recency", "frequency", "gross_monetary", "return_value_abs")
+    return figures.withColumn("net_monetary", net_spend())
 
 
 def score_arrivals(customers: DataFrame, model: SegmentationModel, output: TableStore) -> DataFrame:
     """Append a scored row for each arriving feature row, or quarantine it. Every row is a request of its own."""
-    judged, accepted = with_reject_reason(customers, model), F.isnull("reject_reason")
+    accepted = F.isnull("reject_reason")
 
-    def tables(batch: DataFrame) -> dict[str, DataFrame]:
-        return {SCORED_CUSTOMERS: score_customers(batch.where(accepted), model), REJECTED_CUSTOMERS: batch.where(~accepted)}
+    def split(batch: DataFrame) -> dict[str, DataFrame]:
+        scored = score_customers(batch.where(accepted), model)
+        return {SCORED_CUSTOMERS: scored, REJECTED_CUSTOMERS: batch.where(~accepted)}
 
-    run_until_current(judged, lambda batch, no: append_batch(output, tables(batch), no), output, "scores", "append")
-    return read_result(output, SCORED_CUSTOMERS, score_customers(judged, model).schema)
+    return append_arrivals(with_reject_reason(customers, model), split, output, "scores")[SCORED_CUSTOMERS]

@@ -7,7 +7,7 @@ table exactly as if the batch had been written once.
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
 
 import pyarrow as pa
@@ -15,13 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from patronmap.config import DEFAULTS
 from patronmap.session import cached, together
 from patronmap.sources.files import is_committed, path_exists
 from patronmap.sources.schemas import Table
 from patronmap.sources.store import TableStore
 
-MAX_FILES_PER_BATCH = 10_000
-
 # A repeat may come any time later, so state is never expired. RocksDB keeps it on disk instead of the heap,
 # and the changelog makes a batch's checkpoint as small as the batch.
 _STATE_SETTINGS = {
@@ -34,13 +33,11 @@ _STATE_SETTINGS = {
 _settings_lock = threading.Lock()
 
 
-def read_stream(store: TableStore, table: Table, max_files: int = MAX_FILES_PER_BATCH) -> DataFrame:
+def read_stream(store: TableStore, table: Table, max_files: int = DEFAULTS.streams.max_files_per_batch) -> DataFrame:
     """A Parquet table's present and future files as a stream, with the table's declared types."""
-    store.read(table)
-    path = store.path(table.name, "parquet")
-    reader = store.spark.readStream.schema(store.spark.read.parquet(path).schema)
+    reader = store.spark.readStream.schema(store.read(table).schema).option("maxFilesPerTrigger", max_files)
     # Given as a pattern, the path may be a single file as well as a folder.
-    return table.conform(reader.option("maxFilesPerTrigger", max_files).parquet(store.path(table.name, "{parquet}")))
+    return reader.parquet(store.path(table.name, "{parquet}"))
 
 
 def first_sightings(stream: DataFrame, **identities: Sequence[str]) -> DataFrame:
@@ -61,7 +58,21 @@ def first_sightings(stream: DataFrame, **identities: Sequence[str]) -> DataFrame
     return stream.mapInArrow(drop_near_copies, stream.schema.toNullable().add("kind", "string")).distinct()
 
 
-def run_until_current(
+def append_arrivals(
+    stream: DataFrame, split: Callable[[DataFrame], Mapping[str, DataFrame]], output: TableStore, name: str
+) -> dict[str, DataFrame]:
+    """Append what has arrived to the tables that ``split`` makes of a batch, and return those tables."""
+    _run_until_current(stream, lambda batch, no: append_batch(output, split(batch), no), output, name, "append")
+    return {table: _read_result(output, table, rows.schema) for table, rows in split(stream).items()}
+
+
+def upsert_changes(totals: DataFrame, output: TableStore, name: str, key: str, part: Column) -> DataFrame:
+    """Bring the table of a streaming aggregate up to date with what has arrived, and return it."""
+    _run_until_current(totals, partial(upsert_batch, output, name, key, part), output, name, "update")
+    return _read_result(output, name, totals.schema)
+
+
+def _run_until_current(
     stream: DataFrame, write_batch: Callable[[DataFrame, int], object], output: TableStore, name: str, mode: str
 ) -> None:
     """Process everything that has arrived since the last run under this ``name``, then stop.
@@ -102,7 +113,7 @@ def append_batch(output: TableStore, tables: Mapping[str, DataFrame], number: in
     together(output.spark, *writes)
 
 
-def upsert_batch(output: TableStore, name: str, changes: DataFrame, key: str, part: Column, number: int) -> None:
+def upsert_batch(output: TableStore, name: str, key: str, part: Column, changes: DataFrame, number: int) -> None:
     """Insert or replace rows by ``key``, rewriting only the partitions that they fall in.
 
     ``part`` derives a row's partition from its key and must have few values. Swapping partitions is not
@@ -118,11 +129,11 @@ def upsert_batch(output: TableStore, name: str, changes: DataFrame, key: str, pa
             content = stored.join(changes, key, "left_anti").unionByName(merged).withColumn("batch", F.lit(number))
             content.write.option("partitionOverwriteMode", "static").parquet(staged, "overwrite", partitionBy="batch")
         merged = spark.read.schema(merged.schema).parquet(staged).drop("batch")
-    writer = merged.hint("rebalance", "part").write.option("partitionOverwriteMode", "dynamic")
+    writer = merged.repartitionByRange("part", key).write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, "overwrite", partitionBy="part")
 
 
-def read_result(output: TableStore, name: str, schema: StructType) -> DataFrame:
+def _read_result(output: TableStore, name: str, schema: StructType) -> DataFrame:
     """A table that a stream writes, without its partition column. It is empty until a first batch arrives."""
     path = output.path(name, "parquet")
     if not path_exists(output.spark, path):

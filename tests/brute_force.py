@@ -76,11 +76,13 @@ def agglomerate(points, linkage):
     """Every merge as (smaller size, larger size, height), and the clusters that are left after it."""
     apart = distances(points)
 
+    def squares(members):
+        return points[members].var(axis=0).sum() * len(members)
+
     def height(pair):
         one, other = map(list, pair)
         if linkage == "ward":
-            added = sum(sign * points[part].var(axis=0).sum() * len(part) for sign, part in ((1, one + other), (-1, one), (-1, other)))
-            return np.sqrt(2 * max(added, 0))
+            return np.sqrt(2 * max(squares(one + other) - squares(one) - squares(other), 0))
         between = apart[np.ix_(one, other)]
         return between.max() if linkage == "complete" else between.mean()
 
@@ -135,7 +137,7 @@ def tree_accuracy(matrix, labels, depth=4, min_leaf=50, complexity=0.01):
             ordered = rows[np.argsort(column[rows])]
             lower = classes[ordered].cumsum(axis=0)
             for size in range(min_leaf, len(rows) - min_leaf + 1):
-                purity = (lower[size - 1] ** 2).sum() / size + ((lower[-1] - lower[size - 1]) ** 2).sum() / (len(rows) - size)
+                purity = sum((side**2).sum() / side.sum() for side in (lower[size - 1], lower[-1] - lower[size - 1]))
                 if column[ordered[size - 1]] < column[ordered[size]] and purity > best_purity:
                     best_purity, sides = purity, (ordered[:size], ordered[size:])
         if sides is None:

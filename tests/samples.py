@@ -113,7 +113,9 @@ def invoice_lines(spark, rows):
 
 
 def delivery(spark, records, name="day1.csv", header=HEADER):
-    return small_table(spark, [(name, no, raw) for no, raw in enumerate([header, *records], start=1)], INVOICE_EXPORTS.ddl)
+    return small_table(
+        spark, [(name, no, raw) for no, raw in enumerate([header, *records], start=1)], INVOICE_EXPORTS.ddl
+    )
 
 
 def table_of(spark, **columns):

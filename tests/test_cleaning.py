@@ -86,7 +86,9 @@ def test_a_full_return_nets_to_exactly_zero(spark):
 @pytest.mark.usefixtures("summer_time_zone")
 def test_times_ignore_the_session_zone(spark):
     sales, _ = clean_lines(invoice_lines(spark, [line(at="2024-03-30 02:00"), line(at="2024-03-31 01:30:05.5")]))
-    assert rows(sales.select("sale_time", "sale_hour", "weekday_name")) == [("01:30:05", 1, "Sunday"), ("02:00:00", 2, "Saturday")]
+    assert rows(sales.select("sale_time", "sale_hour", "weekday_name")) == [
+        ("01:30:05", 1, "Sunday"), ("02:00:00", 2, "Saturday")
+    ]
     assert line_averages(sales).first().tenure_seconds == 23.5 * 3600 + 5
     assert rfm(sales).select("snapshot", "recency").toArrow().to_pylist() == [
         {"snapshot": datetime(2024, 4, 1, 1, 30, 5, 500_000), "recency": 1}

@@ -76,7 +76,9 @@ class TestKMeans:
             assert_good_kmeans(points, labels, k)
             assert fit[CENTERS].to_numpy() == pytest.approx(brute_force.cluster_means(points, labels)[labels - 1])
             assert (fit.cluster_size == np.bincount(labels)[labels]).all()
-            assert fit.groupby("raw_cluster").within_ss.first().sum() == pytest.approx(brute_force.within_ss(points, labels))
+            assert fit.groupby("raw_cluster").within_ss.first().sum() == pytest.approx(
+                brute_force.within_ss(points, labels)
+            )
 
     def test_elbow_curve(self, spark, data_dir):
         points, curve = stored_points(data_dir), frame(queries.elbow_curve(spark, data_dir), "k", "raw_cluster")
@@ -93,7 +95,8 @@ class TestKMeans:
         table = score_table(spark, points)
         fit = kmeans.fit_kmeans(table, COMPONENTS, settings)
         assert_good_kmeans(points, frame(table.withColumn("label", fit.cluster)).label.to_numpy(), 6)
-        assert kmeans.fit_kmeans(table.repartition(3, "pc3"), COMPONENTS, settings).centers == pytest.approx(fit.centers)
+        refit = kmeans.fit_kmeans(table.repartition(3, "pc3"), COMPONENTS, settings)
+        assert refit.centers == pytest.approx(fit.centers)
 
     def test_k_cannot_exceed_the_distinct_points(self, spark):
         table = score_table(spark, on_a_line(0.1, 0.7) * 1500)
@@ -121,8 +124,12 @@ class TestSilhouette:
         assert found.mean_width.to_numpy() == pytest.approx(0.653734, abs=1e-6)
 
     def test_lone_customers_coinciding_points_and_a_single_segment(self, spark):
-        coinciding = silhouette.silhouette_widths(score_table(spark, [[0.1, 0.2, 0.3]] * 4, segment=list("AAAB")), COMPONENTS)
-        assert rows(coinciding.drop("customer_id").distinct()) == [("A", 0.0, 0.0, 0.0, 0.0), ("B", None, 0.0, 0.0, 0.0)]
+        coinciding = silhouette.silhouette_widths(
+            score_table(spark, [[0.1, 0.2, 0.3]] * 4, segment=list("AAAB")), COMPONENTS
+        )
+        assert rows(coinciding.drop("customer_id").distinct()) == [
+            ("A", 0.0, 0.0, 0.0, 0.0), ("B", None, 0.0, 0.0, 0.0)
+        ]
         single = silhouette.silhouette_widths(score_table(spark, on_a_line(0, 2), segment=list("AA")), COMPONENTS)
         assert rows(single) == [(key, "A", 2.0, None, None, None) for key in (1, 2)]
 
@@ -148,7 +155,9 @@ class TestSilhouette:
         points, groups = blobs(4000, spread=4)
         labellings = [groups + 1, np.where(points[:, 0] > 3, 1, 2)]
         table = score_table(spark, points, first=labellings[0].astype("int32"), second=labellings[1].astype("int32"))
-        found = rows(silhouette.separation(table, summarise_points(table, COMPONENTS, 500), F.array("first", "second"), 2))
+        found = rows(
+            silhouette.separation(table, summarise_points(table, COMPONENTS, 500), F.array("first", "second"), 2)
+        )
         for (_, k, mean, dispersion), labels in zip(found, labellings, strict=True):
             assert k == labels.max()
             assert mean == pytest.approx(brute_force.silhouette(points, labels)[2].mean(), abs=0.005)
@@ -188,22 +197,31 @@ class TestGap:
         points = blobs(1500)[0]
         table = score_table(spark, points)
         cells = summarise_points(table, COMPONENTS, 200)
-        for k, expected, error in gap.uniform_dispersion(table, cells, [1, 4], replace(SETTINGS, gap_set_points=500)).collect():
+        uniform = gap.uniform_dispersion(table, cells, [1, 4], replace(SETTINGS, gap_set_points=500))
+        for k, expected, error in uniform.collect():
             simulated = self.uniform_log_dispersions(points, k, 20)
             assert expected == pytest.approx(simulated.mean(), abs=0.02)
             assert 0.5 < error / simulated.std(ddof=1) < 2
 
-    @pytest.mark.parametrize(("gaps", "wanted"), [([1.0, 1.5, 1.59, 2.0], 2), ([1.0, 2.0, 3.0, 4.0], 4), ([2.0, 1.0, 5.0, 1.0], 1)])
+    @pytest.mark.parametrize(
+        ("gaps", "wanted"), [([1.0, 1.5, 1.59, 2.0], 2), ([1.0, 2.0, 3.0, 4.0], 4), ([2.0, 1.0, 5.0, 1.0], 1)]
+    )
     def test_the_first_k_within_one_error_of_the_next_is_chosen(self, spark, gaps, wanted):
-        table = small_table(spark, [(k, value, 0.1) for k, value in enumerate(gaps, 1)], "k int, gap double, standard_error double")
+        table = small_table(
+            spark, [(k, value, 0.1) for k, value in enumerate(gaps, 1)], "k int, gap double, standard_error double"
+        )
         assert rows(gap.choose_k(table).where("chosen").select("k")) == [(wanted,)]
 
 
 class TestHierarchy:
     @pytest.mark.parametrize(("linkage", "top"), [("ward", 6.363961), ("complete", 6), ("average", 4.5)])
     def test_hand_worked_heights(self, spark, linkage, top):
-        tree = hierarchy.build_tree(summarise_points(score_table(spark, on_a_line(0, 1, 4, 6)), COMPONENTS, 100), linkage)
-        assert rows(hierarchy.hierarchical_merges(spark, tree)) == [(1, 2, 2, pytest.approx(top)), (2, 1, 1, 2), (3, 1, 1, 1)]
+        tree = hierarchy.build_tree(
+            summarise_points(score_table(spark, on_a_line(0, 1, 4, 6)), COMPONENTS, 100), linkage
+        )
+        assert rows(hierarchy.hierarchical_merges(spark, tree)) == [
+            (1, 2, 2, pytest.approx(top)), (2, 1, 1, 2), (3, 1, 1, 1)
+        ]
 
     def test_merges_and_cuts_match_brute_force(self, spark, store):
         points = np.random.default_rng(6).standard_t(3, size=(70, 3))
@@ -221,15 +239,21 @@ class TestHierarchy:
         for _, cut in cuts.groupby("linkage"):
             assert cut.exact.all()
             assert (cut.cluster_size == cut.groupby("raw_cluster").raw_cluster.transform("size")).all()
-            assert cut.adjusted_rand.to_numpy() == pytest.approx(brute_force.adjusted_rand(cut.raw_cluster, cut.ward_cluster))
+            assert cut.adjusted_rand.to_numpy() == pytest.approx(
+                brute_force.adjusted_rand(cut.raw_cluster, cut.ward_cluster)
+            )
 
     def test_copies_of_a_point_merge_at_height_zero(self, spark):
         tree = hierarchy.build_tree(summarise_points(score_table(spark, on_a_line(0, 0, 0, 2)), COMPONENTS, 100))
-        assert rows(hierarchy.hierarchical_merges(spark, tree)) == [(1, 1, 3, pytest.approx(6**0.5)), (2, 1, 2, 0), (3, 1, 1, 0)]
+        assert rows(hierarchy.hierarchical_merges(spark, tree)) == [
+            (1, 1, 3, pytest.approx(6**0.5)), (2, 1, 2, 0), (3, 1, 1, 0)
+        ]
 
     def test_every_linkage_finds_planted_groups_through_cells(self, spark):
         points, groups = blobs(5000, spread=0.7)
-        found = frame(segmentation.linkage_sensitivity(score_table(spark, points), COMPONENTS, replace(SETTINGS, max_cells=200)))
+        found = frame(
+            segmentation.linkage_sensitivity(score_table(spark, points), COMPONENTS, replace(SETTINGS, max_cells=200))
+        )
         assert not found.exact.any()
         assert found.adjusted_rand.to_numpy() == pytest.approx(1)
         assert brute_force.adjusted_rand(found[found.linkage == "complete"].raw_cluster, groups) == pytest.approx(1)
@@ -300,12 +324,15 @@ class TestStability:
         drawn = stability.resampling(40, settings.seed)
 
         def three_clusters(members):
-            return sorted(({*members[list(cluster)]} for cluster in brute_force.agglomerate(points[members], "ward")[-3][1]), key=min)
+            _, clusters = brute_force.agglomerate(points[members], "ward")[-3]
+            return sorted((set(members[list(cluster)]) for cluster in clusters), key=min)
 
         scores = []
         for members in (np.flatnonzero(drawn(np.arange(1, 41), number)) for number in range(6)):
             originals = [cluster & set(members) for cluster in three_clusters(np.arange(40))]
-            scores.append([max(len(old & new) / len(old | new) for new in three_clusters(members)) for old in originals])
+            scores.append(
+                [max(len(old & new) / len(old | new) for new in three_clusters(members)) for old in originals]
+            )
         tree = hierarchy.build_tree(summarise_points(table, COMPONENTS, 100))
         found = frame(stability.bootstrap_ward(table, tree, settings), "raw_cluster")
         assert found.mean_jaccard.to_numpy() == pytest.approx(np.mean(scores, axis=0))
@@ -348,20 +375,28 @@ class TestSensitivity:
     def test_gross_spend(self, spark, data_dir):
         found = frame(queries.gross_spend_sensitivity(spark, data_dir)).merge(read_frame(data_dir, "stored_features"))
         for source in ("net", "gross"):
-            columns = [name.replace("net", source, 1) if name == "log_net_monetary" else name for name in MODEL_FEATURES]
-            assert_good_kmeans(brute_force.kept_scores(found[columns].to_numpy(float)), found[f"{source}_segment"].to_numpy())
+            columns = [name.replace("log_net", f"log_{source}") for name in MODEL_FEATURES]
+            assert_good_kmeans(
+                brute_force.kept_scores(found[columns].to_numpy(float)), found[f"{source}_segment"].to_numpy()
+            )
             assert_named_by_spend(found, f"{source}_segment")
         assert found.moved.equals(found.net_segment != found.gross_segment)
-        assert found.adjusted_rand.to_numpy() == pytest.approx(brute_force.adjusted_rand(found.net_segment, found.gross_segment))
+        assert found.adjusted_rand.to_numpy() == pytest.approx(
+            brute_force.adjusted_rand(found.net_segment, found.gross_segment)
+        )
 
     def test_top_spenders(self, spark, data_dir):
         found = frame(queries.top_spender_sensitivity(spark, data_dir)).merge(read_frame(data_dir, "stored_features"))
         assert found.top_spender.equals(found.net_monetary > found.net_monetary.quantile(0.99))
         for customers, name in ((found, "full_segment"), (found[~found.top_spender], "trimmed_segment")):
-            assert_good_kmeans(brute_force.kept_scores(customers[list(MODEL_FEATURES)].to_numpy(float)), customers[name].to_numpy())
+            assert_good_kmeans(
+                brute_force.kept_scores(customers[list(MODEL_FEATURES)].to_numpy(float)), customers[name].to_numpy()
+            )
             assert_named_by_spend(customers, name)
         assert found.trimmed_segment.notna().all()
-        assert found.adjusted_rand.to_numpy() == pytest.approx(brute_force.adjusted_rand(found.full_segment, found.trimmed_segment))
+        assert found.adjusted_rand.to_numpy() == pytest.approx(
+            brute_force.adjusted_rand(found.full_segment, found.trimmed_segment)
+        )
 
 
 def test_a_constant_component_cannot_be_scaled(spark):

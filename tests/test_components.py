@@ -77,7 +77,9 @@ def test_the_first_feature_decides_the_sign_of_equal_loadings(spark):
     assert np.sign(model.rotation).tolist() == [[1, 1], [-1, 1]]
 
 
-@pytest.mark.parametrize(("values", "message"), [([0.1] * 3, "Constant.*b"), ([1.0, None, 2.0], "b: 1"), ([1.0, np.inf, np.nan], "b: 2")])
+@pytest.mark.parametrize(
+    ("values", "message"), [([0.1] * 3, "Constant.*b"), ([1.0, None, 2.0], "b: 1"), ([1.0, np.inf, np.nan], "b: 2")]
+)
 def test_unusable_features_stop_the_fit(spark, values, message):
     with pytest.raises(DataError, match=message):
         pca.fit_pca(table_of(spark, a=[1.0, 2.0, 4.0], b=values), ["a", "b"])

@@ -47,7 +47,9 @@ def complete_tables(folder):
 
 
 def assert_good_segments(customers):
-    assert_good_kmeans(brute_force.kept_scores(customers[list(MODEL_FEATURES)].to_numpy(float)), customers.segment.to_numpy())
+    assert_good_kmeans(
+        brute_force.kept_scores(customers[list(MODEL_FEATURES)].to_numpy(float)), customers.segment.to_numpy()
+    )
     assert_named_by_spend(customers, "segment")
 
 
@@ -108,7 +110,9 @@ class TestWholeRun:
     def test_the_command_line_scores_with_the_saved_model(self, finished, tiny_dir):
         assert main(["score-invoices", "--input-dir", tiny_dir, "--output-dir", finished.root]) == 0
         columns = ["customer_id", "segment", "persona"]
-        assert_same_table(stored(finished, "scored_customers").select(columns), stored(finished, "labelled_customers").select(columns))
+        assert_same_table(
+            stored(finished, "scored_customers").select(columns), stored(finished, "labelled_customers").select(columns)
+        )
 
     def test_a_missing_input_stops_the_run(self, spark, store, caplog):
         with pytest.raises(MissingInputError, match="invoice_lines"):
@@ -119,7 +123,9 @@ class TestWholeRun:
 
 class TestModelStage:
     def test_the_stored_features_are_segmented_well(self, spark, small_dir):
-        customers = frame(runs.fit_segmentation(spark, small_dir)).merge(read_frame(small_dir, "stored_features"), how="outer")
+        customers = frame(runs.fit_segmentation(spark, small_dir)).merge(
+            read_frame(small_dir, "stored_features"), how="outer"
+        )
         assert_good_segments(customers)
         assert len(customers.groupby(["segment", "raw_cluster", "cluster_source", "k"])) == 3
 
@@ -150,7 +156,9 @@ class TestModelStage:
         assert not Path(store.folder("output").root).exists()
 
     def test_unlabelled_customers_are_reported(self, spark, store):
-        write_labelled_customers(table_of(spark, x=[5, 6, 7]), table_of(spark, segment=["A", "a"]), {"A": "Loyal"}, store)
+        write_labelled_customers(
+            table_of(spark, x=[5, 6, 7]), table_of(spark, segment=["A", "a"]), {"A": "Loyal"}, store
+        )
         assert rows(stored(store, "labelled_customers")) == [(1, 5, "A", "Loyal"), (2, 6, "a", None)]
         assert rows(stored(store, "unlabelled_customers")) == [(3,)]
         assert rows(stored(store, "label_coverage")) == [(3, 2, False)]
@@ -159,16 +167,21 @@ class TestModelStage:
         found = frame(runs.clustering_report(spark, odd_dir))
         assert_good_kmeans(read_frame(odd_dir, "stored_scores")[COMPONENTS].to_numpy(), found.kmeans_cluster.to_numpy())
         assert found.ward_cluster.unique().tolist() == [1, 2, 3]
-        shared, size = (found.groupby(by).customer_id.transform("size") for by in (["kmeans_cluster", "ward_cluster"], "kmeans_cluster"))
+        shared = found.groupby(["kmeans_cluster", "ward_cluster"]).customer_id.transform("size")
+        size = found.groupby("kmeans_cluster").customer_id.transform("size")
         assert found.overlap_share.to_numpy() == pytest.approx(shared / size)
-        assert found.adjusted_rand.to_numpy() == pytest.approx(brute_force.adjusted_rand(found.kmeans_cluster, found.ward_cluster))
+        assert found.adjusted_rand.to_numpy() == pytest.approx(
+            brute_force.adjusted_rand(found.kmeans_cluster, found.ward_cluster)
+        )
 
 
 def test_every_check_runs_whatever_the_others_find(spark, tiny_dir, store):
     features = TableStore(spark, tiny_dir).read(FEATURES)
     store.write(FEATURES.name, features.union(features.limit(1)))
     store.write(SCORES.name, features.select("customer_id"))
-    store.write(SEGMENTS.name, features.selectExpr("customer_id", "'A' AS segment", "'kmeans' AS cluster_source", "3 AS k"))
+    store.write(
+        SEGMENTS.name, features.selectExpr("customer_id", "'A' AS segment", "'kmeans' AS cluster_source", "3 AS k")
+    )
     assert {name: (failures, passed) for name, failures, passed in check_stage_outputs(store).collect()} == {
         "features_valid": (2, False),
         "scores_valid": (1, False),
@@ -207,30 +220,39 @@ class TestMerge:
             merge_deliveries(delivery(spark, records), store)
         self.assert_like(store, rebuilt)
 
-    @pytest.mark.parametrize("stopped_at", ["cancellation_lines", "stored_features"])
-    def test_a_stopped_merge_can_run_again(self, spark, store, prepared, rebuilt, stopped_at, monkeypatch):
+    @pytest.mark.parametrize(("step", "stopped_at"), [("append", "cancellation_lines"), ("write", "stored_features")])
+    def test_a_stopped_merge_can_run_again(self, spark, store, prepared, rebuilt, step, stopped_at, monkeypatch):
         shutil.copytree(prepared, store.root)
-        write = TableStore.write
+        write = getattr(TableStore, step)
 
-        def failing_write(self, name, table, *options, **named_options):
+        def failing_write(self, name, table):
             if name == stopped_at:
                 table = table.withColumn("country", F.raise_error("stopped for the test").cast("string"))
-            return write(self, name, table, *options, **named_options)
+            return write(self, name, table)
 
         with monkeypatch.context() as patch:
-            patch.setattr(TableStore, "write", failing_write)
+            patch.setattr(TableStore, step, failing_write)
             with pytest.raises(Exception, match="stopped for the test"):
                 merge_deliveries(delivery(spark, DELIVERED), store)
         merge_deliveries(delivery(spark, DELIVERED), store)
         self.assert_like(store, rebuilt)
 
+    def test_files_that_a_killed_merge_left_behind_are_not_added_twice(self, spark, store, prepared, rebuilt):
+        shutil.copytree(prepared, store.root)
+        sales, _ = clean_lines(accepted_lines(parse_records(delivery(spark, DELIVERED[-1:]))))
+        sales.write.parquet(f"{store.path('sale_lines')}/_temporary/0/task_202501010000_0001_m_000000")
+        merge_deliveries(delivery(spark, DELIVERED), store)
+        self.assert_like(store, rebuilt)
+
     def test_the_command_line_merges_csv_files(self, store, prepared, tmp_path_factory):
         shutil.copytree(prepared, store.root)
         files = tmp_path_factory.mktemp("deliveries")
         (files / "late.csv").write_bytes(b"\n".join([HEADER, DELIVERED[-1], b"end of page"]))
         assert main(["merge", "--deliveries", str(files), "--input-dir", store.root, "--output-dir", store.root]) == 0
         assert store.read(FEATURES).where("customer_id = 4").first().net_monetary == 13
-        assert rows(stored(store, "last_delivery/rejected_records").drop("raw_line")) == [("late.csv", 3, "wrong_field_count")]
+        assert rows(stored(store, "last_delivery/rejected_records").drop("raw_line")) == [
+            ("late.csv", 3, "wrong_field_count")
+        ]
 
 
 class TestSettings:
@@ -249,7 +271,9 @@ class TestSettings:
         example = load_settings(Path(__file__).parents[1] / "settings.example.toml")
         assert replace(example, paths=DEFAULTS.paths) == DEFAULTS
 
-    @pytest.mark.parametrize(("text", "message"), [("[pca]\ncomponents = 2", "Unknown.*components"), ("[clustering]\nk = 1", "k must")])
+    @pytest.mark.parametrize(
+        ("text", "message"), [("[pca]\ncomponents = 2", "Unknown.*components"), ("[clustering]\nk = 1", "k must")]
+    )
     def test_mistakes_are_reported(self, tmp_path, text, message):
         path = tmp_path / "settings.toml"
         path.write_text(text)

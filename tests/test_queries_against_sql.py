@@ -4,7 +4,6 @@ import pytest
 
 from patronmap.queries import (
     checks,
-    clustering,
     components,
     customers,
     distributions,
@@ -71,6 +70,7 @@ QUERIES_AND_SQL = [
     (scoring.adjusted_rand, scoring.ADJUSTED_RAND_SQL),
     (scoring.cluster_overlap, scoring.CLUSTER_OVERLAP_SQL),
     (checks.validate_new_customers, checks.CUSTOMER_VIOLATIONS_SQL),
+    (checks.validate_stage_tables, checks.STAGE_VIOLATIONS_SQL),
     (checks.key_set_difference, checks.UNSHARED_IDS_SQL),
     (checks.check_stage_outputs, checks.STAGE_CHECKS_SQL),
     (runs.exploration_report, runs.HEADLINE_FIGURES_SQL),

@@ -40,7 +40,9 @@ class TestRules:
             if node.split_feature is None:
                 return pd.Series(node.predicted_segment, members.index), 0
             below = members[node.split_feature] < node.threshold
-            sides, splits = zip(predictions(2 * number, members[below]), predictions(2 * number + 1, members[~below]), strict=True)
+            sides, splits = zip(
+                predictions(2 * number, members[below]), predictions(2 * number + 1, members[~below]), strict=True
+            )
             predicted = pd.concat(sides).sort_index()
             gained = (predicted == members.segment).sum() - (members.segment == node.predicted_segment).sum()
             assert gained >= 0.01 * root_errors * (sum(splits) + 1)
@@ -50,27 +52,35 @@ class TestRules:
         accuracy = (predicted == customers.segment).mean()
         assert len(nodes) == 2 * splits + 1
         assert max(nodes) < 32
-        assert accuracy >= brute_force.tree_accuracy(customers[list(rules.RULE_FEATURES)].to_numpy(float), customers.segment.to_numpy()) - 0.01
+        matrix = customers[list(rules.RULE_FEATURES)].to_numpy(float)
+        assert accuracy >= brute_force.tree_accuracy(matrix, customers.segment.to_numpy()) - 0.01
 
         confusion = queries.rule_accuracy(spark, data_dir).collect()
         assert len(confusion) == customers.segment.nunique() ** 2
         for cell in confusion:
             actual = customers.segment == cell.actual_segment
-            assert (cell.customers, cell.actual_total) == ((predicted[actual] == cell.predicted_segment).sum(), actual.sum())
+            assert cell.customers == (predicted[actual] == cell.predicted_segment).sum()
+            assert cell.actual_total == actual.sum()
             assert cell.accuracy == pytest.approx(accuracy)
 
     def test_each_listed_rule_selects_its_customers(self, spark, small_dir):
-        labelled, leaves = queries.read_labelled(spark, small_dir), queries.segment_rule_list(spark, small_dir).collect()
+        labelled = queries.read_labelled(spark, small_dir)
+        leaves = queries.segment_rule_list(spark, small_dir).collect()
         assert sum(leaf.customers for leaf in leaves) == labelled.count()
         for leaf in leaves:
             selected = frame(labelled.where(leaf.rule)).segment
-            assert (leaf.customers, leaf.purity) == (len(selected), pytest.approx((selected == leaf.predicted_segment).mean()))
+            assert leaf.customers == len(selected)
+            assert leaf.purity == pytest.approx((selected == leaf.predicted_segment).mean())
 
     def test_rules_hold_for_customers_they_have_not_seen(self, spark):
         spend, noise = np.random.default_rng(1).lognormal(5, 1, size=(2, 4000))
-        table = table_of(spark, spend=spend, noise=noise, segment=np.where(spend > 400, "A", np.where(spend > 90, "B", "C")))
+        table = table_of(
+            spark, spend=spend, noise=noise, segment=np.where(spend > 400, "A", np.where(spend > 90, "B", "C"))
+        )
         tree = rules.fit_rules(table.where("customer_id <= 2000"), ["noise", "spend"])
-        assert sorted(tree.splits.values()) == [("spend", pytest.approx(90, rel=0.02)), ("spend", pytest.approx(400, rel=0.02))]
+        assert sorted(tree.splits.values()) == [
+            ("spend", pytest.approx(90, rel=0.02)), ("spend", pytest.approx(400, rel=0.02))
+        ]
         assert rules.rule_accuracy(table.where("customer_id > 2000"), tree).first().accuracy > 0.99
 
     @pytest.mark.parametrize("segments", ["A", "AAAA", "BABA"])
@@ -151,8 +161,12 @@ class TestValidators:
         assert self.broken(validation.validate_same_rows(table.limit(1), table)) == [("row_count", "customer_id", 1)]
 
     def test_line_tables(self, spark):
-        lines = with_amount(invoice_lines(spark, [line("C1", quantity=0), line(None, price=-1.0), line("c3", price=None)]))
-        assert self.broken(validation.validate_transactions(lines)) == [("not_positive", "quantity", 1), ("not_positive", "unit_price", 1)]
+        lines = with_amount(
+            invoice_lines(spark, [line("C1", quantity=0), line(None, price=-1.0), line("c3", price=None)])
+        )
+        assert self.broken(validation.validate_transactions(lines)) == [
+            ("not_positive", "quantity", 1), ("not_positive", "unit_price", 1)
+        ]
         assert self.broken(validation.validate_cancellations(lines)) == [("cancellation_prefix", "invoice_no", 2)]
         assert self.broken(validation.validate_cancellations(lines.limit(0))) == []
 
@@ -162,9 +176,13 @@ class TestValidators:
         with pytest.raises(DataError, match="pc3"):
             validation.validate_pc_scores(scores, 3)
         clusters = table_of(spark, segment=["A", "B", None], cluster_source=["kmeans"] * 3, k=[3] * 3)
-        assert self.broken(validation.validate_clusters(clusters, 3)) == [("label_count", "segment", 1), ("missing", "segment", 1)]
+        assert self.broken(validation.validate_clusters(clusters, 3)) == [
+            ("label_count", "segment", 1), ("missing", "segment", 1)
+        ]
 
     def test_an_id_that_is_text_is_refused(self, spark, tiny_dir):
         features = spark.read.parquet(f"{tiny_dir}/stored_features.parquet")
         with pytest.raises(DataError, match="numeric"):
-            validation.validate_customer_features(features.withColumn("customer_id", F.col("customer_id").cast("string")))
+            validation.validate_customer_features(
+                features.withColumn("customer_id", F.col("customer_id").cast("string"))
+            )

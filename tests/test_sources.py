@@ -98,7 +98,8 @@ class TestTables:
         draw = random.Random(2)
 
         def text():
-            return None if draw.random() < 0.1 else "".join(draw.choices('"\\,\n\r\t #aé\x00\ufeff', k=draw.randrange(5)))
+            characters = draw.choices('"\\,\n\r\t #aé\x00\ufeff', k=draw.randrange(5))
+            return None if draw.random() < 0.1 else "".join(characters)
 
         notes = Table("notes", {"first": "string", "number": "double", "last": "string"})
         table = small_table(spark, [(text(), draw.expovariate(1) ** 9, text()) for _ in range(20_000)], notes.ddl)
@@ -119,8 +120,9 @@ class TestTables:
         with pytest.raises(DataError, match="unit_price"):
             store.read(INVOICE_LINES)
 
-    def test_a_half_written_table_is_not_read(self, store):
-        Path(store.path(INVOICE_LINES.name), "_temporary").mkdir(parents=True)
+    @pytest.mark.parametrize("left_behind", ["", "_temporary"])
+    def test_a_half_written_table_is_not_read(self, store, left_behind):
+        Path(store.path(INVOICE_LINES.name), left_behind).mkdir(parents=True)
         with pytest.raises(MissingInputError, match="partly written"):
             store.read(INVOICE_LINES)
 

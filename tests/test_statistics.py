@@ -51,7 +51,8 @@ class TestQuantiles:
         assert found.keys() == shapes.keys()
         for name, group in shapes.items():
             assert found[name].quantiles == pytest.approx(np.quantile(group, PROBABILITIES), rel=1e-14), name
-            assert (found[name].n, found[name].min_value, found[name].max_value) == (len(group), group.min(), group.max())
+            assert found[name].n == len(group)
+            assert (found[name].min_value, found[name].max_value) == (group.min(), group.max())
             assert found[name].mean_value == pytest.approx(group.mean())
 
     def test_an_empty_table_still_lists_its_features(self, spark):
@@ -110,27 +111,33 @@ class TestDistributions:
 
     def test_a_log_axis_counts_what_it_cannot_show(self, spark):
         assert rows(distributions.log_histogram(table_of(spark, x=[-1.0, -8.0]), "x", 60)) == [(0, None, None, 2)]
-        assert rows(distributions.log_histogram(table_of(spark, x=[0.0]), "x", 60)) == [(0, None, None, 0), (1, 0.0, 0.0, 1)]
+        assert rows(distributions.log_histogram(table_of(spark, x=[0.0]), "x", 60)) == [
+            (0, None, None, 0), (1, 0.0, 0.0, 1)
+        ]
 
     @staticmethod
     def assert_density(curve, values):
         spread = np.subtract(*np.quantile(values, [0.75, 0.25])) / 1.34
         bandwidth = 0.9 * (min(values.std(ddof=1), spread) or values.std(ddof=1)) * len(values) ** -0.2
         grid = np.linspace(values.min(), values.max(), 512)
-        exact = np.exp(-(((grid[:, None] - values) / bandwidth) ** 2) / 2).mean(axis=1) / bandwidth / math.sqrt(2 * math.pi)
+        z = (grid[:, None] - values) / bandwidth
+        exact = np.exp(-z * z / 2).mean(axis=1) / bandwidth / math.sqrt(2 * math.pi)
         assert curve.grid_point.tolist() == list(range(1, 513))
         assert curve.x.to_numpy() == pytest.approx(grid)
         assert curve.bandwidth.to_numpy() == pytest.approx(bandwidth)
         assert curve.density.to_numpy() == pytest.approx(exact, abs=0.001 * exact.max())
 
     def test_densities_of_the_sample_tables(self, spark, small_dir):
-        curves, features = frame(queries.feature_densities(spark, small_dir), "grid_point"), read_frame(small_dir, "stored_features")
+        curves = frame(queries.feature_densities(spark, small_dir), "grid_point")
+        features = read_frame(small_dir, "stored_features")
         for name in LOGGED_MODEL_FEATURES:
             self.assert_density(curves[curves.feature == name], features[name].to_numpy())
 
     def test_densities_of_awkward_shapes(self, spark):
         random = np.random.default_rng(3)
-        columns = {"outlier": np.r_[random.normal(size=999), 3000], "mostly_tied": np.r_[np.zeros(900), random.random(100)]}
+        columns = {
+            "outlier": np.r_[random.normal(size=999), 3000], "mostly_tied": np.r_[np.zeros(900), random.random(100)]
+        }
         table = table_of(spark, constant=np.ones(1000), **columns)
         curves = frame(distributions.feature_densities(table, ["constant", *columns]), "grid_point")
         assert set(curves.feature) == set(columns)
@@ -141,8 +148,8 @@ class TestDistributions:
         features, sample = read_frame(large_dir, "stored_features"), frame(queries.sample_customers(spark, large_dir))
         assert len(sample) == sample.customer_id.nunique() == len(sample.merge(features)) == 1000
         for name in sample:
-            shares = [np.searchsorted(np.sort(table[name]), features[name], "right") / len(table) for table in (sample, features)]
-            assert np.abs(np.subtract(*shares)).max() < 0.06
+            share_in_sample = np.searchsorted(np.sort(sample[name]), features[name], "right") / len(sample)
+            assert (share_in_sample - features[name].rank(method="max", pct=True)).abs().max() < 0.06
         shuffled = spark.read.parquet(f"{large_dir}/stored_features.parquet").repartition(5, "recency")
         assert frame(distributions.sample_customers(shuffled, 1000, seed=1)).customer_id.equals(sample.customer_id)
         assert len(frame(distributions.sample_customers(shuffled, 1000, seed=2)).merge(sample)) < 100
@@ -154,15 +161,20 @@ class TestCorrelations:
     def test_each_pair_uses_its_complete_rows(self, spark, method):
         random = np.random.default_rng(4)
         base = random.normal(size=300)
-        columns = {"far": 1e9 + base, "gaps": np.where(base > 1, np.nan, (base + random.normal(size=300)).round()), "same": np.full(300, 0.1)}
+        gaps = np.where(base > 1, np.nan, (base + random.normal(size=300)).round())
+        columns = {"far": 1e9 + base, "gaps": gaps, "same": np.full(300, 0.1)}
         wanted = pd.DataFrame(columns).assign(far=columns["far"] - 1e9).corr(method)
         found = correlation.METHODS[method](table_of(spark, **columns), list(columns))
-        assert rows(found) == [("far", "gaps", pytest.approx(wanted.far.gaps)), ("far", "same", None), ("gaps", "same", None)]
+        assert rows(found) == [
+            ("far", "gaps", pytest.approx(wanted.far.gaps)), ("far", "same", None), ("gaps", "same", None)
+        ]
 
     def test_blocks_merge_by_complete_linkage_and_break_ties_by_name(self, spark):
         known = {("a", "d"): 0.9, ("b", "d"): 0.9, ("a", "b"): 0.2, ("b", "c"): 0.5, ("a", "c"): -0.5}
         pairs = [(a, b, known.get((a, b))) for a, b in combinations("abcde", 2)]
-        blocks = correlation.correlation_blocks(small_table(spark, pairs, "feature_a string, feature_b string, correlation double"))
+        blocks = correlation.correlation_blocks(
+            small_table(spark, pairs, "feature_a string, feature_b string, correlation double")
+        )
         assert rows(blocks.select("feature", F.round("join_height", 9), "first_block")) == [
             ("a", 0.1, "a,d"),
             ("b", 0.5, "b,c"),
@@ -187,7 +199,9 @@ class TestCorrelations:
 class TestTrend:
     @staticmethod
     def trend_of(spark, days, amounts):
-        daily = [(date(2024, 1, 1) + timedelta(int(day)), float(amount)) for day, amount in zip(days, amounts, strict=True)]
+        daily = [
+            (date(2024, 1, 1) + timedelta(int(day)), float(amount)) for day, amount in zip(days, amounts, strict=True)
+        ]
         return revenue.revenue_trend(small_table(spark, daily, "sale_date date, revenue double"))
 
     @pytest.mark.parametrize("size", [1, 4, 19, 35, 120])
@@ -209,7 +223,8 @@ class TestTrend:
     ("display", "shown"),
     [
         (formatting.pounds, {1742.5: "£1,742", 1743.5: "£1,744", -12.2: "-£12", -0.4: "£0", None: None}),
-        (formatting.percent, {0.26: "26.0%", 0.0125: "1.2%", 0.2875: "28.8%", 0.5445: "54.4%", -1e-5: "0.0%", None: None}),
+        (formatting.percent, {0.26: "26.0%", 0.0125: "1.2%", 0.2875: "28.8%", 0.5445: "54.4%"}),
+        (formatting.percent, {-1e-5: "0.0%", -0.031: "-3.1%", None: None}),
         (formatting.thousands, {5190: "5,190", 12: "12"}),
         (formatting.day_count, {15.5: "15 d", 1200.0: "1200 d"}),
         (formatting.shortened, {"🎁" * 35: "🎁" * 35, "🎁" * 36: "🎁" * 32 + "..."}),

@@ -17,9 +17,9 @@ from patronmap.small_tables import small_table
 from patronmap.sources.model_store import load_model
 from patronmap.sources.schemas import INVOICE_EXPORTS, INVOICE_LINES, NEW_CUSTOMERS
 from patronmap.sources.store import TableStore
-from patronmap.streaming import jobs
+from patronmap.streaming import jobs, tables
 from patronmap.streaming.tables import read_stream, upsert_batch
-from tests.samples import ODD_RECORDS
+from tests.samples import ODD_RECORDS, invoice_lines, line
 from tests.support import assert_matches_sql, rows, stored
 
 
@@ -37,7 +37,7 @@ def run_in_pieces(odd_dir, store, monkeypatch):
                 pq.write_table(whole.take(order[piece::4]), f"{inputs.path(table.name)}/{piece}.parquet")
             return job(read_stream(inputs, table, max_files=1), store)
 
-        write = getattr(jobs, writer)
+        write = getattr(tables, writer)
 
         def write_and_stop(*arguments):
             write(*arguments)
@@ -45,7 +45,7 @@ def run_in_pieces(odd_dir, store, monkeypatch):
 
         deliver_and_run(0)
         with monkeypatch.context() as patch:
-            patch.setattr(jobs, writer, write_and_stop)
+            patch.setattr(tables, writer, write_and_stop)
             with pytest.raises(StreamingQueryException, match="stopped for the test"):
                 deliver_and_run(1)
         return deliver_and_run(2, 3)
@@ -61,28 +61,40 @@ def test_clean_lines(run_in_pieces, odd_dir, store):
 
 
 def test_daily_revenue(run_in_pieces, odd_dir):
-    assert_matches_sql(run_in_pieces(INVOICE_LINES, jobs.track_daily_revenue, "upsert_batch"), DAILY_REVENUE_SQL, odd_dir)
+    days = run_in_pieces(INVOICE_LINES, jobs.track_daily_revenue, "upsert_batch")
+    assert_matches_sql(days, DAILY_REVENUE_SQL, odd_dir)
 
 
 def test_customer_totals(run_in_pieces, odd_dir):
-    assert_matches_sql(run_in_pieces(INVOICE_LINES, jobs.track_customers, "upsert_batch"), streams.CURRENT_RFM_SQL, odd_dir)
+    customers = run_in_pieces(INVOICE_LINES, jobs.track_customers, "upsert_batch")
+    assert_matches_sql(customers, streams.CURRENT_RFM_SQL, odd_dir)
 
 
 def test_scoring(spark, run_in_pieces, odd_dir, store):
     inputs = TableStore(spark, odd_dir)
     model = load_model(inputs)
-    scored = run_in_pieces(NEW_CUSTOMERS, lambda stream, output: jobs.score_arrivals(stream, model, output), "append_batch")
+    scored = run_in_pieces(NEW_CUSTOMERS, lambda sent, output: jobs.score_arrivals(sent, model, output), "append_batch")
     assert_matches_sql(scored, streams.SCORED_REQUESTS_SQL, odd_dir)
     assert scored.count() + stored(store, "rejected_customers").count() == inputs.read(NEW_CUSTOMERS).count()
     with pytest.raises(DataError, match="tenure_days"):
         jobs.score_arrivals(read_stream(inputs, NEW_CUSTOMERS).drop("tenure_days"), model, store)
 
 
+def test_copies_of_a_row_collapse_before_they_are_shuffled(spark, store):
+    store.write(INVOICE_LINES.name, invoice_lines(spark, [line()] * 5000 + [line("2")]).coalesce(1))
+    unseen = tables.first_sightings(read_stream(store, INVOICE_LINES), line=INVOICE_LINES.columns)
+    query = unseen.writeStream.format("noop").trigger(availableNow=True).start(checkpointLocation=store.path("state"))
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert (state.numRowsUpdated, state.customMetrics["numDroppedDuplicateRows"]) == (2, 0)
+
+
 class TestUpsert:
     @pytest.fixture
     def upsert(self, spark, store):
         def write(number, *changes):
-            upsert_batch(store, "totals", small_table(spark, changes, "key int, total int"), "key", F.col("key") % 2, number)
+            batch = small_table(spark, changes, "key int, total int")
+            upsert_batch(store, "totals", "key", F.col("key") % 2, batch, number)
 
         write(0, (1, 10), (2, 20), (3, 30))
         return write
