@@ -68,7 +68,7 @@ def run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run one job to its end."""
     settings = settings_from(arguments)
     inputs, output = open_stores(spark, settings.paths)
-    rules, version, live = settings.cleaning, arguments.model_version, output.folder("live")
+    version, live = arguments.model_version, output.folder("live")
 
     def exports() -> DataFrame:
         if arguments.deliveries:
@@ -92,19 +92,19 @@ def run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
         case "score":
             score_new_customers(inputs.read(NEW_CUSTOMERS), load_model(output, version), output)
         case "score-invoices":
-            score_from_invoices(inputs.read(INVOICE_LINES), load_model(output, version), output, rules)
+            score_from_invoices(inputs.read(INVOICE_LINES), load_model(output, version), output, settings.cleaning)
         case "ingest":
             ingest_deliveries(exports(), output.folder(LAST_DELIVERY))
         case "merge":
             merge_deliveries(exports(), output, settings)
         case "stream-lines":
-            streams.clean_deliveries(arrivals(INVOICE_EXPORTS), live, rules)
+            streams.clean_deliveries(arrivals(INVOICE_EXPORTS), live, settings)
         case "stream-revenue":
-            streams.track_daily_revenue(arrivals(INVOICE_LINES), live, rules)
+            streams.track_daily_revenue(arrivals(INVOICE_LINES), live, settings)
         case "stream-rfm":
-            streams.track_customers(arrivals(INVOICE_LINES), live, rules, settings.streams.customer_buckets)
+            streams.track_customers(arrivals(INVOICE_LINES), live, settings)
         case "stream-scores":
-            streams.score_arrivals(arrivals(NEW_CUSTOMERS), load_model(output, version), live)
+            streams.score_arrivals(arrivals(NEW_CUSTOMERS), load_model(output, version), live, settings)
 
 
 def main(argv: Sequence[str] | None = None) -> int:

@@ -149,8 +149,14 @@ class ReportSettings:
 
 @dataclass(frozen=True)
 class StreamSettings:
-    """The size of a batch, and the number of partitions of the live customer table, which must never change."""
+    """How the streaming jobs run.
 
+    With ``trigger_seconds`` at 0, a job takes in what has arrived and ends. Otherwise it keeps running and looks
+    for new files that often, which spares it loading its state again. ``customer_buckets`` is the number of
+    partitions of the live customer table, and must stay the same for the life of that table.
+    """
+
+    trigger_seconds: int = 0
     max_files_per_batch: int = 10_000
     customer_buckets: int = 16
 

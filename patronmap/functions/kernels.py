@@ -68,16 +68,17 @@ def weighted_kmeans(
         gaps = np.minimum(gaps, ((points - centers[label]) ** 2).sum(axis=1))
         chances = weights * gaps
 
-    weighted, labels = [weights, *(points.T * weights)], -1
-    extended = np.column_stack([points, np.ones(len(points))])
+    extended = np.vstack([points.T, np.ones(len(points))])
+    weighted, members = (extended * weights).T, False
     for _ in range(iterations):
-        # A point's own squared length is the same for every centre, so it can be left out of the comparison.
-        closeness = extended @ np.vstack([-2 * centers.T, (centers**2).sum(axis=1)])
-        earlier, labels = labels, closeness.argmin(axis=1)
-        if np.count_nonzero(earlier != labels) <= movers:
+        # A point's own squared length is the same for every centre, so it is left out of the comparison. On an
+        # exact tie it pulls at both centres, which the passes over the whole table then put right.
+        remoteness = np.column_stack([-2 * centers, (centers**2).sum(axis=1)]) @ extended
+        earlier, members = members, remoteness == remoteness.min(axis=0)
+        if np.count_nonzero(members > earlier) <= movers:
             break
-        sums = sums_by_label(labels, k, weighted)
-        np.divide(sums[:, 1:], sums[:, :1], out=centers, where=sums[:, :1] > 0)
+        sums = members.astype(float) @ weighted
+        np.divide(sums[:, :-1], sums[:, -1:], out=centers, where=sums[:, -1:] > 0)
     return float(weights @ nearest(points, centers)[1]), centers + origin
 
 

@@ -8,8 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronmap.functions.numeric import is_finite, is_missing, share_of_money
-from patronmap.operators.quantiles import summarise_groups
+from patronmap.functions.numeric import is_finite, share_of_money
+from patronmap.operators.quantiles import sketch_groups, summarise_groups
 from patronmap.operators.ranking import running_totals, tied_ranks
 from patronmap.operators.reshape import features_long
 from patronmap.small_tables import small_table
@@ -18,6 +18,9 @@ from patronmap.sources.schemas import KEY
 QUARTILES = (0.25, 0.5, 0.75)
 QUARTILE_NAMES = ("q1", "median_value", "q3")
 
+# A sketch of this size places a quantile within about 0.01% of its rank.
+SKETCH_SIZE = 32_768
+
 # A value this many bin widths above an edge still counts as lying on it.
 EDGE_TOLERANCE = 1e-8
 
@@ -42,15 +45,11 @@ def tail_quantiles(table: DataFrame, column: str, percents: Sequence[int]) -> Da
     return _by_percent(_for_every_feature(summary, [column]), percents).select("feature", "pct", "value")
 
 
-def approximate_quantiles(
-    table: DataFrame, columns: Sequence[str], percents: Sequence[int], rank_error: float = 1e-4
-) -> DataFrame:
-    """Quantiles from a single scan, as feature, pct, n and value. Ranks are off by at most ``rank_error`` * n."""
-    shares = [pct / 100 for pct in percents]
-    sketch = F.percentile_approx("value", shares, math.ceil(1 / rank_error)).alias("quantiles")
-    values = features_long(table, columns).where(~is_missing("value"))
-    summary = _for_every_feature(values.groupBy("feature").agg(F.count("*").alias("n"), sketch), columns)
-    return _by_percent(summary.fillna({"n": 0}), percents).select("feature", "pct", "n", "value")
+def approximate_quantiles(table: DataFrame, columns: Sequence[str], percents: Sequence[int]) -> DataFrame:
+    """Quantiles from a single scan, as feature, pct, n and value."""
+    sketched = sketch_groups(features_long(table, columns), "feature", [pct / 100 for pct in percents], SKETCH_SIZE)
+    summary = _for_every_feature(sketched, columns).fillna({"n": 0})
+    return _by_percent(summary, percents).select("feature", "pct", "n", "value")
 
 
 def _for_every_feature(summary: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -73,9 +73,13 @@ def hierarchical_merges(spark: SparkSession, tree: Dendrogram, n: int = 9) -> Da
 
 
 def merges_by_linkage(spark: SparkSession, trees: Sequence[Dendrogram]) -> DataFrame:
-    """The last merges of several trees, told apart by their linkage."""
-    tops = (hierarchical_merges(spark, tree).select(F.lit(tree.linkage).alias("linkage"), "*") for tree in trees)
-    return reduce(DataFrame.union, tops)
+    """The last merges of several trees, each with its linkage and with whether the tree is exact."""
+
+    def top(tree: Dendrogram) -> DataFrame:
+        linkage, exact = F.lit(tree.linkage).alias("linkage"), F.lit(tree.cells.exact).alias("exact")
+        return hierarchical_merges(spark, tree).select(linkage, "*", exact)
+
+    return reduce(DataFrame.union, map(top, trees))
 
 
 def hierarchical_labels(points: DataFrame, k: int, **trees: Dendrogram) -> DataFrame:

@@ -1,173 +1,141 @@
-"""Exact, linearly interpolated quantiles of groups of any size.
+"""Quantiles of groups of any size: exact ones, and quick ones from a sketch.
 
-Spark's own ``percentile`` and ``median`` gather a group's distinct values in one task. Here a sketch first
-brackets each wanted rank. A further scan only counts the values below the bracket and keeps the few inside
-it, and the answer is picked from those. The rows themselves are never shuffled or sorted, and the sketch
-decides only how much work is left, not the result.
+Spark's own ``percentile`` and ``median`` gather a group's distinct values in one task. Here a first scan counts
+the values in logarithmic buckets, which shows exactly which bucket holds each wanted rank. A last scan sorts only
+the distinct values of those buckets. In between, a bucket that is still too full is cut into slices, of which
+again only one is kept. Counts are combined before every shuffle, so the rows themselves never move.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronmap.functions.numeric import is_missing
 from patronmap.functions.vectors import number_array
-from patronmap.operators.ranking import running_totals
 from patronmap.operators.reshape import features_long
-from patronmap.small_tables import small_table
+from patronmap.small_tables import broadcast_if_small
 
-SKETCH_STEPS = 500
-MAX_BRACKETS = 10_000
-MAX_BRACKET_VALUES = 1_000_000
+# Buckets are 0.5% wide: a few thousand for a usual column, and fewer than 600,000 for all doubles together.
+BUCKET_WIDTH = 0.005
+SLICES_PER_SCAN = 10_000
+MAX_SORTED_VALUES = 250_000
 
-_STATISTICS = "n bigint, total double, mean_value double, std_dev double, min_value double, max_value double"
+SKETCH_MERGERS = 64
 
-
-class _Bracket(NamedTuple):
-    """Two values of a group between which the sorted values around ``position`` must lie."""
-
-    group: Row
-    slot: int
-    position: float
-    low: float
-    high: float
-    most_inside: float
+_STATISTICS = ("n", "total", "mean_value", "std_dev", "min_value", "max_value")
 
 
 def summarise_groups(values: DataFrame, keys: Sequence[str], probabilities: Sequence[float]) -> DataFrame:
     """Per group of the column ``value``: n, total, mean_value, std_dev, min_value, max_value and quantiles.
 
-    ``quantiles`` is an array in the order of ``probabilities``; quantile p lies at position p(n - 1) of the
-    sorted values. Missing values are skipped, and a group without others gives no row. The input is read
-    at least twice, so materialize it first if it is costly.
+    ``quantiles`` is an array in the order of ``probabilities``. Quantile p is exact, and interpolated linearly at
+    position p(n - 1) of the sorted values. Missing values are skipped, and a group without others gives no row.
+    The input is read at least twice, so materialize it first if it is costly.
     """
     if not probabilities or not all(0 <= p <= 1 for p in probabilities):
         raise ValueError("Give at least one probability, each between 0 and 1")
-    values = values.select(*keys, F.col("value").cast("double")).where(~is_missing("value"))
-    max_groups = MAX_BRACKETS // len(probabilities)
-    sketched = values.groupBy(*keys).agg(*_statistics(), _sketch(F.col("value")))
-    groups = sketched.limit(max_groups + 1).collect()
-    if len(groups) > max_groups:
-        statistics = values.groupBy(F.struct(*keys).alias("group")).agg(*_statistics())
-        candidates = _all_values_ranked(values, keys, probabilities)
-    else:
-        rows = [(tuple(group[: len(keys)]), *group[len(keys) : -1]) for group in groups]
-        statistics = F.broadcast(small_table(values.sparkSession, rows, f"{_group_ddl(values, keys)}, {_STATISTICS}"))
-        candidates = _bracketed_values(values, keys, _narrow_brackets(values, keys, groups, probabilities))
-    return _interpolate(candidates, len(probabilities)).join(statistics, "group").select("group.*", "*").drop("group")
+    value, low, high = F.col("value"), F.col("low"), F.col("high")
+    # The logarithm of any positive double is above -750, so the buckets of the two signs cannot meet.
+    bucket = F.signum(value) * F.rint((F.log(F.abs(value)) + 750) / BUCKET_WIDTH)
+    values = (
+        values.select(F.struct(*keys).alias("group"), value.cast("double"))
+        .where(~is_missing(value))
+        .withColumn("bucket", F.coalesce(bucket, F.lit(0.0)))
+    )
+    positions = [float(p) * (F.col("n") - 1) for p in probabilities]
+    ranks = [side(position) for position in positions for side in (F.floor, F.ceil)]
 
+    wanted = _buckets(values).select("*", F.posexplode(F.array(*ranks)).alias("target", "rank"))
+    brackets = broadcast_if_small(_holding_the_rank(wanted))
+    while not brackets.where((F.col("size") > MAX_SORTED_VALUES) & (low < high)).isEmpty():
+        slice_no = F.rint(F.try_divide(value - low, high - low) * SLICES_PER_SCAN)
+        brackets = broadcast_if_small(_narrowed(values, brackets, slice_no))
 
-def exact_quantile(table: DataFrame, column: str, probability: float) -> float | None:
-    """One quantile of one column, or None if it has no values."""
-    row = summarise_groups(features_long(table, [column]), ["feature"], [probability]).first()
-    return row.quantiles[0] if row else None
+    def quantile(place: int) -> Column:
+        lower, upper = (F.max(F.when(F.col("target") == 2 * place + side, low)) for side in (0, 1))
+        return F.when(lower == upper, lower).otherwise(lower + positions[place] % 1 * (upper - lower))
 
-
-def _statistics() -> list[Column]:
-    return [
-        F.count("*").alias("n"),
-        F.sum("value").alias("total"),
-        F.avg("value").alias("mean_value"),
-        F.stddev_samp("value").alias("std_dev"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-    ]
-
-
-def _sketch(value: Column) -> Column:
-    """Evenly spaced approximate quantiles, each less than half a step from its true rank."""
-    shares = number_array([step / SKETCH_STEPS for step in range(SKETCH_STEPS + 1)])
-    return F.percentile_approx(value, shares, 2 * SKETCH_STEPS).alias("sketch")
-
-
-def _group_ddl(values: DataFrame, keys: Sequence[str]) -> str:
-    return f"group struct<{', '.join(f'{key}: {values.schema[key].dataType.simpleString()}' for key in keys)}>"
-
-
-def _with_brackets(values: DataFrame, keys: Sequence[str], brackets: Sequence[_Bracket]) -> DataFrame:
-    """Pair each value with those of its group's brackets (MAX_BRACKETS in all) that it doesn't exceed."""
-    ddl = f"bracket int, {_group_ddl(values, keys)}, slot int, position double, low double, high double"
-    table = small_table(values.sparkSession, [(no, *bracket[:-1]) for no, bracket in enumerate(brackets)], ddl)
-    same_group = [F.col(key).eqNullSafe(F.col(f"group.{key}")) for key in keys]
-    return values.join(F.broadcast(table), same_group).where(F.col("value") <= F.col("high"))
-
-
-def _narrow_brackets(
-    values: DataFrame, keys: Sequence[str], groups: Sequence[Row], probabilities: Sequence[float]
-) -> list[_Bracket]:
-    """Shrink every bracket until few values lie inside. Each further scan shrinks them a hundredfold."""
-    brackets = []
-    for group in groups:
-        for slot, probability in enumerate(probabilities):
-            position = probability * (group.n - 1)
-            whole = _Bracket(tuple(group[: len(keys)]), slot, position, group.min_value, group.max_value, group.n)
-            brackets.append(_narrowed(whole, 0, group.n, group.sketch))
-    while any(bracket.most_inside > MAX_BRACKET_VALUES for bracket in brackets):
-        value = F.col("value")
-        inner = F.when((value > F.col("low")) & (value < F.col("high")), value)
-        found = (
-            _with_brackets(values, keys, brackets)
-            .groupBy("bracket")
-            .agg(F.count_if(value <= F.col("low")).alias("skipped"), F.count(inner).alias("inside"), _sketch(inner))
-        )
-        brackets = [_narrowed(brackets[row.bracket], row.skipped, row.inside, row.sketch) for row in found.collect()]
-    return brackets
-
-
-def _narrowed(bracket: _Bracket, skipped: int, sketched: int, sketch: Sequence[float] | None) -> _Bracket:
-    """Tighten a bracket with the sketch of the ``sketched`` values that follow the ``skipped`` smallest."""
-    if not sketched:
-        return bracket._replace(most_inside=0)
-    first = (math.floor(bracket.position) - skipped - 1) * SKETCH_STEPS // sketched - 1
-    last = (math.ceil(bracket.position) - skipped + 1) * SKETCH_STEPS // sketched + 2
-    return bracket._replace(
-        low=sketch[min(first, SKETCH_STEPS)] if first >= 0 else bracket.low,
-        high=sketch[max(last, 0)] if last <= SKETCH_STEPS else bracket.high,
-        most_inside=min(sketched, sketched * (last - first + 1) / SKETCH_STEPS),
+    return (
+        _narrowed(values, brackets, value)
+        .groupBy("group", *_STATISTICS)
+        .agg(F.array(*map(quantile, range(len(positions)))).alias("quantiles"))
+        .select("group.*", *_STATISTICS, "quantiles")
     )
 
 
-def _bracketed_values(values: DataFrame, keys: Sequence[str], brackets: Sequence[_Bracket]) -> DataFrame:
-    """Each bracket's distinct values with the rank they reach. All smaller values fold into one null row."""
-    inside = F.when(F.col("value") >= F.col("low"), F.col("value")).alias("value")
-    counted = _with_brackets(values, keys, brackets).groupBy(*keys, "slot", "position", inside).count()
+def _extent() -> list[Column]:
+    return [F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")]
+
+
+def _values_before(*within: str) -> Column:
+    return F.sum("size").over(Window.partitionBy(*within).orderBy("low")) - F.col("size")
+
+
+def _buckets(values: DataFrame) -> DataFrame:
+    """Every bucket's extent and the values before it, with the statistics of its whole group."""
+    size, group = F.col("size"), Window.partitionBy("group")
+    squares = size * (F.col("variance") + (F.col("sum") / size - F.col("mean_value")) ** 2)
+    varies = F.col("min_value") < F.col("max_value")
     return (
-        counted.withColumn("group", F.struct(*keys))
-        .repartition("group")
-        .withColumn("reached", F.sum("count").over(Window.partitionBy("group", "slot").orderBy("value")))
+        values.groupBy("group", "bucket")
+        .agg(*_extent(), F.sum("value").alias("sum"), F.var_pop("value").alias("variance"))
+        .withColumns(
+            {
+                "before": _values_before("group"),
+                "n": F.sum(size).over(group),
+                "total": F.sum("sum").over(group),
+                "min_value": F.min("low").over(group),
+                "max_value": F.max("high").over(group),
+            }
+        )
+        .withColumn("mean_value", F.when(varies, F.col("total") / F.col("n")).otherwise(F.col("min_value")))
+        .withColumn("squares", F.sum(F.when(varies, squares).otherwise(0.0)).over(group))
+        .withColumn("std_dev", F.sqrt(F.try_divide("squares", F.col("n") - 1)))
     )
 
 
-def _all_values_ranked(values: DataFrame, keys: Sequence[str], probabilities: Sequence[float]) -> DataFrame:
-    """The way for too many groups to broadcast: rank all distinct values with a distributed sort."""
-    counted = values.groupBy(F.struct(*keys).alias("group"), "value").count()
-    ranked = running_totals(counted, [F.col("value")], {"reached": F.col("count")}, within=["group"])
-    positions = F.array(*(float(p) * (F.col("reached_total") - 1) for p in probabilities))
-    return ranked.select("*", F.posexplode(positions).alias("slot", "position")).where(
-        (F.col("reached") > F.floor("position")) & (F.col("reached") - F.col("count") <= F.ceil("position"))
+def _holding_the_rank(parts: DataFrame) -> DataFrame:
+    """For each target, the one part that holds its rank, and the rank counted from that part's start."""
+    within = parts.withColumn("rank", F.col("rank") - F.col("before")).where("rank >= 0 AND rank < size")
+    return within.select("group", "bucket", "target", "rank", "size", "low", "high", *_STATISTICS)
+
+
+def _narrowed(values: DataFrame, brackets: DataFrame, part: Column) -> DataFrame:
+    """Split the values inside each bracket by ``part``, which must rise with them, and keep the right part."""
+    parts = (
+        values.join(brackets, ["group", "bucket"])
+        .where("value BETWEEN low AND high")
+        .groupBy("group", "bucket", "target", "rank", *_STATISTICS, part.alias("part"))
+        .agg(*_extent())
     )
+    return _holding_the_rank(parts.repartition("group").withColumn("before", _values_before("group", "target")))
 
 
-def _interpolate(candidates: DataFrame, slots: int) -> DataFrame:
-    def first_beyond(rank: Column) -> Column:
-        return F.min(F.when(F.col("reached") > rank, F.col("value")))
+def exact_quantile(table: DataFrame, column: str, probability: float) -> float | None:
+    """One quantile of one column, or None if it has no values."""
+    row = summarise_groups(features_long(table, [column]), ["feature"], [probability]).first()
+    return row.quantiles[0] if row else None
 
-    lower, upper = first_beyond(F.floor("position")), first_beyond(F.ceil("position"))
-    missed = F.isnull(upper) | F.bool_or(F.isnull("value") & (F.col("reached") > F.floor("position")))
-    quantile = (
-        F.when(missed, F.raise_error("The input changed between the scans that find its quantiles"))
-        .when(lower == upper, lower)
-        .otherwise(lower + (F.col("position") - F.floor("position")) * (upper - lower))
-    )
-    in_order = F.array(*(F.max(F.when(F.col("slot") == slot, F.col("quantile"))) for slot in range(slots)))
+
+def sketch_groups(values: DataFrame, key: str, probabilities: Sequence[float], sketch_size: int) -> DataFrame:
+    """Per group of the column ``value``, from a single scan: the exact n, and an array of approximate quantiles.
+
+    Their ranks are typically off by less than 3n / ``sketch_size``. This uses KLL sketches (Karnin, Lang and
+    Liberty 2016), merged in two levels. The summaries of ``percentile_approx`` grow with every task that is
+    merged into them, so that a thousand tasks already keep the last one busy for minutes.
+    """
+    merger = F.spark_partition_id() % SKETCH_MERGERS
+    merged = F.kll_merge_agg_double("sketch", sketch_size)
     return (
-        candidates.groupBy("group", "slot", "position")
-        .agg(quantile.alias("quantile"))
-        .groupBy("group")
-        .agg(in_order.alias("quantiles"))
+        values.where(~is_missing("value"))
+        .groupBy(key, merger)
+        .agg(F.count("*").alias("n"), F.kll_sketch_agg_double("value", sketch_size).alias("sketch"))
+        .groupBy(key)
+        .agg(
+            F.sum("n").alias("n"),
+            F.kll_sketch_get_quantile_double(merged, number_array(list(probabilities))).alias("quantiles"),
+        )
     )

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from patronmap.functions.evaluation import computed_once
 from patronmap.functions.numeric import is_missing
 from patronmap.functions.vectors import number_array
+from patronmap.operators.quantiles import sketch_groups
 from patronmap.session import materialize, shuffle_partitions
 
-MIN_CUTS = 255
+MIN_CUTS = 63
 MAX_CUTS = 4095
 MAX_RANKED_COLUMNS = 100
 
@@ -27,35 +28,32 @@ def top_rows(table: DataFrame, order: Sequence[Column], n: int, rank_name: str)
     return best.select(F.row_number().over(Window.orderBy(*order)).alias(rank_name), "*")
 
 
-def running_totals(
-    table: DataFrame, order: Sequence[Column], totals: Mapping[str, Column], within: Sequence[str] = ()
-) -> DataFrame:
+def running_totals(table: DataFrame, order: Sequence[Column], totals: Mapping[str, Column]) -> DataFrame:
     """Add, for each of ``totals``, its sum up to and including the row, and its grand sum as ``<name>_total``.
 
-    ``order`` must be a complete order of the rows of each ``within`` group. Range boundaries are drawn at
-    random, so the ranged table is materialized: both of its readers, and any retry, see the same ranges.
+    ``order`` must be a complete order of the rows. Range boundaries are drawn at random, so the ranged table is
+    materialized: both of its readers, and any retry, see the same ranges.
     """
-    ranged = materialize(
-        table.withColumns(dict(totals)).repartitionByRange(*within, *order).withColumn("_range", F.spark_partition_id())
-    )
-    group = Window.partitionBy(*within)
-    earlier_ranges = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    place = F.struct(*within, "_range").alias("_place")
+    in_ranges = table.withColumns(dict(totals)).repartitionByRange(*order)
+    ranged = materialize(in_ranges.withColumn("range_no", F.spark_partition_id()))
+    earlier_ranges = Window.orderBy("range_no").rowsBetween(Window.unboundedPreceding, -1)
+    all_ranges = earlier_ranges.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = (
-        ranged.groupBy(*within, "_range")
+        ranged.groupBy("range_no")
         .agg(*(F.sum(name).alias(name) for name in totals))
         .select(
-            place,
-            *(F.coalesce(F.sum(name).over(earlier_ranges), F.lit(0)).alias(f"_before_{name}") for name in totals),
-            *(F.sum(name).over(group).alias(f"{name}_total") for name in totals),
+            "range_no",
+            *(F.coalesce(F.sum(name).over(earlier_ranges), F.lit(0)).alias(f"before_{name}") for name in totals),
+            *(F.sum(name).over(all_ranges).alias(f"{name}_total") for name in totals),
         )
     )
-    so_far = Window.partitionBy("_place").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("range_no").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    # There is one row of offsets per partition.
     return (
-        ranged.select("*", place)
-        .join(offsets, "_place")
-        .withColumns({name: F.col(f"_before_{name}") + F.sum(name).over(so_far) for name in totals})
-        .drop("_range", "_place", *(f"_before_{name}" for name in totals))
+        ranged.withColumns({name: F.sum(name).over(so_far) for name in totals})
+        .join(F.broadcast(offsets), "range_no")
+        .withColumns({name: F.col(f"before_{name}") + F.col(name) for name in totals})
+        .drop("range_no", *(f"before_{name}" for name in totals))
     )
 
 
@@ -70,9 +68,9 @@ def tied_ranks(table: DataFrame, key: str, columns: Sequence[str], rank: Column)
     if len(columns) > MAX_RANKED_COLUMNS:
         raise ValueError(f"At most {MAX_RANKED_COLUMNS} columns can be ranked at once")
     numbers = ", ".join(f"{no}, double(`{name}`)" for no, name in enumerate(columns))
-    values = table.selectExpr(key, f"stack({len(columns)}, {numbers}) AS (column_no, value)")
-    cut_count = min(max(4 * shuffle_partitions(table.sparkSession), MIN_CUTS), MAX_CUTS)
-    ranged = _with_range(values.where(~is_missing("value")), _cuts(table, columns, cut_count))
+    stacked = table.selectExpr(key, f"stack({len(columns)}, {numbers}) AS (column_no, value)")
+    values = stacked.where(~is_missing("value"))
+    ranged = _with_range(values, _cuts(values, len(columns)))
 
     per_column = Window.partitionBy("column_no")
     ranges = (
@@ -97,11 +95,12 @@ def tied_ranks(table: DataFrame, key: str, columns: Sequence[str], rank: Column)
     return ranks.repartition(key).groupBy(key).agg(*side_by_side)
 
 
-def _cuts(table: DataFrame, columns: Sequence[str], count: int) -> list[list[float]]:
+def _cuts(values: DataFrame, columns: int) -> list[list[float]]:
     """Each column's distinct approximate quantiles, fixed as literals so that retries agree on them."""
-    shares = number_array([step / count for step in range(1, count + 1)])
-    sketches = (F.percentile_approx(F.expr(f"nanvl(double(`{name}`), NULL)"), shares, 2 * count) for name in columns)
-    return [sorted(set(found or [])) for found in table.agg(F.array(*sketches).alias("cuts")).first().cuts]
+    count = min(max(4 * shuffle_partitions(values.sparkSession), MIN_CUTS), MAX_CUTS)
+    sketched = sketch_groups(values, "column_no", [step / count for step in range(1, count + 1)], 8 * count)
+    found = {row.column_no: sorted(set(row.quantiles)) for row in sketched.collect()}
+    return [found.get(column_no, []) for column_no in range(columns)]
 
 
 def _with_range(values: DataFrame, cuts: list[list[float]]) -> DataFrame:

@@ -99,7 +99,7 @@ def anomaly_days(trend: DataFrame, n: int = 6) -> DataFrame:
 
 
 def spike_dates(trend: DataFrame, n: int = 6) -> list[date]:
-    """The dates of the anomaly days. As literals they reach the scan, which then skips all other days."""
+    """The dates of the anomaly days. As literals they filter the lines before any of those is shuffled."""
     return [row.sale_date for row in anomaly_days(trend, n).select("sale_date").collect()]
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from patronmap.config import Paths, Settings
@@ -19,8 +21,8 @@ from patronmap.queries.lines import (
     read_clean_lines,
     read_sales,
 )
-from patronmap.session import new_work_folder
-from patronmap.sources.schemas import FEATURES, INVOICE_EXPORTS, INVOICE_LINES
+from patronmap.session import materialize, new_work_folder, together
+from patronmap.sources.schemas import FEATURES, INVOICE_EXPORTS, INVOICE_LINES, KEY
 from patronmap.sources.store import TableStore, open_stores, read_table
 
 
@@ -103,7 +105,10 @@ SELECT * FROM (
 
 def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return one row of counts and sanity figures on the clean lines and their features."""
-    sales, cancellations = read_clean_lines(spark, data_dir)
+    # Both the features and the counts need the distinct lines, so repeats are removed once and the result kept.
+    needed = [KEY, "invoice_no", "stock_code", "country", "invoice_date", "quantity", "amount"]
+    tables = (lines.select(*needed) for lines in read_clean_lines(spark, data_dir))
+    sales, cancellations = together(spark, *(partial(materialize, lines) for lines in tables))
     summary = quality.quality_summary(sales, cancellations, features.customer_features(sales, cancellations))
     return TableStore.scratch(spark, "quality").write(prepare.QUALITY_SUMMARY, summary)
 

@@ -12,15 +12,19 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from patronmap.errors import DataError
+from patronmap.session import materialize
 
 MAX_BROADCAST_ROWS = 100_000
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], ddl: str) -> DataFrame:
-    """A table of model parameters or the like. Arrow makes it a literal whose size the planner knows."""
+    """A table of model parameters or the like, as a literal whose size the planner knows.
+
+    Left to itself, Spark would deal these few rows out to every core of the cluster, a task and a file each.
+    """
     schema = StructType.fromDDL(ddl)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema).coalesce(1)
 
 
 def collect_at_most(table: DataFrame, limit: int, what: str) -> list[Row]:
@@ -32,6 +36,8 @@ def collect_at_most(table: DataFrame, limit: int, what: str) -> list[Row]:
 
 
 def broadcast_if_small(table: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """A join side to broadcast if it turns out to have at most ``limit`` rows, and otherwise to shuffle."""
+    """Compute a join side, to be broadcast if it has at most ``limit`` rows, and otherwise to be shuffled."""
     rows = table.limit(limit + 1).toArrow()
-    return table if rows.num_rows > limit else F.broadcast(table.sparkSession.createDataFrame(rows, table.schema))
+    if rows.num_rows > limit:
+        return materialize(table)
+    return F.broadcast(table.sparkSession.createDataFrame(rows, table.schema))

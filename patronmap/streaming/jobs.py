@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronmap.config import DEFAULTS, CleaningRules
+from patronmap.config import DEFAULTS, Settings
 from patronmap.functions.numeric import sum_or_zero
 from patronmap.model import SegmentationModel
 from patronmap.operators import cleaning
@@ -28,10 +28,10 @@ CUSTOMER_TOTALS = "customer_totals"
 
 
 def clean_deliveries(
-    exports: DataFrame, output: TableStore, rules: CleaningRules = DEFAULTS.cleaning
+    exports: DataFrame, output: TableStore, settings: Settings = DEFAULTS
 ) -> tuple[DataFrame, DataFrame]:
     """Append each new sale line and cancellation line exactly once, and quarantine rejected records."""
-    rejected = F.isnotnull("reject_reason")
+    rules, rejected = settings.cleaning, F.isnotnull("reject_reason")
     wanted = F.isnotnull(KEY) & cleaning.is_product(rules) & (cleaning.is_cancellation(rules) | cleaning.is_positive())
     # A line is known by its typed values alone, and a rejected record also by its place in its file.
     origins = {name: F.when(rejected, F.col(name)) for name in INVOICE_EXPORTS.columns}
@@ -41,7 +41,8 @@ def clean_deliveries(
         sales, cancelled = cleaning.sales_and_cancellations(batch.where(~rejected).select(*LINE_COLUMNS), rules)
         return {SALE_LINES.name: sales, CANCELLATION_LINES.name: cancelled, REJECTED_RECORDS: rejected_records(batch)}
 
-    tables = append_arrivals(first_sightings(records, record=records.columns), split, output, "clean_lines")
+    unseen = first_sightings(records, record=records.columns)
+    tables = append_arrivals(unseen, split, output, "clean_lines", settings.streams)
     return tables[SALE_LINES.name], tables[CANCELLATION_LINES.name]
 
 
@@ -54,30 +55,26 @@ def _new_lines_and_invoices(lines: DataFrame, per: str) -> DataFrame:
     return cleaning.with_amount(first_sightings(lines, line=lines.columns, invoice=[per, "invoice_no"]))
 
 
-def track_daily_revenue(raw: DataFrame, output: TableStore, rules: CleaningRules = DEFAULTS.cleaning) -> DataFrame:
+def track_daily_revenue(raw: DataFrame, output: TableStore, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep gross revenue and distinct invoices per day current, in a table partitioned by month."""
+    rules = settings.cleaning
     sales = cleaning.product_lines(raw, rules).where(~cleaning.is_cancellation(rules) & cleaning.is_positive())
     daily = (
         _new_lines_and_invoices(sales.withColumn("sale_date", F.col("invoice_date").cast("date")), per="sale_date")
         .groupBy("sale_date")
         .agg(F.sum("amount").alias("revenue"), F.count_if(F.col("kind") == "invoice").alias("invoices"))
     )
-    return upsert_changes(daily, output, DAILY_REVENUE, "sale_date", F.trunc("sale_date", "month"))
+    return upsert_changes(daily, "sale_date", F.trunc("sale_date", "month"), output, DAILY_REVENUE, settings.streams)
 
 
-def track_customers(
-    raw: DataFrame,
-    output: TableStore,
-    rules: CleaningRules = DEFAULTS.cleaning,
-    buckets: int = DEFAULTS.streams.customer_buckets,
-) -> DataFrame:
+def track_customers(raw: DataFrame, output: TableStore, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep every customer's totals current, and return the buyers among them with recency and net spend.
 
     The stored table also holds customers who have only cancelled so far. Recency is not stored, since every
-    new sale would change it for everyone. ``buckets`` must stay the same for the life of the table.
+    new sale would change it for everyone.
     """
-    cancelled = cleaning.is_cancellation(rules)
-    lines = cleaning.product_lines(raw, rules).where(cancelled | cleaning.is_positive())
+    cancelled = cleaning.is_cancellation(settings.cleaning)
+    lines = cleaning.product_lines(raw, settings.cleaning).where(cancelled | cleaning.is_positive())
     totals = (
         _new_lines_and_invoices(lines, per=KEY)
         .groupBy(KEY)
@@ -88,13 +85,16 @@ def track_customers(
             sum_or_zero(F.when(cancelled, F.abs("amount"))).alias("return_value_abs"),
         )
     )
-    stored = upsert_changes(totals, output, CUSTOMER_TOTALS, KEY, F.pmod(F.hash(KEY), F.lit(buckets)))
+    bucket = F.pmod(F.hash(KEY), F.lit(settings.streams.customer_buckets))
+    stored = upsert_changes(totals, KEY, bucket, output, CUSTOMER_TOTALS, settings.streams)
     buyers = with_recency(stored.where(F.col("frequency") > 0))
     figures = buyers.select(KEY, "last_purchase", "recency", "frequency", "gross_monetary", "return_value_abs")
     return figures.withColumn("net_monetary", net_spend())
 
 
-def score_arrivals(customers: DataFrame, model: SegmentationModel, output: TableStore) -> DataFrame:
+def score_arrivals(
+    customers: DataFrame, model: SegmentationModel, output: TableStore, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Append a scored row for each arriving feature row, or quarantine it. Every row is a request of its own."""
     accepted = F.isnull("reject_reason")
 
@@ -102,4 +102,5 @@ def score_arrivals(customers: DataFrame, model: SegmentationModel, output: Table
         scored = score_customers(batch.where(accepted), model)
         return {SCORED_CUSTOMERS: scored, REJECTED_CUSTOMERS: batch.where(~accepted)}
 
-    return append_arrivals(with_reject_reason(customers, model), split, output, "scores")[SCORED_CUSTOMERS]
+    tables = append_arrivals(with_reject_reason(customers, model), split, output, "scores", settings.streams)
+    return tables[SCORED_CUSTOMERS]

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from patronmap.config import DEFAULTS
+from patronmap.config import DEFAULTS, StreamSettings
 from patronmap.session import cached, together
 from patronmap.sources.files import is_committed, path_exists
 from patronmap.sources.schemas import Table
@@ -59,23 +59,34 @@ def first_sightings(stream: DataFrame, **identities: Sequence[str]) -> DataFrame
 
 
 def append_arrivals(
-    stream: DataFrame, split: Callable[[DataFrame], Mapping[str, DataFrame]], output: TableStore, name: str
+    stream: DataFrame,
+    split: Callable[[DataFrame], Mapping[str, DataFrame]],
+    output: TableStore,
+    name: str,
+    settings: StreamSettings,
 ) -> dict[str, DataFrame]:
-    """Append what has arrived to the tables that ``split`` makes of a batch, and return those tables."""
-    _run_until_current(stream, lambda batch, no: append_batch(output, split(batch), no), output, name, "append")
+    """Append what arrives to the tables that ``split`` makes of a batch, and return those tables."""
+    _run(stream, lambda batch, number: append_batch(output, split(batch), number), "append", output, name, settings)
     return {table: _read_result(output, table, rows.schema) for table, rows in split(stream).items()}
 
 
-def upsert_changes(totals: DataFrame, output: TableStore, name: str, key: str, part: Column) -> DataFrame:
-    """Bring the table of a streaming aggregate up to date with what has arrived, and return it."""
-    _run_until_current(totals, partial(upsert_batch, output, name, key, part), output, name, "update")
+def upsert_changes(
+    totals: DataFrame, key: str, part: Column, output: TableStore, name: str, settings: StreamSettings
+) -> DataFrame:
+    """Keep the table of a streaming aggregate up to date with what arrives, and return it."""
+    _run(totals, partial(upsert_batch, output, name, key, part), "update", output, name, settings)
     return _read_result(output, name, totals.schema)
 
 
-def _run_until_current(
-    stream: DataFrame, write_batch: Callable[[DataFrame, int], object], output: TableStore, name: str, mode: str
+def _run(
+    stream: DataFrame,
+    write_batch: Callable[[DataFrame, int], None],
+    mode: str,
+    output: TableStore,
+    name: str,
+    settings: StreamSettings,
 ) -> None:
-    """Process everything that has arrived since the last run under this ``name``, then stop.
+    """Resume the stream of this ``name`` from its checkpoint, and wait until it has caught up or is stopped.
 
     Each batch is cached while it is written, so that its stateful steps run once however often it is read.
     """
@@ -84,12 +95,13 @@ def _run_until_current(
         with cached(batch):
             write_batch(batch, number)
 
+    seconds = settings.trigger_seconds
     writer = (
         stream.writeStream.outputMode(mode)
         .foreachBatch(write_cached)
         .option("checkpointLocation", f"{output.root}/_checkpoints/{name}")
-        .trigger(availableNow=True)
     )
+    writer = writer.trigger(processingTime=f"{seconds} seconds") if seconds else writer.trigger(availableNow=True)
     # A query copies the session's settings as it starts. What the user has set stays in force.
     session = stream.sparkSession.conf
     with _settings_lock:

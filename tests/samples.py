@@ -108,12 +108,17 @@ ODD_RECORDS = {
 }
 
 
+def spread_table(spark, rows, ddl):
+    """Rows in several partitions, as a real table would have."""
+    return spark.createDataFrame(small_table(spark, rows, ddl).toArrow(), ddl)
+
+
 def invoice_lines(spark, rows):
-    return small_table(spark, rows, INVOICE_LINES.ddl)
+    return spread_table(spark, rows, INVOICE_LINES.ddl)
 
 
 def delivery(spark, records, name="day1.csv", header=HEADER):
-    return small_table(
+    return spread_table(
         spark, [(name, no, raw) for no, raw in enumerate([header, *records], start=1)], INVOICE_EXPORTS.ddl
     )
 

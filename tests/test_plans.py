@@ -13,15 +13,6 @@ from patronmap.sources.store import TableStore
 from tests.support import physical_plan
 
 
-@pytest.fixture(scope="module")
-def at_scale(spark):
-    """A session in which no table counts as small, as on large data."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.maxMetadataStringLength", "2000")
-    return session
-
-
 def shuffles(plan):
     return re.findall(r"- Exchange (\w+)", plan)
 

@@ -20,7 +20,7 @@ from patronmap.sources.model_store import load_model, load_models, model_table,
 from patronmap.sources.schemas import CANCELLATION_LINES, INVOICE_LINES, SALE_LINES, SAVED_MODELS, Table
 from patronmap.sources.store import TableStore
 from tests.samples import HEADER, ODD_LINES, ODD_RECORDS, delivery, invoice_lines, line
-from tests.support import assert_same_table, rows, stored
+from tests.support import assert_same_table, physical_plan, rows, stored
 
 
 @pytest.fixture
@@ -204,9 +204,11 @@ class TestSharedResources:
             session.together(spark, lambda: 1 / 0, lambda: finished.append(spark.range(3).count()))
         assert finished == [3]
 
-    def test_sizes_are_checked_before_collecting_or_broadcasting(self, spark):
-        table = spark.range(4)
+    def test_sizes_are_checked_before_collecting_or_broadcasting(self, at_scale):
+        table = at_scale.range(4)
         with pytest.raises(DataError, match="at most 3 numbers"):
             collect_at_most(table, 3, "numbers")
-        assert broadcast_if_small(table, 3) is table
-        assert rows(broadcast_if_small(table, 4)) == rows(table)
+        for limit, is_broadcast in ((3, False), (4, True)):
+            joined = table.join(broadcast_if_small(table, limit), "id")
+            assert ("Broadcast" in physical_plan(joined)) == is_broadcast
+            assert rows(joined) == rows(table)

@@ -2,6 +2,7 @@
 
 import math
 from datetime import date, timedelta
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -15,9 +16,9 @@ from patronmap.functions.text import segment_letter
 from patronmap.operators import correlation, distributions, quantiles, ranking, revenue
 from patronmap.plans.reports import CORRELATION_FEATURES
 from patronmap.queries import distributions as queries
-from patronmap.small_tables import small_table
+from patronmap.small_tables import broadcast_if_small, small_table
 from tests import brute_force
-from tests.samples import table_of
+from tests.samples import spread_table, table_of
 from tests.support import frame, read_frame, rows
 
 PROBABILITIES = [0, 0.001, 0.25, 1 / 3, 0.5, 0.99, 1]
@@ -31,6 +32,7 @@ def shapes():
         "a third tied": np.r_[np.zeros(10_000), random.random(20_000)],
         "narrow": 1e12 + random.random(5000),
         "two values": np.repeat([1.0, 2.0], 4000),
+        "both signs": random.standard_cauchy(9000) ** 5,
         "sorted": np.arange(7001.0),
         "signed zeros": np.array([-0.0, 0.0, -1.0, 0.0]),
         "single": np.array([5.0]),
@@ -39,14 +41,14 @@ def shapes():
 
 
 class TestQuantiles:
-    @pytest.mark.parametrize(
-        "limits", [{}, {"MAX_BRACKET_VALUES": 3}, {"MAX_BRACKETS": 20}], ids=["one sketch", "more scans", "many groups"]
-    )
-    def test_every_way_is_exact(self, spark, shapes, limits, monkeypatch):
-        for name, limit in limits.items():
-            monkeypatch.setattr(quantiles, name, limit)
+    @pytest.mark.parametrize("way", ["two scans", "more scans", "many groups"])
+    def test_every_way_is_exact(self, at_scale, shapes, way, monkeypatch):
+        if way != "two scans":
+            monkeypatch.setattr(quantiles, "MAX_SORTED_VALUES", 3)
+        if way == "many groups":
+            monkeypatch.setattr(quantiles, "broadcast_if_small", partial(broadcast_if_small, limit=20))
         values = [(name, value) for name, group in shapes.items() for value in [*group.tolist(), None, math.nan]]
-        table = small_table(spark, [*values, ("only gaps", None)], "shape string, value double")
+        table = spread_table(at_scale, [*values, ("only gaps", None)], "shape string, value double")
         found = {row.shape: row for row in quantiles.summarise_groups(table, ["shape"], PROBABILITIES).collect()}
         assert found.keys() == shapes.keys()
         for name, group in shapes.items():
@@ -54,6 +56,8 @@ class TestQuantiles:
             assert found[name].n == len(group)
             assert (found[name].min_value, found[name].max_value) == (group.min(), group.max())
             assert found[name].mean_value == pytest.approx(group.mean())
+            deviation = pytest.approx(group.std(ddof=1), rel=1e-3) if len(group) > 1 else None
+            assert found[name].std_dev == deviation
 
     def test_an_empty_table_still_lists_its_features(self, spark):
         empty = table_of(spark, x=[1.0]).limit(0)

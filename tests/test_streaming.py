@@ -2,6 +2,8 @@
 
 import random
 import shutil
+import time
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,10 +11,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from patronmap.config import Settings, StreamSettings
 from patronmap.errors import DataError
 from patronmap.queries import streams
 from patronmap.queries.lines import stacked_lines
 from patronmap.queries.revenue import DAILY_REVENUE_SQL
+from patronmap.session import together
 from patronmap.small_tables import small_table
 from patronmap.sources.model_store import load_model
 from patronmap.sources.schemas import INVOICE_EXPORTS, INVOICE_LINES, NEW_CUSTOMERS
@@ -80,6 +84,25 @@ def test_scoring(spark, run_in_pieces, odd_dir, store):
         jobs.score_arrivals(read_stream(inputs, NEW_CUSTOMERS).drop("tenure_days"), model, store)
 
 
+def test_with_a_trigger_interval_a_job_keeps_taking_in_files_until_it_is_stopped(spark, store):
+    settings = Settings(streams=StreamSettings(trigger_seconds=1))
+    store.write(INVOICE_LINES.name, invoice_lines(spark, [line("1")]))
+
+    def deliver_and_stop():
+        deadline = time.monotonic() + 60
+        while not spark.streams.active and time.monotonic() < deadline:
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        query.processAllAvailable()
+        store.append(INVOICE_LINES.name, invoice_lines(spark, [line("1"), line("2")]))
+        query.processAllAvailable()
+        query.stop()
+
+    job = partial(jobs.track_daily_revenue, read_stream(store, INVOICE_LINES), store, settings)
+    days, _ = together(spark, job, deliver_and_stop)
+    assert rows(days.select("revenue", "invoices")) == [(2, 2)]
+
+
 def test_copies_of_a_row_collapse_before_they_are_shuffled(spark, store):
     store.write(INVOICE_LINES.name, invoice_lines(spark, [line()] * 5000 + [line("2")]).coalesce(1))
     unseen = tables.first_sightings(read_stream(store, INVOICE_LINES), line=INVOICE_LINES.columns)
