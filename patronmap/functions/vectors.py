@@ -21,9 +21,9 @@ def _offset(column: str, origin: float) -> str:
     return f"({_name(column)} - {_number(origin)})"
 
 
-def number_array(values: Sequence, ddl: str = "array<double>") -> Column:
+def number_array(values: Sequence[float]) -> Column:
     """A long array as a single literal. ``F.lit`` would call the JVM, and grow the plan, once per element."""
-    return F.from_json(F.lit(json.dumps(values)), ddl)
+    return F.from_json(F.lit(json.dumps(list(values))), "array<double>")
 
 
 def product_sums(columns: Sequence[str], center: Sequence[float]) -> Column:

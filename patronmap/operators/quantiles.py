@@ -136,6 +136,6 @@ def sketch_groups(values: DataFrame, key: str, probabilities: Sequence[float], s
         .groupBy(key)
         .agg(
             F.sum("n").alias("n"),
-            F.kll_sketch_get_quantile_double(merged, number_array(list(probabilities))).alias("quantiles"),
+            F.kll_sketch_get_quantile_double(merged, number_array(probabilities)).alias("quantiles"),
         )
     )

@@ -6,19 +6,19 @@ hold added to it. Only the small table of range totals is ever accumulated in on
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from patronmap.functions.evaluation import computed_once
 from patronmap.functions.numeric import is_missing
-from patronmap.functions.vectors import number_array
 from patronmap.operators.quantiles import sketch_groups
 from patronmap.session import materialize, shuffle_partitions
 
-MIN_CUTS = 63
-MAX_CUTS = 4095
+MIN_CUTS = 64
+MAX_CUTS = 4096
 MAX_RANKED_COLUMNS = 100
 
 
@@ -67,49 +67,49 @@ def tied_ranks(table: DataFrame, key: str, columns: Sequence[str], rank: Column)
     """
     if len(columns) > MAX_RANKED_COLUMNS:
         raise ValueError(f"At most {MAX_RANKED_COLUMNS} columns can be ranked at once")
-    numbers = ", ".join(f"{no}, double(`{name}`)" for no, name in enumerate(columns))
-    stacked = table.selectExpr(key, f"stack({len(columns)}, {numbers}) AS (column_no, value)")
-    values = stacked.where(~is_missing("value"))
-    ranged = _with_range(values, _cuts(values, len(columns)))
+    # Adding zero turns -0.0 into 0.0, which would otherwise fall into different ranges.
+    numbers = table.selectExpr(key, *(f"double(`{name}`) + 0D AS value_{no}" for no, name in enumerate(columns)))
+    ranged = _in_ranges(numbers, key, len(columns))
 
     per_column = Window.partitionBy("column_no")
     ranges = (
         ranged.groupBy("column_no", "range_no")
-        .agg(F.count("*").alias("size"))
+        .agg(F.count("*").alias("size"), (F.min("value") == F.max("value")).alias("all_tied"))
         .withColumn("before", F.sum("size").over(per_column.orderBy("range_no")) - F.col("size"))
         .withColumn("present", F.sum("size").over(per_column))
-        .withColumn("on_cut", F.col("range_no") % 2 == 1)
     )
-    # At most MAX_RANKED_COLUMNS * (2 * MAX_CUTS + 1) ranges exist, whatever the table's size.
+    # There are about two ranges per cut, so MAX_RANKED_COLUMNS and MAX_CUTS bound the broadcast.
     placed = ranged.join(F.broadcast(ranges), ["column_no", "range_no"])
     in_range = Window.partitionBy("column_no", "range_no").orderBy("value")
-    on_cuts = placed.where("on_cut").withColumns({"smaller": F.col("before"), "tied": F.col("size")})
+    counted = placed.where("all_tied").withColumns({"smaller": F.col("before"), "tied": F.col("size")})
     smaller_in_range = F.rank().over(in_range) - 1
-    between_cuts = placed.where("NOT on_cut").withColumns(
+    ordered = placed.where("NOT all_tied").withColumns(
         {"smaller": F.col("before") + smaller_in_range, "tied": F.count("*").over(in_range) - smaller_in_range}
     )
     result = [key, "column_no", rank.alias("rank")]
-    ranks = on_cuts.select(*result).union(between_cuts.select(*result))
+    ranks = counted.select(*result).union(ordered.select(*result))
     side_by_side = (F.expr(f"max(rank) FILTER (WHERE column_no = {no}) AS `{name}`") for no, name in enumerate(columns))
     # A key's ranks lie in different tasks, so combining before the shuffle would only make the rows wider.
     return ranks.repartition(key).groupBy(key).agg(*side_by_side)
 
 
-def _cuts(values: DataFrame, columns: int) -> list[list[float]]:
-    """Each column's distinct approximate quantiles, fixed as literals so that retries agree on them."""
-    count = min(max(4 * shuffle_partitions(values.sparkSession), MIN_CUTS), MAX_CUTS)
-    sketched = sketch_groups(values, "column_no", [step / count for step in range(1, count + 1)], 8 * count)
-    found = {row.column_no: sorted(set(row.quantiles)) for row in sketched.collect()}
-    return [found.get(column_no, []) for column_no in range(columns)]
-
-
-def _with_range(values: DataFrame, cuts: list[list[float]]) -> DataFrame:
-    """Add range_no by binary search, one projection per step: even between two cuts, odd on a cut."""
-    all_cuts = number_array(cuts, "array<array<double>>")
-    own_cuts, passed, value = F.get(all_cuts, "column_no"), F.col("passed"), F.col("value")
-    values = values.withColumn("passed", F.lit(0))
-    for step in (2**power for power in reversed(range(max(map(len, cuts)).bit_length()))):
-        ahead = F.expr(f"passed + {step}")
-        values = values.withColumn("passed", F.when(F.try_element_at(own_cuts, ahead) < value, ahead).otherwise(passed))
-    range_no = 2 * passed + F.get(own_cuts, passed).eqNullSafe(value).cast("int")
-    return values.select("*", computed_once(range_no.alias("range_no")))
+def _in_ranges(numbers: DataFrame, key: str, count: int) -> DataFrame:
+    """The present values of value_0, value_1 and so on, one per row: key, column_no, value and range_no.
+
+    The cuts are fixed before the plan is built, so that all of its branches and retries agree on them.
+    """
+    inputs, outputs = ([f"{stem}_{no}" for no in range(count)] for stem in ("value", "range"))
+    values = numbers.select(F.posexplode(F.array(*inputs)).alias("column_no", "value"))
+    cuts = min(max(2 * shuffle_partitions(numbers.sparkSession), MIN_CUTS), MAX_CUTS)
+    sketched = sketch_groups(values, "column_no", [step / cuts for step in range(1, cuts + 1)], 8 * cuts)
+    edges = [{-math.inf, 0.0, math.inf} for _ in range(count)]
+    for column in sketched.collect():
+        edges[column.column_no].update(column.quantiles, (math.nextafter(cut, math.inf) for cut in column.quantiles))
+    bucketizer = Bucketizer(splitsArray=list(map(sorted, edges)), inputCols=inputs, outputCols=outputs)
+    triples = ", ".join(f"{no}, value_{no}, int(range_{no})" for no in range(count))
+    return (
+        bucketizer.setHandleInvalid("keep")
+        .transform(numbers)
+        .selectExpr(key, f"stack({count}, {triples}) AS (column_no, value, range_no)")
+        .where(~is_missing("value"))
+    )

@@ -9,7 +9,6 @@ from patronmap.operators import agreement, labelling, scoring
 from patronmap.plans import score
 from patronmap.queries.customers import features_sql
 from patronmap.queries.segments import read_labelled
-from patronmap.session import materialize
 from patronmap.sources.model_store import load_model, load_models, model_numbers, model_table, save_models
 from patronmap.sources.schemas import FEATURES, INVOICE_LINES, KEY, NEW_CUSTOMERS, SEGMENTS
 from patronmap.sources.store import TableStore, read_table
@@ -124,8 +123,7 @@ def segment_label_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved model's clusters, named by today's median spend, beside the names that the model gives them."""
     inputs = TableStore(spark, data_dir)
     assigned = scoring.assign_under_each(inputs.read(FEATURES), load_models(inputs))
-    spend = materialize(assigned.select("model_version", "raw_cluster", "saved_segment", "net_monetary"))
-    names = labelling.segment_label_map(spend, within=["model_version"], keep=["saved_segment"])
+    names = labelling.segment_label_map(assigned, within=["model_version"], keep=["saved_segment"])
     return names.select("model_version", "raw_cluster", "customers", "median_net", "segment", "saved_segment")
 
 

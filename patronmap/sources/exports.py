@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patronmap.errors import MissingInputError
-from patronmap.functions.evaluation import computed_once
 from patronmap.functions.text import drop_invalid_utf8
 from patronmap.sources.files import path_exists
 from patronmap.sources.schemas import INVOICE_EXPORTS, INVOICE_LINES, LINE_COLUMNS, require_columns
@@ -58,6 +57,11 @@ def read_delivery_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _computed_once(*named_values: Column) -> Column:
+    """The named columns behind a generator. Filters are not pushed through it, so they don't parse the record again."""
+    return F.inline(F.array(F.struct(*named_values)))
+
+
 def _split_record(text: Column) -> Column:
     """A record's fields with their quotes still on, or null if it has stray quotes."""
     quoted_fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_NEXT_FIELD), 1)
@@ -108,8 +112,8 @@ def parse_records(exports: DataFrame) -> DataFrame:
         exports.where(F.col("line_no") != 1)
         .withColumn("record", drop_invalid_utf8(F.col("raw_line")))
         .withColumn("fields", _split_record(F.col("record")))
-        .select(*INVOICE_EXPORTS.columns, F.array_size("fields").alias("field_count"), computed_once(*values))
-        .select("*", computed_once(*_typed_values()))
+        .select(*INVOICE_EXPORTS.columns, F.array_size("fields").alias("field_count"), _computed_once(*values))
+        .select("*", _computed_once(*_typed_values()))
         .select(*INVOICE_EXPORTS.columns, *LINE_COLUMNS, _reject_reason().alias("reject_reason"))
     )
 

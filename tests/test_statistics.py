@@ -79,6 +79,7 @@ class TestQuantiles:
 class TestRanks:
     def test_tied_ranks_count_smaller_and_equal_values(self, spark, shapes):
         columns = {f"c{no}": np.resize(values, 12_000) for no, values in enumerate(shapes.values())}
+        columns["infinite"] = np.resize([-math.inf, 1.0, math.inf, math.inf], 12_000)
         counts = F.array("smaller", "tied", "present")
         found = frame(ranking.tied_ranks(table_of(spark, **columns), "customer_id", list(columns), counts))
         for name, values in columns.items():
