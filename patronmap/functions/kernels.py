@@ -59,7 +59,8 @@ def weighted_kmeans(
 
     Lloyd's steps follow until one of them reassigns at most ``movers`` points.
     """
-    origin = points[weights.argmax()]
+    # Expanded squares lose precision far from the origin, so the origin is put amid the points.
+    origin = np.median(points, axis=0)
     points = points - origin
     centers, gaps, chances = np.empty((k, points.shape[1])), np.inf, weights
     for label in range(k):
@@ -94,8 +95,9 @@ def distance_sums(
     points: np.ndarray, point_spreads: np.ndarray, cells: np.ndarray, cell_spreads: np.ndarray, sizes: np.ndarray
 ) -> np.ndarray:
     """Each point's total Euclidean distance to all members of the cells. Exact where the spreads are zero."""
-    origin, dimensions = cells[sizes.argmax()], cells.shape[1]
+    origin, dimensions = np.median(cells, axis=0), cells.shape[1]
     points, cells = points - origin, cells - origin
+    # One matrix product gives every |point|^2 - 2 point.cell + |cell|^2, with the blur of both added.
     left = np.column_stack([points, (points**2).sum(axis=1) + blur(point_spreads, dimensions), np.ones(len(points))])
     right = np.vstack([-2 * cells.T, np.ones(len(cells)), (cells**2).sum(axis=1) + blur(cell_spreads, dimensions)])
     totals, block = np.empty(len(points)), max(1, DISTANCES_PER_BLOCK // len(cells))
@@ -120,6 +122,7 @@ def agglomerate(cells: np.ndarray, spreads: np.ndarray, sizes: np.ndarray, linka
         apart = np.sqrt(squares) + np.add.outer(np.sqrt(spreads), np.sqrt(spreads))
     np.fill_diagonal(apart, np.inf)
 
+    # Walk from neighbour to nearest neighbour. Two clusters that are each other's nearest can always be merged.
     merges, chain, retired = [], [], np.zeros(len(cells))
     while len(merges) < len(cells) - 1:
         chain = chain or [int(retired.argmin())]

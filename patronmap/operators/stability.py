@@ -17,7 +17,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronmap.config import DEFAULTS, ClusterSettings
-from patronmap.functions.kernels import agglomerate, as_matrix, cut, is_drawn, nearest, sums_by_label, weighted_kmeans
+from patronmap.functions.kernels import (
+    agglomerate,
+    as_matrix,
+    cut,
+    is_drawn,
+    nearest,
+    rows_where,
+    sums_by_label,
+    weighted_kmeans,
+)
 from patronmap.functions.numeric import sum_or_zero
 from patronmap.operators.cells import Cells
 from patronmap.operators.hierarchy import Dendrogram
@@ -94,21 +103,20 @@ def bootstrap_kmeans(
 
     def cross_tabulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            everyone, groups = as_matrix(batch[name] for name in columns), batch[label].dictionary_encode("encode")
-            rows, shared = groups.indices.to_numpy() * k, np.zeros((max(all_centers) + 1, len(groups.dictionary) * k))
+            everyone = as_matrix(batch[name] for name in columns)
             for number, centers in all_centers.items():
                 held = drawn(batch[KEY].to_numpy(), number)
-                shared[number] = np.bincount(rows + nearest(everyone, centers)[0], held, shared.shape[1])
-            numbers, pairs = shared.nonzero()
-            found = [numbers, groups.dictionary.take(pairs // k), pairs % k, shared[numbers, pairs]]
-            yield pa.record_batch(found, ["resample", label, "found", "shared"])
+                found, _ = nearest(rows_where(everyone, held), centers)
+                pairs = pa.table({label: batch[label].filter(held), "found": found})
+                counts = pairs.group_by([label, "found"], use_threads=False).aggregate([([], "count_all")])
+                yield from counts.append_column("resample", pa.repeat(number, counts.num_rows)).to_batches()
 
-    ddl = f"resample bigint, {label} {points.schema[label].dataType.simpleString()}, found bigint, shared double"
+    ddl = f"{label} {points.schema[label].dataType.simpleString()}, found bigint, count_all bigint, resample bigint"
     overlaps = (
         points.select(KEY, label, *columns)
         .mapInArrow(cross_tabulate, ddl)
         .groupBy("resample", label, "found")
-        .agg(F.sum("shared").alias("shared"))
+        .agg(F.sum("count_all").alias("shared"))
     )
     return _stability(overlaps, points.groupBy(label).agg(F.count("*").alias("customers")), label, settings)
 

@@ -110,6 +110,14 @@ class TestKMeans:
         fit = kmeans.refine(table, COMPONENTS, {0: np.array(on_a_line(0, 10, -999), dtype=float)})[0]
         assert fit.means[:, 0].tolist() == [0.5, 10.5, 50]
 
+    def test_unlucky_starts_cannot_make_the_cost_rise_with_k(self, spark, monkeypatch):
+        table = score_table(spark, on_a_line(0, 1, 2, 100, 101, 200, 201))
+        starts = {3: np.array(on_a_line(1.0, 100.5, 200.5)), 4: np.array(on_a_line(0.0, 1.0, 2.0, 150.5))}
+        monkeypatch.setattr(kmeans, "_best_starts", lambda *_: starts)
+        fits = kmeans.sweep_kmeans(table, summarise_points(table, COMPONENTS, 100), [3, 4])
+        assert fits[4].wcss < fits[3].wcss == 3
+        assert fits[4].sizes.all()
+
     def test_the_first_centre_wins_a_tie_in_sql_and_in_batches(self, spark):
         fit = kmeans.KMeansFit(tuple(COMPONENTS), np.array(on_a_line(0, 2), dtype=float), None, None, None)
         found = score_table(spark, on_a_line(1, 1.5)).select(fit.cluster, kmeans.clusters_under([fit, fit]))
@@ -151,6 +159,13 @@ class TestSilhouette:
         table = score_table(spark, points, segment=np.where(points[:, 0] > 1, "A", "B"))
         self.assert_close_widths(frame(silhouette.silhouette_widths(table, COMPONENTS)), points)
 
+    def test_a_far_outlier_does_not_cost_the_others_their_precision(self, spark):
+        points = np.array([*on_a_line(1e9), *blobs(50)[0]])
+        table = score_table(spark, points, segment=np.resize(["A", "B"], len(points)))
+        found = frame(silhouette.silhouette_widths(table, COMPONENTS))
+        own, other, _ = brute_force.silhouette(points, found.segment.to_numpy())
+        assert np.allclose([found.own_distance[1:], found.other_distance[1:]], [own[1:], other[1:]], rtol=1e-8)
+
     def test_pieces_of_cells_give_the_mean_and_the_dispersion(self, spark):
         points, groups = blobs(4000, spread=4)
         labellings = [groups + 1, np.where(points[:, 0] > 3, 1, 2)]
