@@ -110,10 +110,13 @@ def run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def main(argv: Sequence[str] | None = None) -> int:
     """Returns the exit status: 1 if a setting, the data, a missing input or a failed check stopped the job."""
     arguments = parse_arguments(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    log = logging.getLogger("patronmap")
+    log.setLevel(logging.INFO)
     try:
         run_job(session_builder(f"patronmap {arguments.job}").getOrCreate(), arguments)
     except JobError as error:
-        logging.getLogger("patronmap").error("%s", error)
+        log.error("%s", error)
         return 1
     return 0
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from functools import partial
@@ -18,6 +19,8 @@ from patronmap.sources.schemas import Table
 
 FORMATS = ("parquet", "csv")
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class TableStore:
@@ -81,6 +84,7 @@ class TableStore:
             write_csv(writer, self.path(name))
         else:
             writer.parquet(self.path(name))
+        _log.info("Wrote %s", self.path(name))
 
     def write_all(self, tables: Mapping[str, DataFrame | Callable[[], DataFrame]]) -> dict[str, DataFrame]:
         """Write independent tables at the same time. Give a function for a table that takes work to set up."""
