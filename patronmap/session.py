@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
+from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -46,11 +47,11 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     with _folder_lock:
-        in_use = context.getCheckpointDir()
-        folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use or _temporary_folder(context.master)
-        if in_use is None:
+        in_use = context.getCheckpointDir() or ""
+        folder = (spark.conf.get(CHECKPOINT_SETTING, None) or in_use or _temporary_folder(context.master)).rstrip("/")
+        if not in_use or f"{urlparse(folder).path}/" not in f"{in_use}/":
             context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    return folder
 
 
 def _temporary_folder(master: str) -> str:

@@ -4,6 +4,7 @@ import random
 from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -193,10 +194,30 @@ class TestSharedResources:
         assert set(Path(named).rglob("part-*")) - before
         assert TableStore.scratch(spark, "job").root.startswith(named)
 
+    @staticmethod
+    def stand_in(master, named=None, in_use=None):
+        spark = Mock()
+        spark.conf.get.return_value = named
+        spark.sparkContext.master = master
+        spark.sparkContext.getCheckpointDir.return_value = in_use
+        return spark
+
     @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
     def test_a_cluster_never_gets_a_local_folder(self, master):
         with pytest.raises(SettingsError, match=session.CHECKPOINT_SETTING):
-            session._temporary_folder(master)
+            session.shared_folder(self.stand_in(master))
+
+    def test_a_single_machine_gets_a_temporary_folder(self):
+        spark = self.stand_in("local[2]")
+        folder = session.shared_folder(spark)
+        assert Path(folder).is_dir()
+        spark.sparkContext.setCheckpointDir.assert_called_once_with(folder)
+
+    @pytest.mark.parametrize(("in_use", "changes"), [(None, True), ("file:/old/1", True), ("hdfs://a/shared/1", False)])
+    def test_checkpoints_follow_the_named_folder(self, in_use, changes):
+        spark = self.stand_in("yarn", "hdfs:///shared/", in_use)
+        assert session.shared_folder(spark) == "hdfs:///shared"
+        assert spark.sparkContext.setCheckpointDir.called == changes
 
     def test_a_failing_action_does_not_stop_the_others(self, spark):
         finished = []
