@@ -162,14 +162,14 @@ def segment_country_mix(labelled: DataFrame, n: int = 6) -> DataFrame:
     """Each segment's customers and share by country. Beyond the ``n`` largest, ties kept, all count as 'Other'."""
     counts = labelled.groupBy("segment", "country").agg(F.count("*").alias("customers"))
     largest = (
-        counts.groupBy("country")
+        counts.groupBy(F.col("country").alias("named"))
         .agg(F.sum("customers").alias("total"))
         .withColumn("place", F.rank().over(Window.orderBy(F.desc("total"))))
         .where(F.col("place") <= n)
     )
     country = F.when(F.isnotnull("place"), F.col("country")).otherwise(OTHER_COUNTRIES)
     mix = (
-        counts.join(largest, "country", "left")
+        counts.join(largest, F.col("country").eqNullSafe(F.col("named")), "left")
         .groupBy("segment", country.alias("country"))
         .agg(F.sum("customers").alias("customers"))
     )

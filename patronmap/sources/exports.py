@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from patronmap.errors import MissingInputError
 from patronmap.functions.text import drop_invalid_utf8
+from patronmap.session import materialize
+from patronmap.small_tables import broadcast_if_small
 from patronmap.sources.files import path_exists
 from patronmap.sources.schemas import INVOICE_EXPORTS, INVOICE_LINES, LINE_COLUMNS, require_columns
 
@@ -39,20 +41,22 @@ def read_delivery_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     if not path_exists(spark, folder):
         raise MissingInputError(f"No deliveries were found at {folder}.")
-    lines = spark.read.text(folder).select(
+    scanned = spark.read.text(folder).select(
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("row_id"),
         F.col("value").cast("binary").alias("raw_line"),
     )
+    # Blocks and row ids depend on how a scan is split, so counting and numbering must share one scan.
+    lines = materialize(scanned)
     earlier_lines = F.sum("lines").over(Window.partitionBy("file_path").orderBy("block")) - F.col("lines")
     blocks = (
         lines.groupBy("file_path", "block")
         .agg(F.count("*").alias("lines"), F.min("row_id").alias("first_id"))
         .select("file_path", "block", (earlier_lines - F.col("first_id") + 1).alias("shift"))
     )
-    return lines.join(blocks, ["file_path", "block"]).select(
+    return lines.join(broadcast_if_small(blocks), ["file_path", "block"]).select(
         "file_name", (F.col("row_id") + F.col("shift")).alias("line_no"), "raw_line"
     )
 

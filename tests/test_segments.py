@@ -12,7 +12,7 @@ from patronmap.errors import DataError
 from patronmap.operators import rules, validation
 from patronmap.operators.cleaning import with_amount
 from patronmap.operators.labelling import label_transactions
-from patronmap.operators.profiles import top_products_by_segment
+from patronmap.operators.profiles import segment_country_mix, top_products_by_segment
 from patronmap.operators.skew import busy_customers
 from patronmap.plans.score import score_new_customers
 from patronmap.queries import segments as queries
@@ -114,6 +114,11 @@ class TestSaleLines:
         ]
 
 
+def test_customers_without_a_country_are_ranked_like_any_country(spark):
+    customers = table_of(spark, segment=["A"] * 4, country=[None, None, "Spain", "Italy"])
+    assert rows(segment_country_mix(customers, n=1)) == [("A", None, 2, 0.5), ("A", "Other", 2, 0.5)]
+
+
 class TestScoring:
     @pytest.fixture
     def model(self, spark, tiny_dir):
