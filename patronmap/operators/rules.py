@@ -196,8 +196,8 @@ def rule_list(spark: SparkSession, tree: RuleTree) -> DataFrame:
 
 def rule_accuracy(labelled: DataFrame, tree: RuleTree) -> DataFrame:
     """Apply the rules to labelled customers: the full confusion table, with the overall accuracy on every row."""
-    judged = labelled.select(F.col("segment").alias("actual_segment"), tree.prediction().alias("predicted_segment"))
-    confusion = cluster_overlap(judged, "actual_segment", "predicted_segment", tree.segments)
+    predicted = labelled.select(F.col("segment").alias("actual_segment"), tree.prediction().alias("predicted_segment"))
+    confusion = cluster_overlap(predicted, "actual_segment", "predicted_segment", tree.segments)
     right = F.when(F.col("actual_segment") == F.col("predicted_segment"), F.col("customers")).otherwise(0)
     all_cells = Window.partitionBy()
     return confusion.select(

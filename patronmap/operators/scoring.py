@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronmap.functions.numeric import is_finite
@@ -18,6 +18,8 @@ from patronmap.operators.labelling import attach_personas, segment_of
 from patronmap.operators.pca import with_scores
 from patronmap.sources.schemas import KEY, require_columns
 
+MAX_BROADCAST_IDS = 1000
+
 
 def with_raw_cluster(customers: DataFrame, model: SegmentationModel) -> DataFrame:
     """Add the component scores and raw_cluster, the position of the nearest centre."""
@@ -52,6 +54,22 @@ def repeated_ids(customers: DataFrame) -> DataFrame:
     return counts.where(F.col("copies") > 1)
 
 
+def _with_repeated_mark(customers: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Add _repeated. The commonest ids are looked up by broadcast, and all others by an ordinary join.
+
+    Rows that the broadcast has settled, or that have no id, may be very many and need no partner in that join.
+    They enter it under the number of their input partition, so that they don't meet in one task.
+    """
+    commonest = repeated.orderBy(F.desc("copies"), KEY).limit(MAX_BROADCAST_IDS)
+    is_common = F.isnotnull("_common")
+    return (
+        customers.join(F.broadcast(commonest.select(KEY, F.lit(True).alias("_common"))), KEY, "left")
+        .withColumn("_sought", F.when(is_common | F.isnull(KEY), F.spark_partition_id()).otherwise(F.col(KEY)))
+        .join(repeated.select(F.col(KEY).alias("_sought"), F.lit(True).alias("_listed")), "_sought", "left")
+        .withColumn("_repeated", is_common | (F.isnotnull(KEY) & F.isnotnull("_listed")))
+    )
+
+
 def with_reject_reason(customers: DataFrame, model: SegmentationModel, repeated: DataFrame | None = None) -> DataFrame:
     """Add reject_reason, which is null for the rows that the model can score.
 
@@ -61,10 +79,10 @@ def with_reject_reason(customers: DataFrame, model: SegmentationModel, repeated:
     features = model.pca.feature_cols
     require_columns(customers, (KEY, *features), f"the input of model {model.version}")
     unusable = F.concat_ws(",", *(F.when(~is_finite(name), name) for name in features))
-    reason: Column = F.when(F.isnull(KEY), "missing_id")
+    reason = F.when(F.isnull(KEY), "missing_id")
     checked = customers
     if repeated is not None:
-        checked = customers.join(repeated.select(KEY, F.lit(True).alias("_repeated")), KEY, "left")
+        checked = _with_repeated_mark(customers, repeated)
         reason = reason.when(F.col("_repeated"), "repeated_id")
     reason = reason.when(unusable != "", F.concat(F.lit("unusable_feature:"), unusable))
     return checked.select(*customers.columns, reason.alias("reject_reason"))

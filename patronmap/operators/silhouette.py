@@ -19,7 +19,7 @@ from patronmap.operators.cells import FOR_MEAN_DISTANCES, Cells, cell_statistics
 from patronmap.session import materialize
 from patronmap.sources.schemas import KEY
 
-CELLS_PER_SEGMENT = 1000
+CELLS_PER_SEGMENT = 400
 
 
 def _width() -> Column:

@@ -121,7 +121,7 @@ def validate_clusters(segments: DataFrame, k: int = DEFAULTS.clustering.k) -> Da
 
 
 def validate_transactions(sales: DataFrame) -> DataFrame:
-    """Sale lines have positive quantities and prices. Nulls are not judged."""
+    """Sale lines have positive quantities and prices. Nulls pass."""
     require_columns(sales, SALE_COLUMNS, "the sale line table")
     rules = [Rule("not_positive", name, F.count_if(F.col(name) <= 0)) for name in ("quantity", "unit_price")]
     return count_violations(sales, rules)

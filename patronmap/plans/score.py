@@ -22,12 +22,11 @@ INPUT_REPORT = "scoring_input_report"
 def score_new_customers(customers: DataFrame, model: SegmentationModel, output: TableStore) -> DataFrame:
     """Score unchecked feature rows. Rows that cannot be scored are quarantined with their reason, and counted."""
     report = validate_scoring_input(customers, model.pca.feature_cols)
-    # Stored first, the repeated ids have a known size: Spark broadcasts them if they are few, and otherwise
-    # can split the partition of an id that is repeated very often.
-    judged = with_reject_reason(customers, model, output.write(REPEATED_IDS, repeated_ids(customers)))
+    # Stored first, the repeated ids are counted once and have a known size, so nothing is shuffled if they are few.
+    checked = with_reject_reason(customers, model, output.write(REPEATED_IDS, repeated_ids(customers)))
     tables = {
-        SCORED_CUSTOMERS: score_customers(judged.where(F.isnull("reject_reason")), model),
-        REJECTED_CUSTOMERS: judged.where(F.isnotnull("reject_reason")),
+        SCORED_CUSTOMERS: score_customers(checked.where(F.isnull("reject_reason")), model),
+        REJECTED_CUSTOMERS: checked.where(F.isnotnull("reject_reason")),
         INPUT_REPORT: report,
     }
     return output.write_all(tables)[SCORED_CUSTOMERS]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from patronmap.config import MODEL_FEATURES
 from patronmap.errors import DataError
-from patronmap.operators import rules, validation
+from patronmap.operators import rules, scoring, validation
 from patronmap.operators.cleaning import with_amount
 from patronmap.operators.labelling import label_transactions
 from patronmap.operators.profiles import segment_country_mix, top_products_by_segment
@@ -24,6 +24,14 @@ from tests.samples import invoice_lines, line, table_of
 from tests.support import frame, read_frame, rows, stored
 
 
+def shuffling_session(spark):
+    """A session in which every join without a hint is shuffled into all partitions."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    return session
+
+
 class TestRules:
     @pytest.mark.parametrize("folder", ["odd_dir", "tiny_dir", "small_dir"])
     def test_the_tree_is_exactly_counted_within_limits_and_as_good_as_a_greedy_one(self, spark, folder, request):
@@ -91,9 +99,7 @@ class TestRules:
 
 class TestSaleLines:
     def test_a_busy_customers_lines_are_spread_and_none_is_lost(self, spark):
-        shuffling = spark.newSession()
-        shuffling.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-        shuffling.conf.set("spark.sql.adaptive.enabled", "false")
+        shuffling = shuffling_session(spark)
         sales = invoice_lines(shuffling, [line(str(no), customer=no if no % 3 else -1) for no in range(3000)])
         segments = sales.select("customer_id", F.lit("A").alias("segment")).distinct()
         labelled = label_transactions(sales, segments, busy_customers(sales))
@@ -147,6 +153,17 @@ class TestScoring:
             ("repeated_key", "customer_id", 1),
         ]
 
+    def test_a_very_common_id_is_spread_and_rarer_repeats_are_still_found(self, spark, model, monkeypatch):
+        monkeypatch.setattr(scoring, "MAX_BROADCAST_IDS", 1)
+        sent = self.requests(shuffling_session(spark), [(key, 5.0) for key in [0] * 2000 + [1, 1, 2]]).repartition(64)
+        checked = scoring.with_reject_reason(sent, model, scoring.repeated_ids(sent))
+        assert rows(checked.groupBy("customer_id", "reject_reason").count()) == [
+            (0, "repeated_id", 2000),
+            (1, "repeated_id", 2),
+            (2, None, 1),
+        ]
+        assert frame(checked.withColumn("task", F.spark_partition_id())).task.value_counts().max() < 2000 / 3
+
     def test_a_missing_feature_column_stops_scoring(self, spark, store, model):
         with pytest.raises(DataError, match="log_recency"):
             score_new_customers(self.requests(spark, [(1, 5.0)]).drop("log_recency"), model, store)
