@@ -155,6 +155,7 @@ class Network:
             np.multiply(renewed * update, before - candidate, out=units[1])
             through_reset = units[2] * reset
             np.multiply(through_reset * carried, 1 - reset, out=units[0])
+            units[:2] *= 2  # a gate g = (1 + tanh(x)) / 2 has the slope 2 g (1 - g)
             gradients["gate_bias"] += every_lane @ units
             gradients["input"] += weights["embedding"].take(inputs[step], axis=0).T @ units
             np.sum(units @ back_input, axis=0, out=embedded[step])
