@@ -54,8 +54,8 @@ CONTENT_NAMES = frozenset("article body content entry main post story text".spli
 QUALIFIERS = ("category-", "has-", "no-", "tag-", "with-")
 
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
-FULL_PARAGRAPH_CHARS = 25
-CONTENT_BONUS, HEADLINE_BONUS = 10, 10
+FULL_PARAGRAPH_CHARS, PROSE_CHARS = 25, 80
+CONTENT_BONUS, HEADLINE_WEIGHT = 10, 3
 SIBLING_SHARE, SIBLING_POINTS = 0.2, 10
 MAX_LINK_DENSITY = 0.5
 
@@ -74,6 +74,8 @@ class _Element:
     landmarks: int = 0
     chars: int = 0
     link_chars: int = 0
+    headed: bool = False
+    prose_points: float = 0.0
     own_points: float = 0.0
     points: float = 0.0
 
@@ -83,8 +85,10 @@ class _Element:
 
     @property
     def score(self) -> float:
+        """Prose directly under a headline counts extra, so that a long thread of comments doesn't outweigh it."""
+        bonus = CONTENT_BONUS * self.content + HEADLINE_WEIGHT * self.headed * self.prose_points
         weight = 2 if self.tag == "article" else 1
-        return weight * (self.points + CONTENT_BONUS * self.content) * (1 - self.link_density) if self.points else 0.0
+        return weight * (self.points + bonus) * (1 - self.link_density) if self.points else 0.0
 
 
 @dataclass
@@ -225,15 +229,22 @@ def _pass_points_up(elements: list[_Element], blocks: list[_Block]) -> None:
     for block in blocks:
         holder, length = elements[block.element], len(block.text)
         commas = sum(map(block.text.count, ",，、،"))
-        points = HEADLINE_BONUS if holder.tag == "h1" else 1 + commas + min(length / 100, 3)
+        points = 1 + commas + min(length / 100, 3)
         points *= min(length / FULL_PARAGRAPH_CHARS, 1) * (1 - block.link_chars / length)
         is_container = holder.has_blocks or holder.content or blocks_in[block.element] > 1 or holder.parent < 0
         place = block.element if is_container and holder.tag not in PARAGRAPHS else holder.parent
         elements[place].own_points += points
+        if holder.tag == "h1":
+            elements[elements[place].parent if elements[place].tag in ("header", "hgroup") else place].headed = True
+        elif length >= PROSE_CHARS:
+            elements[place].prose_points += points
         for share in ANCESTOR_SHARES:
             elements[place].points += points * share
             if (place := elements[place].parent) < 0:
                 break
+    for element in reversed(elements[1:]):
+        if (wrapper := elements[element.parent]).chars == element.chars:
+            wrapper.own_points += element.own_points
 
 
 def _best_container(elements: list[_Element]) -> _Element:
@@ -254,12 +265,20 @@ def _continues(sibling: _Element, best: _Element) -> bool:
     alike = (sibling.tag, sibling.classes) == (best.tag, best.classes)
     strong = sibling.own_points * (1 - sibling.link_density) >= max(SIBLING_POINTS, SIBLING_SHARE * best.points)
     if best.tag == "article":
-        return (alike and strong) or (sibling.tag == "h1" and not best.landmarks)
+        return alike and strong
     if alike and sibling.own_points and (best.classes or best.tag == "section"):
         return True
     return strong or (sibling.tag in PARAGRAPHS | TEXT_GROUPS and sibling.link_density < MAX_LINK_DENSITY / 2)
 
 
+def _missing_headline(elements: list[_Element], blocks: list[_Block], article: list[_Block]) -> list[_Block]:
+    """The headline just above an article that has none of its own, unless it is a link, as a site's name is."""
+    if not article or any(elements[block.element].tag == "h1" for block in article):
+        return []
+    above = blocks[: blocks.index(article[0])][-1:]
+    return [block for block in above if elements[block.element].tag == "h1" and not block.link_chars]
+
+
 def main_text(page: str) -> str:
     """The article of one page."""
     parsed = _Page(page)
@@ -274,7 +293,8 @@ def main_text(page: str) -> str:
         chosen = kept[element.parent] or (element.parent == best.parent and _continues(element, best))
         is_menu = element.link_density > MAX_LINK_DENSITY and element.tag in ("div", "ol", "section", "table", "ul")
         kept.append(element is best or (chosen and not is_menu))
-    return "\n".join(block.text for block in blocks if kept[block.element])
+    article = [block for block in blocks if kept[block.element]]
+    return "\n".join(block.text for block in (*_missing_headline(elements, blocks, article), *article))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
