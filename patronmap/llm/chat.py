@@ -22,6 +22,7 @@ from patronmap.llm.spans import SPANS_TYPE
 from patronmap.llm.tables import stored, whole_text
 
 TURNS_PER_PART = 1024
+UNNUMBERED_PART = 2**63 - 1
 PART = ["conversation", "part"]
 
 
@@ -45,8 +46,8 @@ def _turns(conversations: DataFrame) -> DataFrame:
     digest = F.unhex(F.sha1(F.concat_ws(":", F.length(role), role, whole_text())))
     return conversations.select(
         F.struct(F.isnull("conv_id").alias("unnamed"), "conv_id").alias("conversation"),
-        F.coalesce(F.floor(turn / TURNS_PER_PART), F.lit(0)).alias("part"),
-        F.struct(turn.isNull().alias("unnumbered"), turn.alias("turn"), digest.alias("digest")).alias("order"),
+        F.coalesce(F.floor(turn / TURNS_PER_PART), F.lit(UNNUMBERED_PART)).alias("part"),
+        F.struct(turn.alias("turn"), digest.alias("digest")).alias("order"),
         role.alias("role"),
         whole_text().alias("text"),
     )
@@ -110,8 +111,8 @@ def format_chats(conversations: DataFrame, template: ChatTemplate = ChatTemplate
 
     A conversation goes if its roles and texts, in order, begin a longer one. Of equal conversations the lowest id
     stays, and n_copies counts them. Branches from a common opening all stay. ``part`` is 0 for turn numbers below
-    TURNS_PER_PART and for null ones; a longer conversation is its parts' texts in order. trained_spans are the code
-    points of ``text`` on which to take the loss. Texts are kept whole and are shuffled once.
+    TURNS_PER_PART, and UNNUMBERED_PART for null ones; a conversation is its parts' texts in order. trained_spans are
+    the code points of ``text`` on which to take the loss. Texts are kept whole and are shuffled once.
     """
     turns = _turns(conversations)
     role = F.regexp_replace(template.defused(F.col("role")), r"\s+", " ")
