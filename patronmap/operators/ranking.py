@@ -67,9 +67,7 @@ def tied_ranks(table: DataFrame, key: str, columns: Sequence[str], rank: Column)
     """
     if len(columns) > MAX_RANKED_COLUMNS:
         raise ValueError(f"At most {MAX_RANKED_COLUMNS} columns can be ranked at once")
-    # Adding zero turns -0.0 into 0.0, which would otherwise fall into different ranges.
-    numbers = table.selectExpr(key, *(f"double(`{name}`) + 0D AS value_{no}" for no, name in enumerate(columns)))
-    ranged = _in_ranges(numbers, key, len(columns))
+    ranged = stacked_ranges(with_ranges(table, key, columns), [key], len(columns))
 
     per_column = Window.partitionBy("column_no")
     ranges = (
@@ -93,23 +91,26 @@ def tied_ranks(table: DataFrame, key: str, columns: Sequence[str], rank: Column)
     return ranks.repartition(key).groupBy(key).agg(*side_by_side)
 
 
-def _in_ranges(numbers: DataFrame, key: str, count: int) -> DataFrame:
-    """The present values of value_0, value_1 and so on, one per row: key, column_no, value and range_no.
+def with_ranges(table: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """The key, and for the i-th column its value_i and range_i: the number of its range between approximate quantiles.
 
     The cuts are fixed before the plan is built, so that all of its branches and retries agree on them.
     """
-    inputs, outputs = ([f"{stem}_{no}" for no in range(count)] for stem in ("value", "range"))
+    # Adding zero turns -0.0 into 0.0, which would otherwise fall into different ranges.
+    numbers = table.selectExpr(key, *(f"double(`{name}`) + 0D AS value_{no}" for no, name in enumerate(columns)))
+    inputs, outputs = ([f"{stem}_{no}" for no in range(len(columns))] for stem in ("value", "range"))
     values = numbers.select(F.posexplode(F.array(*inputs)).alias("column_no", "value"))
     cuts = min(max(2 * shuffle_partitions(numbers.sparkSession), MIN_CUTS), MAX_CUTS)
     sketched = sketch_groups(values, "column_no", [step / cuts for step in range(1, cuts + 1)], 8 * cuts)
-    edges = [{-math.inf, 0.0, math.inf} for _ in range(count)]
+    edges = [{-math.inf, 0.0, math.inf} for _ in columns]
     for column in sketched.collect():
         edges[column.column_no].update(column.quantiles, (math.nextafter(cut, math.inf) for cut in column.quantiles))
     bucketizer = Bucketizer(splitsArray=list(map(sorted, edges)), inputCols=inputs, outputCols=outputs)
+    return bucketizer.setHandleInvalid("keep").transform(numbers)
+
+
+def stacked_ranges(ranged: DataFrame, keep: Sequence[str], count: int) -> DataFrame:
+    """The present values of a table ``with_ranges``, one per row: ``keep``, column_no, value and range_no."""
     triples = ", ".join(f"{no}, value_{no}, int(range_{no})" for no in range(count))
-    return (
-        bucketizer.setHandleInvalid("keep")
-        .transform(numbers)
-        .selectExpr(key, f"stack({count}, {triples}) AS (column_no, value, range_no)")
-        .where(~is_missing("value"))
-    )
+    stacked = ranged.selectExpr(*keep, f"stack({count}, {triples}) AS (column_no, value, range_no)")
+    return stacked.where(~is_missing("value"))

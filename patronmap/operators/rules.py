@@ -1,28 +1,26 @@
 """A small decision tree that explains the segments in pounds, days and counts.
 
-MLlib grows the tree. Its nodes are then recounted exactly, and subtrees that don't earn their splits are
-pruned by cost complexity (Breiman and others 1984), which MLlib doesn't offer.
+The tree is the greedy Gini tree over every possible threshold, at any size. It grows a level per pass: customers are
+counted per node, feature, value and segment, and running totals within ranges of values give the two sides of every
+split. Subtrees that don't earn their splits are then pruned by cost complexity (Breiman and others 1984).
 """
 
 from __future__ import annotations
 
-import re
-from collections import Counter, defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patronmap.config import DEFAULTS, TreeSettings
 from patronmap.errors import DataError
 from patronmap.operators.agreement import cluster_overlap
-from patronmap.session import materialize
+from patronmap.operators.ranking import stacked_ranges, with_ranges
+from patronmap.session import materialize, together
 from patronmap.small_tables import collect_at_most, small_table
-from patronmap.sources.schemas import KEY
 
 # The features that rules may use, all in business units.
 RULE_FEATURES = (
@@ -35,9 +33,6 @@ RULE_FEATURES = (
     "tenure_days",
 )
 
-# Among few customers, a handful on the wrong side of a binned threshold can tip a whole subtree.
-EVERY_THRESHOLD_UP_TO = 5000
-
 MAX_SEGMENTS = 100
 ROOT = 1
 
@@ -73,76 +68,87 @@ class RuleTree:
 
 
 def fit_rules(
-    labelled: DataFrame,
-    columns: Sequence[str] = RULE_FEATURES,
-    settings: TreeSettings = DEFAULTS.tree,
-    seed: int = DEFAULTS.clustering.seed,
+    labelled: DataFrame, columns: Sequence[str] = RULE_FEATURES, settings: TreeSettings = DEFAULTS.tree
 ) -> RuleTree:
-    """Learn a Gini tree that predicts ``segment`` from the columns."""
-    # MLlib's candidate thresholds depend on the order of the rows, so that order is fixed.
-    numbers = [F.col(name).cast("double") for name in columns]
-    rows = materialize(labelled.sortWithinPartitions(KEY).select("segment", *numbers))
-    sizes = dict(collect_at_most(rows.groupBy("segment").count(), MAX_SEGMENTS, "segments"))
+    """Learn a Gini tree that predicts ``segment`` from the columns, which must have no missing values."""
+    rows = materialize(labelled.select("segment", *columns))
+    sizes, ranged = together(
+        rows.sparkSession,
+        lambda: Counter(dict(collect_at_most(rows.groupBy("segment").count(), MAX_SEGMENTS, "segments"))),
+        lambda: with_ranges(rows, "segment", columns),
+    )
     if not sizes:
         raise DataError("There are no labelled customers to learn rules from")
-    grown = _recounted(rows, _grow(rows, columns, sizes, settings, seed) if len(sizes) > 1 else {})
-    kept, _ = _pruned(grown, ROOT, settings.complexity * _errors(grown.counts[ROOT]))
+    least_gain = settings.complexity * _errors(sizes)
+    grown = _grow(ranged, columns, sizes, settings, least_gain)
+    kept, _ = _pruned(grown, ROOT, least_gain)
     reached = [ROOT, *(child for node in kept for child in (2 * node, 2 * node + 1))]
     return RuleTree(kept, {node: grown.counts[node] for node in reached})
 
 
 def _grow(
-    rows: DataFrame, columns: Sequence[str], sizes: Mapping[str, int], settings: TreeSettings, seed: int
-) -> dict[int, Split]:
-    """MLlib's splits, under which a value equal to the threshold still goes to the lower side."""
-    segments, customers = sorted(sizes), sum(sizes.values())
-    label = (F.array_position(F.lit(segments), F.col("segment")) - 1).cast("double")
-    classes = {"ml_attr": {"type": "nominal", "num_vals": len(segments)}}
-    assembled = VectorAssembler(inputCols=list(columns), outputCol="features").transform(rows)
-    learner = DecisionTreeClassifier(
-        impurity="gini",
-        maxDepth=settings.max_depth,
-        minInstancesPerNode=settings.min_leaf,
-        maxBins=customers if customers <= EVERY_THRESHOLD_UP_TO else settings.max_bins,
-        seed=seed,
-    )
-    model = learner.fit(assembled.select("features", label.alias("label", metadata=classes)))
-    # The description is the only view of the nodes that PySpark offers. It lists them depth first.
-    nodes = re.finditer(r"If \(feature (\d+) <= (\S+)\)|Predict:", model.toDebugString)
-
-    def read(node: int) -> Iterator[tuple[int, Split]]:
-        feature, threshold = next(nodes).groups()
-        if feature is not None:
-            yield node, Split(columns[int(feature)], float(threshold))
-            yield from read(2 * node)
-            yield from read(2 * node + 1)
-
-    return dict(read(ROOT))
-
-
-def _recounted(rows: DataFrame, splits: Mapping[int, Split]) -> RuleTree:
-    """Count every node's customers, and put each threshold midway between the values that it separates."""
+    ranged: DataFrame, columns: Sequence[str], sizes: Counter, settings: TreeSettings, least_gain: float
+) -> RuleTree:
+    """Split level by level. A node with fewer errors than one split must remove would only be pruned again."""
+    splits, counts, segments = {}, {ROOT: sizes}, sorted(sizes)
 
-    def leaf(node: int) -> Column:
+    def reached(node: int) -> Column:
         if node not in splits:
             return F.lit(node)
-        feature, threshold = splits[node]
-        return F.when(F.col(feature) <= threshold, leaf(2 * node)).otherwise(leaf(2 * node + 1))
-
-    used = sorted({split.feature for split in splits.values()})
-    extremes = [F.array(F.min(name), F.max(name)).alias(name) for name in used]
-    counts, values = defaultdict(Counter), defaultdict(list)
-    for row in rows.groupBy(leaf(ROOT).alias("leaf"), "segment").agg(F.count("*").alias("n"), *extremes).collect():
-        for node in (row.leaf >> steps for steps in range(row.leaf.bit_length())):
-            counts[node][row.segment] += row.n
-            if node != ROOT:
-                values[node] += row[splits[node // 2].feature]
-
-    def midway(node: int) -> float:
-        below, above = max(values[2 * node]), min(values[2 * node + 1])
-        return middle if (middle := (below + above) / 2) > below else above
-
-    return RuleTree({node: Split(split.feature, midway(node)) for node, split in splits.items()}, counts)
+        is_below = F.col(f"value_{columns.index(splits[node].feature)}") < splits[node].threshold
+        return F.when(is_below, reached(2 * node)).otherwise(reached(2 * node + 1))
+
+    for depth in range(settings.max_depth):
+        level = [
+            node
+            for node, own in counts.items()
+            if node >> depth == ROOT and own.total() >= 2 * settings.min_leaf and _errors(own) >= max(least_gain, 1)
+        ]
+        if not level:
+            break
+        placed = ranged.withColumn("node", reached(ROOT)).where(F.col("node").isin(level))
+        values = stacked_ranges(placed, ["node", "segment"], len(columns))
+        for best in _best_splits(values, segments, settings.min_leaf).collect():
+            middle = (best.value + best.next_value) / 2
+            splits[best.node] = Split(columns[best.column_no], middle if middle > best.value else best.next_value)
+            counts[2 * best.node] = Counter(dict(zip(segments, best.lower, strict=True)))
+            counts[2 * best.node + 1] = counts[best.node] - counts[2 * best.node]
+    return RuleTree(splits, counts)
+
+
+def _best_splits(values: DataFrame, segments: Sequence[str], min_leaf: int) -> DataFrame:
+    """Per node: the column_no, and the value and next_value, that its purest split lies between, and the ``lower``
+    side's customers per segment. Of equal splits, that on the first column and the lowest value wins."""
+    names = [f"n_{number}" for number in range(len(segments))]
+    in_range = ["node", "column_no", "range_no"]
+    counted = values.groupBy(*in_range, "value").agg(
+        *(F.count_if(F.col("segment") == segment).alias(name) for segment, name in zip(segments, names, strict=True))
+    )
+    all_ranges = Window.partitionBy("node", "column_no")
+    by_range, by_value = all_ranges.orderBy("range_no"), Window.partitionBy(in_range).orderBy("value")
+    ranges = (
+        counted.groupBy(in_range)
+        .agg(F.min("value").alias("least"), *(F.sum(name).alias(name) for name in names))
+        .select(
+            *in_range,
+            F.lead("least").over(by_range).alias("beyond"),
+            *((F.sum(name).over(by_range) - F.col(name)).alias(f"before_{name}") for name in names),
+            *(F.sum(name).over(all_ranges).alias(f"all_{name}") for name in names),
+        )
+    )
+    lower, upper = [F.col(name) for name in names], [F.col(f"all_{name}") - F.col(name) for name in names]
+    purity = sum(sum(count.cast("double") ** 2 for count in side) / sum(side) for side in (lower, upper))
+    split = F.struct(-purity, "column_no", "value", "next_value", F.array(*lower).alias("lower"))
+    # A level has few nodes, and the number of ranges per column is bounded, which bounds the broadcast.
+    return (
+        counted.join(F.broadcast(ranges), in_range)
+        .withColumn("next_value", F.coalesce(F.lead("value").over(by_value), "beyond"))
+        .withColumns({name: F.col(f"before_{name}") + F.sum(name).over(by_value) for name in names})
+        .where(F.least(sum(lower), sum(upper)) >= max(min_leaf, 1))
+        .groupBy("node")
+        .agg(F.min(split).alias("best"))
+        .select("node", "best.*")
+    )
 
 
 def _errors(counts: Counter) -> int:

@@ -33,7 +33,7 @@ def shuffling_session(spark):
 
 
 class TestRules:
-    @pytest.mark.parametrize("folder", ["odd_dir", "tiny_dir", "small_dir"])
+    @pytest.mark.parametrize("folder", ["odd_dir", "tiny_dir", "small_dir", "large_dir"])
     def test_the_tree_is_exactly_counted_within_limits_and_as_good_as_a_greedy_one(self, spark, folder, request):
         data_dir = request.getfixturevalue(folder)
         customers = read_frame(data_dir, "stored_features").merge(read_frame(data_dir, "stored_segments"))
@@ -61,7 +61,7 @@ class TestRules:
         assert len(nodes) == 2 * splits + 1
         assert max(nodes) < 32
         matrix = customers[list(rules.RULE_FEATURES)].to_numpy(float)
-        assert accuracy >= brute_force.tree_accuracy(matrix, customers.segment.to_numpy()) - 0.01
+        assert accuracy == pytest.approx(brute_force.tree_accuracy(matrix, customers.segment.to_numpy()))
 
         confusion = queries.rule_accuracy(spark, data_dir).collect()
         assert len(confusion) == customers.segment.nunique() ** 2
