@@ -90,13 +90,14 @@ class PcaSettings:
 class ClusterSettings:
     """Clustering and its diagnostics.
 
-    ``max_cells`` bounds the summary that starts are tried on and trees are built on; up to that many
+    ``max_cells`` bounds the summary that starts are tried on and Ward's tree is built on; up to that many
     customers the summary loses nothing. K-means has settled once a pass over all customers moves at most
-    ``settled_share`` of them. The ``gap_`` values describe the uniform sets of the gap statistic.
+    ``settled_share`` of them. The diagnostics try every k up to ``max_k``, or only ``k_values`` if any are given.
     """
 
     k: int = 3
     max_k: int = 10
+    k_values: tuple[int, ...] = ()
     seed: int = 1
     starts: int = 50
     max_iterations: int = 100
@@ -108,19 +109,23 @@ class ClusterSettings:
     jaccard_stable: float = 0.75
     jaccard_highly_stable: float = 0.85
     gap_sets: int = 50
-    gap_set_points: int = 2000
-    gap_set_starts: int = 5
 
     def __post_init__(self) -> None:
         _require(2 <= self.k <= self.max_k, "k must lie between 2 and max_k")
         _require(self.max_cells >= 10 * self.max_k, "max_cells must be at least ten times max_k")
         _require(self.label_source in ("kmeans", "hclust"), "label_source must be 'kmeans' or 'hclust'")
         _require(
-            min(self.starts, self.max_iterations, self.resamples, self.gap_set_starts) >= 1,
+            min(self.starts, self.max_iterations, self.resamples) >= 1,
             "starts, iterations and resamples must be at least 1",
         )
         _require(self.seed >= 0, "seed must not be negative")
         _require(self.gap_sets >= 2, "gap_sets must be at least 2")
+        _require(all(1 <= k <= self.max_k for k in self.k_values), "k_values must lie between 1 and max_k")
+
+    @property
+    def tried_ks(self) -> list[int]:
+        """The numbers of clusters that the diagnostics compare. One, two and the fitted k are always among them."""
+        return sorted({1, 2, self.k, *(self.k_values or range(1, self.max_k + 1))})
 
 
 @dataclass(frozen=True)
@@ -133,7 +138,6 @@ class TreeSettings:
     max_depth: int = 4
     min_leaf: int = 50
     complexity: float = 0.01
-    max_bins: int = 512
 
 
 @dataclass(frozen=True)
@@ -152,13 +156,15 @@ class StreamSettings:
     """How the streaming jobs run.
 
     With ``trigger_seconds`` at 0, a job takes in what has arrived and ends. Otherwise it keeps running and looks
-    for new files that often, which spares it loading its state again. ``customer_buckets`` is the number of
-    partitions of the live customer table, and must stay the same for the life of that table.
+    for new files that often. Every ``compact_every`` batches, a live table is written whole instead of as changes.
     """
 
     trigger_seconds: int = 0
     max_files_per_batch: int = 10_000
-    customer_buckets: int = 16
+    compact_every: int = 20
+
+    def __post_init__(self) -> None:
+        _require(self.compact_every >= 1, "compact_every must be at least 1")
 
 
 @dataclass(frozen=True)

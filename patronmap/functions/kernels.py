@@ -15,6 +15,7 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DISTANCES_PER_BLOCK = 2**17
+DISTANCES_PER_STEP = 2**16
 
 
 def as_matrix(columns: Iterable[pa.Array | pa.ChunkedArray]) -> np.ndarray:
@@ -53,34 +54,56 @@ def is_drawn(ids: np.ndarray, resample: int, seed: int, chance: float) -> np.nda
 
 
 def weighted_kmeans(
-    points: np.ndarray, weights: np.ndarray, k: int, iterations: int, random: np.random.Generator, movers: float = 0
-) -> tuple[float, np.ndarray]:
-    """The cost and centres of one k-means++ start (Arthur and Vassilvitskii 2007).
+    points: np.ndarray,
+    weights: np.ndarray,
+    k: int,
+    iterations: int,
+    random: np.random.Generator,
+    starts: int = 1,
+    settled_share: float = 0.0,
+) -> np.ndarray:
+    """The centres that the best of several k-means++ starts (Arthur and Vassilvitskii 2007) settles on.
 
-    Lloyd's steps follow until one of them reassigns at most ``movers`` points.
+    Costs are compared in single precision and centres are sorted, so that floating-point noise can change neither the
+    winner nor the numbering of its clusters.
     """
     # Expanded squares lose precision far from the origin, so the origin is put amid the points.
     origin = np.median(points, axis=0)
-    points = points - origin
-    centers, gaps, chances = np.empty((k, points.shape[1])), np.inf, weights
+    axes = np.ascontiguousarray((points - origin).T)
+
+    def squares(centers: np.ndarray) -> np.ndarray:
+        return sum((axis - centers[..., number, None]) ** 2 for number, axis in enumerate(axes))
+
+    centers, gaps, chances = np.empty((starts, k, len(axes))), np.inf, weights[None]
     for label in range(k):
-        ladder = np.cumsum(chances)
-        centers[label] = points[np.searchsorted(ladder, (1 - random.random()) * ladder[-1])]
-        gaps = np.minimum(gaps, ((points - centers[label]) ** 2).sum(axis=1))
+        ladders = np.cumsum(chances, axis=1)
+        centers[:, label] = axes.T[(ladders < (1 - random.random((starts, 1))) * ladders[:, -1:]).sum(axis=1)]
+        gaps = np.minimum(gaps, squares(centers[:, label]))
         chances = weights * gaps
 
-    extended = np.vstack([points.T, np.ones(len(points))])
-    weighted, members = (extended * weights).T, False
+    costs = []
+    for some in np.array_split(centers, min(1 + starts * k * len(points) // DISTANCES_PER_STEP, starts)):
+        _settle(axes, weights, some, iterations, settled_share * len(points))
+        costs.extend(squares(some).min(axis=1) @ weights)
+    return np.array(sorted((centers[np.float32(costs).argmin()] + origin).tolist()))
+
+
+def _settle(axes: np.ndarray, weights: np.ndarray, starts: np.ndarray, iterations: int, movers: float) -> None:
+    """Move several sets of centres by Lloyd's steps, each until a step reassigns at most ``movers`` points."""
+    extended = np.vstack([axes, np.ones(len(weights))])
+    weighted, moving, members = (extended * weights).T, np.arange(len(starts)), False
     for _ in range(iterations):
         # A point's own squared length is the same for every centre, so it is left out of the comparison. On an
         # exact tie it pulls at both centres, which the passes over the whole table then put right.
-        remoteness = np.column_stack([-2 * centers, (centers**2).sum(axis=1)]) @ extended
-        earlier, members = members, remoteness == remoteness.min(axis=0)
-        if np.count_nonzero(members > earlier) <= movers:
-            break
+        centers = starts[moving]
+        remoteness = np.concatenate([-2 * centers, (centers**2).sum(axis=2, keepdims=True)], axis=2) @ extended
+        earlier, members = members, remoteness == remoteness.min(axis=1, keepdims=True)
+        unsettled = np.array([np.count_nonzero(joined) > movers for joined in members > earlier])
         sums = members.astype(float) @ weighted
-        np.divide(sums[:, :-1], sums[:, -1:], out=centers, where=sums[:, -1:] > 0)
-    return float(weights @ nearest(points, centers)[1]), centers + origin
+        starts[moving] = np.divide(sums[..., :-1], sums[..., -1:], out=centers, where=sums[..., -1:] > 0)
+        moving, members = moving[unsettled], members[unsettled]
+        if not len(moving):
+            break
 
 
 def blur(spreads: np.ndarray, dimensions: int) -> np.ndarray:
@@ -107,19 +130,13 @@ def distance_sums(
     return totals
 
 
-def agglomerate(cells: np.ndarray, spreads: np.ndarray, sizes: np.ndarray, linkage: str) -> np.ndarray:
-    """Merge weighted cells by 'ward', 'complete' or 'average' linkage, following nearest-neighbour chains.
+def ward_merges(cells: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Merge weighted cells by Ward's method, following nearest-neighbour chains.
 
     Returns a row per merge, by rising height: a cell of each side, the two sides' sizes, and the height.
     """
     sizes = sizes.astype(float)
-    squares = sum(np.subtract.outer(axis, axis) ** 2 for axis in cells.T)
-    if linkage == "ward":
-        apart = 2 * squares / np.add.outer(1 / sizes, 1 / sizes)
-    elif linkage == "average":
-        apart = np.sqrt(squares + blur(np.add.outer(spreads, spreads), cells.shape[1]))
-    else:
-        apart = np.sqrt(squares) + np.add.outer(np.sqrt(spreads), np.sqrt(spreads))
+    apart = 2 * sum(np.subtract.outer(axis, axis) ** 2 for axis in cells.T) / np.add.outer(1 / sizes, 1 / sizes)
     np.fill_diagonal(apart, np.inf)
 
     # Walk from neighbour to nearest neighbour. Two clusters that are each other's nearest can always be merged.
@@ -133,14 +150,9 @@ def agglomerate(cells: np.ndarray, spreads: np.ndarray, sizes: np.ndarray, linka
             continue
         one, other = chain.pop(), chain.pop()
         gap, a, b = apart[one, other], sizes[one], sizes[other]
-        merges.append((one, other, a, b, np.sqrt(gap) if linkage == "ward" else gap))
+        merges.append((one, other, a, b, np.sqrt(gap)))
         # The Lance-Williams update of the union's distance to everything else.
-        if linkage == "ward":
-            union = ((a + sizes) * apart[one] + (b + sizes) * apart[other] - sizes * gap) / (a + b + sizes)
-        elif linkage == "average":
-            union = (a * apart[one] + b * apart[other]) / (a + b)
-        else:
-            union = np.maximum(apart[one], apart[other])
+        union = ((a + sizes) * apart[one] + (b + sizes) * apart[other] - sizes * gap) / (a + b + sizes)
         apart[one] = apart[:, one] = union
         sizes[one], retired[other] = a + b, np.inf
     return np.array(sorted(merges, key=lambda merge: merge[-1])).reshape(-1, 5)

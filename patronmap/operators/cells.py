@@ -1,6 +1,6 @@
 """A summary of any number of points in a bounded number of weighted cells.
 
-Trees, silhouettes and the many starts of k-means are too costly to compute point against point. They work
+Ward's tree, silhouettes and the many starts of k-means are too costly to compute point against point. They work
 on cells instead: small boxes, each with the count, mean and spread of all the points inside it. Nothing is
 sampled, so every customer weighs in, however rare their kind. While there are no more points than cells,
 each distinct point is a cell of its own and the results are exact.
@@ -27,7 +27,6 @@ from patronmap.sources.schemas import KEY
 # What the cells keep small: the sum over all points of their cell's radius, to this power.
 FOR_MEAN_DISTANCES = 1
 FOR_SUMS_OF_SQUARES = 2
-FOR_EXTREMES = 16
 
 MAX_GROUPS = 702
 MAX_PASSES = 24
@@ -83,17 +82,18 @@ def summarise_points(
     cells = _measure(points, tuple(columns), group_column, (), MAX_GROUPS)
     limit = len(cells) * max_cells
     corner_and_widths = [f"_{part}_{name} double" for part in ("low", "width") for name in columns]
-    for _ in range(MAX_PASSES):
+    while True:
         cuts = [
             cut
             for group in dict.fromkeys(cells.groups)
             for cut in _plan_cuts(cells, cells.groups == group, max_cells, power)
         ]
         if not cuts:
-            break
+            return cells
+        if len(cells.grids) == MAX_PASSES:
+            raise DataError(f"The points span too many scales to be summarised in {MAX_PASSES} passes")
         grid = small_table(points.sparkSession, cuts, f"cell bigint, {', '.join(corner_and_widths)}")
         cells = _measure(points, cells.columns, group_column, (*cells.grids, grid), limit)
-    return cells
 
 
 def cell_statistics(columns: Sequence[str]) -> list[Column]:
@@ -157,7 +157,7 @@ def _plan_cuts(cells: Cells, chosen: np.ndarray, max_cells: int, power: int) ->
     else:
         # The cuts per axis that minimise the sum of size * radius ** power are in these proportions.
         diameters, dimensions = np.linalg.norm(extents, axis=1), extents.shape[1]
-        radii = np.sqrt(cells.spreads[divisible]) if power <= FOR_SUMS_OF_SQUARES else diameters / 2
+        radii = np.sqrt(cells.spreads[divisible])
         fineness = sizes ** (1 / (dimensions + power)) * radii ** (power / (dimensions + power))
         fineness /= fineness.max()
         if (len(sizes) + free) / (fineness**dimensions).sum() < COARSE_SHARE:

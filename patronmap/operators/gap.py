@@ -1,26 +1,29 @@
 """The gap statistic: how much tighter the clusters are than those of structureless data.
 
 See Tibshirani, Walther and Hastie (2001). The structureless sets are uniform in the points' bounding box
-along their principal axes. Each is drawn and clustered in a Spark task of its own. A uniform set's dispersion
-is proportional to its size, and its variance inversely so. Sets are therefore drawn with at most
-``gap_set_points`` points and rescaled to the number of customers, instead of fifty times the table's size.
+along their principal axes, and each is as large as the customer table. They are never stored: a point's place is a
+hash of its number. They go through the very procedure that clusters and measures the customers, all sets sharing
+its scans, so the statistic costs ``gap_sets`` times as much as the customers' own sweep.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patronmap.config import DEFAULTS, ClusterSettings
-from patronmap.functions.kernels import distance_sums, nearest, weighted_kmeans
 from patronmap.functions.vectors import projection
-from patronmap.operators.cells import Cells
+from patronmap.operators.cells import Cells, summarise_points
+from patronmap.operators.kmeans import clusters_by_group, sweep_groups
 from patronmap.operators.moments import scatter_matrix
+from patronmap.operators.silhouette import separation
+from patronmap.sources.schemas import KEY
+
+POINTS_PER_TASK = 2_000_000
 
 
 def principal_extents(points: DataFrame, cells: Cells) -> np.ndarray:
@@ -31,35 +34,36 @@ def principal_extents(points: DataFrame, cells: Cells) -> np.ndarray:
     return np.array(points.agg(*(F.max(place) - F.min(place) for place in places)).first()[:])
 
 
+def uniform_sets(spark: SparkSession, extents: dict[str, float], size: int, sets: int, seed: int) -> DataFrame:
+    """``sets`` times ``size`` points in a box with the named sides. Point i belongs to uniform_set i // size."""
+
+    def share(axis: int):
+        return F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(axis), "id"), 11) / 2.0**53
+
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(size * sets / POINTS_PER_TASK))
+    return spark.range(size * sets, numPartitions=tasks).select(
+        F.col("id").alias(KEY),
+        F.expr(f"id div {size}").alias("uniform_set"),
+        *((share(axis) * extent).alias(name) for axis, (name, extent) in enumerate(extents.items())),
+    )
+
+
 def uniform_dispersion(
     points: DataFrame, cells: Cells, ks: Sequence[int], settings: ClusterSettings = DEFAULTS.clustering
 ) -> DataFrame:
     """Per k: expected_log_w, the mean log dispersion of the uniform sets, and its standard_error."""
-    extents, size = principal_extents(points, cells), min(cells.points, settings.gap_set_points)
-    seed, starts, iterations = settings.seed, settings.gap_set_starts, settings.max_iterations
-    ks, movers = [k for k in ks if k < size], settings.settled_share * size
-
-    def cluster_uniform_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number in (number for batch in batches for number in batch["id"].to_pylist()):
-            random = np.random.default_rng([seed, number])
-            uniform = (random.random((len(extents), size)) * extents[:, None]).T
-            for k in ks:
-                tries = [weighted_kmeans(uniform, np.ones(size), k, iterations, random, movers) for _ in range(starts)]
-                labels, _ = nearest(uniform, min(tries, key=lambda found: found[0])[1])
-                dispersion = 0.0
-                for members in (uniform[labels == label] for label in np.unique(labels)):
-                    no_spread, once = np.zeros(len(members)), np.ones(len(members))
-                    dispersion += distance_sums(members, no_spread, members, no_spread, once).mean() / 4
-                yield pa.record_batch({"k": pa.array([k], pa.int32()), "dispersion": [dispersion]})
-
-    spark = points.sparkSession
-    log_w = F.log(F.col("dispersion") * (cells.points - F.col("k")) / (size - F.col("k")))
-    error_factor = math.sqrt(size / cells.points * (1 + 1 / settings.gap_sets))
+    size, sets = cells.points, settings.gap_sets
+    extents = dict(zip(cells.columns, principal_extents(points, cells).tolist(), strict=True))
+    uniform, ks = uniform_sets(points.sparkSession, extents, size, sets, settings.seed), [k for k in ks if k < size]
+    their_cells = summarise_points(uniform, cells.columns, settings.max_cells, group_column="uniform_set")
+    fits = sweep_groups(uniform, their_cells, ks, settings, lambda ids, number: ids // size == number)
+    clusters = clusters_by_group(F.col("uniform_set"), {number: [fits[number, k] for k in ks] for number in range(sets)})
+    log_w = F.log("dispersion")
+    error = F.stddev_samp(log_w) * math.sqrt(1 + 1 / sets)
     return (
-        spark.range(settings.gap_sets, numPartitions=min(settings.gap_sets, spark.sparkContext.defaultParallelism))
-        .mapInArrow(cluster_uniform_sets, "k int, dispersion double")
+        separation(uniform, their_cells, clusters, len(ks), silhouettes=False)
         .groupBy("k")
-        .agg(F.avg(log_w).alias("expected_log_w"), (F.stddev_samp(log_w) * error_factor).alias("standard_error"))
+        .agg(F.avg(log_w).alias("expected_log_w"), error.alias("standard_error"))
     )
 
 

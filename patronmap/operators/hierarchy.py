@@ -1,27 +1,29 @@
-"""Agglomerative clustering of all customers, with Ward, complete or average linkage.
+"""Ward's tree over all customers, and its top beside those of complete and average linkage.
 
-A full distance matrix is quadratic in the customers. So Spark does the lowest merges by gathering close
+A full distance matrix is quadratic in the customers. So Spark does Ward's lowest merges by gathering close
 points in cells, and only the bounded number of weighted cells is merged one by one (as in BIRCH, Zhang,
-Ramakrishnan and Livny 1996). While the cells are exact, so is the tree. Beyond that, Ward's heights are
-still the true ones for the clusters formed; the other two linkages estimate theirs from the cells' spreads.
+Ramakrishnan and Livny 1996). While the cells are exact, so is the tree. Beyond that, the heights are
+still the true ones for the clusters formed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronmap.functions.kernels import agglomerate, cut, sums_by_label
-from patronmap.operators.cells import FOR_EXTREMES, Cells, summarise_points
+from patronmap.functions.kernels import cut, sums_by_label, ward_merges
+from patronmap.operators.cells import Cells
 from patronmap.operators.kmeans import require_distinct_points
+from patronmap.operators.linkage import OTHER_LINKAGES, LinkageTree, linkage_tree
+from patronmap.session import together
 from patronmap.small_tables import small_table
 
-LINKAGES = ("ward", "complete", "average")
+LINKAGES = ("ward", *OTHER_LINKAGES)
 
 
 @dataclass(frozen=True, eq=False)
@@ -29,7 +31,6 @@ class Dendrogram:
     """The merges of a summary's cells, by rising height."""
 
     cells: Cells
-    linkage: str
     merges: np.ndarray
 
     def clusters(self, k: int) -> np.ndarray:
@@ -49,17 +50,14 @@ class Dendrogram:
         return sums[:, 1:] / sums[:, :1]
 
 
-def build_tree(cells: Cells, linkage: str = "ward") -> Dendrogram:
-    """Merge the cells up to one cluster. A Ward height is the root of twice the added sum of squares."""
-    if linkage not in LINKAGES:
-        raise ValueError(f"linkage must be one of {', '.join(LINKAGES)}")
-    return Dendrogram(cells, linkage, agglomerate(cells.means, cells.spreads, cells.sizes, linkage))
+def build_tree(cells: Cells) -> Dendrogram:
+    """Merge the cells up to one cluster. A height is the root of twice the added sum of squares."""
+    return Dendrogram(cells, ward_merges(cells.means, cells.sizes))
 
 
-def other_trees(points: DataFrame, ward_cells: Cells, max_cells: int) -> list[Dendrogram]:
-    """The complete and the average linkage tree. Outliers decide their top, so their cells resolve the fringe."""
-    cells = ward_cells if ward_cells.exact else summarise_points(points, ward_cells.columns, max_cells, FOR_EXTREMES)
-    return [build_tree(cells, "complete"), build_tree(cells, "average")]
+def other_trees(points: DataFrame, columns: Sequence[str]) -> list[LinkageTree]:
+    """The complete and the average linkage tree, built side by side."""
+    return together(points.sparkSession, *(partial(linkage_tree, points, columns, name) for name in OTHER_LINKAGES))
 
 
 def hierarchical_merges(spark: SparkSession, tree: Dendrogram, n: int = 9) -> DataFrame:
@@ -72,14 +70,11 @@ def hierarchical_merges(spark: SparkSession, tree: Dendrogram, n: int = 9) -> Da
     return small_table(spark, rows, "clusters_left int, smaller_size bigint, larger_size bigint, height double")
 
 
-def merges_by_linkage(spark: SparkSession, trees: Sequence[Dendrogram]) -> DataFrame:
-    """The last merges of several trees, each with its linkage and with whether the tree is exact."""
-
-    def top(tree: Dendrogram) -> DataFrame:
-        linkage, exact = F.lit(tree.linkage).alias("linkage"), F.lit(tree.cells.exact).alias("exact")
-        return hierarchical_merges(spark, tree).select(linkage, "*", exact)
-
-    return reduce(DataFrame.union, map(top, trees))
+def merges_by_linkage(points: DataFrame, ward: Dendrogram) -> DataFrame:
+    """The last merges under each of the LINKAGES."""
+    tops = {"ward": hierarchical_merges(points.sparkSession, ward)}
+    tops |= {tree.linkage: tree.last_merges() for tree in other_trees(points, ward.cells.columns)}
+    return reduce(DataFrame.union, (top.select(F.lit(name).alias("linkage"), "*") for name, top in tops.items()))
 
 
 def hierarchical_labels(points: DataFrame, k: int, **trees: Dendrogram) -> DataFrame:

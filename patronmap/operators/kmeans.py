@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,10 @@ from patronmap.operators.cells import Cells, summarise_points
 from patronmap.small_tables import small_table
 from patronmap.sources.schemas import KEY
 
-# Given a batch of customer ids and a model's number, says which of those customers the model is fitted on.
+# Given a batch of ids and the number of a group, such as a resample, says which of them the group holds.
 Members = Callable[[np.ndarray, int], np.ndarray]
+# The group that a model is fitted on, and its k.
+Model = tuple[int, int]
 
 
 @dataclass(frozen=True, eq=False)
@@ -80,48 +83,55 @@ def sweep_kmeans(
     points: DataFrame, cells: Cells, ks: Iterable[int], settings: ClusterSettings = DEFAULTS.clustering
 ) -> dict[int, KMeansFit]:
     """The best fit for each k, skipping any k above the number of distinct points. The cost never rises with k."""
-    ks = sorted({k for k in ks if k <= len(cells)})
-    fits = refine(points, cells.columns, _best_starts(points.sparkSession, cells, ks, settings), settings)
-    for fewer, k in pairwise(ks):
-        if fits[k].wcss > fits[fewer].wcss:
+    return {k: fit for (_, k), fit in sweep_groups(points, cells, ks, settings).items()}
+
+
+def sweep_groups(
+    points: DataFrame, cells: Cells, ks: Iterable[int], settings: ClusterSettings, members: Members | None = None
+) -> dict[Model, KMeansFit]:
+    """``sweep_kmeans`` for every numbered group of the cells, with all groups sharing the scans."""
+    ks, groups = sorted(set(ks)), zip(*np.unique(cells.groups, return_counts=True), strict=True)
+    models = [(int(group), k) for group, n_cells in groups for k in ks if k <= n_cells]
+    fits = refine(points, cells.columns, _best_starts(points.sparkSession, cells, models, settings), settings, members)
+    for fewer, model in pairwise(models):
+        if fewer[0] == model[0] and fits[model].wcss > fits[fewer].wcss:
             # Copies of a centre attract nobody, so refining moves them to the points that are served worst.
-            padded = np.resize(fits[fewer].centers, fits[k].centers.shape)
-            fits |= refine(points, cells.columns, {k: padded}, settings)
+            padded = np.resize(fits[fewer].centers, fits[model].centers.shape)
+            fits |= refine(points, cells.columns, {model: padded}, settings, members)
     return fits
 
 
-def _best_starts(spark: SparkSession, cells: Cells, ks: list[int], settings: ClusterSettings) -> dict[int, np.ndarray]:
-    means, sizes, seed, iterations = cells.means, cells.sizes, settings.seed, settings.max_iterations
+def _best_starts(
+    spark: SparkSession, cells: Cells, models: list[Model], settings: ClusterSettings
+) -> dict[Model, np.ndarray]:
+    means, sizes, groups, seed = cells.means, cells.sizes, cells.groups, settings.seed
+    iterations, starts, settled_share = settings.max_iterations, settings.starts, settings.settled_share
 
     def race(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for start in (start for batch in batches for start in batch["id"].to_pylist()):
-            for k in ks:
-                cost, centers = weighted_kmeans(means, sizes, k, iterations, np.random.default_rng([seed, k, start]))
-                yield pa.record_batch({"k": [k], "start": [start], "cost": [cost], "centers": [centers.tolist()]})
+        for number in (number for batch in batches for number in batch["id"].to_pylist()):
+            group, k = models[number]
+            own, random = groups == group, np.random.default_rng([seed, group, k])
+            centers = weighted_kmeans(means[own], sizes[own], k, iterations, random, starts, settled_share)
+            yield pa.record_batch({"number": [number], "centers": [centers.tolist()]})
 
-    starts = spark.range(settings.starts, numPartitions=min(settings.starts, spark.sparkContext.defaultParallelism))
-    results = starts.mapInArrow(race, "k bigint, start bigint, cost double, centers array<array<double>>").collect()
-    # Costs are compared in single precision and centres are sorted, so that floating-point noise can change
-    # neither the winner nor the numbering of its clusters.
-    best = {}
-    for result in sorted(results, key=lambda result: (np.float32(result.cost), result.start)):
-        best.setdefault(result.k, np.array(sorted(result.centers)))
-    return best
+    numbers = spark.range(len(models), numPartitions=min(len(models), spark.sparkContext.defaultParallelism) or 1)
+    winners = numbers.mapInArrow(race, "number bigint, centers array<array<double>>").collect()
+    return {models[number]: np.array(centers) for number, centers in winners}
 
 
 def refine(
     points: DataFrame,
     columns: Sequence[str],
-    starts: Mapping[int, np.ndarray],
+    starts: Mapping[Model, np.ndarray],
     settings: ClusterSettings = DEFAULTS.clustering,
     members: Members | None = None,
-) -> dict[int, KMeansFit]:
-    """Run Lloyd's algorithm over all points for several numbered models, until each has settled.
+) -> dict[Model, KMeansFit]:
+    """Run Lloyd's algorithm over all points for several models, until each has settled.
 
     A fit is kept only once the following pass has shown that moving the centres to the means reassigns at
     most ``settings.settled_share`` of the points. The centre of an empty cluster jumps to the worst-served point.
     """
-    fits: dict[int, KMeansFit] = {}
+    fits: dict[Model, KMeansFit] = {}
     moving = dict(starts)
     for _ in range(settings.max_iterations):
         if not moving:
@@ -143,10 +153,10 @@ def refine(
 def _lloyd_pass(
     points: DataFrame,
     columns: tuple[str, ...],
-    models: Mapping[int, np.ndarray],
-    earlier: Mapping[int, np.ndarray],
+    models: Mapping[Model, np.ndarray],
+    earlier: Mapping[Model, np.ndarray],
     members: Members | None,
-) -> dict[int, tuple[KMeansFit, int, list[float]]]:
+) -> dict[Model, tuple[KMeansFit, int, list[float]]]:
     """Per model: its clusters, the points that its ``earlier`` centres assigned otherwise, and its worst-served point.
 
     Every task sends one row of sums per model and cluster, however many points it holds.
@@ -154,36 +164,33 @@ def _lloyd_pass(
     measures = ["size", "cost", "moved", *(f"pull_{axis}" for axis in range(len(columns)))]
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = {model: np.zeros((len(centers), len(measures))) for model, centers in models.items()}
-        worst = dict.fromkeys(models, [0.0])
+        totals, worst = {}, dict.fromkeys(models, [0.0])
         for batch in batches:
             everyone = as_matrix(batch[name] for name in columns)
-            for model, centers in models.items():
-                own = rows_where(everyone, members(batch[KEY].to_numpy(), model)) if members else everyone
-                labels, costs = nearest(own, centers)
-                moved = labels != (nearest(own, earlier[model])[0] if model in earlier else labels)
-                pulls = (own[:, axis] - centers[:, axis].take(labels) for axis in range(len(columns)))
-                totals[model] += sums_by_label(labels, len(centers), [None, costs, moved, *pulls])
-                if len(own):
+            for group, its_models in groupby(sorted(models), key=itemgetter(0)):
+                own = rows_where(everyone, members(batch[KEY].to_numpy(), group)) if members else everyone
+                for model in its_models if len(own) else ():
+                    centers = models[model]
+                    labels, costs = nearest(own, centers)
+                    moved = labels != (nearest(own, earlier[model])[0] if model in earlier else labels)
+                    pulls = (own[:, axis] - centers[:, axis].take(labels) for axis in range(len(columns)))
+                    sums = sums_by_label(labels, len(centers), [None, costs, moved, *pulls])
+                    totals[model] = totals.get(model, 0) + sums
                     worst[model] = max(worst[model], [costs.max(), *own[costs.argmax()]])
-        yield pa.RecordBatch.from_pylist(
-            [
-                {"model": model, "cluster": cluster, "worst": worst[model], **dict(zip(measures, row, strict=True))}
-                for model, sums in totals.items()
-                for cluster, row in enumerate(sums)
-            ]
-        )
-
-    ddl = "model bigint, cluster bigint, worst array<double>, " + ", ".join(f"{name} double" for name in measures)
+        if totals:
+            rows = ((*model, no, worst[model], *row) for model, sums in totals.items() for no, row in enumerate(sums))
+            yield pa.record_batch(list(map(list, zip(*rows, strict=True))), ["group", "k", "cluster", "worst", *measures])
+
+    ddl = "group long, k long, cluster long, worst array<double>, " + ", ".join(f"{name} double" for name in measures)
     sums = (
         points.select(*columns, *([KEY] if members else []))
         .mapInArrow(partial_sums, ddl)
-        .groupBy("model", "cluster")
+        .groupBy("group", "k", "cluster")
         .agg(F.max("worst").alias("worst"), F.array(*map(F.sum, measures)).alias("sums"))
     )
     results = {}
-    for model, group in groupby(sorted(sums.collect()), key=lambda row: row.model):
-        clusters, centers = list(group), models[model]
+    for model, rows in groupby(sorted(sums.collect()), key=itemgetter(0, 1)):
+        clusters, centers = list(rows), models[model]
         sizes, costs, moved, *pulls = np.array([cluster.sums for cluster in clusters]).T
         fit = KMeansFit(columns, centers, sizes.astype(np.int64), centers + (pulls / np.maximum(sizes, 1)).T, costs)
         results[model] = fit, int(moved.sum()), clusters[0].worst[1:]
@@ -192,14 +199,24 @@ def _lloyd_pass(
 
 def clusters_under(fits: Sequence[KMeansFit]) -> Column:
     """An array with a row's cluster, from 1, under each fit. As SQL, so many centres would be too long to compile."""
-    all_centers = [fit.centers for fit in fits]
+    return clusters_by_group(F.lit(0), {0: fits})
+
+
+def clusters_by_group(group: Column, fits: Mapping[int, Sequence[KMeansFit]]) -> Column:
+    """``clusters_under`` the fits of the row's own group. All groups have equally many."""
+    centers = {number: [fit.centers for fit in own] for number, own in fits.items()}
+    example = next(iter(fits.values()))
+    width = len(example)
 
-    def clusters(*columns: pa.Array) -> pa.Array:
-        points = as_matrix(columns)
-        labels = np.column_stack([nearest(points, centers)[0] + 1 for centers in all_centers]).astype(np.int32)
-        return pa.FixedSizeListArray.from_arrays(labels.ravel(), len(all_centers)).cast(pa.list_(pa.int32()))
+    def clusters(groups: pa.Array, *columns: pa.Array) -> pa.Array:
+        points, groups = as_matrix(columns), groups.to_numpy()
+        labels = np.empty((len(points), width), np.int32)
+        for number in np.unique(groups):
+            own = rows_where(points, groups == number)
+            labels[groups == number] = np.column_stack([nearest(own, some)[0] + 1 for some in centers[number]])
+        return pa.FixedSizeListArray.from_arrays(labels.ravel(), width).cast(pa.list_(pa.int32()))
 
-    return F.arrow_udf(clusters, "array<int>")(*fits[0].columns)
+    return F.arrow_udf(clusters, "array<int>")(group, *example[0].columns)
 
 
 def cluster_table(spark: SparkSession, fits: Iterable[KMeansFit], columns: Sequence[str]) -> DataFrame:

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronmap.config import DEFAULTS, ClusterSettings, Settings
 from patronmap.model import PcaModel
 from patronmap.operators.agreement import rand_index, with_adjusted_rand
 from patronmap.operators.cells import summarise_points
-from patronmap.operators.hierarchy import Dendrogram, build_tree, hierarchical_labels, other_trees
+from patronmap.operators.hierarchy import build_tree, hierarchical_labels, other_trees
 from patronmap.operators.kmeans import KMeansFit, fit_kmeans
 from patronmap.operators.labelling import segment_letters, segment_of
+from patronmap.operators.linkage import LinkageTree
 from patronmap.operators.moments import standardize
 from patronmap.operators.pca import fit_pca, with_scores
 from patronmap.operators.quantiles import exact_quantile
@@ -75,25 +77,28 @@ def linkage_sensitivity(
 ) -> DataFrame:
     """Per customer, under complete and under average linkage: raw_cluster and its cluster_size, beside ward_cluster.
 
-    adjusted_rand compares the linkage's clusters with Ward's, and exact says whether its tree is.
+    adjusted_rand compares the linkage's clusters with Ward's.
     """
-    cells = summarise_points(scores, columns, settings.max_cells)
-    ward, others = build_tree(cells), other_trees(scores, cells, settings.max_cells)
-    trees = {tree.linkage: tree for tree in (ward, *others)}
-    labelled = materialize(hierarchical_labels(scores, settings.k, **trees).select(KEY, *trees))
 
-    def result(tree: Dendrogram) -> Column:
-        return F.struct(
+    def ward_labels() -> DataFrame:
+        tree = build_tree(summarise_points(scores, columns, settings.max_cells))
+        return hierarchical_labels(scores, settings.k, ward_cluster=tree)
+
+    def compared(tree: LinkageTree) -> DataFrame:
+        clustered = tree.with_cluster(with_ward, settings.k, "raw_cluster")
+        labelled = materialize(clustered.select(KEY, "raw_cluster", "ward_cluster"))
+        sizes = F.lit([size for _, size in sorted(labelled.groupBy("raw_cluster").count().collect())])
+        return with_adjusted_rand(labelled, "raw_cluster", "ward_cluster").select(
             F.lit(tree.linkage).alias("linkage"),
             KEY,
-            F.col(tree.linkage).alias("raw_cluster"),
-            F.get(F.lit(tree.cluster_sizes(settings.k)), F.col(tree.linkage) - 1).cast("bigint").alias("cluster_size"),
-            F.col(ward.linkage).alias("ward_cluster"),
-            F.lit(rand_index(labelled, tree.linkage, ward.linkage)).cast("double").alias("adjusted_rand"),
-            F.lit(tree.cells.exact).alias("exact"),
+            "raw_cluster",
+            F.get(sizes, F.col("raw_cluster") - 1).cast("bigint").alias("cluster_size"),
+            "ward_cluster",
+            "adjusted_rand",
         )
 
-    return labelled.select(F.inline(F.array(*map(result, others))))
+    with_ward, trees = together(scores.sparkSession, ward_labels, lambda: other_trees(scores, columns))
+    return reduce(DataFrame.union, together(scores.sparkSession, *(partial(compared, tree) for tree in trees)))
 
 
 def _with_moves(labelled: DataFrame, first: str, second: str) -> DataFrame:

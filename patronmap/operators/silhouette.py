@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from patronmap.functions.kernels import as_matrix, blur, distance_sums
 from patronmap.operators.cells import FOR_MEAN_DISTANCES, Cells, cell_statistics, summarise_points
-from patronmap.session import materialize
+from patronmap.session import materialize, shuffle_partitions
 from patronmap.sources.schemas import KEY
 
 CELLS_PER_SEGMENT = 400
@@ -62,21 +62,30 @@ def silhouette_widths(
     return widths.withColumn("mean_width", widths.select(F.avg("width")).scalar())
 
 
-def separation(points: DataFrame, cells: Cells, clusters: Column, labellings: int) -> DataFrame:
+def separation(
+    points: DataFrame, cells: Cells, clusters: Column, labellings: int, silhouettes: bool = True
+) -> DataFrame:
     """Per labelling of the same points: k, mean_silhouette, and the dispersion that the gap statistic uses.
 
     ``clusters`` is an array with a point's cluster under each labelling; ``labelling`` is the place in it,
     from 0. One scan splits the cells along every labelling's boundaries, and the pieces then stand for their
     members on both ends of a distance. A labelling has at most k pieces per cell, whatever the table's size.
+
+    If the cells are of numbered groups, each group has its own labellings, which are counted on from group to group.
+    Without ``silhouettes`` only distances within clusters are taken, and mean_silhouette is null.
     """
     columns = cells.columns
+    labelling = F.col("place") + labellings * (F.col(cells.group_column) if cells.group_column else 0)
+    tasks = min(labellings * len(set(cells.groups)), max(shuffle_partitions(points.sparkSession), labellings))
 
     def distances(pieces: pa.Table) -> pa.Table:
         means = as_matrix(pieces[name] for name in columns)
         labels, sizes, spreads = as_matrix(pieces[name] for name in ("cluster", "size", "spread")).T
         own, other, members = np.zeros(len(sizes)), np.full(len(sizes), np.inf), np.zeros(len(sizes))
         for inside in (labels == label for label in np.unique(labels)):
-            totals = distance_sums(means, spreads, means[inside], spreads[inside], sizes[inside])
+            totals, wanted = np.full(len(sizes), np.inf), inside | silhouettes
+            targets = means[inside], spreads[inside], sizes[inside]
+            totals[wanted] = distance_sums(means[wanted], spreads[wanted], *targets)
             to_itself = np.sqrt(2 * blur(spreads[inside], len(columns)))
             own[inside], members[inside] = totals[inside] - to_itself, sizes[inside].sum()
             np.minimum(other, totals / sizes[inside].sum(), out=other, where=~inside)
@@ -86,10 +95,10 @@ def separation(points: DataFrame, cells: Cells, clusters: Column, labellings: in
     ddl = "labelling int, cluster int, size bigint, members double, own_total double, other_distance double"
     return (
         cells.locate(points)
-        .select("cell", *columns, F.posexplode(clusters).alias("labelling", "cluster"))
-        .groupBy("labelling", "cluster", "cell")
+        .select("*", F.posexplode(clusters).alias("place", "cluster"))
+        .groupBy(labelling.cast("int").alias("labelling"), "cluster", "cell")
         .agg(*cell_statistics(columns))
-        .repartitionById(labellings, "labelling")
+        .repartitionById(tasks, "labelling")
         .groupBy("labelling")
         .applyInArrow(distances, ddl)
         .withColumn("own_distance", F.try_divide("own_total", F.col("members") - 1))

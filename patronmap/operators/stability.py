@@ -8,7 +8,7 @@ a retried task sees the same one, and all resamples share the same few scans.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
 
 import numpy as np
@@ -18,19 +18,20 @@ from pyspark.sql import functions as F
 
 from patronmap.config import DEFAULTS, ClusterSettings
 from patronmap.functions.kernels import (
-    agglomerate,
     as_matrix,
     cut,
     is_drawn,
     nearest,
     rows_where,
     sums_by_label,
+    ward_merges,
     weighted_kmeans,
 )
 from patronmap.functions.numeric import sum_or_zero
-from patronmap.operators.cells import Cells
-from patronmap.operators.hierarchy import Dendrogram
+from patronmap.operators.cells import Cells, summarise_points
+from patronmap.operators.hierarchy import Dendrogram, build_tree
 from patronmap.operators.kmeans import Members, refine, require_distinct_points
+from patronmap.operators.moments import standardize
 from patronmap.small_tables import small_table
 from patronmap.sources.schemas import KEY
 
@@ -94,12 +95,12 @@ def bootstrap_kmeans(
     drawn = resampling(cells.points, seed)
 
     def start(number: int, places: np.ndarray, means: np.ndarray, sizes: np.ndarray) -> Mapping:
-        _, centers = weighted_kmeans(means, sizes, k, iterations, np.random.default_rng([seed, k, number]))
+        centers = weighted_kmeans(means, sizes, k, iterations, np.random.default_rng([seed, k, number]))
         return {"centers": [centers.tolist()]}
 
     starts = _per_resample(points, cells, settings, start, "centers array<array<double>>").collect()
-    fits = refine(points, columns, {number: np.array(centers) for number, centers in starts}, settings, drawn)
-    all_centers = {number: fit.centers for number, fit in fits.items()}
+    fits = refine(points, columns, {(number, k): np.array(centers) for number, centers in starts}, settings, drawn)
+    all_centers = {number: fit.centers for (number, _), fit in fits.items()}
 
     def cross_tabulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -124,13 +125,14 @@ def bootstrap_kmeans(
 def bootstrap_ward(points: DataFrame, tree: Dendrogram, settings: ClusterSettings = DEFAULTS.clustering) -> DataFrame:
     """The stability of each raw_cluster of a tree's cut when the tree is built afresh on every resample.
 
-    To test clusters of standardised scores, standardise the points before summarising them.
+    A resample has its own sizes and means in the tree's cells. That changes Ward's low merges as thoroughly as
+    resampling single customers does, and the tests hold the result against such a bootstrap.
     """
-    k, linkage, spreads, original = settings.k, tree.linkage, tree.cells.spreads, tree.clusters(settings.k)
+    k, original = settings.k, tree.clusters(settings.k)
 
     def overlap(number: int, places: np.ndarray, means: np.ndarray, sizes: np.ndarray) -> Mapping:
         shared = np.zeros((k + 1, k))
-        np.add.at(shared, (original[places], cut(agglomerate(means, spreads[places], sizes, linkage), k)), sizes)
+        np.add.at(shared, (original[places], cut(ward_merges(means, sizes), k)), sizes)
         old, new = shared.nonzero()
         return {"raw_cluster": old.astype(np.int32), "found": new, "shared": shared[old, new]}
 
@@ -140,6 +142,14 @@ def bootstrap_ward(points: DataFrame, tree: Dendrogram, settings: ClusterSetting
     return _stability(overlaps, members, "raw_cluster", settings)
 
 
+def ward_stability(
+    scores: DataFrame, columns: Sequence[str], settings: ClusterSettings = DEFAULTS.clustering, standardise: bool = False
+) -> DataFrame:
+    """Build Ward's tree and bootstrap it. With ``standardise``, every component weighs the same in all the trees."""
+    points = standardize(scores, columns) if standardise else scores
+    return bootstrap_ward(points, build_tree(summarise_points(points, columns, settings.max_cells)), settings)
+
+
 def _stability(overlaps: DataFrame, members: DataFrame, label: str, settings: ClusterSettings) -> DataFrame:
     """Per group: customers, mean_jaccard, times dissolved and recovered, and a verbal band.
 

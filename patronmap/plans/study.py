@@ -24,8 +24,9 @@ from patronmap.operators.kmeans import (
 from patronmap.operators.pca import score_columns
 from patronmap.operators.segmentation import ROBUST_RAND_INDEX, with_scaled_cluster
 from patronmap.operators.silhouette import separation, silhouette_curve
-from patronmap.session import materialize, together
+from patronmap.session import cached, materialize, together
 from patronmap.small_tables import small_table
+from patronmap.sources.schemas import KEY
 
 
 @dataclass(frozen=True)
@@ -48,7 +49,7 @@ class ClusterStudy:
 
     @property
     def kmeans_silhouette(self) -> float:
-        return self.separations[self.settings.k - 1].mean_silhouette
+        return self.separations[list(self.fits).index(self.settings.k)].mean_silhouette
 
     @property
     def ward_silhouette(self) -> float:
@@ -74,10 +75,15 @@ class ClusterStudy:
 
 def study_clusters(scores: DataFrame, settings: ClusterSettings = DEFAULTS.clustering) -> ClusterStudy:
     """Fit and measure everything once, from one cell summary, with independent parts running side by side."""
+    with cached(scores.select(KEY, *score_columns(scores))) as points:
+        return _study(points, settings)
+
+
+def _study(scores: DataFrame, settings: ClusterSettings) -> ClusterStudy:
     spark, columns, k = scores.sparkSession, score_columns(scores), settings.k
     cells = summarise_points(scores, columns, settings.max_cells)
     require_distinct_points(cells, k)
-    ks = range(1, settings.max_k + 1)
+    ks = settings.tried_ks
     varying = list(compress(columns, cells.highs.max(axis=0) > cells.lows.min(axis=0)))
     fits, ward, scaled, uniform = together(
         spark,

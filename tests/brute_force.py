@@ -95,6 +95,40 @@ def agglomerate(points, linkage):
     return steps
 
 
+def whole_tree(points, linkage):
+    """The last nine merges as (smaller size, larger size, height), and the three clusters numbered by first member.
+
+    It keeps the full matrix of distances, and merges mutual nearest neighbours by the Lance-Williams formulas.
+    """
+    apart = np.empty((len(points), len(points)))
+    for block in np.array_split(np.arange(len(points)), 1 + len(points) // 20):
+        apart[block] = distances(points[block], points) ** (2 if linkage == "ward" else 1)
+    np.fill_diagonal(apart, np.inf)
+    sizes, gone, chain, merges = np.ones(len(points)), np.zeros(len(points)), [], []
+    while len(merges) < len(points) - 1:
+        chain = chain or [0]
+        nearest = (apart[chain[-1]] + gone).argmin()
+        if len(chain) == 1 or apart[chain[-1], nearest] < apart[chain[-1], chain[-2]]:
+            chain.append(nearest)
+            continue
+        one, other = sorted([chain.pop(), chain.pop()])
+        a, b, gap = sizes[one], sizes[other], apart[one, other]
+        merges.append((np.sqrt(gap) if linkage == "ward" else gap, one, other, *sorted([a, b])))
+        if linkage == "ward":
+            union = ((a + sizes) * apart[one] + (b + sizes) * apart[other] - sizes * gap) / (a + b + sizes)
+        elif linkage == "average":
+            union = (a * apart[one] + b * apart[other]) / (a + b)
+        else:
+            union = np.maximum(apart[one], apart[other])
+        sizes[one], gone[other], apart[one] = a + b, np.inf, union
+        apart[gone == 0, one] = union[gone == 0]
+    merges.sort(reverse=True)
+    labels = np.arange(len(points))
+    for _, one, other, _, _ in sorted(merges[2:], key=lambda merge: merge[2]):
+        labels[other] = labels[one]
+    return [(*sides, height) for height, _, _, *sides in merges[:9]], np.unique(labels, return_inverse=True)[1] + 1
+
+
 def principal_components(matrix, center=True, scale=True):
     """The deviations, the rotation and the scores, by singular value decomposition."""
     shifted = matrix - matrix.mean(axis=0) if center else matrix

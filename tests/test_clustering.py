@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from patronmap.config import DEFAULTS, MODEL_FEATURES
 from patronmap.errors import DataError
 from patronmap.operators import agreement, gap, hierarchy, kmeans, segmentation, silhouette, stability
-from patronmap.operators.cells import FOR_EXTREMES, FOR_MEAN_DISTANCES, FOR_SUMS_OF_SQUARES, summarise_points
+from patronmap.operators.cells import FOR_MEAN_DISTANCES, FOR_SUMS_OF_SQUARES, summarise_points
 from patronmap.operators.labelling import segment_letters
+from patronmap.operators.linkage import HEIGHT_ERROR, OTHER_LINKAGES, linkage_tree
 from patronmap.queries import clustering as queries
 from patronmap.small_tables import small_table
 from tests import brute_force
@@ -35,7 +36,12 @@ def data_dir(request):
 
 
 class TestCells:
-    @pytest.mark.parametrize("power", [FOR_MEAN_DISTANCES, FOR_SUMS_OF_SQUARES, FOR_EXTREMES])
+    def test_running_out_of_passes_is_an_error(self, spark, monkeypatch):
+        monkeypatch.setattr("patronmap.operators.cells.MAX_PASSES", 1)
+        with pytest.raises(DataError, match="too many scales"):
+            summarise_points(score_table(spark, lumpy_points(6000)), COMPONENTS, 300)
+
+    @pytest.mark.parametrize("power", [FOR_MEAN_DISTANCES, FOR_SUMS_OF_SQUARES])
     def test_cells_hold_every_point_once_and_stay_in_bounds(self, spark, power):
         points = lumpy_points(6000)
         table = score_table(spark, points)
@@ -187,6 +193,13 @@ class TestSilhouette:
             assert fit.mean_silhouette.to_numpy() == pytest.approx(brute_force.silhouette(points, labels)[2].mean())
         assert curve.best.equals(curve.k == curve.k[curve.mean_silhouette.idxmax()])
 
+    def test_curve_beyond_the_cells(self, spark, large_dir):
+        points, curve = stored_points(large_dir), frame(queries.silhouette_curve(spark, large_dir), "k", "raw_cluster")
+        for fit in (curve[curve.k == k] for k in (3, 10)):
+            labels = brute_force.distances(points, fit[CENTERS].to_numpy()).argmin(axis=1)
+            wanted = brute_force.silhouette(points, labels)[2].mean()
+            assert fit.mean_silhouette.to_numpy() == pytest.approx(wanted, abs=0.01)
+
 
 class TestGap:
     @staticmethod
@@ -208,14 +221,13 @@ class TestGap:
             assert found.expected_log_w[k] == pytest.approx(simulated.mean(), abs=0.025)
             assert 0.6 < found.standard_error[k] / simulated.std(ddof=1) < 1.6
 
-    def test_smaller_uniform_sets_are_rescaled_to_the_customers(self, spark):
-        points = blobs(1500)[0]
+    def test_sets_beyond_the_cells_agree_with_a_direct_simulation_at_full_size(self, spark):
+        points = blobs(3000)[0]
         table = score_table(spark, points)
-        cells = summarise_points(table, COMPONENTS, 200)
-        uniform = gap.uniform_dispersion(table, cells, [1, 4], replace(SETTINGS, gap_set_points=500))
+        uniform = gap.uniform_dispersion(table, summarise_points(table, COMPONENTS, SETTINGS.max_cells), [1, 4])
         for k, expected, error in uniform.collect():
             simulated = self.uniform_log_dispersions(points, k, 20)
-            assert expected == pytest.approx(simulated.mean(), abs=0.02)
+            assert expected == pytest.approx(simulated.mean(), abs=0.01)
             assert 0.5 < error / simulated.std(ddof=1) < 2
 
     @pytest.mark.parametrize(
@@ -231,12 +243,30 @@ class TestGap:
 class TestHierarchy:
     @pytest.mark.parametrize(("linkage", "top"), [("ward", 6.363961), ("complete", 6), ("average", 4.5)])
     def test_hand_worked_heights(self, spark, linkage, top):
-        tree = hierarchy.build_tree(
-            summarise_points(score_table(spark, on_a_line(0, 1, 4, 6)), COMPONENTS, 100), linkage
-        )
-        assert rows(hierarchy.hierarchical_merges(spark, tree)) == [
-            (1, 2, 2, pytest.approx(top)), (2, 1, 1, 2), (3, 1, 1, 1)
-        ]
+        table = score_table(spark, on_a_line(0, 1, 4, 6))
+        if linkage == "ward":
+            merges = hierarchy.hierarchical_merges(spark, hierarchy.build_tree(summarise_points(table, COMPONENTS, 100)))
+        else:
+            merges = linkage_tree(table, COMPONENTS, linkage).last_merges()
+        assert rows(merges) == [(1, 2, 2, pytest.approx(top)), (2, 1, 1, 2), (3, 1, 1, 1)]
+
+    @staticmethod
+    def assert_is_the_exact_tree(spark, points, linkage, **limits):
+        table, (merges, labels) = score_table(spark, points), brute_force.whole_tree(points, linkage)
+        tree = linkage_tree(table, table.columns[1:], linkage, **limits)
+        found = np.array(rows(tree.last_merges()))[:, 1:]
+        assert found[:, :2].tolist() == [list(merge[:2]) for merge in merges]
+        assert found[:, 2] == pytest.approx([merge[2] for merge in merges], rel=HEIGHT_ERROR)
+        assert frame(tree.with_cluster(table, 3, "cluster")).cluster.tolist() == labels.tolist()
+
+    @pytest.mark.parametrize("customers", [4334, 19_900])
+    @pytest.mark.parametrize("linkage", OTHER_LINKAGES)
+    def test_large_trees_of_stored_scores_are_the_exact_ones(self, spark, large_dir, linkage, customers):
+        self.assert_is_the_exact_tree(spark, stored_points(large_dir)[:customers], linkage)
+
+    @pytest.mark.parametrize("linkage", OTHER_LINKAGES)
+    def test_clumps_copies_outliers_and_small_boxes_give_the_exact_tree(self, spark, linkage):
+        self.assert_is_the_exact_tree(spark, lumpy_points(1500), linkage, box_clusters=300)
 
     def test_merges_and_cuts_match_brute_force(self, spark, store):
         points = np.random.default_rng(6).standard_t(3, size=(70, 3))
@@ -252,7 +282,6 @@ class TestHierarchy:
             labels = ward if linkage == "ward" else cuts[cuts.linkage == linkage].raw_cluster
             assert [np.flatnonzero(labels == no).tolist() for no in (1, 2, 3)] == sorted(map(sorted, steps[2][1]))
         for _, cut in cuts.groupby("linkage"):
-            assert cut.exact.all()
             assert (cut.cluster_size == cut.groupby("raw_cluster").raw_cluster.transform("size")).all()
             assert cut.adjusted_rand.to_numpy() == pytest.approx(
                 brute_force.adjusted_rand(cut.raw_cluster, cut.ward_cluster)
@@ -263,13 +292,14 @@ class TestHierarchy:
         assert rows(hierarchy.hierarchical_merges(spark, tree)) == [
             (1, 1, 3, pytest.approx(6**0.5)), (2, 1, 2, 0), (3, 1, 1, 0)
         ]
+        average = linkage_tree(score_table(spark, on_a_line(0, 0, 0, 2)), COMPONENTS, "average")
+        assert rows(average.last_merges()) == [(1, 1, 3, 2), (2, 1, 2, 0), (3, 1, 1, 0)]
 
     def test_every_linkage_finds_planted_groups_through_cells(self, spark):
         points, groups = blobs(5000, spread=0.7)
         found = frame(
             segmentation.linkage_sensitivity(score_table(spark, points), COMPONENTS, replace(SETTINGS, max_cells=200))
         )
-        assert not found.exact.any()
         assert found.adjusted_rand.to_numpy() == pytest.approx(1)
         assert brute_force.adjusted_rand(found[found.linkage == "complete"].raw_cluster, groups) == pytest.approx(1)
 
@@ -300,15 +330,16 @@ class TestStability:
         assert listed.mean(axis=0) == pytest.approx(1 - np.exp(-1), abs=0.03)
         assert np.abs(np.corrcoef(listed.T) - np.eye(50)).max() < 0.08
 
-    def test_kmeans_against_a_direct_bootstrap(self, spark, small_dir):
-        customers = read_frame(small_dir, "stored_scores").merge(read_frame(small_dir, "stored_segments"))
+    @pytest.mark.parametrize("data_dir", ["small_dir", "large_dir"], indirect=True)
+    def test_kmeans_against_a_direct_bootstrap(self, spark, data_dir):
+        customers = read_frame(data_dir, "stored_scores").merge(read_frame(data_dir, "stored_segments"))
         random, scores = np.random.default_rng(7), []
         for _ in range(100):
             drawn = customers.iloc[np.unique(random.integers(len(customers), size=len(customers)))]
             old = drawn.segment.to_numpy()[:, None, None] == np.array(list("ABC"))[:, None]
             new = brute_force.lloyd(drawn[COMPONENTS].to_numpy(), 3, random)[:, None, None] == np.arange(3)
             scores.append(((old & new).sum(axis=0) / (old | new).sum(axis=0)).max(axis=1))
-        found = frame(queries.bootstrap_kmeans(spark, small_dir), "segment")
+        found = frame(queries.bootstrap_kmeans(spark, data_dir), "segment")
         assert found.customers.tolist() == customers.groupby("segment").size().tolist()
         assert found.mean_jaccard.to_numpy() == pytest.approx(np.mean(scores, axis=0), abs=0.04)
         assert found.dissolved.to_numpy() == pytest.approx(50 * (np.array(scores) <= 0.5).mean(axis=0), abs=8)
@@ -354,6 +385,22 @@ class TestStability:
         assert found.dissolved.tolist() == (np.array(scores) <= 0.5).sum(axis=0).tolist()
         assert found.recovered.tolist() == (np.array(scores) > 0.75).sum(axis=0).tolist()
 
+    @pytest.mark.parametrize("standardise", [False, True])
+    def test_ward_on_cells_of_overlapping_data_is_as_stable_as_on_single_customers(self, spark, large_dir, standardise):
+        raw = stored_points(large_dir)[:4334]
+        points = (raw - raw.mean(axis=0)) / raw.std(axis=0, ddof=1) if standardise else raw
+        table, drawn = score_table(spark, points), stability.resampling(len(points), SETTINGS.seed)
+        tree = hierarchy.build_tree(summarise_points(table, COMPONENTS, SETTINGS.max_cells))
+        original, scores = frame(hierarchy.hierarchical_labels(table, 3, cluster=tree)).cluster.to_numpy(), []
+        for held in (drawn(np.arange(1, len(points) + 1), number) for number in range(30)):
+            old = original[held, None, None] == np.arange(1, 4)[:, None]
+            new = brute_force.whole_tree(points[held], "ward")[1][:, None, None] == np.arange(1, 4)
+            scores.append(((old & new).sum(axis=0) / (old | new).sum(axis=0)).max(axis=1))
+        found = stability.ward_stability(score_table(spark, raw), COMPONENTS, standardise=standardise)
+        found, chance = frame(found, "raw_cluster"), np.std(scores, axis=0, ddof=1) * np.sqrt(1 / 30 + 1 / 50)
+        assert found.customers.tolist() == np.bincount(original)[1:].tolist()
+        assert (np.abs(found.mean_jaccard - np.mean(scores, axis=0)) < 3 * chance).all()
+
     def test_ward_recovers_planted_groups_through_cells(self, spark, store):
         store.write("stored_scores", score_table(spark, blobs(2500)[0]))
         found = frame(queries.bootstrap_ward(spark, store.root), "raw_cluster")
