@@ -15,3 +15,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def is_committed(spark: SparkSession, folder: str) -> bool:
     """Whether the write that made a folder ran to its end. Spark adds the marker last."""
     return path_exists(spark, f"{folder}/_SUCCESS")
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that a pattern with wildcards names."""
+    context = spark.sparkContext
+    location = context._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = location.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(location)
+    return [status.getPath().toString() for status in found or []]

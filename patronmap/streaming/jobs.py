@@ -2,12 +2,14 @@
 
 They apply the very operators of the batch jobs. There is no watermark: a line counts however late it comes,
 and a repeat is recognised however late it comes. So a result doesn't depend on the order of arrival, on the
-split into batches, or on restarts. The price is one state entry per distinct line, spread over all tasks.
+split into batches, or on restarts. The price is 16 bytes per distinct line, in files that are kept by month.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronmap.config import DEFAULTS, Settings
@@ -18,13 +20,32 @@ from patronmap.operators.features import net_spend, with_recency
 from patronmap.operators.scoring import score_customers, with_reject_reason
 from patronmap.plans.deliveries import REJECTED_RECORDS
 from patronmap.plans.score import REJECTED_CUSTOMERS, SCORED_CUSTOMERS
+from patronmap.session import cached, together
 from patronmap.sources.exports import parse_records, rejected_records
 from patronmap.sources.schemas import CANCELLATION_LINES, INVOICE_EXPORTS, KEY, LINE_COLUMNS, SALE_LINES
 from patronmap.sources.store import TableStore
-from patronmap.streaming.tables import append_arrivals, first_sightings, upsert_changes
+from patronmap.streaming.tables import LiveTotals, Sightings, append_batch, fingerprint, read_appended, run_stream
 
 DAILY_REVENUE = "daily_revenue"
 CUSTOMER_TOTALS = "customer_totals"
+INVOICE_PARTS = 32
+
+
+def _month() -> Column:
+    return F.coalesce(F.year("invoice_date") * 100 + F.month("invoice_date"), F.lit(0))
+
+
+def _run_on_unseen(
+    stream: DataFrame, take_in: Callable[[DataFrame, int], None], output: TableStore, name: str, settings: Settings
+) -> None:
+    """Pass each row of a stream with fingerprints to ``take_in`` once, in the batch that has it first."""
+    sightings = Sightings(output, name)
+
+    def write_batch(batch: DataFrame, number: int) -> None:
+        with cached(sightings.unseen(batch, number)) as new:
+            together(new.sparkSession, lambda: take_in(new, number), lambda: sightings.record(new, number))
+
+    run_stream(stream, write_batch, output, name, settings.streams)
 
 
 def clean_deliveries(
@@ -41,53 +62,63 @@ def clean_deliveries(
         sales, cancelled = cleaning.sales_and_cancellations(batch.where(~rejected).select(*LINE_COLUMNS), rules)
         return {SALE_LINES.name: sales, CANCELLATION_LINES.name: cancelled, REJECTED_RECORDS: rejected_records(batch)}
 
-    unseen = first_sightings(records, record=records.columns)
-    tables = append_arrivals(unseen, split, output, "clean_lines", settings.streams)
+    marked = records.select("*", *fingerprint(records.columns), _month().alias("part"))
+    _run_on_unseen(marked, lambda new, number: append_batch(output, split(new), number), output, "clean_lines", settings)
+    tables = {name: read_appended(output, name, rows.schema) for name, rows in split(records).items()}
     return tables[SALE_LINES.name], tables[CANCELLATION_LINES.name]
 
 
-def _new_lines_and_invoices(lines: DataFrame, per: str) -> DataFrame:
-    """Each distinct line once, with its amount, and a row of the kind 'invoice' for each new invoice of a ``per``.
+def _track(
+    lines: DataFrame, totals: LiveTotals, news: Sequence[Column], invoice_part: Column, settings: Settings
+) -> DataFrame:
+    """Keep totals current from the ``news``: aggregates over each distinct line once, and each key's invoices once.
 
-    Counting those rows gives an exact distinct count, without keeping a set of invoices in one state entry.
+    A line's row has its amount, invoice_date and whether it is ``cancelled``. An invoice's row has ``is_invoice``, and
+    counting those gives an exact distinct count. No text is shuffled or kept.
     """
-    lines = lines.select(*dict.fromkeys([*LINE_COLUMNS, per]))
-    return cleaning.with_amount(first_sightings(lines, line=lines.columns, invoice=[per, "invoice_no"]))
+    line = [*fingerprint(LINE_COLUMNS), _month().alias("part"), F.col("amount"), F.col("invoice_date")]
+    no_line = [F.lit(None).alias(name) for name in ("amount", "invoice_date")]
+    invoice = [*fingerprint([totals.key, "invoice_no"]), invoice_part.alias("part"), *no_line]
+    both = (F.struct(*fields, F.lit(fields is invoice).alias("is_invoice")) for fields in (line, invoice))
+    cancelled = cleaning.is_cancellation(settings.cleaning).alias("cancelled")
+    rows = cleaning.with_amount(lines).select(totals.key, cancelled, F.inline(F.array(*both)))
+
+    def summed(new: DataFrame) -> DataFrame:
+        return new.groupBy(totals.key).agg(*news)
+
+    _run_on_unseen(rows, lambda new, number: totals.upsert(summed(new), number), totals.output, totals.name, settings)
+    return totals.read(summed(rows).schema)
 
 
 def track_daily_revenue(raw: DataFrame, output: TableStore, settings: Settings = DEFAULTS) -> DataFrame:
-    """Keep gross revenue and distinct invoices per day current, in a table partitioned by month."""
+    """Keep gross revenue and distinct invoices per day current."""
     rules = settings.cleaning
-    sales = cleaning.product_lines(raw, rules).where(~cleaning.is_cancellation(rules) & cleaning.is_positive())
-    daily = (
-        _new_lines_and_invoices(sales.withColumn("sale_date", F.col("invoice_date").cast("date")), per="sale_date")
-        .groupBy("sale_date")
-        .agg(F.sum("amount").alias("revenue"), F.count_if(F.col("kind") == "invoice").alias("invoices"))
-    )
-    return upsert_changes(daily, "sale_date", F.trunc("sale_date", "month"), output, DAILY_REVENUE, settings.streams)
+    sales = cleaning.product_lines(raw.where(~cleaning.is_cancellation(rules) & cleaning.is_positive()), rules)
+    combine = {"revenue": F.sum, "invoices": F.sum}
+    days = LiveTotals(output, DAILY_REVENUE, "sale_date", combine, settings.streams.compact_every)
+    news = F.sum("amount").alias("revenue"), F.count_if("is_invoice").alias("invoices")
+    return _track(sales.withColumn("sale_date", F.col("invoice_date").cast("date")), days, news, _month(), settings)
 
 
 def track_customers(raw: DataFrame, output: TableStore, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep every customer's totals current, and return the buyers among them with recency and net spend.
 
     The stored table also holds customers who have only cancelled so far. Recency is not stored, since every
-    new sale would change it for everyone.
+    new sale would change it for everyone. An invoice may span months, so invoices are filed by the start of their
+    number, which consecutive ones share.
     """
-    cancelled = cleaning.is_cancellation(settings.cleaning)
-    lines = cleaning.product_lines(raw, settings.cleaning).where(cancelled | cleaning.is_positive())
-    totals = (
-        _new_lines_and_invoices(lines, per=KEY)
-        .groupBy(KEY)
-        .agg(
-            F.max(F.when(~cancelled, F.col("invoice_date"))).alias("last_purchase"),
-            F.count_if((F.col("kind") == "invoice") & ~cancelled).alias("frequency"),
-            sum_or_zero(F.when(~cancelled, F.col("amount"))).alias("gross_monetary"),
-            sum_or_zero(F.when(cancelled, F.abs("amount"))).alias("return_value_abs"),
-        )
+    rules, cancelled = settings.cleaning, F.col("cancelled")
+    lines = cleaning.product_lines(raw, rules).where(cleaning.is_cancellation(rules) | cleaning.is_positive())
+    news = (
+        F.max(F.when(~cancelled, F.col("invoice_date"))).alias("last_purchase"),
+        F.count_if(F.col("is_invoice") & ~cancelled).alias("frequency"),
+        sum_or_zero(F.when(~cancelled, F.col("amount"))).alias("gross_monetary"),
+        sum_or_zero(F.when(cancelled, F.abs("amount"))).alias("return_value_abs"),
     )
-    bucket = F.pmod(F.hash(KEY), F.lit(settings.streams.customer_buckets))
-    stored = upsert_changes(totals, KEY, bucket, output, CUSTOMER_TOTALS, settings.streams)
-    buyers = with_recency(stored.where(F.col("frequency") > 0))
+    combine = {"last_purchase": F.max, "frequency": F.sum, "gross_monetary": F.sum, "return_value_abs": F.sum}
+    customers = LiveTotals(output, CUSTOMER_TOTALS, KEY, combine, settings.streams.compact_every)
+    series = -1 - F.pmod(F.hash(F.left("invoice_no", F.lit(3))), F.lit(INVOICE_PARTS))
+    buyers = with_recency(_track(lines, customers, news, series, settings).where(F.col("frequency") > 0))
     figures = buyers.select(KEY, "last_purchase", "recency", "frequency", "gross_monetary", "return_value_abs")
     return figures.withColumn("net_monetary", net_spend())
 
@@ -96,11 +127,11 @@ def score_arrivals(
     customers: DataFrame, model: SegmentationModel, output: TableStore, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Append a scored row for each arriving feature row, or quarantine it. Every row is a request of its own."""
-    accepted = F.isnull("reject_reason")
+    accepted, checked = F.isnull("reject_reason"), with_reject_reason(customers, model)
 
-    def split(batch: DataFrame) -> dict[str, DataFrame]:
+    def write_batch(batch: DataFrame, number: int) -> None:
         scored = score_customers(batch.where(accepted), model)
-        return {SCORED_CUSTOMERS: scored, REJECTED_CUSTOMERS: batch.where(~accepted)}
+        append_batch(output, {SCORED_CUSTOMERS: scored, REJECTED_CUSTOMERS: batch.where(~accepted)}, number)
 
-    tables = append_arrivals(with_reject_reason(customers, model), split, output, "scores", settings.streams)
-    return tables[SCORED_CUSTOMERS]
+    run_stream(checked, write_batch, output, "scores", settings.streams)
+    return read_appended(output, SCORED_CUSTOMERS, score_customers(checked, model).schema)

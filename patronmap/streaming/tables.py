@@ -1,36 +1,29 @@
-"""Reading a table as a stream, running a stream, and two ways of writing a batch that are safe to repeat.
+"""Reading a table as a stream, running a stream, and the tables in which a stream keeps what it knows.
 
-After a stop, Spark replays the unfinished batch with the same rows and number. Both writers then leave the
-table exactly as if the batch had been written once.
+Spark's checkpoint only records which files make up each batch. Everything else lies in Parquet tables to which a batch
+adds files under its own number, having read only those of lower numbers. After a stop, Spark replays the unfinished
+batch with the same rows and number, and the tables end up exactly as if it had been written once.
 """
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Callable, Iterator, Mapping, Sequence
+import re
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from patronmap.config import DEFAULTS, StreamSettings
-from patronmap.session import cached, together
-from patronmap.sources.files import is_committed, path_exists
+from patronmap.session import together
+from patronmap.small_tables import collect_at_most
+from patronmap.sources.files import matching_paths, path_exists
 from patronmap.sources.schemas import Table
 from patronmap.sources.store import TableStore
 
-# A repeat may come any time later, so state is never expired. RocksDB keeps it on disk instead of the heap,
-# and the changelog makes a batch's checkpoint as small as the batch.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-_settings_lock = threading.Lock()
+MAX_PARTS = 100_000
 
 
 def read_stream(store: TableStore, table: Table, max_files: int = DEFAULTS.streams.max_files_per_batch) -> DataFrame:
@@ -40,80 +33,60 @@ def read_stream(store: TableStore, table: Table, max_files: int = DEFAULTS.strea
     return reader.parquet(store.path(table.name, "{parquet}"))
 
 
-def first_sightings(stream: DataFrame, **identities: Sequence[str]) -> DataFrame:
-    """For each named list of columns, every distinct combination of their values once, however late copies come.
-
-    ``kind`` holds the list's name, and the columns outside the list are null. Unlike its batch form, a streaming
-    ``distinct`` combines nothing before its shuffle, so a row that is sent very often would flood one task.
-    Copies within each Arrow batch are therefore dropped first.
-    """
-
-    def drop_near_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for kind, columns in identities.items():
-                distinct = pa.table(batch).group_by(list(columns), use_threads=False).aggregate([])
-                padded = pa.concat_tables([batch.schema.empty_table(), distinct], promote_options="default")
-                yield from padded.append_column("kind", pa.repeat(kind, padded.num_rows)).to_batches()
-
-    return stream.mapInArrow(drop_near_copies, stream.schema.toNullable().add("kind", "string")).distinct()
-
-
-def append_arrivals(
+def run_stream(
     stream: DataFrame,
-    split: Callable[[DataFrame], Mapping[str, DataFrame]],
+    write_batch: Callable[[DataFrame, int], None],
     output: TableStore,
     name: str,
     settings: StreamSettings,
-) -> dict[str, DataFrame]:
-    """Append what arrives to the tables that ``split`` makes of a batch, and return those tables."""
-    _run(stream, lambda batch, number: append_batch(output, split(batch), number), "append", output, name, settings)
-    return {table: _read_result(output, table, rows.schema) for table, rows in split(stream).items()}
+) -> None:
+    """Resume the stream of this ``name`` from its checkpoint, and wait until it has caught up or is stopped."""
+    seconds = settings.trigger_seconds
+    writer = stream.writeStream.foreachBatch(write_batch)
+    writer = writer.trigger(processingTime=f"{seconds} seconds") if seconds else writer.trigger(availableNow=True)
+    writer.start(checkpointLocation=f"{output.root}/_checkpoints/{name}").awaitTermination()
 
 
-def upsert_changes(
-    totals: DataFrame, key: str, part: Column, output: TableStore, name: str, settings: StreamSettings
-) -> DataFrame:
-    """Keep the table of a streaming aggregate up to date with what arrives, and return it."""
-    _run(totals, partial(upsert_batch, output, name, key, part), "update", output, name, settings)
-    return _read_result(output, name, totals.schema)
+def fingerprint(columns: Sequence[str]) -> list[Column]:
+    """The columns ``high`` and ``low``: 128 bits that stand for the values, and for which of them are null."""
+    nulls = sum(F.isnull(name).cast("int") * 2**place for place, name in enumerate(columns))
+    return [F.xxhash64(F.lit(f"{half}:{','.join(columns)}"), nulls, *columns).alias(half) for half in ("high", "low")]
 
 
-def _run(
-    stream: DataFrame,
-    write_batch: Callable[[DataFrame, int], None],
-    mode: str,
-    output: TableStore,
-    name: str,
-    settings: StreamSettings,
-) -> None:
-    """Resume the stream of this ``name`` from its checkpoint, and wait until it has caught up or is stopped.
+@dataclass(frozen=True)
+class Sightings:
+    """The fingerprints of all that a stream has taken in, so that a repeat is known however late it comes.
 
-    Each batch is cached while it is written, so that its stateful steps run once however often it is read.
+    They are filed under a ``part`` that equal rows share, such as their month. A batch reads only its own parts.
     """
 
-    def write_cached(batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            write_batch(batch, number)
+    output: TableStore
+    name: str
 
-    seconds = settings.trigger_seconds
-    writer = (
-        stream.writeStream.outputMode(mode)
-        .foreachBatch(write_cached)
-        .option("checkpointLocation", f"{output.root}/_checkpoints/{name}")
-    )
-    writer = writer.trigger(processingTime=f"{seconds} seconds") if seconds else writer.trigger(availableNow=True)
-    # A query copies the session's settings as it starts. What the user has set stays in force.
-    session = stream.sparkSession.conf
-    with _settings_lock:
-        unset = [setting for setting in _STATE_SETTINGS if session.get(setting, None) is None]
-        try:
-            for setting in unset:
-                session.set(setting, _STATE_SETTINGS[setting])
-            query = writer.start()
-        finally:
-            for setting in unset:
-                session.unset(setting)
-    query.awaitTermination()
+    @property
+    def path(self) -> str:
+        return f"{self.output.root}/_seen/{self.name}"
+
+    def unseen(self, rows: DataFrame, number: int) -> DataFrame:
+        """The distinct rows, with part, high and low, that no batch before ``number`` had.
+
+        The history is first searched for twins, for which Spark can broadcast a small batch, so it isn't shuffled.
+        """
+        if number == 0:
+            return rows.distinct()
+        spark, key = rows.sparkSession, ["high", "low"]
+        parts = {f"part={row.part}" for row in collect_at_most(rows.select("part").distinct(), MAX_PARTS, "parts")}
+        folders = [path for path in matching_paths(spark, f"{self.path}/part=*") if path.rpartition("/")[2] in parts]
+        if not folders:
+            return rows.distinct()
+        reader = spark.read.schema("high long, low long, part long, batch long").option("basePath", self.path)
+        twins = reader.parquet(*folders).where(F.col("batch") < number).join(rows.select(key).distinct(), key, "semi")
+        return rows.distinct().join(twins, key, "left_anti")
+
+    def record(self, rows: DataFrame, number: int) -> None:
+        """Note the rows that batch ``number`` saw first."""
+        noted = rows.select("high", "low", "part", F.lit(number).alias("batch")).hint("rebalance", "part")
+        noted.write.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", ["part", "batch"])
 
 
 def append_batch(output: TableStore, tables: Mapping[str, DataFrame], number: int) -> None:
@@ -125,29 +98,53 @@ def append_batch(output: TableStore, tables: Mapping[str, DataFrame], number: in
     together(output.spark, *writes)
 
 
-def upsert_batch(output: TableStore, name: str, key: str, part: Column, changes: DataFrame, number: int) -> None:
-    """Insert or replace rows by ``key``, rewriting only the partitions that they fall in.
-
-    ``part`` derives a row's partition from its key and must have few values. Swapping partitions is not
-    atomic, so their new content is staged first. A replay that finds its batch staged only swaps again.
-    """
-    spark, path = changes.sparkSession, output.path(name, "parquet")
-    merged = changes.withColumn("part", part)
-    if path_exists(spark, path):
-        staged = f"{output.root}/_staged/{name}"
-        touched = [row.part for row in merged.select("part").distinct().collect()]
-        if not (is_committed(spark, staged) and path_exists(spark, f"{staged}/batch={number}")):
-            stored = spark.read.schema(merged.schema).parquet(path).where(F.col("part").isin(touched))
-            content = stored.join(changes, key, "left_anti").unionByName(merged).withColumn("batch", F.lit(number))
-            content.write.option("partitionOverwriteMode", "static").parquet(staged, "overwrite", partitionBy="batch")
-        merged = spark.read.schema(merged.schema).parquet(staged).drop("batch")
-    writer = merged.repartitionByRange("part", key).write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, "overwrite", partitionBy="part")
-
-
-def _read_result(output: TableStore, name: str, schema: StructType) -> DataFrame:
-    """A table that a stream writes, without its partition column. It is empty until a first batch arrives."""
+def read_appended(output: TableStore, name: str, schema: StructType) -> DataFrame:
+    """A table of ``append_batch``, without its partition column. It is empty until a first batch arrives."""
     path = output.path(name, "parquet")
     if not path_exists(output.spark, path):
         return output.spark.createDataFrame([], schema)
     return output.spark.read.schema(schema).parquet(path).select(*schema.names)
+
+
+@dataclass(frozen=True)
+class LiveTotals:
+    """A table with one current row per ``key``. ``combine`` gives the aggregate by which each column takes in news.
+
+    A batch writes only the rows that it changes, and readers take each key's latest. Every ``compact_every`` batches
+    one writes all rows instead, under ``whole=true``. Nothing reads the batches before that again, so they may be expired.
+    """
+
+    output: TableStore
+    name: str
+    key: str
+    combine: Mapping[str, Callable[[str], Column]]
+    compact_every: int = DEFAULTS.streams.compact_every
+
+    def _versions(self, schema: StructType, before: float) -> DataFrame:
+        """The rows, with their ``batch``, of the finished batches from the last whole one on."""
+        spark, path = self.output.spark, self.output.path(self.name, "parquet")
+        markers = matching_paths(spark, f"{path}/batch=*/whole=*/_SUCCESS")
+        found = (re.fullmatch(r"(.*/batch=(\d+)/whole=(\w+))/_SUCCESS", marker).groups() for marker in markers)
+        batches = [(int(number), whole == "true", folder) for folder, number, whole in found if int(number) < before]
+        first = max((number for number, whole, _ in batches if whole), default=0)
+        folders = [folder for number, _, folder in batches if number >= first]
+        numbered = StructType(list(schema)).add("batch", "long")
+        if not folders:
+            return spark.range(0).select(F.inline(F.array(F.lit(None).cast(numbered.toNullable())))).limit(0)
+        return spark.read.schema(numbered).option("basePath", path).parquet(*folders).drop("whole")
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        return versions.groupBy(self.key).agg(*(F.max_by(name, "batch").alias(name) for name in self.combine))
+
+    def read(self, schema: StructType) -> DataFrame:
+        """The current rows. There are none until a first batch arrives."""
+        return self._latest(self._versions(schema, float("inf")))
+
+    def upsert(self, news: DataFrame, number: int) -> None:
+        """Combine one row of news per key with that key's row before batch ``number``."""
+        whole = number % self.compact_every == 0
+        earlier = self._versions(news.schema, number)
+        earlier = self._latest(earlier if whole else earlier.join(news.select(self.key), self.key, "left_semi"))
+        totals = (combine(name).alias(name) for name, combine in self.combine.items())
+        folder = f"{self.output.path(self.name, 'parquet')}/batch={number}/whole={str(whole).lower()}"
+        news.unionByName(earlier).groupBy(self.key).agg(*totals).write.parquet(folder, "overwrite")

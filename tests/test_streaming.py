@@ -21,17 +21,17 @@ from patronmap.small_tables import small_table
 from patronmap.sources.model_store import load_model
 from patronmap.sources.schemas import INVOICE_EXPORTS, INVOICE_LINES, NEW_CUSTOMERS
 from patronmap.sources.store import TableStore
-from patronmap.streaming import jobs, tables
-from patronmap.streaming.tables import read_stream, upsert_batch
+from patronmap.streaming import jobs
+from patronmap.streaming.tables import LiveTotals, Sightings, fingerprint, read_stream
 from tests.samples import ODD_RECORDS, invoice_lines, line
-from tests.support import assert_matches_sql, rows, stored
+from tests.support import assert_matches_sql, physical_plan, rows, stored
 
 
 @pytest.fixture
 def run_in_pieces(odd_dir, store, monkeypatch):
     """Feed a table to a job in four shuffled files, and stop the job once between a write and its commit."""
 
-    def run(table, job, writer):
+    def run(table, job, owner, writer):
         inputs, whole = store.folder("inputs"), pq.read_table(f"{odd_dir}/{table.name}.parquet")
         order = random.Random(1).sample(range(whole.num_rows), whole.num_rows)
         Path(inputs.path(table.name)).mkdir(parents=True)
@@ -41,7 +41,7 @@ def run_in_pieces(odd_dir, store, monkeypatch):
                 pq.write_table(whole.take(order[piece::4]), f"{inputs.path(table.name)}/{piece}.parquet")
             return job(read_stream(inputs, table, max_files=1), store)
 
-        write = getattr(tables, writer)
+        write = getattr(owner, writer)
 
         def write_and_stop(*arguments):
             write(*arguments)
@@ -49,7 +49,7 @@ def run_in_pieces(odd_dir, store, monkeypatch):
 
         deliver_and_run(0)
         with monkeypatch.context() as patch:
-            patch.setattr(tables, writer, write_and_stop)
+            patch.setattr(owner, writer, write_and_stop)
             with pytest.raises(StreamingQueryException, match="stopped for the test"):
                 deliver_and_run(1)
         return deliver_and_run(2, 3)
@@ -58,26 +58,26 @@ def run_in_pieces(odd_dir, store, monkeypatch):
 
 
 def test_clean_lines(run_in_pieces, odd_dir, store):
-    lines = run_in_pieces(INVOICE_EXPORTS, jobs.clean_deliveries, "append_batch")
+    lines = run_in_pieces(INVOICE_EXPORTS, jobs.clean_deliveries, jobs, "append_batch")
     assert_matches_sql(stacked_lines(*lines, "line_type"), streams.DELIVERED_LINES_SQL, odd_dir)
     quarantined = [(bytes(row.raw_line), row.reject_reason) for row in stored(store, "rejected_records").collect()]
     assert sorted(quarantined) == sorted(record for record in ODD_RECORDS.items() if record[1])
 
 
 def test_daily_revenue(run_in_pieces, odd_dir):
-    days = run_in_pieces(INVOICE_LINES, jobs.track_daily_revenue, "upsert_batch")
+    days = run_in_pieces(INVOICE_LINES, jobs.track_daily_revenue, LiveTotals, "upsert")
     assert_matches_sql(days, DAILY_REVENUE_SQL, odd_dir)
 
 
 def test_customer_totals(run_in_pieces, odd_dir):
-    customers = run_in_pieces(INVOICE_LINES, jobs.track_customers, "upsert_batch")
+    customers = run_in_pieces(INVOICE_LINES, jobs.track_customers, LiveTotals, "upsert")
     assert_matches_sql(customers, streams.CURRENT_RFM_SQL, odd_dir)
 
 
 def test_scoring(spark, run_in_pieces, odd_dir, store):
     inputs = TableStore(spark, odd_dir)
     model = load_model(inputs)
-    scored = run_in_pieces(NEW_CUSTOMERS, lambda sent, output: jobs.score_arrivals(sent, model, output), "append_batch")
+    scored = run_in_pieces(NEW_CUSTOMERS, lambda sent, to: jobs.score_arrivals(sent, model, to), jobs, "append_batch")
     assert_matches_sql(scored, streams.SCORED_REQUESTS_SQL, odd_dir)
     assert scored.count() + stored(store, "rejected_customers").count() == inputs.read(NEW_CUSTOMERS).count()
     with pytest.raises(DataError, match="tenure_days"):
@@ -104,32 +104,58 @@ def test_with_a_trigger_interval_a_job_keeps_taking_in_files_until_it_is_stopped
 
 
 def test_copies_of_a_row_collapse_before_they_are_shuffled(spark, store):
-    store.write(INVOICE_LINES.name, invoice_lines(spark, [line()] * 5000 + [line("2")]).coalesce(1))
-    unseen = tables.first_sightings(read_stream(store, INVOICE_LINES), line=INVOICE_LINES.columns)
-    query = unseen.writeStream.format("noop").trigger(availableNow=True).start(checkpointLocation=store.path("state"))
-    query.awaitTermination()
-    (state,) = query.lastProgress.stateOperators
-    assert (state.numRowsUpdated, state.customMetrics["numDroppedDuplicateRows"]) == (2, 0)
+    copies = invoice_lines(spark, [line()] * 5000 + [line("2"), line(None, "2"), line("2", None)])
+    unseen = Sightings(store, "lines").unseen(copies.select(*fingerprint(copies.columns), F.lit(1).alias("part")), 0)
+    assert unseen.count() == 4
+    assert "HashAggregate" in physical_plan(unseen).partition("Exchange")[2]
+
+
+def test_a_batch_reads_only_the_sightings_of_its_own_parts(spark, store):
+    sightings, ddl = Sightings(store, "lines"), "high long, low long, part int"
+    sightings.record(small_table(spark, [(1, 1, 202401), (2, 2, 202402)], ddl), 0)
+    unseen = sightings.unseen(small_table(spark, [(2, 2, 202402), (2, 3, 202402), (4, 4, 202403)], ddl), 1)
+    assert rows(unseen) == [(2, 3, 202402), (4, 4, 202403)]
+    assert {Path(path).parents[1].name for path in unseen.inputFiles()} == {"part=202402"}
+
+
+def test_a_small_batch_writes_only_its_own_customers_and_no_text_is_kept(spark, store):
+    inputs, output = store.folder("inputs"), store.folder("output")
+
+    def files_after(lines):
+        inputs.append(INVOICE_LINES.name, invoice_lines(spark, lines))
+        assert jobs.track_customers(read_stream(inputs, INVOICE_LINES), output).count() == 500
+        return {path: path.read_bytes() for path in Path(output.root).rglob("part-*.parquet")}
+
+    before = files_after([line(str(no), customer=no) for no in range(500)])
+    after = files_after([line("7", customer=7), line("late", customer=8)])
+    assert before.items() <= after.items()
+    added = [pq.read_table(path) for path in after.keys() - before.keys() if "customer_totals.parquet" in path.parts]
+    assert [key for table in added for key in table["customer_id"].to_pylist()] == [8]
+    assert not any("string" in map(str, pq.read_schema(path).types) for path in after)
+    assert not list(Path(output.root).rglob("state"))
 
 
 class TestUpsert:
     @pytest.fixture
     def upsert(self, spark, store):
-        def write(number, *changes):
-            batch = small_table(spark, changes, "key int, total int")
-            upsert_batch(store, "totals", "key", F.col("key") % 2, batch, number)
+        totals = LiveTotals(store, "totals", "key", {"total": F.sum}, compact_every=3)
+
+        def write(number, *news):
+            batch = small_table(spark, news, "key int, total long")
+            totals.upsert(batch, number)
+            return rows(totals.read(batch.schema))
 
         write(0, (1, 10), (2, 20), (3, 30))
         return write
 
-    def test_only_partitions_with_changes_are_rewritten(self, upsert, store):
-        untouched = set(Path(store.path("totals"), "part=0").iterdir())
-        upsert(1, (3, 31), (5, 50))
-        assert rows(stored(store, "totals").drop("part")) == [(1, 10), (2, 20), (3, 31), (5, 50)]
-        assert set(Path(store.path("totals"), "part=0").iterdir()) == untouched
-
-    def test_a_replay_restores_a_partition_lost_in_the_middle_of_its_swap(self, upsert, store):
-        upsert(1, (3, 31))
-        shutil.rmtree(Path(store.path("totals"), "part=1"))
-        upsert(1, (3, 31))
-        assert rows(stored(store, "totals").drop("part")) == [(1, 10), (2, 20), (3, 31)]
+    def test_changes_add_up_and_a_whole_copy_makes_earlier_batches_needless(self, upsert, store):
+        assert upsert(1, (3, 1), (5, 50)) == [(1, 10), (2, 20), (3, 31), (5, 50)]
+        assert upsert(3, (3, 1)) == [(1, 10), (2, 20), (3, 32), (5, 50)]
+        for number in (0, 1):
+            shutil.rmtree(Path(store.path("totals"), f"batch={number}"))
+        assert upsert(4, (1, 1)) == [(1, 11), (2, 20), (3, 32), (5, 50)]
+
+    def test_a_replay_repairs_a_half_written_batch_and_counts_nothing_twice(self, upsert, store):
+        upsert(1, (3, 1))
+        Path(store.path("totals"), "batch=1/whole=false/_SUCCESS").unlink()
+        assert upsert(1, (3, 1)) == upsert(1, (3, 1)) == [(1, 10), (2, 20), (3, 31)]
