@@ -118,9 +118,13 @@ def sales_and_cancellations(
 def clean_lines(raw: DataFrame, rules: CleaningRules = DEFAULTS.cleaning) -> tuple[DataFrame, DataFrame]:
     """The distinct sale lines and the distinct cancellation lines of raw invoice lines.
 
-    Gaps are filled before repeats are removed, so twins that differ only in a gap count as one line.
+    Gaps are filled before repeats are removed, so twins that differ only in a gap count as one line. Sales are told from
+    the rest before that, on the columns as stored, so that those filters reach the scan.
     """
-    return sales_and_cancellations(drop_duplicate_lines(product_lines(raw, rules)), rules)
+    require_columns(raw, LINE_COLUMNS, "invoice lines")
+    others, cancelled = split_cancellations(raw, rules)
+    sales, cancelled = (drop_duplicate_lines(product_lines(own, rules)) for own in (positive_sales(others), cancelled))
+    return derive_line_columns(sales), with_amount(cancelled)
 
 
 def cleaning_funnel(raw: DataFrame, rules: CleaningRules = DEFAULTS.cleaning) -> DataFrame:

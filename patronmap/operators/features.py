@@ -7,14 +7,16 @@ task has to hold all the lines of a busy customer.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronmap.config import DEFAULTS
 from patronmap.functions.numeric import seconds_between, settled_money, signed_log1p, sum_or_zero, whole_days_between
 from patronmap.operators.quantiles import exact_quantile
-from patronmap.session import materialize
+from patronmap.session import materialize, together
 from patronmap.sources.schemas import FEATURES, KEY
 
 # What a customer's own lines decide. All other features follow from these and two table-wide figures.
@@ -94,30 +96,56 @@ def line_averages(sales: DataFrame) -> DataFrame:
     )
 
 
-def purchase_behaviour(sales: DataFrame) -> DataFrame:
+class SaleTotals(NamedTuple):
+    """The two small aggregates of the sale lines from which features and summaries follow, each from one scan.
+
+    ``orders`` has a row per customer, invoice and country. ``variety`` has a row per customer with their
+    unique_products, and a row without a customer for every product.
+    """
+
+    orders: DataFrame
+    variety: DataFrame
+
+    @classmethod
+    def of(cls, sales: DataFrame) -> SaleTotals:
+        orders = sales.groupBy(KEY, "invoice_no", "country").agg(
+            F.count("*").alias("lines"),
+            F.sum("amount").alias("gross_monetary"),
+            F.sum("quantity").alias("total_quantity"),
+            F.min("invoice_date").alias("first_purchase"),
+            F.max("invoice_date").alias("last_purchase"),
+        )
+        pairs = sales.where(F.isnotnull("stock_code")).select(KEY, "stock_code").distinct()
+        variety = pairs.groupingSets([[KEY], ["stock_code"]], KEY, "stock_code").agg(F.count("*").alias("unique_products"))
+        return cls(orders, variety.drop("stock_code"))
+
+    def materialized(self) -> SaleTotals:
+        """Both aggregates computed once, for several readers."""
+        return SaleTotals(*together(self.orders.sparkSession, *(partial(materialize, table) for table in self)))
+
+
+def purchase_behaviour(sales: SaleTotals) -> DataFrame:
     """Per customer: orders, products, spend, units, first and last purchase, and the usual country.
 
     The usual country is the one on most lines; of several, the first by code point.
     """
-    variety = sales.groupBy(KEY).agg(
-        F.count_distinct("invoice_no").alias("frequency"), F.count_distinct("stock_code").alias("unique_products")
-    )
-    per_country = sales.groupBy(KEY, "country").agg(
-        F.count("*").alias("lines"),
-        F.sum("amount").alias("amount"),
-        F.sum("quantity").alias("quantity"),
-        F.min("invoice_date").alias("earliest"),
-        F.max("invoice_date").alias("latest"),
-    )
+    combined = [
+        *(F.sum(name).alias(name) for name in ("frequency", "gross_monetary", "total_quantity")),
+        F.min("first_purchase").alias("first_purchase"),
+        F.max("last_purchase").alias("last_purchase"),
+    ]
+    # An invoice to several countries counts with the first of them.
+    counts = F.isnotnull("invoice_no") & (F.rank().over(Window.partitionBy(KEY, "invoice_no").orderBy("country")) == 1)
     commonest_first = F.when(F.isnotnull("country"), F.struct(-F.col("lines"), "country"))
-    volume = per_country.groupBy(KEY).agg(
-        F.sum("amount").alias("gross_monetary"),
-        F.sum("quantity").alias("total_quantity"),
-        F.min("earliest").alias("first_purchase"),
-        F.max("latest").alias("last_purchase"),
-        F.min(commonest_first)["country"].alias("country"),
+    return (
+        sales.orders.withColumn("frequency", counts.cast("int"))
+        .groupBy(KEY, "country")
+        .agg(*combined, F.sum("lines").alias("lines"))
+        .groupBy(KEY)
+        .agg(*combined, F.min(commonest_first)["country"].alias("country"))
+        .join(sales.variety, KEY, "left")
+        .fillna({"unique_products": 0})
     )
-    return volume.join(variety, KEY)
 
 
 def return_totals(cancellations: DataFrame) -> DataFrame:
@@ -128,9 +156,10 @@ def return_totals(cancellations: DataFrame) -> DataFrame:
     )
 
 
-def customer_totals(sales: DataFrame, cancellations: DataFrame) -> DataFrame:
+def customer_totals(sales: DataFrame | SaleTotals, cancellations: DataFrame) -> DataFrame:
     """TOTAL_COLUMNS of every customer with a sale. Customers who only cancelled are absent."""
-    totals = purchase_behaviour(sales).join(return_totals(cancellations), KEY, "left")
+    purchases = purchase_behaviour(sales if isinstance(sales, SaleTotals) else SaleTotals.of(sales))
+    totals = purchases.join(return_totals(cancellations), KEY, "left")
     return totals.fillna(0, ["return_invoices", "return_value_abs"]).select(*TOTAL_COLUMNS)
 
 
@@ -199,7 +228,7 @@ def features_from_totals(
 
 
 def customer_features(
-    sales: DataFrame,
+    sales: DataFrame | SaleTotals,
     cancellations: DataFrame,
     winsor_quantile: float = DEFAULTS.features.winsor_quantile,
     price_cap: float | None = None,

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from patronmap.config import DEFAULTS
 from patronmap.functions.numeric import sum_or_zero
+from patronmap.operators.features import SaleTotals
 from patronmap.operators.quantiles import summarise_groups
 from patronmap.operators.reshape import features_long
 from patronmap.sources.schemas import KEY
@@ -19,7 +20,7 @@ SKETCH_PRECISION = 14
 
 
 def quality_summary(
-    sales: DataFrame,
+    sales: SaleTotals,
     cancellations: DataFrame,
     features: DataFrame,
     winsor_quantile: float = DEFAULTS.features.winsor_quantile,
@@ -35,28 +36,31 @@ def quality_summary(
         F.count_if(F.col("net_monetary") <= 0).alias("nonpositive_net_customers"),
         F.count_if(F.col("frequency") == 1).alias("one_time_buyers"),
     )
-    line_figures = sales.agg(
-        F.min("invoice_date").alias("first_sale"),
-        F.max("invoice_date").alias("last_sale"),
-        F.count("*").alias("sale_line_count"),
+    line_figures = sales.orders.agg(
+        F.min("first_purchase").alias("first_sale"),
+        F.max("last_purchase").alias("last_sale"),
+        sum_or_zero("lines").alias("sale_line_count"),
     )
     distinct_counts = F.struct(
         F.count_distinct("invoice_no").alias("invoices"),
-        F.count_distinct("stock_code").alias("products"),
         F.count_distinct(KEY).alias("customers"),
         F.count_distinct("country").alias("countries"),
     )
     return line_figures.withColumns(
         {
             "cancellation_line_count": cancellations.select(F.count("*")).scalar(),
-            "distinct_counts": sales.select(distinct_counts).scalar(),
+            "distinct_counts": sales.orders.select(distinct_counts).scalar(),
+            "products": sales.variety.select(F.count_if(F.isnull(KEY))).scalar(),
             "prices": prices.select("quantiles").scalar(),
             "customer_figures": features.select(customer_figures).scalar(),
         }
     ).select(
         *line_figures.columns,
         "cancellation_line_count",
-        "distinct_counts.*",
+        "distinct_counts.invoices",
+        "products",
+        "distinct_counts.customers",
+        "distinct_counts.countries",
         *(F.get("prices", place).alias(name) for place, name in enumerate(("price_median", "price_p90", "winsor_cap"))),
         "customer_figures.*",
     )

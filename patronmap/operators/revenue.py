@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -66,6 +68,7 @@ def revenue_trend(daily: DataFrame, span: float = DEFAULTS.reports.trend_span) -
     nearness = F.row_number().over(fit.orderBy(F.abs("offset")))
     weighted = (
         numbered.withColumn("fit_no", F.explode(fits_in_reach))
+        .repartition("fit_no")
         .withColumn("offset", F.datediff("sale_date", own("sale_date").over(fit)))
         .withColumn("rise", F.col("revenue") - own("revenue").over(fit))
         .withColumn("nearness", nearness)
@@ -103,11 +106,21 @@ def spike_dates(trend: DataFrame, n: int = 6) -> list[date]:
     return [row.sale_date for row in anomaly_days(trend, n).select("sale_date").collect()]
 
 
+def _is_on(days: Sequence[date]) -> Column:
+    """Ranges of the stored timestamp, which reach the scan where a test of its date would not."""
+
+    def midnight(day: date) -> Column:
+        return F.lit(day.isoformat()).cast("timestamp_ntz")
+
+    moment = F.col("invoice_date")
+    return reduce(or_, ((moment >= midnight(day)) & (moment < midnight(day + timedelta(1))) for day in days), F.lit(False))
+
+
 def anomaly_invoices(sales: DataFrame, days: Sequence[date], n: int = 10) -> DataFrame:
     """The ``n`` largest invoices on the given days, numbered in invoice_rank."""
     invoice = ["sale_date", "invoice_no", KEY, "country"]
     invoices = (
-        sales.where(F.col("sale_date").isin(list(days)))
+        sales.where(_is_on(days))
         .groupBy(*invoice)
         .agg(F.sum("amount").alias("invoice_revenue"), F.count("*").alias("line_items"))
     )
@@ -119,7 +132,7 @@ def anomaly_products(sales: DataFrame, days: Sequence[date], n: int = 8) -> Data
     """The ``n`` products with most revenue on the given days together, numbered in product_rank."""
     product = ["stock_code", "description"]
     products = (
-        sales.where(F.col("sale_date").isin(list(days)))
+        sales.where(_is_on(days))
         .groupBy(*product)
         .agg(
             shortened(F.col("description")).alias("short_description"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronmap.session import shuffle_partitions
-from patronmap.sources.schemas import KEY
+from patronmap.sources.schemas import KEY, LINE_COLUMNS
 
 SLICES_PER_PARTITION = 32
 MAX_SLICES = 100_000
@@ -34,7 +34,7 @@ def join_by_customer(lines: DataFrame, customers: DataFrame, busy: DataFrame) ->
     def with_slices(table: DataFrame) -> DataFrame:
         return table.join(F.broadcast(busy), KEY, "left").fillna({"slices": 1})
 
-    own_slice = F.pmod(F.hash("invoice_no", "stock_code", "invoice_date", "quantity"), F.col("slices"))
+    own_slice = F.pmod(F.hash(*LINE_COLUMNS), F.col("slices"))
     every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
     return (
         with_slices(lines)

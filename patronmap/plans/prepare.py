@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from patronmap.config import DEFAULTS, CleaningRules, Settings
 from patronmap.operators.cleaning import clean_lines
-from patronmap.operators.features import customer_features
+from patronmap.operators.features import SaleTotals, customer_features
 from patronmap.operators.quality import quality_summary
 from patronmap.operators.validation import enforce, guard_cancellations, guard_sales, validate_customer_features
 from patronmap.session import together
@@ -63,15 +63,16 @@ def write_features(features: DataFrame, output: TableStore) -> DataFrame:
 def prepare_customer_features(inputs: TableStore, output: TableStore, settings: Settings = DEFAULTS) -> PreparedTables:
     """Run the data stage. A rerun replaces all four tables.
 
-    The features are built from the lines as stored, so repeats are removed once, and each aggregate reads
-    only the columns it needs.
+    The features are built from the lines as stored, so repeats are removed once. The stored sales are scanned twice,
+    for the two aggregates that features and summary share.
     """
     quantile = settings.features.winsor_quantile
     sales, cancellations = write_clean_lines(inputs.read(INVOICE_LINES), output, settings.cleaning)
-    features = customer_features(sales, cancellations, quantile)
+    totals = SaleTotals.of(sales).materialized()
+    features = customer_features(totals, cancellations, quantile)
     stored = together(
         output.spark,
         lambda: write_features(features, output),
-        lambda: output.write(QUALITY_SUMMARY, quality_summary(sales, cancellations, features, quantile)),
+        lambda: output.write(QUALITY_SUMMARY, quality_summary(totals, cancellations, features, quantile)),
     )
     return PreparedTables(sales, cancellations, *stored)

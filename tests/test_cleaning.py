@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from patronmap.config import CleaningRules
 from patronmap.errors import DataError
 from patronmap.operators.cleaning import clean_lines, cleaning_funnel
-from patronmap.operators.features import customer_features, line_averages, rfm, winsorize
+from patronmap.operators.features import SaleTotals, customer_features, line_averages, rfm, winsorize
 from patronmap.operators.quality import approximate_kpis, quality_summary, revenue_kpis
 from patronmap.queries.lines import SALE_LINES_SQL
 from patronmap.queries.revenue import approx_distinct_counts
@@ -118,7 +118,7 @@ def test_winsorizing_keeps_nulls(spark):
 
 def test_summaries_of_no_lines(spark):
     lines = clean_lines(invoice_lines(spark, [line(customer=None)]))
-    summary = quality_summary(*lines, customer_features(*lines))
+    summary = quality_summary(SaleTotals.of(lines[0]), lines[1], customer_features(*lines))
     assert list(summary.first()) == [0 if kind == "bigint" else None for _, kind in summary.dtypes]
     figures = dict(revenue_kpis(*lines).collect())
     assert figures.pop("return_value_rate") is None

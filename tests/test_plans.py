@@ -22,9 +22,42 @@ def test_cleaning_filters_at_the_scan_and_shuffles_once(at_scale, tiny_dir):
     pushed = re.search(r"PushedFilters: \[(.*?)\]", plan)[1]
     assert "IsNotNull(customer_id)" in pushed
     assert "GreaterThan(quantity,0)" in pushed
+    assert "GreaterThan(unit_price,0.0)" in pushed
     assert shuffles(plan) == ["hashpartitioning"]
 
 
+@pytest.mark.parametrize("query", [revenue.anomaly_invoices, revenue.anomaly_products])
+def test_the_spike_days_are_picked_at_the_scan(at_scale, tiny_dir, query):
+    pushed = re.search(r"PushedFilters: \[(.*?)\]", physical_plan(query(at_scale, tiny_dir)))[1]
+    assert pushed.count("GreaterThanOrEqual(invoice_date") == pushed.count("LessThan(invoice_date") == 6
+
+
+@pytest.mark.parametrize(
+    ("query", "table", "scans"),
+    [(customers.prepare_customer_features, "sale_lines", 2), (customers.quality_summary, "invoice_lines", 4)],
+)
+def test_features_and_summary_share_two_scans_of_the_sales(at_scale, small_dir, query, table, scans, monkeypatch):
+    """From raw lines, two more scans pick out the cancellations."""
+    frames, plans, kept_rows = type(at_scale.range(0)), [], []
+    checkpoint, write = frames.checkpoint, TableStore.write
+
+    def noting_checkpoint(rows):
+        plans.append(physical_plan(rows))
+        kept = checkpoint(rows)
+        kept_rows.append(kept.count())
+        return kept
+
+    def noting_write(store, name, rows):
+        plans.append(physical_plan(rows))
+        return write(store, name, rows)
+
+    monkeypatch.setattr(frames, "checkpoint", noting_checkpoint)
+    monkeypatch.setattr(TableStore, "write", noting_write)
+    query(at_scale, small_dir)
+    assert len(re.findall(rf"FileScan .*/{table}\.parquet", "\n".join(plans))) == scans
+    assert max(kept_rows) < lines.read_sales(at_scale, small_dir).count() / 4
+
+
 def test_parsing_and_scoring_need_no_shuffle_and_no_python(at_scale, tiny_dir):
     inputs = TableStore(at_scale, tiny_dir)
     parsing = physical_plan(accepted_lines(parse_records(inputs.read(INVOICE_EXPORTS))))
