@@ -2,32 +2,59 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronmap.config import DEFAULTS, Settings
+from patronmap.errors import DataError
 from patronmap.operators.cleaning import clean_lines
 from patronmap.operators.features import TOTAL_COLUMNS, customer_totals, features_from_totals
 from patronmap.operators.skew import busy_customers, join_by_customer
 from patronmap.plans.prepare import load_clean_lines, write_features
 from patronmap.session import materialize, together
-from patronmap.sources.exports import accepted_lines, delivery_log, parse_records, rejected_records
-from patronmap.sources.schemas import CANCELLATION_LINES, FEATURES, INVOICE_LINES, KEY, LINE_COLUMNS, SALE_LINES
+from patronmap.sources.exports import accepted_lines, delivery_log, is_known_header, parse_records, rejected_records
+from patronmap.sources.files import path_exists
+from patronmap.sources.schemas import (
+    CANCELLATION_LINES,
+    FEATURES,
+    INVOICE_EXPORTS,
+    INVOICE_LINES,
+    KEY,
+    LINE_COLUMNS,
+    SALE_LINES,
+)
 from patronmap.sources.store import TableStore
 
 LAST_DELIVERY = "last_delivery"
 REJECTED_RECORDS = "rejected_records"
 DELIVERY_LOG = "delivery_log"
+PENDING_CUSTOMERS = "pending_customers"
 
+_log = logging.getLogger(__name__)
 
-def ingest_deliveries(exports: DataFrame, output: TableStore) -> DataFrame:
+
+def check_headers(exports: DataFrame, strict: bool) -> None:
+    """Warn of files whose header is not the known one, or stop if ``strict``. Fields are read by their position."""
+    unknown = exports.where(F.col("line_no") == 1).where(~is_known_header(F.col("raw_line")))
+    files, example = unknown.agg(F.count("*"), F.min("file_name")).first()
+    message = f"{files:,} delivered file(s), such as {example}, have an unknown header, so columns may be mixed up"
+    if files and strict:
+        raise DataError(message)
+    if files:
+        _log.warning(message)
+
+
+def ingest_deliveries(exports: DataFrame, output: TableStore, strict: bool = False) -> DataFrame:
     """Store the accepted records as typed raw lines, quarantine the others, and account for every file.
 
-    A rerun replaces all three tables. The output folder can serve as the input of the data stage.
+    A rerun replaces all three tables. The output folder can serve as the input of the data stage. If ``strict``, an
+    unknown header stops the job before anything is written.
     """
     records = parse_records(exports)
+    check_headers(exports, strict)
 
     def quarantine() -> None:
         # Only Parquet keeps a rejected record byte for byte.
@@ -53,30 +80,46 @@ def unseen_lines(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     return delivered.alias("new").join(twins.alias("twin"), same_line("new", "twin"), "left_anti")
 
 
-def merge_deliveries(exports: DataFrame, store: TableStore, settings: Settings = DEFAULTS) -> DataFrame:
+def _keep_rejected(store: TableStore) -> None:
+    """Add the last delivery's rejected records to those of all merges. A record that is sent again adds nothing."""
+    rejected = store.spark.read.parquet(store.folder(LAST_DELIVERY).path(REJECTED_RECORDS))
+    if path_exists(store.spark, store.path(REJECTED_RECORDS)):
+        known = store.spark.read.schema(rejected.schema).parquet(store.path(REJECTED_RECORDS))
+        rejected = rejected.join(known, INVOICE_EXPORTS.columns, "left_anti")
+    store.append(REJECTED_RECORDS, rejected)
+
+
+def merge_deliveries(
+    exports: DataFrame, store: TableStore, settings: Settings = DEFAULTS, strict: bool = False
+) -> DataFrame:
     """Merge deliveries into the tables of the data stage, with the same features as a full rebuild.
 
     Only the customers in the delivery are aggregated again. Everyone else keeps their stored totals, and
-    gets the new recency and price cap from those. Every step can be repeated: lines are added only if absent,
-    and the customers to refresh are read from the delivery, not from what this attempt happened to add. So
-    after a stop, run the same merge again.
+    gets the new recency and price cap from those. Lines and rejected records are added only if absent. Customers are
+    noted as pending before any of their lines is added, and stay so until their features are stored. So after a stop,
+    the next merge, of this delivery or any other, brings the features in line with the stored lines.
     """
     stored_sales, stored_cancellations = load_clean_lines(store, settings.cleaning)
-    delivered = ingest_deliveries(exports, store.folder(LAST_DELIVERY))
+    delivered = ingest_deliveries(exports, store.folder(LAST_DELIVERY), strict)
     new_sales, new_cancellations = clean_lines(delivered, settings.cleaning)
+    records, buyers = replace(store, format="parquet"), delivered.select(KEY).distinct()
+    records.append(PENDING_CUSTOMERS, buyers)
     together(
         store.spark,
         lambda: store.append(SALE_LINES.name, unseen_lines(new_sales, stored_sales)),
         lambda: store.append(CANCELLATION_LINES.name, unseen_lines(new_cancellations, stored_cancellations)),
+        lambda: _keep_rejected(records),
     )
 
     sales, cancellations = load_clean_lines(store, settings.cleaning)
     if store.is_complete(FEATURES.name):
-        touched = materialize(delivered.select(KEY).distinct())
+        touched = materialize(store.spark.read.schema(buyers.schema).parquet(records.path(PENDING_CUSTOMERS)).distinct())
         theirs = (join_by_customer(lines, touched, busy_customers(lines)) for lines in (sales, cancellations))
         refreshed = customer_totals(*theirs)
         totals = store.read(FEATURES).join(touched, KEY, "left_anti").select(*TOTAL_COLUMNS).union(refreshed)
     else:
         # An earlier attempt stopped while replacing the features, and only the lines can be trusted.
         totals = customer_totals(sales, cancellations)
-    return write_features(features_from_totals(totals, settings.features.winsor_quantile), store)
+    features = write_features(features_from_totals(totals, settings.features.winsor_quantile), store)
+    records.write(PENDING_CUSTOMERS, buyers.limit(0))
+    return features

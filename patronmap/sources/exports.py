@@ -132,10 +132,15 @@ def rejected_records(records: DataFrame) -> DataFrame:
     return records.where(F.isnotnull("reject_reason")).select(*INVOICE_EXPORTS.columns, "reject_reason")
 
 
+def is_known_header(raw_line: Column) -> Column:
+    """Whether a line names the eight columns in their order, quoted or not."""
+    return F.replace(drop_invalid_utf8(raw_line), F.lit('"')).rlike(HEADER)
+
+
 def delivery_log(exports: DataFrame, rejected: DataFrame) -> DataFrame:
     """Per file: whether its header is a known one, and its header, accepted and rejected records."""
     is_header = F.col("line_no") == 1
-    known = F.replace(drop_invalid_utf8(F.col("raw_line")), F.lit('"')).rlike(HEADER)
+    known = is_known_header(F.col("raw_line"))
     files = exports.groupBy("file_name").agg(
         F.bool_or(is_header & known).alias("header_known"),
         F.count_if(is_header).alias("headers"),
