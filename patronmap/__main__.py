@@ -15,12 +15,13 @@ from patronmap.errors import JobError
 from patronmap.plans.deliveries import LAST_DELIVERY, ingest_deliveries, merge_deliveries
 from patronmap.plans.end_to_end import fail_on, run_all, write_checks, write_reports
 from patronmap.plans.fit import fit_segmentation
+from patronmap.plans.model_cards import write_model_cards
 from patronmap.plans.prepare import prepare_customer_features
-from patronmap.plans.score import score_from_invoices, score_new_customers
+from patronmap.plans.score import score_from_invoices, score_new_customers, segment_history
 from patronmap.session import session_builder
 from patronmap.sources.exports import read_delivery_files
-from patronmap.sources.model_store import load_model
-from patronmap.sources.schemas import INVOICE_EXPORTS, INVOICE_LINES, NEW_CUSTOMERS, Table
+from patronmap.sources.model_store import load_model, load_models
+from patronmap.sources.schemas import FEATURES, INVOICE_EXPORTS, INVOICE_LINES, NEW_CUSTOMERS, Table
 from patronmap.sources.store import open_stores
 from patronmap.streaming import jobs as streams
 from patronmap.streaming.tables import read_stream
@@ -33,6 +34,8 @@ JOBS = {
     "check": "check the stored tables and the saved model against one another",
     "score": "score the table new_customers with a saved model",
     "score-invoices": "score the customers in the invoice lines with a saved model",
+    "history": "score the customers in the invoice lines as they stood at each month's end",
+    "cards": "measure every saved model on the stored features and write its card",
     "ingest": "read CSV deliveries into a typed table, setting bad records aside",
     "merge": "merge CSV deliveries into the stored lines and features",
     "stream-lines": "clean the deliveries that have arrived since the last run",
@@ -54,6 +57,7 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     parser.add_argument("--output-dir", help="the folder of everything written; overrides the file")
     parser.add_argument("--deliveries", help="a folder of CSV files, instead of the table invoice_exports")
     parser.add_argument("--model-version", help="the saved model to score with; by default the newest")
+    parser.add_argument("--strict", action="store_true", help="stop on an unknown header or a row that can't be scored")
     return parser.parse_args(argv)
 
 
@@ -90,13 +94,17 @@ def run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
         case "check":
             fail_on([], write_checks(output, settings))
         case "score":
-            score_new_customers(inputs.read(NEW_CUSTOMERS), load_model(output, version), output)
+            score_new_customers(inputs.read(NEW_CUSTOMERS), load_model(output, version), output, arguments.strict)
         case "score-invoices":
             score_from_invoices(inputs.read(INVOICE_LINES), load_model(output, version), output, settings.cleaning)
+        case "history":
+            segment_history(inputs.read(INVOICE_LINES), load_model(output, version), output, settings.cleaning)
+        case "cards":
+            write_model_cards(load_models(output), output.read(FEATURES), output).show(vertical=True, truncate=False)
         case "ingest":
-            ingest_deliveries(exports(), output.folder(LAST_DELIVERY))
+            ingest_deliveries(exports(), output.folder(LAST_DELIVERY), arguments.strict)
         case "merge":
-            merge_deliveries(exports(), output, settings)
+            merge_deliveries(exports(), output, settings, arguments.strict)
         case "stream-lines":
             streams.clean_deliveries(arrivals(INVOICE_EXPORTS), live, settings)
         case "stream-revenue":

@@ -7,6 +7,8 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from patronmap.functions.numeric import settled_money
+
 
 def thousands(value: Column) -> Column:
     """A whole number with thousands commas: '5,190'."""
@@ -27,6 +29,21 @@ def percent(share: Column) -> Column:
     return F.concat(F.format_number(F.bround(F.round(share * 100, 11), 1), 1), F.lit("%"))
 
 
+def fixed(value: Column, decimals: int) -> Column:
+    """A number with thousands commas and so many decimals: '5,190.00'. Noise beyond six decimals is removed first."""
+    return F.format_number(F.bround(settled_money(value), decimals), decimals)
+
+
+def decimal_pounds(value: Column, decimals: int) -> Column:
+    """Pounds with so many decimals and the sign in front: '£1,743.50', '-£12'."""
+    return F.replace(F.concat(F.lit("£"), fixed(value, decimals)), F.lit("£-"), F.lit("-£"))
+
+
+def plain_percent(share: Column) -> Column:
+    """A fraction as a percentage with one decimal and without thousands commas: '1250.0%'."""
+    return F.concat(F.replace(fixed(share * 100, 1), F.lit(",")), F.lit("%"))
+
+
 def day_count(days: Column) -> Column:
     """Days with the fraction dropped: '15 d'."""
     return F.concat(days.cast("bigint").cast("string"), F.lit(" d"))

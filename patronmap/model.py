@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
+from typing import NamedTuple
 
 from patronmap.errors import DataError
 
@@ -34,6 +35,16 @@ class PcaModel:
         return [f"pc{component}" for component in range(1, self.n_components + 1)]
 
 
+class Provenance(NamedTuple):
+    """How a model treats its input, and what a user should know before acting on it."""
+
+    log_transform: bool
+    pca_center: bool
+    pca_scale: bool
+    winsor_rule: str
+    notes: tuple[str, ...]
+
+
 @dataclass(frozen=True)
 class SegmentationModel:
     """Everything needed to give a customer a segment without the training data.
@@ -54,9 +65,25 @@ class SegmentationModel:
     snapshot: datetime | None = None
     cluster_source: str | None = None
     diagnostics: Mapping[str, Vector] = field(default_factory=dict)
+    winsor_quantile: float | None = None
 
     def __post_init__(self) -> None:
         if not self.centers or len(self.centers) != len(self.labels):
             raise DataError(f"Model {self.version} needs at least one centre, and a label for each")
         if any(len(center) != self.pca.n_components for center in self.centers):
             raise DataError(f"The centres of model {self.version} don't match its number of components")
+
+    @property
+    def provenance(self) -> Provenance:
+        """It follows from the parameters, so it can never disagree with them."""
+        origin = "" if self.winsor_quantile is None else f", the {self.winsor_quantile:g} quantile in training"
+        winsor_rule = f"avg_unit_price is capped at {self.winsor_cap:g}{origin}."
+        spend = "is net of returns, and can be negative" if self.monetary_source == "net" else "ignores returns"
+        notes = (
+            f"Fitted on {self.training_rows:,} customers. Spend {spend}.",
+            winsor_rule,
+            "Features must be built as in training, over a period of similar length.",
+            "Segments describe behaviour, not its causes, and customers near a boundary may change sides.",
+        )
+        logged = any(name.startswith("log_") for name in self.pca.feature_cols)
+        return Provenance(logged, any(self.pca.center), any(unit != 1 for unit in self.pca.scale), winsor_rule, notes)

@@ -11,6 +11,7 @@ from patronmap.config import DEFAULTS, LOGGED_MODEL_FEATURES, MODEL_FEATURES
 from patronmap.functions.formatting import day_count, format_report, percent, pounds, thousands
 from patronmap.functions.numeric import share_of_money, whole_cents
 from patronmap.operators.distributions import QUARTILE_NAMES, QUARTILES
+from patronmap.functions.text import look_up
 from patronmap.operators.labelling import attach_personas, letter_by_falling
 from patronmap.operators.quantiles import summarise_groups
 from patronmap.operators.reshape import features_long
@@ -88,6 +89,21 @@ def segment_order(labelled: DataFrame, measure: str = "log_net_monetary") -> Dat
     return medians.select("stored_segment", letter_by_falling("median", "stored_segment").alias("segment"))
 
 
+def executive_summary(headline: DataFrame, names: Mapping[str, str], personas: Mapping[str, str]) -> DataFrame:
+    """The key figures of a headline table of stored segments, under their new ``names`` and with their personas."""
+    renamed = headline.withColumns({"stored_segment": F.col("segment"), "segment": look_up(F.col("segment"), names)})
+    return attach_personas(renamed, personas).select(
+        "stored_segment",
+        "segment",
+        "persona",
+        "customers",
+        "pct_customers",
+        "revenue_net",
+        "pct_revenue",
+        "median_recency_d",
+    )
+
+
 def persona_summary(headline: DataFrame, personas: Mapping[str, str]) -> DataFrame:
     """A headline table as it is shown to readers: with personas, and with counts, shares and money as text."""
     shown = attach_personas(headline, personas).select(

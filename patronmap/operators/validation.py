@@ -106,6 +106,13 @@ def validate_scoring_input(customers: DataFrame, feature_cols: Sequence[str]) ->
     return count_violations(customers, rules)
 
 
+def validate_monthly_features(monthly: DataFrame, feature_cols: Sequence[str]) -> DataFrame:
+    """No id twice in a snapshot_month, and a usable value of each feature that a model needs."""
+    require_columns(monthly, ("snapshot_month", KEY, *feature_cols), "the monthly features")
+    repeated = Rule("repeated_key", KEY, F.count("*") - F.count_distinct("snapshot_month", KEY))
+    return count_violations(monthly, [repeated, *_finite_rules(feature_cols)])
+
+
 def validate_pc_scores(scores: DataFrame, components: int = DEFAULTS.pca.min_components) -> DataFrame:
     """At least ``components`` components, a unique id, and a finite number in every other column."""
     require_columns(scores, (KEY, *(f"pc{no}" for no in range(1, components + 1))), "the score table")
@@ -113,6 +120,27 @@ def validate_pc_scores(scores: DataFrame, components: int = DEFAULTS.pca.min_com
     return count_violations(scores, [*_key_rules(scores), *_finite_rules(numbers)])
 
 
+def validate_scores_of(features: DataFrame, scores: DataFrame, components: int) -> DataFrame:
+    """Exactly one row of finite scores for each customer with features, and none for others, in one aggregation."""
+    numbers = [f"pc{no}" for no in range(1, components + 1)]
+    require_columns(scores, (KEY, *numbers), "the score table")
+    scored = F.col("scored")
+    both = scores.withColumn("scored", F.lit(True)).unionByName(features.select(KEY), allowMissingColumns=True)
+    per_id = both.groupBy(KEY).agg(
+        F.count(scored).alias("scores"),
+        F.count_if(scored.isNull()).alias("features"),
+        *(F.count_if(scored & ~is_finite(name)).alias(name) for name in numbers),
+    )
+    rules = [
+        Rule("empty_table", KEY, F.count("*") == 0),
+        Rule("repeated_key", KEY, F.count_if(F.col("scores") > 1)),
+        Rule("unshared_key", KEY, F.count_if(F.least("scores", "features") == 0)),
+        *_missing_rules(scores, [KEY]),
+        *(Rule("not_finite", name, F.count_if(F.col(name) > 0)) for name in numbers),
+    ]
+    return count_violations(per_id, rules)
+
+
 def validate_clusters(segments: DataFrame, k: int = DEFAULTS.clustering.k) -> DataFrame:
     """A unique id, a label on every row, and exactly ``k`` labels."""
     require_columns(segments, SEGMENTS.required, "the cluster table")

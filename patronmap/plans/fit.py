@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronmap.config import DEFAULTS, Settings
-from patronmap.errors import DataError
 from patronmap.model import PcaModel, SegmentationModel, Vector
 from patronmap.operators.features import latest_snapshot
 from patronmap.operators.labelling import attach_personas, cluster_assignments, label_customers, segment_letters
@@ -19,10 +18,9 @@ from patronmap.operators.profiles import feature_profile, segment_headline
 from patronmap.operators.stability import bootstrap_kmeans, bootstrap_ward
 from patronmap.operators.validation import (
     enforce,
-    key_set_difference,
     validate_clusters,
     validate_customer_features,
-    validate_pc_scores,
+    validate_scores_of,
 )
 from patronmap.plans.study import ClusterStudy, study_clusters
 from patronmap.session import materialize, together
@@ -62,13 +60,7 @@ def fit_components(features: DataFrame, settings: Settings = DEFAULTS) -> PcaMod
 def write_scores(features: DataFrame, pca: PcaModel, output: TableStore) -> DataFrame:
     """Project every customer, check the scores, and store them with the component model."""
     scores = pca_scores(features, pca)
-    _, same_customers = together(
-        output.spark,
-        lambda: enforce(validate_pc_scores(scores, pca.n_components), "The score table"),
-        lambda: key_set_difference(features, {SCORES.name: scores}).isEmpty(),
-    )
-    if not same_customers:
-        raise DataError("The scores and the features don't hold the same customers")
+    enforce(validate_scores_of(features, scores, pca.n_components), "The score table")
     model = pca_loadings(output.spark, pca).withColumn("kept", F.col("component") <= pca.n_components)
     return output.write_all({SCORES.name: scores, COMPONENT_MODEL: model})[SCORES.name]
 
@@ -142,6 +134,7 @@ def fit_segmentation(inputs: TableStore, output: TableStore, settings: Settings
         snapshot=snapshot,
         cluster_source=clustering.label_source,
         diagnostics=diagnostics,
+        winsor_quantile=settings.features.winsor_quantile,
     )
     save_models(output, model)
     return FittedSegmentation(model, segments, labelled, headline, study)

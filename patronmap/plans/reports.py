@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,10 +13,10 @@ from patronmap.errors import DataError
 from patronmap.functions.formatting import feature_label, format_report
 from patronmap.functions.text import look_up
 from patronmap.model import SegmentationModel
-from patronmap.operators import correlation, distributions, pca, profiles, revenue, rules
+from patronmap.operators import correlation, display, distributions, pca, profiles, revenue, rules
 from patronmap.operators.agreement import cluster_overlap
-from patronmap.operators.hierarchy import merges_by_linkage, other_trees
-from patronmap.operators.labelling import attach_personas, label_customers, label_transactions
+from patronmap.operators.hierarchy import merges_by_linkage
+from patronmap.operators.labelling import label_customers, label_transactions
 from patronmap.operators.quality import revenue_kpis
 from patronmap.operators.skew import busy_customers
 from patronmap.operators.stability import bootstrap_kmeans
@@ -93,10 +94,13 @@ def exploration_report(
         }
         return {"daily_revenue": daily, "revenue_trend": trend, **output.write_all(spikes)}
 
+    def headline() -> Tables:
+        figures = output.write("headline", revenue_kpis(sales, cancellations))
+        return {"headline": figures, **output.write_all({"headline_display": display.headline_figures(figures)})}
+
     def overview() -> Tables:
         return output.write_all(
             {
-                "headline": revenue_kpis(sales, cancellations),
                 "histograms": distributions.histogram(features, HISTOGRAM_FEATURES, FEATURE_BINS),
                 "revenue_by_weekday": revenue.revenue_by_weekday(sales),
                 "revenue_by_hour": revenue.revenue_by_hour(sales),
@@ -104,8 +108,8 @@ def exploration_report(
             }
         )
 
-    parts = (over_time, lambda: correlations("spearman"), lambda: correlations("pearson"), pair_plots, overview)
-    return _merged(together(output.spark, *parts))
+    parts = (over_time, *(partial(correlations, method) for method in correlation.METHODS), pair_plots, overview)
+    return _merged(together(output.spark, headline, *parts))
 
 
 def component_report(features: DataFrame, output: TableStore, settings: Settings = DEFAULTS) -> Tables:
@@ -154,14 +158,10 @@ def clustering_report(
         )
         return {"overlap": overlap, "assignments": output.write("assignments", assignments)}
 
-    def top_merges() -> DataFrame:
-        others = other_trees(scores, study.cells, settings.clustering.max_cells)
-        return merges_by_linkage(output.spark, [study.ward, *others])
-
     resampling = replace(settings.clustering, resamples=settings.reports.resamples)
     evidence = {
         "stability": lambda: bootstrap_kmeans(study.labelled, study.cells, "kmeans_cluster", resampling),
-        "merges": top_merges,
+        "merges": lambda: merges_by_linkage(scores, study.ward),
         "unshared_ids": key_set_difference(features, {SCORES.name: scores}),
         **study.tables(),
     }
@@ -185,20 +185,17 @@ def profile_report(
 
     def summaries() -> Tables:
         headline = output.write("headline", profiles.segment_headline(labelled))
-        summary = attach_personas(headline, settings.reports.personas).select(
-            look_up(F.col("segment"), {new: old for old, new in names.items()}).alias("stored_segment"),
-            "segment",
-            "persona",
-            "customers",
-            "pct_customers",
-            "revenue_net",
-            "pct_revenue",
-            "median_recency_d",
-        )
-        return {"headline": headline, "executive_summary": output.write("executive_summary", summary)}
+        as_stored = headline.withColumn("segment", look_up(F.col("segment"), {new: old for old, new in names.items()}))
+        summary = profiles.executive_summary(as_stored, names, settings.reports.personas)
+        derived = {
+            "executive_summary": summary,
+            "executive_summary_display": display.executive_summary(summary),
+            "headline_display": display.segment_headline(headline),
+        }
+        return {"headline": headline, **output.write_all(derived)}
 
     def explanation() -> Tables:
-        tree = rules.fit_rules(labelled, settings=settings.tree, seed=settings.clustering.seed)
+        tree = rules.fit_rules(labelled, settings=settings.tree)
         return output.write_all(
             {
                 "rule_tree": rules.segment_rules(spark, tree),
@@ -244,3 +241,25 @@ def final_report(
             "signature": format_report(signature, {"feature": feature_label}),
         }
     )
+
+
+def display_tables(
+    sales: DataFrame,
+    cancellations: DataFrame,
+    labelled: DataFrame,
+    output: TableStore,
+    settings: Settings = DEFAULTS,
+) -> Tables:
+    """Only the three tables that get published: headline figures, the stored segments' headline, and the summary."""
+
+    def of_segments() -> Tables:
+        headline, order = together(
+            output.spark,
+            lambda: output.write("segment_headline", display.segment_headline(profiles.segment_headline(labelled))),
+            lambda: collect_at_most(profiles.segment_order(labelled), rules.MAX_SEGMENTS, "segments"),
+        )
+        summary = display.executive_summary(profiles.executive_summary(headline, dict(order), settings.reports.personas))
+        return {"segment_headline": headline, **output.write_all({"executive_summary": summary})}
+
+    figures = {"headline_figures": display.headline_figures(revenue_kpis(sales, cancellations))}
+    return _merged(together(output.spark, lambda: output.write_all(figures), of_segments))

@@ -2,26 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronmap.config import DEFAULTS, CleaningRules
 from patronmap.model import SegmentationModel
 from patronmap.operators.cleaning import clean_lines
 from patronmap.operators.features import customer_features
+from patronmap.operators.history import monthly_features
 from patronmap.operators.scoring import repeated_ids, score_customers, with_reject_reason
-from patronmap.operators.validation import enforce, validate_scoring_input
+from patronmap.operators.validation import enforce, validate_monthly_features, validate_scoring_input
+from patronmap.sources.schemas import KEY
 from patronmap.sources.store import TableStore
 
 SCORED_CUSTOMERS = "scored_customers"
 REJECTED_CUSTOMERS = "rejected_customers"
 REPEATED_IDS = "repeated_ids"
 INPUT_REPORT = "scoring_input_report"
+SEGMENT_HISTORY = "segment_history"
 
 
-def score_new_customers(customers: DataFrame, model: SegmentationModel, output: TableStore) -> DataFrame:
-    """Score unchecked feature rows. Rows that cannot be scored are quarantined with their reason, and counted."""
+def score_new_customers(
+    customers: DataFrame, model: SegmentationModel, output: TableStore, strict: bool = False
+) -> DataFrame:
+    """Score unchecked feature rows. Rows that cannot be scored are quarantined with their reason, and counted.
+
+    If ``strict``, any such row stops the job instead, before anything is written.
+    """
     report = validate_scoring_input(customers, model.pca.feature_cols)
+    if strict:
+        enforce(report, "The scoring input", allow_empty=True)
     # Stored first, the repeated ids are counted once and have a known size, so nothing is shuffled if they are few.
     checked = with_reject_reason(customers, model, output.write(REPEATED_IDS, repeated_ids(customers)))
     tables = {
@@ -39,3 +49,17 @@ def score_from_invoices(
     features = customer_features(*clean_lines(raw, rules), price_cap=model.winsor_cap)
     enforce(validate_scoring_input(features, model.pca.feature_cols), "The built feature table", allow_empty=True)
     return output.write(SCORED_CUSTOMERS, score_customers(features, model, keep=["net_monetary"]))
+
+
+def segment_history(
+    raw: DataFrame, model: SegmentationModel, output: TableStore, rules: CleaningRules = DEFAULTS.cleaning
+) -> DataFrame:
+    """Store what ``score_from_invoices`` would have given at each month's end, with the model's features.
+
+    previous_segment is the customer's segment in the month with sales before, and null in their first.
+    """
+    monthly = monthly_features(*clean_lines(raw, rules), model.winsor_cap)
+    enforce(validate_monthly_features(monthly, model.pca.feature_cols), "The monthly feature table")
+    shown = dict.fromkeys(["snapshot_month", "recency", "frequency", "net_monetary", *model.pca.feature_cols])
+    previous = F.lag("segment").over(Window.partitionBy(KEY).orderBy("snapshot_month"))
+    return output.write(SEGMENT_HISTORY, score_customers(monthly, model, list(shown)).withColumn("previous_segment", previous))

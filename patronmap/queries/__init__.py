@@ -1,7 +1,8 @@
 """Ready-made questions about a folder of tables.
 
 Every query is a function of ``(spark, data_dir)`` that returns a DataFrame and uses the default settings.
-A query that runs a whole job writes that job's tables to a new folder under ``spark.checkpoint.dir``.
+A query that runs a whole job writes that job's tables to ``output_dir``, where a rerun replaces them, or else to a
+new folder under ``spark.checkpoint.dir``.
 
 The ``*_SQL`` constant beside a query states the same result in DuckDB's SQL, over views named after the
 tables. The library never runs it; the tests compare the two.

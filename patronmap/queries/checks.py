@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from patronmap.config import MODEL_FEATURES
 from patronmap.operators import validation
 from patronmap.plans import checks
-from patronmap.queries.lines import CANCELLATION_LINES_SQL, SALE_LINES_SQL, read_clean_lines
 from patronmap.queries.scoring import LABEL_AGREEMENT_SQL, NEWEST_MODEL_SQL
 from patronmap.sources.schemas import CANCELLATION_LINES, FEATURES, KEY, NEW_CUSTOMERS, SALE_LINES, SCORES, SEGMENTS
 from patronmap.sources.store import TableStore, read_table
@@ -50,14 +49,6 @@ def validate_new_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _STAGE_REPORTS = {
-    SALE_LINES.name: _violations_sql(
-        f"({SALE_LINES_SQL})",
-        [("not_positive", name, f"count(*) FILTER ({name} <= 0)") for name in ("quantity", "unit_price")],
-    ),
-    CANCELLATION_LINES.name: _violations_sql(
-        f"({CANCELLATION_LINES_SQL})",
-        [("cancellation_prefix", "invoice_no", "count(*) FILTER (invoice_no NOT LIKE 'C%')")],
-    ),
     FEATURES.name: _violations_sql(FEATURES.name, _FEATURE_RULES),
     SCORES.name: _violations_sql(SCORES.name, [*_KEY_RULES, *_finite_rules("pc1", "pc2", "pc3")]),
     SEGMENTS.name: _violations_sql(
@@ -75,15 +66,18 @@ STAGE_VIOLATIONS_SQL = " UNION ALL ".join(
 
 
 def validate_stage_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The violations of every single rule in the five stage tables, to trace a failed check to its column."""
-    sales, cancellations = read_clean_lines(spark, data_dir)
-    reports = {
-        SALE_LINES: validation.validate_transactions(sales),
-        CANCELLATION_LINES: validation.validate_cancellations(cancellations),
-        FEATURES: validation.validate_customer_features(read_table(spark, data_dir, FEATURES)),
-        SCORES: validation.validate_pc_scores(read_table(spark, data_dir, SCORES)),
-        SEGMENTS: validation.validate_clusters(read_table(spark, data_dir, SEGMENTS)),
+    """The violations of every single rule in the stored stage tables, to trace a failed check to its column.
+
+    The two line tables are checked as they are stored, and are left out if the folder doesn't have them.
+    """
+    store = TableStore(spark, data_dir)
+    of_lines = {SALE_LINES: validation.validate_transactions, CANCELLATION_LINES: validation.validate_cancellations}
+    validators = {table: validate for table, validate in of_lines.items() if store.has(table.name)} | {
+        FEATURES: validation.validate_customer_features,
+        SCORES: validation.validate_pc_scores,
+        SEGMENTS: validation.validate_clusters,
     }
+    reports = {table: validate(store.read(table)) for table, validate in validators.items()}
     named = (report.select(F.lit(table.name).alias("table_name"), "*") for table, report in reports.items())
     return reduce(DataFrame.union, named)
 

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from patronmap.config import DEFAULTS
 from patronmap.operators import gap, hierarchy, kmeans, segmentation, silhouette, stability
+from patronmap.operators.agreement import rand_index
 from patronmap.operators.cells import Cells, summarise_points
 from patronmap.operators.labelling import label_customers
+from patronmap.operators.mixture import fit_mixture
 from patronmap.operators.pca import score_columns
 from patronmap.operators.validation import enforce, validate_pc_scores
 from patronmap.plans.fit import name_clusters, write_segments
@@ -18,6 +20,7 @@ from patronmap.sources.store import TableStore, read_table
 
 SETTINGS = DEFAULTS.clustering
 KMEANS_MODEL = "kmeans_model"
+MIXTURE_MEMBERSHIPS = "mixture_memberships"
 
 
 def _cells(scores: DataFrame) -> Cells:
@@ -32,19 +35,31 @@ def _separations(scores: DataFrame, cells: Cells, fits: dict[int, kmeans.KMeansF
     return silhouette.separation(scores, cells, kmeans.clusters_under(list(fits.values())), len(fits))
 
 
-def fit_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_kmeans(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and store three k-means clusters, and return each customer's cluster among three and among two."""
     scores = read_table(spark, data_dir, SCORES)
     _, cells = together(spark, lambda: enforce(validate_pc_scores(scores), "The score table"), lambda: _cells(scores))
     kmeans.require_distinct_points(cells, SETTINGS.k)
     fits = kmeans.sweep_kmeans(scores, cells, [2, SETTINGS.k])
     clusters = kmeans.cluster_table(spark, fits.values(), cells.columns)
-    TableStore.scratch(spark, "kmeans").write(KMEANS_MODEL, clusters.where(F.col("k") == SETTINGS.k))
+    TableStore.at(spark, output_dir, "kmeans").write(KMEANS_MODEL, clusters.where(F.col("k") == SETTINGS.k))
     labels = (F.struct(F.lit(k).alias("k"), KEY, fit.cluster.alias("raw_cluster")) for k, fit in fits.items())
     described = scores.select(F.inline(F.array(*labels))).join(F.broadcast(clusters), ["k", "raw_cluster"])
     return described.select("k", KEY, *clusters.drop("k").columns)
 
 
+def mixture_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store and return each customer's chances under three Gaussians, and their agreement with the stored segments."""
+    scores, segments = read_table(spark, data_dir, SCORES), read_table(spark, data_dir, SEGMENTS)
+    enforce(validate_pc_scores(scores), "The score table")
+    columns = score_columns(scores)
+    memberships = fit_mixture(scores, columns).with_memberships(scores.select(KEY, *columns)).drop(*columns)
+    compared = memberships.join(segments.select(KEY, "segment"), KEY, "left")
+    index = rand_index(compared.where(F.isnotnull("segment")), "raw_cluster", "segment")
+    output = TableStore.at(spark, output_dir, "mixture")
+    return output.write(MIXTURE_MEMBERSHIPS, compared.withColumn("adjusted_rand", F.lit(index).cast("double")))
+
+
 def elbow_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best centres and within-cluster sum of squares for two to ten clusters."""
     scores = read_table(spark, data_dir, SCORES)
@@ -87,13 +102,13 @@ def ward_merges(spark: SparkSession, data_dir: str) -> DataFrame:
     return hierarchy.hierarchical_merges(spark, hierarchy.build_tree(_cells(read_table(spark, data_dir, SCORES))))
 
 
-def ward_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def ward_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Cut Ward's tree into three clusters, name them by spend, and store and return the cluster table."""
     scores = read_table(spark, data_dir, SCORES)
     clustered = hierarchy.hierarchical_labels(scores, SETTINGS.k, raw_cluster=hierarchy.build_tree(_cells(scores)))
     clustered = materialize(clustered.select(KEY, "raw_cluster"))
     letters = name_clusters(clustered, read_table(spark, data_dir, FEATURES), SETTINGS.k)
-    return write_segments(clustered, letters, "hclust", TableStore.scratch(spark, "ward"))
+    return write_segments(clustered, letters, "hclust", TableStore.at(spark, output_dir, "ward"))
 
 
 def complete_average_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,9 +120,7 @@ def complete_average_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
 def linkage_merges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last nine merges under each of the three linkages, which show whether a tree only peels off outliers."""
     scores = read_table(spark, data_dir, SCORES)
-    cells = _cells(scores)
-    trees = [hierarchy.build_tree(cells), *hierarchy.other_trees(scores, cells, SETTINGS.max_cells)]
-    return hierarchy.merges_by_linkage(spark, trees)
+    return hierarchy.merges_by_linkage(scores, hierarchy.build_tree(_cells(scores)))
 
 
 def bootstrap_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,10 +129,10 @@ def bootstrap_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     return stability.bootstrap_kmeans(points, _cells(points))
 
 
-def bootstrap_ward(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well each of the three Ward clusters is found again in fifty resamples."""
+def bootstrap_ward(spark: SparkSession, data_dir: str, standardise: bool = False) -> DataFrame:
+    """How well each of the three Ward clusters is found again in fifty resamples, on raw or standardised scores."""
     scores = read_table(spark, data_dir, SCORES)
-    return stability.bootstrap_ward(scores, hierarchy.build_tree(_cells(scores)))
+    return stability.ward_stability(scores, score_columns(scores), standardise=standardise)
 
 
 def scale_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,11 +30,11 @@ def pca_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
     return pca.pca_loadings(spark, pca.fit_pca(read_table(spark, data_dir, FEATURES)))
 
 
-def pca_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def pca_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and store the components and the scores, and return a row per customer and kept component."""
     features = read_table(spark, data_dir, FEATURES)
     model = fit_components(features)
-    scores = write_scores(features, model, TableStore.scratch(spark, "components"))
+    scores = write_scores(features, model, TableStore.at(spark, output_dir, "components"))
     listed = scores.select(KEY, F.posexplode(F.array(*model.score_columns)).alias("place", "score"))
     return listed.select(KEY, (F.col("place") + 1).alias("component"), "score")
 

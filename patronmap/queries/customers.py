@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from patronmap.config import Paths, Settings
@@ -21,7 +19,7 @@ from patronmap.queries.lines import (
     read_clean_lines,
     read_sales,
 )
-from patronmap.session import materialize, new_work_folder, together
+from patronmap.session import new_work_folder
 from patronmap.sources.schemas import FEATURES, INVOICE_EXPORTS, INVOICE_LINES, KEY
 from patronmap.sources.store import TableStore, open_stores, read_table
 
@@ -67,18 +65,18 @@ def features_sql(raw: str, price_cap: str = "quantile_cont(avg_unit_price, 0.99)
 CUSTOMER_FEATURES_SQL = features_sql("invoice_lines")
 
 
-def prepare_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepare_customer_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the data stage, and return the feature table that it stored."""
-    settings = Settings(paths=Paths(data_dir, new_work_folder(spark, "prepare")))
+    settings = Settings(paths=Paths(data_dir, output_dir or new_work_folder(spark, "prepare")))
     return prepare.prepare_customer_features(*open_stores(spark, settings.paths), settings).features
 
 
 MERGED_FEATURES_SQL = features_sql(f"(SELECT * FROM invoice_lines UNION ALL {ACCEPTED_RECORDS_SQL})")
 
 
-def merge_invoice_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_invoice_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the lines and features of the invoice lines, merge the deliveries in, and return the new features."""
-    store = TableStore.scratch(spark, "merge")
+    store = TableStore.at(spark, output_dir, "merge")
     lines = prepare.write_clean_lines(read_table(spark, data_dir, INVOICE_LINES), store)
     prepare.write_features(features.customer_features(*lines), store)
     return merge_deliveries(read_table(spark, data_dir, INVOICE_EXPORTS), store)
@@ -103,14 +101,12 @@ SELECT * FROM (
 """
 
 
-def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store and return one row of counts and sanity figures on the clean lines and their features."""
-    # Both the features and the counts need the distinct lines, so repeats are removed once and the result kept.
-    needed = [KEY, "invoice_no", "stock_code", "country", "invoice_date", "quantity", "amount"]
-    tables = (lines.select(*needed) for lines in read_clean_lines(spark, data_dir))
-    sales, cancellations = together(spark, *(partial(materialize, lines) for lines in tables))
-    summary = quality.quality_summary(sales, cancellations, features.customer_features(sales, cancellations))
-    return TableStore.scratch(spark, "quality").write(prepare.QUALITY_SUMMARY, summary)
+    sales, cancellations = read_clean_lines(spark, data_dir)
+    totals = features.SaleTotals.of(sales).materialized()
+    summary = quality.quality_summary(totals, cancellations, features.customer_features(totals, cancellations))
+    return TableStore.at(spark, output_dir, "quality").write(prepare.QUALITY_SUMMARY, summary)
 
 
 RFM_SQL = f"""

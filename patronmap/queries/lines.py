@@ -79,9 +79,9 @@ FROM typed
 ACCEPTED_RECORDS_SQL = f"SELECT {', '.join(LINE_COLUMNS)} FROM ({PARSED_RECORDS_SQL}) WHERE reject_reason IS NULL"
 
 
-def ingest_invoice_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_invoice_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Type and store the delivered CSV records, quarantining the unreadable ones. Returns the stored lines."""
-    return ingest_deliveries(read_table(spark, data_dir, INVOICE_EXPORTS), TableStore.scratch(spark, "ingest"))
+    return ingest_deliveries(read_table(spark, data_dir, INVOICE_EXPORTS), TableStore.at(spark, output_dir, "ingest"))
 
 
 REJECTIONS_SQL = f"""
@@ -123,17 +123,17 @@ FROM ({KEPT_LINES_SQL}) WHERE {IS_SALE_SQL}
 """
 
 
-def clean_sale_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_sale_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store and return the distinct, positive product sales of known customers, with amount and calendar columns."""
-    return write_sale_lines(read_table(spark, data_dir, INVOICE_LINES), TableStore.scratch(spark, "sales"))
+    return write_sale_lines(read_table(spark, data_dir, INVOICE_LINES), TableStore.at(spark, output_dir, "sales"))
 
 
 CANCELLATION_LINES_SQL = f"SELECT * FROM ({KEPT_LINES_SQL}) WHERE {IS_CANCELLATION_SQL}"
 
 
-def clean_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_cancellations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store and return the distinct cancelled product lines of known customers, with their signed amount."""
-    return write_cancellations(read_table(spark, data_dir, INVOICE_LINES), TableStore.scratch(spark, "cancellations"))
+    return write_cancellations(read_table(spark, data_dir, INVOICE_LINES), TableStore.at(spark, output_dir, "cancellations"))
 
 
 CLEANING_FUNNEL_SQL = f"""
@@ -167,9 +167,9 @@ FROM ({KEPT_LINES_SQL}) WHERE {IS_CANCELLATION_SQL} OR {IS_SALE_SQL}
 """
 
 
-def stage_table_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_table_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write both line tables as headed CSV, and return them as the next job would load them."""
-    store = TableStore.scratch(spark, "stage-tables", "csv")
+    store = TableStore.at(spark, output_dir, "stage-tables", "csv")
     write_clean_lines(read_table(spark, data_dir, INVOICE_LINES), store)
     return stacked_lines(*load_clean_lines(store), "stage_table")
 

@@ -2,28 +2,31 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from patronmap.config import CAMPAIGN_PERSONAS, VALUE_PERSONAS, Paths, Settings
+from patronmap.operators.display import display_cells
 from patronmap.plans import fit, reports
 from patronmap.plans.end_to_end import run_all
 from patronmap.plans.prepare import write_clean_lines
-from patronmap.queries.lines import CANCELLATION_LINES_SQL, SALE_LINES_SQL, read_sales
-from patronmap.queries.segments import LABELLED_SQL, SEGMENT_HEADLINE_SQL, persona_sql
+from patronmap.queries.lines import CANCELLATION_LINES_SQL, SALE_LINES_SQL, read_clean_lines, read_sales
+from patronmap.queries.segments import LABELLED_SQL, SEGMENT_HEADLINE_SQL, persona_sql, read_labelled
 from patronmap.session import new_work_folder
 from patronmap.sources.model_store import load_model
 from patronmap.sources.schemas import FEATURES, INVOICE_LINES, KEY, SCORES, SEGMENTS
 from patronmap.sources.store import TableStore, read_table
 
 
-def fit_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_segmentation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the model stage on the stored features, and return the cluster table."""
-    return fit.fit_segmentation(TableStore(spark, data_dir), TableStore.scratch(spark, "fit")).segments
+    return fit.fit_segmentation(TableStore(spark, data_dir), TableStore.at(spark, output_dir, "fit")).segments
 
 
-def segment_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_end_to_end(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run data, model, reports and checks on the raw invoice lines, and return the segmented customers."""
-    settings = Settings(paths=Paths(data_dir, new_work_folder(spark, "run")))
+    settings = Settings(paths=Paths(data_dir, output_dir or new_work_folder(spark, "run")))
     return run_all(spark, settings).labelled.select(KEY, "recency", "frequency", "net_monetary", "segment", "persona")
 
 
@@ -46,23 +49,23 @@ UNPIVOT (
 """
 
 
-def exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def exploration_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the exploration report, and return its nine headline figures."""
-    inputs, output = TableStore(spark, data_dir), TableStore.scratch(spark, "exploration")
+    inputs, output = TableStore(spark, data_dir), TableStore.at(spark, output_dir, "exploration")
     sales, cancellations = write_clean_lines(inputs.read(INVOICE_LINES), output.folder("lines"))
     return reports.exploration_report(sales, cancellations, inputs.read(FEATURES), output)["headline"]
 
 
-def component_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def component_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the component report, and return the variance that each component explains."""
     features = read_table(spark, data_dir, FEATURES)
-    return reports.component_report(features, TableStore.scratch(spark, "components"))["variance"]
+    return reports.component_report(features, TableStore.at(spark, output_dir, "components"))["variance"]
 
 
-def clustering_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def clustering_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the clustering report, and return each customer's k-means and Ward cluster with their agreement."""
     scores, features = read_table(spark, data_dir, SCORES), read_table(spark, data_dir, FEATURES)
-    return reports.clustering_report(scores, features, TableStore.scratch(spark, "clustering"))["assignments"]
+    return reports.clustering_report(scores, features, TableStore.at(spark, output_dir, "clustering"))["assignments"]
 
 
 EXECUTIVE_SUMMARY_SQL = f"""
@@ -76,10 +79,10 @@ FROM renamed JOIN headline USING (stored_segment)
 """
 
 
-def profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the profile report, and return its executive summary."""
     features, segments = read_table(spark, data_dir, FEATURES), read_table(spark, data_dir, SEGMENTS)
-    sales, output = read_sales(spark, data_dir), TableStore.scratch(spark, "profiles")
+    sales, output = read_sales(spark, data_dir), TableStore.at(spark, output_dir, "profiles")
     return reports.profile_report(features, segments, sales, output)["executive_summary"]
 
 
@@ -93,9 +96,17 @@ FROM ({SEGMENT_HEADLINE_SQL})
 """
 
 
-def final_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def final_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the final report from stored results alone, and return its display-ready persona table."""
     inputs = TableStore(spark, data_dir)
     features, segments, scores = map(inputs.read, (FEATURES, SEGMENTS, SCORES))
-    output = TableStore.scratch(spark, "final")
+    output = TableStore.at(spark, output_dir, "final")
     return reports.final_report(features, segments, scores, load_model(inputs), output)["personas"]
+
+
+def report_display_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write headline figures, segment headline and executive summary for publishing, and return their cells as text."""
+    output = TableStore.at(spark, output_dir, "display")
+    tables = reports.display_tables(*read_clean_lines(spark, data_dir), read_labelled(spark, data_dir), output)
+    labels = {"headline_figures": "metric", "segment_headline": "segment", "executive_summary": "segment"}
+    return reduce(DataFrame.union, (display_cells(tables[name], name, label) for name, label in labels.items()))

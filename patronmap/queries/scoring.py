@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from patronmap.config import MODEL_FEATURES
 from patronmap.operators import agreement, labelling, scoring
 from patronmap.plans import score
+from patronmap.plans.model_cards import write_model_cards
 from patronmap.queries.customers import features_sql
 from patronmap.queries.segments import read_labelled
-from patronmap.sources.model_store import load_model, load_models, model_numbers, model_table, save_models
+from patronmap.sources.model_store import load_model, load_models, model_numbers, read_model_table, save_model_table
 from patronmap.sources.schemas import FEATURES, INVOICE_LINES, KEY, NEW_CUSTOMERS, SEGMENTS
 from patronmap.sources.store import TableStore, read_table
 
@@ -45,9 +46,9 @@ _SINGLE_CUSTOMERS_SQL = """(
 SCORED_CUSTOMERS_SQL = f"SELECT customer_id, {', '.join(SCORED_COLUMNS)} FROM ({scored_sql(_SINGLE_CUSTOMERS_SQL)})"
 
 
-def score_new_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_new_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score the new customers with the newest model, quarantining unusable rows. Returns the stored result."""
-    inputs, output = TableStore(spark, data_dir), TableStore.scratch(spark, "score")
+    inputs, output = TableStore(spark, data_dir), TableStore.at(spark, output_dir, "score")
     scored = score.score_new_customers(inputs.read(NEW_CUSTOMERS), load_model(inputs), output)
     return scored.select(KEY, *SCORED_COLUMNS)
 
@@ -58,13 +59,20 @@ SELECT customer_id, net_monetary, {", ".join(SCORED_COLUMNS)} FROM ({scored_sql(
 """
 
 
-def score_from_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_from_invoices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Segment the buyers in the raw invoice lines with the newest model. Returns the stored result."""
-    inputs, output = TableStore(spark, data_dir), TableStore.scratch(spark, "score")
+    inputs, output = TableStore(spark, data_dir), TableStore.at(spark, output_dir, "score")
     scored = score.score_from_invoices(inputs.read(INVOICE_LINES), load_model(inputs), output)
     return scored.select(KEY, "net_monetary", *SCORED_COLUMNS)
 
 
+def segment_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every buyer's figures and segment under the newest model, as they stood at the end of each month with a sale."""
+    inputs, output = TableStore(spark, data_dir), TableStore.at(spark, output_dir, "history")
+    history = score.segment_history(inputs.read(INVOICE_LINES), load_model(inputs), output)
+    return history.select("snapshot_month", KEY, "recency", "frequency", "net_monetary", "segment", "previous_segment")
+
+
 MIGRATION_SQL = f"""
 SELECT from_segment, to_segment, customers, customers / sum(customers) OVER (PARTITION BY from_segment) AS row_share,
     revenue_net
@@ -99,11 +107,17 @@ FROM matrix_rows
 """
 
 
-def model_store_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_store_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save every model to a new store, load them from there alone, and list the loaded numbers."""
-    store = TableStore.scratch(spark, "models")
-    save_models(store, *load_models(TableStore(spark, data_dir)))
-    return model_numbers(model_table(spark, load_models(store)))
+    store = TableStore.at(spark, output_dir, "models")
+    save_model_table(store, read_model_table(TableStore(spark, data_dir)))
+    return model_numbers(read_model_table(store))
+
+
+def model_card(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Save every model with its provenance and its separation of the stored customers, and return their cards."""
+    inputs, output = TableStore(spark, data_dir), TableStore.at(spark, output_dir, "cards")
+    return write_model_cards(load_models(inputs), inputs.read(FEATURES), output)
 
 
 _ASSIGNED_SQL = scored_sql("stored_features", "saved_models")

@@ -34,10 +34,10 @@ SELECT stored_features.*, segment, {persona_sql(CAMPAIGN_PERSONAS)} AS persona F
 """
 
 
-def label_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store and return every feature with segment and persona, and report the customers left unlabelled."""
     features, segments = read_table(spark, data_dir, FEATURES), read_table(spark, data_dir, SEGMENTS)
-    return write_labelled_customers(features, segments, CAMPAIGN_PERSONAS, TableStore.scratch(spark, "labelled"))
+    return write_labelled_customers(features, segments, CAMPAIGN_PERSONAS, TableStore.at(spark, output_dir, "labelled"))
 
 
 LABELLED_SALES_SQL = f"""

@@ -25,16 +25,16 @@ FROM ({kept_lines_sql(f"({ACCEPTED_RECORDS_SQL})")}) WHERE {IS_CANCELLATION_SQL}
 """
 
 
-def stream_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_clean_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse and clean the deliveries as a stream, and return the sale and cancellation lines that were appended."""
     exports = read_stream(TableStore(spark, data_dir), INVOICE_EXPORTS)
-    return stacked_lines(*jobs.clean_deliveries(exports, TableStore.scratch(spark, "live-lines")), "line_type")
+    return stacked_lines(*jobs.clean_deliveries(exports, TableStore.at(spark, output_dir, "live-lines")), "line_type")
 
 
-def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_revenue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep daily revenue current from a stream of invoice lines, and return the stored days."""
     lines = read_stream(TableStore(spark, data_dir), INVOICE_LINES)
-    return jobs.track_daily_revenue(lines, TableStore.scratch(spark, "live-revenue"))
+    return jobs.track_daily_revenue(lines, TableStore.at(spark, output_dir, "live-revenue"))
 
 
 CURRENT_RFM_SQL = f"""
@@ -43,10 +43,10 @@ FROM ({CUSTOMER_FEATURES_SQL})
 """
 
 
-def stream_customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_customer_rfm(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep customers' totals current from a stream of invoice lines, and return the buyers' figures."""
     lines = read_stream(TableStore(spark, data_dir), INVOICE_LINES)
-    return jobs.track_customers(lines, TableStore.scratch(spark, "live-customers"))
+    return jobs.track_customers(lines, TableStore.at(spark, output_dir, "live-customers"))
 
 
 SCORED_REQUESTS_SQL = f"""
@@ -54,8 +54,8 @@ SELECT customer_id, {", ".join(SCORED_COLUMNS)} FROM ({scored_sql("new_customers
 """
 
 
-def stream_score_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score a stream of feature rows with the newest model, and return the rows that were appended."""
-    inputs, output = TableStore(spark, data_dir), TableStore.scratch(spark, "live-scores")
+    inputs, output = TableStore(spark, data_dir), TableStore.at(spark, output_dir, "live-scores")
     scored = jobs.score_arrivals(read_stream(inputs, NEW_CUSTOMERS), load_model(inputs), output)
     return scored.select(KEY, *SCORED_COLUMNS)

@@ -15,7 +15,11 @@ from patronmap.sources.store import TableStore
 
 MAX_MODELS = 200
 
-_OPTIONAL_FIELDS = "snapshot timestamp_ntz, cluster_source string, diagnostics map<string,array<double>>"
+_OPTIONAL_FIELDS = (
+    "snapshot timestamp_ntz, cluster_source string, diagnostics map<string,array<double>>, winsor_quantile double, "
+    "provenance struct<log_transform boolean, pca_center boolean, pca_scale boolean, winsor_rule string, "
+    "notes array<string>>"
+)
 
 
 def model_table(spark: SparkSession, models: Sequence[SegmentationModel]) -> DataFrame:
@@ -35,6 +39,8 @@ def model_table(spark: SparkSession, models: Sequence[SegmentationModel]) -> Dat
             model.snapshot,
             model.cluster_source,
             list(model.diagnostics.items()),
+            model.winsor_quantile,
+            model.provenance._asdict(),
         )
         for model in models
     ]
@@ -43,12 +49,28 @@ def model_table(spark: SparkSession, models: Sequence[SegmentationModel]) -> Dat
 
 def save_models(store: TableStore, *models: SegmentationModel) -> None:
     """Save each model in files of its own. Saving a version again replaces it and leaves the others alone."""
+    save_model_table(store, model_table(store.spark, models))
+
+
+def save_model_table(store: TableStore, models: DataFrame) -> None:
+    """``save_models`` for any number of models that are rows of a table."""
     # The prefix keeps a version such as 1.10 from being taken for a number in the folder's name.
-    rows = model_table(store.spark, models).withColumn("version", F.concat(F.lit("v"), F.url_encode("model_version")))
+    rows = models.withColumn("version", F.concat(F.lit("v"), F.url_encode("model_version")))
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("version")
     writer.parquet(store.path(SAVED_MODELS.name, "parquet"))
 
 
+def read_model_table(store: TableStore) -> DataFrame:
+    """All saved models as rows, after one aggregation has shown that there are some and none lacks a required field."""
+    saved = store.read(SAVED_MODELS)
+    models, *gaps = saved.agg(F.count("*"), *(F.count_if(F.isnull(name)) for name in SAVED_MODELS.columns)).first()
+    if not models:
+        raise MissingInputError(f"No saved model was found in {store.root}. Fit and save one first.")
+    if lacking := [f"{name} ({count:,})" for name, count in zip(SAVED_MODELS.columns, gaps, strict=True) if count]:
+        raise DataError(f"Saved models lack the required fields: {', '.join(lacking)}")
+    return saved
+
+
 def load_model(store: TableStore, version: str | None = None) -> SegmentationModel:
     """The given version, or else the newest model: latest created_at, then greatest version."""
     saved = store.read(SAVED_MODELS)
@@ -86,6 +108,7 @@ def _model_from(row: Row) -> SegmentationModel:
         winsor_cap=row.preprocessing.winsor_cap,
         snapshot=fields.get("snapshot"),
         cluster_source=fields.get("cluster_source"),
+        winsor_quantile=fields.get("winsor_quantile"),
         diagnostics={name: tuple(values) for name, values in (fields.get("diagnostics") or {}).items()},
     )
 

@@ -31,9 +31,9 @@ class TableStore:
     format: str = "parquet"
 
     @classmethod
-    def scratch(cls, spark: SparkSession, purpose: str, format: str = "parquet") -> TableStore:
-        """A new, empty store in the cluster's shared folder."""
-        return cls(spark, new_work_folder(spark, purpose), format)
+    def at(cls, spark: SparkSession, folder: str | None, purpose: str, format: str = "parquet") -> TableStore:
+        """The store in a folder or, if none is given, a new one in the cluster's shared folder."""
+        return cls(spark, folder or new_work_folder(spark, purpose), format)
 
     def folder(self, name: str) -> TableStore:
         """The store in a subfolder."""
@@ -42,6 +42,10 @@ class TableStore:
     def path(self, name: str, format: str | None = None) -> str:
         return f"{self.root}/{name}.{format or self.format}"
 
+    def has(self, name: str) -> bool:
+        """Whether a table is there in any format."""
+        return any(path_exists(self.spark, self.path(name, format)) for format in FORMATS)
+
     def is_complete(self, name: str) -> bool:
         """Whether the last write of a table ran to its end."""
         return is_committed(self.spark, self.path(name))

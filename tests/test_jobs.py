@@ -15,10 +15,10 @@ from patronmap.operators.features import customer_features
 from patronmap.operators.scoring import score_customers
 from patronmap.plans import end_to_end, reports
 from patronmap.plans.checks import check_stage_outputs
-from patronmap.plans.deliveries import merge_deliveries
+from patronmap.plans.deliveries import ingest_deliveries, merge_deliveries
 from patronmap.plans.fit import fit_segmentation, write_labelled_customers
 from patronmap.plans.prepare import load_clean_lines, prepare_customer_features
-from patronmap.queries import runs
+from patronmap.queries import checks, runs
 from patronmap.sources.exports import accepted_lines, parse_records
 from patronmap.sources.model_store import load_model, load_models
 from patronmap.sources.schemas import FEATURES, INVOICE_LINES, SCORES, SEGMENTS
@@ -30,11 +30,11 @@ from tests.support import assert_good_kmeans, assert_named_by_spend, assert_same
 REPORT_TABLES = {
     "exploration": """headline histograms pearson pearson_order spearman spearman_order sample sample_densities
         sample_correlations daily_revenue revenue_by_weekday revenue_by_hour top_countries revenue_trend spike_days
-        spike_invoices spike_products""",
+        spike_invoices spike_products headline_display""",
     "components": "feature_summary price_tail variance loadings scores biplot pc1_histogram pc1_tail",
     "clustering": "unshared_ids elbow silhouette gap kmeans_clusters agreement merges overlap stability assignments",
     "profiles": """unshared_ids headline feature_profile box_stats signature country_mix top_products rule_tree
-        rule_list rule_accuracy executive_summary""",
+        rule_list rule_accuracy executive_summary executive_summary_display headline_display""",
     "final": "personas revenue_concentration net_spend_histogram variance biplot scores signature",
 }
 
@@ -114,6 +114,21 @@ class TestWholeRun:
             stored(finished, "scored_customers").select(columns), stored(finished, "labelled_customers").select(columns)
         )
 
+    def test_the_command_line_writes_history_and_cards(self, finished, tiny_dir, store):
+        shutil.copytree(finished.root, store.root, ignore=shutil.ignore_patterns("reports"))
+        for job in ("history", "cards"):
+            assert main([job, "--input-dir", tiny_dir, "--output-dir", store.root]) == 0
+        assert complete_tables(store.root) >= {"segment_history", "model_cards"}
+
+    def test_a_bad_stored_line_is_traced_to_its_rule(self, spark, finished, store):
+        shutil.copytree(finished.root, store.root, ignore=shutil.ignore_patterns("reports"))
+        store.append("sale_lines", stored(finished, "sale_lines").limit(2).withColumn("quantity", -F.col("quantity")))
+        store.append("cancellation_lines", stored(finished, "cancellation_lines").limit(1).withColumn("invoice_no", F.lit("7")))
+        assert rows(checks.validate_stage_tables(spark, store.root).where("NOT passed").drop("passed")) == [
+            ("cancellation_lines", "cancellation_prefix", "invoice_no", 1),
+            ("sale_lines", "not_positive", "quantity", 2),
+        ]
+
     def test_a_missing_input_stops_the_run(self, spark, store, caplog):
         with pytest.raises(MissingInputError, match="invoice_lines"):
             runs.segment_end_to_end(spark, store.root)
@@ -134,11 +149,13 @@ class TestModelStage:
             DEFAULTS,
             features=replace(DEFAULTS.features, monetary_source="gross"),
             pca=replace(DEFAULTS.pca, variance_target=0.97),
-            clustering=replace(DEFAULTS.clustering, k=4, max_k=5, label_source="hclust"),
+            clustering=replace(DEFAULTS.clustering, k=4, k_values=(6,), label_source="hclust"),
         )
         output = replace(store, format="csv")
         model = fit_segmentation(TableStore(spark, odd_dir), output, settings).model
         assert load_model(output) == model
+        gaps = spark.read.csv(output.folder("diagnostics").path("gap"), header=True)
+        assert sorted(row.k for row in gaps.collect()) == list("1246")
         assert "log_gross_monetary" in model.pca.feature_cols
         assert model.pca.n_components > 3
         customers = frame(output.read(SCORES).join(output.read(SEGMENTS), "customer_id"))
@@ -237,6 +254,31 @@ class TestMerge:
         merge_deliveries(delivery(spark, DELIVERED), store)
         self.assert_like(store, rebuilt)
 
+    def test_another_delivery_completes_a_stopped_one_and_all_rejects_stay_once(
+        self, spark, store, prepared, rebuilt, monkeypatch
+    ):
+        shutil.copytree(prepared, store.root)
+        first, second = delivery(spark, [DELIVERED[-1], b"end of page"], "a.csv"), delivery(spark, DELIVERED[:-1], "b.csv")
+        with monkeypatch.context() as patch:
+            patch.setattr("patronmap.plans.deliveries.features_from_totals", stop)
+            with pytest.raises(InterruptedError):
+                merge_deliveries(first, store)
+        merge_deliveries(second, store)
+        self.assert_like(store, rebuilt)
+        assert stored(store, "pending_customers").isEmpty()
+        merge_deliveries(first, store)
+        assert rows(stored(store, "rejected_records").groupBy("file_name").count()) == [
+            ("a.csv", 1), ("b.csv", sum(map(bool, ODD_RECORDS.values())))
+        ]
+
+    def test_an_unknown_header_is_logged_or_stops_a_strict_job(self, spark, store, caplog):
+        exchanged = delivery(spark, DELIVERED[-1:], header=b",".join(HEADER.split(b",")[::-1]))
+        with pytest.raises(DataError, match="day1.csv.*unknown header"):
+            ingest_deliveries(exchanged, store, strict=True)
+        assert not Path(store.root).exists()
+        assert ingest_deliveries(exchanged, store).count() == 1
+        assert "unknown header" in caplog.text
+
     def test_files_that_a_killed_merge_left_behind_are_not_added_twice(self, spark, store, prepared, rebuilt):
         shutil.copytree(prepared, store.root)
         sales, _ = clean_lines(accepted_lines(parse_records(delivery(spark, DELIVERED[-1:]))))

@@ -192,7 +192,7 @@ class TestSharedResources:
         before = set(Path(named).rglob("part-*"))
         assert session.materialize(spark.range(5)).count() == 5
         assert set(Path(named).rglob("part-*")) - before
-        assert TableStore.scratch(spark, "job").root.startswith(named)
+        assert TableStore.at(spark, None, "job").root.startswith(named)
 
     @staticmethod
     def stand_in(master, named=None, in_use=None):
