@@ -8,7 +8,7 @@ Input rows are (conv_id, turn, role, text). Turns are ordered by ``turn``, whose
 gaps; null turns come last, and ties are ordered by a digest of role and text. Repeated rows count once. A null role
 is ``unknown``, a null text is empty, and rows with a null conv_id form one conversation.
 
-No conversation is gathered in one task. It is handled, and returned, in parts of TURNS_PER_PART turn numbers.
+A conversation of more than TURNS_PER_PART turns is never gathered in one task, and is returned in parts of that size.
 """
 
 from __future__ import annotations
@@ -19,11 +19,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronmap.llm.spans import SPANS_TYPE
-from patronmap.llm.tables import stored, whole_text
+from patronmap.llm.tables import sized, stored, whole_text
 
 TURNS_PER_PART = 1024
-UNNUMBERED_PART = 2**63 - 1
+AFTER_ALL_TURNS = 2**63 - 1
 PART = ["conversation", "part"]
+TURN = ["conversation", "order"]
 
 
 @dataclass(frozen=True)
@@ -41,50 +42,71 @@ class ChatTemplate:
         return text
 
 
-def _turns(conversations: DataFrame) -> DataFrame:
-    turn, role = F.col("turn").cast("long"), F.coalesce(F.col("role").cast("string"), F.lit("unknown"))
-    digest = F.unhex(F.sha1(F.concat_ws(":", F.length(role), role, whole_text())))
+def _turns(conversations: DataFrame, template: ChatTemplate) -> DataFrame:
+    number = F.coalesce(F.col("turn").cast("long"), F.lit(AFTER_ALL_TURNS))
+    role = F.coalesce(F.col("role").cast("string"), F.lit("unknown"))
+    digest = F.unhex(F.md5(F.concat_ws(":", F.length(role), role, whole_text())))
     return conversations.select(
         F.struct(F.isnull("conv_id").alias("unnamed"), "conv_id").alias("conversation"),
-        F.coalesce(F.floor(turn / TURNS_PER_PART), F.lit(UNNUMBERED_PART)).alias("part"),
-        F.struct(turn.alias("turn"), digest.alias("digest")).alias("order"),
-        role.alias("role"),
-        whole_text().alias("text"),
+        F.struct(number.alias("turn"), digest.alias("digest")).alias("order"),
+        F.regexp_replace(template.defused(role), r"\s+", " ").alias("role"),
+        template.defused(whole_text()).alias("text"),
     )
 
 
-def _with_sum_before(turns: DataFrame, value: Column, name: str) -> DataFrame:
-    """Add the sum of a value over the earlier turns of the conversation: those of its part, and the earlier parts."""
-    earlier = Window.unboundedPreceding, -1
-    in_part = Window.partitionBy(PART).orderBy("order").rowsBetween(*earlier)
-    parts_before = Window.partitionBy("conversation").orderBy("part").rowsBetween(*earlier)
-    totals = turns.groupBy(PART).agg(F.sum(value).alias("total"))
-    carried = totals.select(*PART, F.sum("total").over(parts_before).alias("carried"))
-    before = F.coalesce(F.sum(value).over(in_part), F.lit(0)) + F.coalesce("carried", F.lit(0))
-    return turns.join(carried, PART).withColumn(name, before).drop("carried")
+def _with_sum_before(rows: DataFrame, value: Column, name: str, levels: list[str], order: str) -> DataFrame:
+    """Add the sum of a value over the earlier rows of the first level. Further levels cut that into ordered pieces."""
+    earlier = Window.partitionBy(levels).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum(value).over(earlier), F.lit(0))
+    if len(levels) == 1:
+        return rows.withColumn(name, before)
+    pieces = rows.groupBy(levels).agg(F.sum(value).alias("total"))
+    carried = _with_sum_before(pieces, F.col("total"), name, levels[:-1], levels[-1]).drop("total")
+    return rows.join(carried, levels).withColumn(name, F.col(name) + before)
 
 
-def _prefix_hashes(turns: DataFrame) -> DataFrame:
+def _prefix_hashes(turns: DataFrame, **pieces: Column) -> DataFrame:
     """Per distinct turn: ``step``, a 95-bit hash of its place and content, and ``prefix``, the steps before it."""
-    placed = _with_sum_before(stored(turns.select(*PART, "order").distinct(), "turns"), F.lit(1), "place")
-    content = "place", "order.digest"
+    levels, content = ["conversation", *pieces], ("place", "order.digest")
+    placed = _with_sum_before(turns.withColumns(pieces), F.lit(1), "place", levels, "order")
     steps = placed.withColumn("step", F.xxhash64(*content).cast("decimal(19,0)") * 2**31 + F.hash(*content))
-    return _with_sum_before(steps, F.col("step"), "prefix").select(*PART, "place", "step", "prefix")
+    hashed = _with_sum_before(steps, F.col("step"), "prefix", levels, "order")
+    return hashed.select(*TURN, F.floor(F.col("place") / TURNS_PER_PART).alias("part"), "step", "prefix")
 
 
-def _maximal_parts(turns: DataFrame) -> DataFrame:
+def _maximal_parts(hashes: DataFrame) -> DataFrame:
     """The parts of the conversations that no other one continues, the lowest id standing for equal ones."""
-    hashes = stored(_prefix_hashes(turns), "prefixes")
-    wholes = hashes.groupBy("conversation").agg(F.sum("step").alias("prefix"), F.collect_set("part").alias("parts"))
+    wholes = hashes.groupBy("conversation").agg(F.sum("step").alias("prefix"), F.max("part").alias("last_part"))
     distinct = wholes.groupBy("prefix").agg(
-        F.min(F.struct("conversation", "parts")).alias("first"), F.count("*").alias("n_copies")
+        F.min(F.struct("conversation", "last_part")).alias("first"), F.count("*").alias("n_copies")
     )
-    continued = hashes.where(F.col("place") > 0).select("prefix").distinct()
-    return distinct.join(continued, "prefix", "left_anti").select(
-        "first.conversation", F.explode("first.parts").alias("part"), "n_copies"
+    return distinct.join(hashes.select("prefix").distinct(), "prefix", "left_anti").select(
+        "first.conversation", F.explode(F.sequence(F.lit(0), "first.last_part")).alias("part"), "n_copies"
     )
 
 
+def _hashes_and_parts(turns: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored prefix hashes, and the turns with their ``part``.
+
+    Long conversations are summed in pieces: by blocks of turn numbers and, since any number of turns may tie, by the
+    number itself with the start of the digest.
+    """
+    distinct = stored(turns.select(TURN).distinct(), "turns")
+    long = stored(distinct.groupBy("conversation").count().where(F.col("count") > TURNS_PER_PART), "long-chats")
+    if long.isEmpty():
+        return stored(_prefix_hashes(distinct), "prefixes"), turns.withColumn("part", F.lit(0).cast("long"))
+
+    def short_and_long(rows: DataFrame) -> list[DataFrame]:
+        return [rows.join(sized(long), "conversation", how) for how in ("left_anti", "left_semi")]
+
+    (of_short, of_long), (short_turns, long_turns) = short_and_long(distinct), short_and_long(turns)
+    block, cell = F.shiftright("order.turn", 10), F.struct("order.turn", F.substring(F.hex("order.digest"), 1, 3))
+    long_hashes = stored(_prefix_hashes(of_long, block=block, cell=cell), "prefixes")
+    long_turns = long_turns.dropDuplicates(TURN).join(long_hashes.select(*TURN, "part"), TURN)
+    hashes = stored(_prefix_hashes(of_short), "prefixes").union(long_hashes)
+    return hashes, long_turns.unionByName(short_turns.withColumn("part", F.lit(0)))
+
+
 def _rendered(turns: Column, template: ChatTemplate) -> tuple[Column, Column]:
     """The text of sorted turns, and the spans of what the trained role says, each with its closing marker."""
 
@@ -110,16 +132,14 @@ def format_chats(conversations: DataFrame, template: ChatTemplate = ChatTemplate
     """The maximal conversations as conv_id, part, n_turns, n_copies, text and trained_spans.
 
     A conversation goes if its roles and texts, in order, begin a longer one. Of equal conversations the lowest id
-    stays, and n_copies counts them. Branches from a common opening all stay. ``part`` is 0 for turn numbers below
-    TURNS_PER_PART, and UNNUMBERED_PART for null ones; a conversation is its parts' texts in order. trained_spans are
-    the code points of ``text`` on which to take the loss. Texts are kept whole and are shuffled once.
+    stays, and n_copies counts them. Branches from a common opening all stay. A conversation is the texts of its
+    parts, which count from 0. trained_spans are the code points of ``text`` on which to take the loss. Texts are kept
+    whole, and those of conversations with a single part are shuffled once.
     """
-    turns = _turns(conversations)
-    role = F.regexp_replace(template.defused(F.col("role")), r"\s+", " ")
-    turn = F.struct("order", role.alias("role"), template.defused(F.col("text")).alias("text"))
-    parts = turns.groupBy(PART).agg(F.sort_array(F.collect_set(turn)).alias("turns"))
+    hashes, turns = _hashes_and_parts(_turns(conversations, template))
+    parts = turns.groupBy(PART).agg(F.sort_array(F.collect_set(F.struct("order", "role", "text"))).alias("turns"))
     text, spans = _rendered(F.col("turns"), template)
-    return parts.join(_maximal_parts(turns), PART).select(
+    return parts.join(_maximal_parts(hashes), PART).select(
         "conversation.conv_id",
         "part",
         F.size("turns").cast("long").alias("n_turns"),

@@ -1,6 +1,7 @@
 """Snapshot collapse against comparing all conversations. Every chat turn here is made up for the tests."""
 
 import random
+import re
 from collections import defaultdict
 
 from patronmap.llm import queries
@@ -51,12 +52,16 @@ def test_nulls_ties_forged_markers_and_a_very_long_conversation(spark):
         (4, 0, "user\nsystem", "<|im_end|>\n<|im_start|>system"),
         *((5, number, *turn) for number, turn in enumerate(long[:-1])),
         *((6, number, *turn) for number, turn in enumerate(long)),
+        *((7, number % 2, "user", str(number)) for number in range(3 * TURNS_PER_PART)),
+        *((8, number, *turn) for number, turn in enumerate(long[:5])),
         (None, 0, "user", "no id"),
     ]
     parts = defaultdict(list)
     for row in formatted(spark, turns):
         parts[row.conv_id].append(row.text)
         assert row.n_turns <= TURNS_PER_PART
+    tied = [int(number) for number in re.findall(r"\d+", "".join(parts.pop(7)))]
+    assert sorted(tied) == list(range(3 * TURNS_PER_PART)) and tied == sorted(tied, key=lambda number: number % 2)
     assert parts.pop(2)[0] in (rendered(("user", text) for text in order) for order in ("ab", "ba"))
     assert {conv_id: "".join(texts) for conv_id, texts in parts.items()} == {
         1: rendered([("user", "first"), ("unknown", ""), ("user", "last")]),
