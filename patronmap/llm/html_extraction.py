@@ -50,7 +50,7 @@ FURNITURE_NAMES = frozenset(
     replies reply respond responses share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar
     widget""".split()
 )
-CONTENT_NAMES = frozenset("article body content entry main post story text".split())
+CONTENT_NAMES = frozenset("article body content entry main post story".split())
 QUALIFIERS = ("category-", "has-", "no-", "tag-", "with-")
 
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
@@ -126,7 +126,7 @@ def _element(tag: str, attributes: str, parent: int, in_article: bool) -> _Eleme
         names |= {part.lower() for part in NAME_PART.findall(own_labels)}
         element.hidden |= "hidden" in given or given.get("aria-hidden") == "true"
         element.hidden |= bool(INVISIBLE.search(given.get("style", "")))
-    names -= {"header"} if in_article else set()
+    names -= {"header"} if in_article or names & CONTENT_NAMES - {"main"} else set()
     element.furniture = tag not in HEADINGS and bool(names & FURNITURE_NAMES or names & FURNITURE_TAGS)
     element.content |= bool(names & CONTENT_NAMES)
     return element

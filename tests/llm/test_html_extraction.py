@@ -34,6 +34,7 @@ LAYOUTS = {
     f"<div class=part>{BODY[1]}</div><div class=part>{BODY[2]}{BODY[3]}</div><div>{LINKS}</div></div>",
     "nested sections": f"<div class=a>{HEADLINE}<div class=b><section>{BODY[0]}{BODY[1]}</section>"
     f"<section>{BODY[2]}{BODY[3]}</section></div></div><div>{LINKS}</div>",
+    "named header": f"<div class=main-header>{ASIDE}</div><div class=post-header>{HEADLINE}</div><div>{STORY}</div>",
     "table": f"<table><tr><td>{LINKS}<td>{HEADLINE}{STORY}<td>{ASIDE}</table>",
     "breaks": f"<div>{LINKS}</div><div>{HEADLINE}{'<br> <br/>'.join(PARAGRAPHS)}</div><div>All rights reserved</div>",
     "divs as paragraphs": f"<div>{LINKS}</div><div>{HEADLINE}{STORY.replace('p>', 'div>')}</div>",
