@@ -98,8 +98,10 @@ class _Box:
         self.sizes[kept] += self.sizes[gone]
         self.heights[both], self.absent[gone] = max(distance, *self.heights[both]), np.inf
         outline, weights = (np.concatenate([parts[kept], parts[gone]]) for parts in (self.outlines, self.weights))
-        if len(outline) > OUTLINE_POINTS:
-            outline, weights = (extreme_points(outline), weights[:0]) if self.complete else moment_points(outline, weights)
+        if len(outline) > OUTLINE_POINTS and self.complete:
+            outline, weights = extreme_points(outline), weights[:0]
+        elif len(outline) > OUTLINE_POINTS:
+            outline, weights = moment_points(outline, weights)
         self.outlines[kept], self.weights[kept] = outline, weights
         self.outlines[gone], self.weights[gone] = np.zeros(0), np.zeros(0)
 

@@ -118,7 +118,7 @@ def sales_and_cancellations(
 def clean_lines(raw: DataFrame, rules: CleaningRules = DEFAULTS.cleaning) -> tuple[DataFrame, DataFrame]:
     """The distinct sale lines and the distinct cancellation lines of raw invoice lines.
 
-    Gaps are filled before repeats are removed, so twins that differ only in a gap count as one line. Sales are told from
+    Gaps are filled before repeats are removed, so twins that differ only in a gap are one line. Sales are told from
     the rest before that, on the columns as stored, so that those filters reach the scan.
     """
     require_columns(raw, LINE_COLUMNS, "invoice lines")

@@ -116,7 +116,8 @@ class SaleTotals(NamedTuple):
             F.max("invoice_date").alias("last_purchase"),
         )
         pairs = sales.where(F.isnotnull("stock_code")).select(KEY, "stock_code").distinct()
-        variety = pairs.groupingSets([[KEY], ["stock_code"]], KEY, "stock_code").agg(F.count("*").alias("unique_products"))
+        by_either = pairs.groupingSets([[KEY], ["stock_code"]], KEY, "stock_code")
+        variety = by_either.agg(F.count("*").alias("unique_products"))
         return cls(orders, variety.drop("stock_code"))
 
     def materialized(self) -> SaleTotals:

@@ -57,7 +57,8 @@ def uniform_dispersion(
     uniform, ks = uniform_sets(points.sparkSession, extents, size, sets, settings.seed), [k for k in ks if k < size]
     their_cells = summarise_points(uniform, cells.columns, settings.max_cells, group_column="uniform_set")
     fits = sweep_groups(uniform, their_cells, ks, settings, lambda ids, number: ids // size == number)
-    clusters = clusters_by_group(F.col("uniform_set"), {number: [fits[number, k] for k in ks] for number in range(sets)})
+    fits_by_set = {number: [fits[number, k] for k in ks] for number in range(sets)}
+    clusters = clusters_by_group(F.col("uniform_set"), fits_by_set)
     log_w = F.log("dispersion")
     error = F.stddev_samp(log_w) * math.sqrt(1 + 1 / sets)
     return (

@@ -179,7 +179,8 @@ def _lloyd_pass(
                     worst[model] = max(worst[model], [costs.max(), *own[costs.argmax()]])
         if totals:
             rows = ((*model, no, worst[model], *row) for model, sums in totals.items() for no, row in enumerate(sums))
-            yield pa.record_batch(list(map(list, zip(*rows, strict=True))), ["group", "k", "cluster", "worst", *measures])
+            names = ["group", "k", "cluster", "worst", *measures]
+            yield pa.RecordBatch.from_pylist([dict(zip(names, row, strict=True)) for row in rows])
 
     ddl = "group long, k long, cluster long, worst array<double>, " + ", ".join(f"{name} double" for name in measures)
     sums = (

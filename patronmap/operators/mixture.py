@@ -74,7 +74,8 @@ def _fit_to_cells(cells: Cells, centers: np.ndarray, floor: float) -> Mixture:
     clouds = np.diag([0, *[1 / dimensions] * dimensions])
     for _ in range(MAX_STEPS_ON_CELLS):
         offsets, held = np.insert(cells.means - centers[:, None], 0, 1, axis=2), chances * cells.sizes
-        moments = (offsets.transpose(0, 2, 1) * held[:, None]) @ offsets + np.multiply.outer(held @ cells.spreads, clouds)
+        moments = (offsets.transpose(0, 2, 1) * held[:, None]) @ offsets
+        moments += np.multiply.outer(held @ cells.spreads, clouds)
         mixture = _from_moments(cells.columns, centers, moments, floor)
         centers, (matrices, peaks) = mixture.means, mixture.whitened()
         squares = ((matrices @ (cells.means.T - centers[:, :, None])) ** 2).sum(axis=1)
@@ -98,7 +99,7 @@ def _pass(points: DataFrame, mixture: Mixture, floor: float) -> tuple[float, Mix
 
 
 def fit_mixture(points: DataFrame, columns: Sequence[str], settings: ClusterSettings = DEFAULTS.clustering) -> Mixture:
-    """``settings.k`` Gaussians, fitted until a pass over all points raises the mean log density by less than SETTLED."""
+    """``settings.k`` Gaussians, fitted until a pass over all points adds less than SETTLED to the mean log density."""
     cells = summarise_points(points, columns, settings.max_cells)
     require_distinct_points(cells, settings.k)
     split = sweep_kmeans(points, cells, [settings.k], settings)[settings.k]

@@ -113,7 +113,8 @@ def _is_on(days: Sequence[date]) -> Column:
         return F.lit(day.isoformat()).cast("timestamp_ntz")
 
     moment = F.col("invoice_date")
-    return reduce(or_, ((moment >= midnight(day)) & (moment < midnight(day + timedelta(1))) for day in days), F.lit(False))
+    on_each = ((moment >= midnight(day)) & (moment < midnight(day + timedelta(days=1))) for day in days)
+    return reduce(or_, on_each, F.lit(False))
 
 
 def anomaly_invoices(sales: DataFrame, days: Sequence[date], n: int = 10) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from patronmap.config import DEFAULTS, ClusterSettings, Settings
 from patronmap.model import PcaModel
-from patronmap.operators.agreement import rand_index, with_adjusted_rand
+from patronmap.operators.agreement import with_adjusted_rand
 from patronmap.operators.cells import summarise_points
 from patronmap.operators.hierarchy import build_tree, hierarchical_labels, other_trees
 from patronmap.operators.kmeans import KMeansFit, fit_kmeans

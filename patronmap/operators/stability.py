@@ -143,7 +143,10 @@ def bootstrap_ward(points: DataFrame, tree: Dendrogram, settings: ClusterSetting
 
 
 def ward_stability(
-    scores: DataFrame, columns: Sequence[str], settings: ClusterSettings = DEFAULTS.clustering, standardise: bool = False
+    scores: DataFrame,
+    columns: Sequence[str],
+    settings: ClusterSettings = DEFAULTS.clustering,
+    standardise: bool = False,
 ) -> DataFrame:
     """Build Ward's tree and bootstrap it. With ``standardise``, every component weighs the same in all the trees."""
     points = standardize(scores, columns) if standardise else scores

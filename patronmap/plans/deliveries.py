@@ -113,7 +113,8 @@ def merge_deliveries(
 
     sales, cancellations = load_clean_lines(store, settings.cleaning)
     if store.is_complete(FEATURES.name):
-        touched = materialize(store.spark.read.schema(buyers.schema).parquet(records.path(PENDING_CUSTOMERS)).distinct())
+        pending = store.spark.read.schema(buyers.schema).parquet(records.path(PENDING_CUSTOMERS))
+        touched = materialize(pending.distinct())
         theirs = (join_by_customer(lines, touched, busy_customers(lines)) for lines in (sales, cancellations))
         refreshed = customer_totals(*theirs)
         totals = store.read(FEATURES).join(touched, KEY, "left_anti").select(*TOTAL_COLUMNS).union(refreshed)

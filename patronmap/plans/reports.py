@@ -258,8 +258,9 @@ def display_tables(
             lambda: output.write("segment_headline", display.segment_headline(profiles.segment_headline(labelled))),
             lambda: collect_at_most(profiles.segment_order(labelled), rules.MAX_SEGMENTS, "segments"),
         )
-        summary = display.executive_summary(profiles.executive_summary(headline, dict(order), settings.reports.personas))
+        figures = profiles.executive_summary(headline, dict(order), settings.reports.personas)
+        summary = display.executive_summary(figures)
         return {"segment_headline": headline, **output.write_all({"executive_summary": summary})}
 
-    figures = {"headline_figures": display.headline_figures(revenue_kpis(sales, cancellations))}
-    return _merged(together(output.spark, lambda: output.write_all(figures), of_segments))
+    of_lines = {"headline_figures": display.headline_figures(revenue_kpis(sales, cancellations))}
+    return _merged(together(output.spark, lambda: output.write_all(of_lines), of_segments))

@@ -62,4 +62,5 @@ def segment_history(
     enforce(validate_monthly_features(monthly, model.pca.feature_cols), "The monthly feature table")
     shown = dict.fromkeys(["snapshot_month", "recency", "frequency", "net_monetary", *model.pca.feature_cols])
     previous = F.lag("segment").over(Window.partitionBy(KEY).orderBy("snapshot_month"))
-    return output.write(SEGMENT_HISTORY, score_customers(monthly, model, list(shown)).withColumn("previous_segment", previous))
+    scored = score_customers(monthly, model, list(shown))
+    return output.write(SEGMENT_HISTORY, scored.withColumn("previous_segment", previous))

@@ -133,7 +133,8 @@ CANCELLATION_LINES_SQL = f"SELECT * FROM ({KEPT_LINES_SQL}) WHERE {IS_CANCELLATI
 
 def clean_cancellations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store and return the distinct cancelled product lines of known customers, with their signed amount."""
-    return write_cancellations(read_table(spark, data_dir, INVOICE_LINES), TableStore.at(spark, output_dir, "cancellations"))
+    output = TableStore.at(spark, output_dir, "cancellations")
+    return write_cancellations(read_table(spark, data_dir, INVOICE_LINES), output)
 
 
 CLEANING_FUNNEL_SQL = f"""

@@ -63,7 +63,7 @@ def clean_deliveries(
         return {SALE_LINES.name: sales, CANCELLATION_LINES.name: cancelled, REJECTED_RECORDS: rejected_records(batch)}
 
     marked = records.select("*", *fingerprint(records.columns), _month().alias("part"))
-    _run_on_unseen(marked, lambda new, number: append_batch(output, split(new), number), output, "clean_lines", settings)
+    _run_on_unseen(marked, lambda new, batch: append_batch(output, split(new), batch), output, "clean_lines", settings)
     tables = {name: read_appended(output, name, rows.schema) for name, rows in split(records).items()}
     return tables[SALE_LINES.name], tables[CANCELLATION_LINES.name]
 

@@ -111,7 +111,7 @@ class LiveTotals:
     """A table with one current row per ``key``. ``combine`` gives the aggregate by which each column takes in news.
 
     A batch writes only the rows that it changes, and readers take each key's latest. Every ``compact_every`` batches
-    one writes all rows instead, under ``whole=true``. Nothing reads the batches before that again, so they may be expired.
+    one writes all rows instead, under ``whole=true``. Once the next has finished too, those before it may be expired.
     """
 
     output: TableStore

@@ -245,7 +245,8 @@ class TestHierarchy:
     def test_hand_worked_heights(self, spark, linkage, top):
         table = score_table(spark, on_a_line(0, 1, 4, 6))
         if linkage == "ward":
-            merges = hierarchy.hierarchical_merges(spark, hierarchy.build_tree(summarise_points(table, COMPONENTS, 100)))
+            tree = hierarchy.build_tree(summarise_points(table, COMPONENTS, 100))
+            merges = hierarchy.hierarchical_merges(spark, tree)
         else:
             merges = linkage_tree(table, COMPONENTS, linkage).last_merges()
         assert rows(merges) == [(1, 2, 2, pytest.approx(top)), (2, 1, 1, 2), (3, 1, 1, 1)]

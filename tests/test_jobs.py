@@ -123,7 +123,8 @@ class TestWholeRun:
     def test_a_bad_stored_line_is_traced_to_its_rule(self, spark, finished, store):
         shutil.copytree(finished.root, store.root, ignore=shutil.ignore_patterns("reports"))
         store.append("sale_lines", stored(finished, "sale_lines").limit(2).withColumn("quantity", -F.col("quantity")))
-        store.append("cancellation_lines", stored(finished, "cancellation_lines").limit(1).withColumn("invoice_no", F.lit("7")))
+        unmarked = stored(finished, "cancellation_lines").limit(1).withColumn("invoice_no", F.lit("7"))
+        store.append("cancellation_lines", unmarked)
         assert rows(checks.validate_stage_tables(spark, store.root).where("NOT passed").drop("passed")) == [
             ("cancellation_lines", "cancellation_prefix", "invoice_no", 1),
             ("sale_lines", "not_positive", "quantity", 2),
@@ -258,7 +259,8 @@ class TestMerge:
         self, spark, store, prepared, rebuilt, monkeypatch
     ):
         shutil.copytree(prepared, store.root)
-        first, second = delivery(spark, [DELIVERED[-1], b"end of page"], "a.csv"), delivery(spark, DELIVERED[:-1], "b.csv")
+        first = delivery(spark, [DELIVERED[-1], b"end of page"], "a.csv")
+        second = delivery(spark, DELIVERED[:-1], "b.csv")
         with monkeypatch.context() as patch:
             patch.setattr("patronmap.plans.deliveries.features_from_totals", stop)
             with pytest.raises(InterruptedError):

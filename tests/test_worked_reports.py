@@ -50,7 +50,8 @@ class TestSegments:
             avg_unit_price_winsor=[1.0, 5.0, 5.0, 5.0],
         )
         row = profiles.feature_profile(labelled).first()
-        assert (row.recency_med, row.recency_mean, row.single_purchase_share, row.avg_unit_price_med) == (3, 27, 0.25, 5)
+        assert (row.recency_med, row.recency_mean) == (3, 27)
+        assert (row.single_purchase_share, row.avg_unit_price_med) == (0.25, 5)
 
     def test_a_value_on_the_fence_is_no_outlier(self, spark):
         labelled = table_of(spark, segment=list("AAAAAB"), x=[-1.01, 2, 3, 4, 7, 9])
@@ -66,7 +67,8 @@ class TestSegments:
         ]
 
     def test_migration_counts_those_who_left_and_those_who_came(self, spark):
-        after = small_table(spark, [(2, "B", 5.0), (3, "B", -1.0), (9, "A", 7.0)], "customer_id long, segment string, net_monetary double")
+        ddl = "customer_id long, segment string, net_monetary double"
+        after = small_table(spark, [(2, "B", 5.0), (3, "B", -1.0), (9, "A", 7.0)], ddl)
         assert rows(agreement.segment_migration(table_of(spark, segment=list("AAB")), after)) == [
             ("A", "B", 1, 0.5, 5), ("A", "none", 1, 0.5, 0), ("B", "B", 1, 1, -1), ("none", "A", 1, 1, 7)
         ]
@@ -124,8 +126,9 @@ class TestCustomers:
         ]
 
     def test_equal_customers_share_a_quintile(self, spark):
-        customers = table_of(spark, recency=[1, 2, 3, 4, 5], frequency=[1, 1, 1, 2, 2], net_monetary=[-1.0, 0.0, -0.0, 8, 9])
-        assert [cell for *_, cell in rows(distributions.rfm_quintiles(customers))] == ["511", "412", "312", "244", "145"]
+        customers = table_of(spark, recency=range(5), frequency=[1, 1, 1, 2, 2], net_monetary=[-1.0, 0.0, -0.0, 8, 9])
+        cells = [cell for *_, cell in rows(distributions.rfm_quintiles(customers))]
+        assert cells == ["511", "412", "312", "244", "145"]
 
     def test_nan_is_missing_but_infinity_and_empty_text_are_not(self, spark):
         table = table_of(spark, price=[None, math.nan, math.inf], text=["", "NaN", None])
@@ -159,8 +162,9 @@ class TestDisplay:
 
     def test_the_query_lists_every_cell_and_a_rerun_replaces_its_tables(self, spark, tiny_dir, tmp_path):
         for _ in range(2):
-            cells = {row[:3]: row.display for row in runs.report_display_tables(spark, tiny_dir, str(tmp_path)).collect()}
-        assert len(cells) == 9 + 3 * 5 + 3 * 3
+            listed = runs.report_display_tables(spark, tiny_dir, str(tmp_path)).collect()
+        cells = {row[:3]: row.display for row in listed}
+        assert len(listed) == len(cells) == 9 + 3 * 5 + 3 * 3
         assert spark.read.parquet(str(tmp_path / "headline_figures.parquet")).select("value").count() == 9
         for metric, value in zip(*run_sql(runs.HEADLINE_FIGURES_SQL, tiny_dir).to_pydict().values(), strict=True):
             assert cells["headline_figures", metric, "value"] == format(value, ".1%" if "rate" in metric else ",.2f")
