@@ -110,7 +110,8 @@ def _scan(blobs: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
 def _update_ledger(versions: DataFrame, blobs: DataFrame, ledger: str, rules: Sequence[SecretRule]) -> None:
     """Scan the pairs of blob and rule that the ledger lacks. If they are few, only their texts are shuffled."""
     wanted = F.lit([rule.version for rule in rules])
-    seen = read_ledger(versions.sparkSession, ledger).groupBy("blob").agg(F.flatten(F.collect_set("rules")).alias("seen"))
+    scans = read_ledger(versions.sparkSession, ledger)
+    seen = scans.groupBy("blob").agg(F.flatten(F.collect_set("rules")).alias("seen"))
     missing = F.coalesce(F.array_except(wanted, "seen"), wanted).alias("rules")
     unseen = stored(blobs.join(seen, "blob", "left").select("blob", missing).where(F.size("rules") > 0), "unseen")
     if unseen.isEmpty():

@@ -51,14 +51,16 @@ def test_all_latin_characters_and_a_spread_of_the_others(codec, library):
 def test_words_on_both_sides_of_the_short_limit(codec, library):
     lengths = bpe.SHORT_WORD_BYTES, bpe.SHORT_WORD_BYTES + 1, 50_001
     letters = "".join(filter(str.isascii, prose(15_000, 1).replace(" ", "")))
-    assert_same_ids(codec, library, [word[:length] for word in (letters, "a" * 60_000, "=-" * 30_000) for length in lengths])
+    words = letters, "a" * 60_000, "=-" * 30_000
+    assert_same_ids(codec, library, [word[:length] for word in words for length in lengths])
 
 
 @pytest.mark.parametrize("packed", [False, True])
 def test_odd_rows_are_encoded_and_decoded(spark, library, packed):
     texts = [" ".join(TRICKY), prose(100_000, 1), *ODD_TEXTS]
     table = documents(spark, [*texts, texts[0], texts[0]], [*range(len(texts)), 0, None], partitions=1)
-    found = rows(bpe.decode_documents(bpe.encode_documents(table, queries.tokenizer_path(), packed), queries.tokenizer_path()))
+    encoded = bpe.encode_documents(table, queries.tokenizer_path(), packed)
+    found = rows(bpe.decode_documents(encoded, queries.tokenizer_path()))
     assert len(found) == len(texts) + 2
     for row in found:
         assert row["decoded"] == library.decode(ids_of(library, texts[row["doc_id"] or 0]), skip_special_tokens=False)
@@ -66,7 +68,8 @@ def test_odd_rows_are_encoded_and_decoded(spark, library, packed):
 
 def test_null_and_unknown_ids_are_skipped(codec, library):
     id_lists = pa.array([[320, None, -5, 10**6, 49407], None, []], pa.list_(pa.int32()))
-    assert codec.decode(id_lists).to_pylist() == [library.decode([320, 10**6, 49407], skip_special_tokens=False), "", ""]
+    expected = library.decode([320, 10**6, 49407], skip_special_tokens=False)
+    assert codec.decode(id_lists).to_pylist() == [expected, "", ""]
 
 
 def test_the_query_matches_the_library(spark, library, tiny_dir):

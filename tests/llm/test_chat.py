@@ -11,7 +11,8 @@ from tests.llm.support import sample_rows
 
 def formatted(spark, turns):
     with_clashes = [(*turn, "mine", "mine") for turn in turns]
-    table = spark.createDataFrame(with_clashes, "conv_id long, turn long, role string, text string, part string, order string")
+    schema = "conv_id long, turn long, role string, text string, part string, order string"
+    table = spark.createDataFrame(with_clashes, schema)
     return sorted(format_chats(table).collect(), key=lambda row: (row.conv_id is None, row.conv_id, row.part))
 
 
@@ -33,12 +34,13 @@ def test_random_snapshots_branches_and_copies_match_brute_force(spark):
     draw = random.Random(1)
     choices = [("user", "Hi"), ("assistant", "Hi"), ("user", "é😀")]
     chats = {conv_id: tuple(draw.choices(choices, k=draw.randint(1, 5))) for conv_id in range(300)}
-    turns = [(i, 700 * place * (i % 3) + place + i, *turn) for i, chat in chats.items() for place, turn in enumerate(chat)]
+    turns = [(i, 700 * at * (i % 3) + at + i, *turn) for i, chat in chats.items() for at, turn in enumerate(chat)]
     found = formatted(spark, draw.sample(turns * 2, 2 * len(turns)))
     joined = {row.conv_id: (row.n_copies, "".join(r.text for r in found if r.conv_id == row.conv_id)) for row in found}
     assert joined == maximal(chats)
     for row in found:
-        assert [row.text[start:end] for start, end in row.trained_spans] == ["Hi<|im_end|>"] * row.text.count("assistant")
+        trained = [row.text[start:end] for start, end in row.trained_spans]
+        assert trained == ["Hi<|im_end|>"] * row.text.count("assistant")
 
 
 def test_nulls_ties_forged_markers_and_a_very_long_conversation(spark):

@@ -78,7 +78,8 @@ def test_the_query_matches_brute_force_without_a_shuffle(spark, small_dir):
     result = queries.benchmark_overlap(spark, small_dir)
     sample, found = sample_rows(small_dir), by_id(result)
     items = [(row["item_id"], row["text"]) for row in sample_rows(small_dir, "benchmark")]
-    for row, (n_words, n_hit, ids, verdict) in zip(sample, brute_force([r["text"] for r in sample], items), strict=True):
+    expected = brute_force([row["text"] for row in sample], items)
+    for row, (n_words, n_hit, ids, verdict) in zip(sample, expected, strict=True):
         digest = hashlib.sha256(",".join(ids).encode()).hexdigest()
         assert tuple(found[row["doc_id"]].values())[1:] == (n_words, n_hit, len(ids), digest, verdict)
     assert "Exchange" not in plan_of(result)

@@ -57,7 +57,7 @@ def test_references_inline_tags_lists_and_white_space():
     assert main_text(page) == "A&B <b> é😀 unbroken link next 1 < 2\none\ntwo\nquoted\nOnly a link"
 
 
-@given(st.lists(st.sampled_from([*"<>/='\" &#;9x\n", "<p>", "</p>", "<a href", "<!--", "<h1>", "</div>", "<li>", "<td>"])))
+@given(st.lists(st.sampled_from([*"<>/='\" &#;9x\n", *"<p>,</p>,<a href,<!--,<h1>,</div>,<li>,<td>".split(",")])))
 def test_any_markup_gives_trimmed_blocks(pieces):
     assert all(line == " ".join(line.split()) for line in main_text("".join(pieces)).split("\n"))
 

@@ -24,7 +24,8 @@ def test_the_query_matches_sql(spark, small_dir):
 
 
 def test_odd_texts_match_sql(spark, tmp_path):
-    texts = [*ODD_TEXTS, "a b c", "a b c a b c", "ab c d x a bc d", "#*$%&|<>\r\n#*$%&|<>", prose(200_000, 1), "a " * 50_000]
+    texts = [*ODD_TEXTS, "a b c", "a b c a b c", "ab c d x a bc d", "#*$%&|<>\r\n#*$%&|<>"]
+    texts += [prose(200_000, 1), "a " * 50_000]
     documents(spark, texts, source=[None] * len(texts)).write.parquet(str(tmp_path / "documents.parquet"))
     assert_matches_sql(spark, str(tmp_path))
 
@@ -48,10 +49,10 @@ def test_values_on_a_limit_pass(spark):
 
 def test_a_bad_host_loses_its_clean_pages_and_a_small_one_is_given_the_benefit(nothing_is_small):
     failed_of = {f"good{number}.org": (3, 30) for number in range(30)} | {"spam.net": (540, 600), "tiny.net": (2, 3)}
-    pages = [(host, "junk" if i < failed else prose(60, i)) for host, (failed, n) in failed_of.items() for i in range(n)]
+    pages = [(host, "junk" if i < bad else prose(60, i)) for host, (bad, n) in failed_of.items() for i in range(n)]
     pages += [("https://WWW.Spam.net/page?x=1", prose(60, 1)), (None, prose(60, 1)), *[(None, None), (" ", "")] * 20]
     sources, texts = zip(*pages, strict=True)
-    table = documents(nothing_is_small, texts, [None, 1, 1, 2] * (len(pages) // 4) + [3] * (len(pages) % 4), source=sources)
+    table = documents(nothing_is_small, texts, [number % 3 or None for number in range(len(pages))], source=sources)
     kept = keep_quality(table)
     assert_columns_survive(kept, table)
     counts = {host: n - failed for host, (failed, n) in failed_of.items() if host != "spam.net"} | {None: 1}

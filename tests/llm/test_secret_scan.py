@@ -58,7 +58,8 @@ def test_only_unseen_blobs_and_changed_rules_are_scanned(spark, tmp_path):
     ledger = str(tmp_path / "ledger")
 
     def scan(texts, rules):
-        history = spark.createDataFrame([("a.env", *row) for row in enumerate(texts)], "path string, revision int, text string")
+        versions = [("a.env", revision, text) for revision, text in enumerate(texts)]
+        history = spark.createDataFrame(versions, "path string, revision int, text string")
         found = sorted(scan_secrets(history, ledger, rules, "path").collect())
         return [len(row.findings) for row in found], read_ledger(spark, ledger).agg(F.sum(F.size("rules"))).first()[0]
 

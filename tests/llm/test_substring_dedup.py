@@ -38,7 +38,8 @@ def test_the_gear_hash_is_the_rolling_one():
 
 def test_an_insertion_moves_only_the_cuts_near_it():
     before, after = prose(500, 1), prose(500, 2)
-    plain, shifted = (chunk_bounds(Words.of(pa.array([f"{before}{gap}{after}"])), 12) for gap in (" ", " three new words "))
+    texts = f"{before} {after}", f"{before} three new words {after}"
+    plain, shifted = (chunk_bounds(Words.of(pa.array([text])), 12) for text in texts)
     assert set(np.diff(plain)) == set(range(1, 13))
     assert plain[plain < 485].tolist() == shifted[shifted < 485].tolist()
     assert (plain[plain > 520] + 3).tolist() == shifted[shifted > 523].tolist()
