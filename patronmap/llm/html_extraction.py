@@ -311,5 +311,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
             texts = pa.array(map(main_text, batch["text"].to_pylist()), batch["text"].type)
             yield batch.set_column(batch.num_columns - 1, "text", texts)
 
-    rows = pages.drop("text", "n_chars").withColumn("text", whole_text("html")).drop("html")
-    return rows.mapInArrow(extract, rows.schema).withColumn("n_chars", F.length("text").cast("long"))
+    rows = pages.drop("text", "n_chars").withColumn("text", F.make_valid_utf8(whole_text("html"))).drop("html")
+    plain = rows.toDF(*(f"column_{number}" for number in range(len(rows.columns) - 1)), "text")
+    extracted = plain.mapInArrow(extract, plain.schema).toDF(*rows.columns)
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))

@@ -97,9 +97,8 @@ def remove_repeats(documents: DataFrame, chunking: Chunking = Chunking()) -> Dat
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_chunks(batch, chunking) for batch in in_pieces(batches, "text"))
 
-    texts = documents.select(
-        "doc_id", document_key()["id"].alias("id"), F.hash(whole_text()).alias("version"), whole_text().alias("text")
-    )
+    identity = document_key()["id"].alias("id"), F.hash(whole_text()).alias("version")
+    texts = documents.select("doc_id", *identity, F.make_valid_utf8(whole_text()).alias("text"))
     chunks = texts.drop("doc_id").mapInArrow(cut, CHUNKS_SCHEMA)
     digest = F.struct("high", "low").alias("digest")
     counts = chunks.groupBy("high", "low").agg(F.count("*").alias("n_rows"), F.min("id").alias("first_id"))

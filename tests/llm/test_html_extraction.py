@@ -66,7 +66,7 @@ def test_odd_rows_and_an_empty_table(spark):
     texts = {None: "", "": "", "plain é😀": "plain é😀", f"<nav>{LINKS}</nav>": "", f"&#{'9' * 5000};": "�"}
     texts |= {'<a b="' * 50_000: "", STORY * 5000: "\n".join(PARAGRAPHS * 5000)}
     given_rows = [(number, None, page, "mine") for number, page in enumerate(texts)] * 2
-    pages = spark.createDataFrame(given_rows, "page_id long, url string, html string, text string")
+    pages = spark.createDataFrame(given_rows, "page_id long, `the.url` string, html string, text string")
     expected = [(number, None, text, len(text)) for number, text in enumerate(texts.values())] * 2
     assert list(map(tuple, extract_main_text(pages).collect())) == expected
     assert extract_main_text(pages.limit(0)).count() == 0
