@@ -85,6 +85,7 @@ class Network:
         self.shape, self.flat = shape, flat.copy()
         self.weights = shape.named(self.flat)
         self._mean, self._square, self._updates = np.zeros_like(flat), np.zeros_like(flat), 0
+        self._lanes = 1
 
     def _input_table(self) -> np.ndarray:
         return self.weights["embedding"] @ self.weights["input"] + self.weights["gate_bias"]
@@ -178,8 +179,11 @@ class Network:
         self.flat -= rate * self._mean / (np.sqrt(self._square) + 1e-5)
 
     def train(self, symbols: np.ndarray, window: int, rate: float) -> None:
-        """One pass over texts laid end to end, cut into lanes that advance together and carry their states along."""
-        lanes = min(math.ceil(len(symbols) / (window * UPDATES_PER_BATCH)), MAX_LANES)
+        """One pass over texts laid end to end, cut into lanes that advance together and carry their states along.
+
+        Lanes never become fewer, so that a short last batch cannot end the training with many noisy updates.
+        """
+        lanes = self._lanes = min(max(math.ceil(len(symbols) / (window * UPDATES_PER_BATCH)), self._lanes), MAX_LANES)
         place = np.arange(lanes * math.ceil(len(symbols) / lanes)).reshape(lanes, -1).T
         state = np.zeros((lanes, self.shape.hidden), self.flat.dtype)
         for first in range(0, len(place), window):
