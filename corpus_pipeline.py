@@ -12,7 +12,7 @@ from patronmap.llm.bpe import encode_documents
 from patronmap.llm.decontamination import decontaminate
 from patronmap.llm.jaccard_join import drop_near_duplicates
 from patronmap.llm.quality import keep_quality
-from patronmap.llm.queries import read_table, tokenizer_path
+from patronmap.llm.queries import read_for_all_cores, read_table, tokenizer_path
 from patronmap.llm.secret_scan import redact_secrets
 from patronmap.llm.tables import stored
 from patronmap.session import new_work_folder
@@ -54,7 +54,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The token ids of the folder's documents that pass all stages."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_for_all_cores(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs

@@ -7,6 +7,7 @@ library never runs it, and the tests compare the two.
 
 from __future__ import annotations
 
+import math
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,6 +29,7 @@ from patronmap.session import new_work_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 SHARDS = 8
+MAX_LONE_FILE_BYTES, BYTES_PER_TASK = 2**27, 2**20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -35,6 +37,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_for_all_cores(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """``read_table`` for costly work on each row. A single small file, which one task would read, is dealt out."""
+    table = read_table(spark, data_dir, name)
+    lone_file = len(table.inputFiles()) == 1 and table.select(table.metadataColumn("_metadata")["file_size"]).first()
+    if lone_file and BYTES_PER_TASK < lone_file[0] <= MAX_LONE_FILE_BYTES:
+        return table.repartition(min(math.ceil(lone_file[0] / BYTES_PER_TASK), spark.sparkContext.defaultParallelism))
+    return table
+
+
 def tokenizer_path(folder: str | None = None) -> str:
     """The default tokenizer's file in a folder, or else in the one that TOKENIZER_DIR names."""
     folder = folder or os.environ.get("TOKENIZER_DIR")
@@ -68,17 +79,17 @@ def secret_findings(spark: SparkSession, data_dir: str, ledger: str | None = Non
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log10 probability under a recurrent model and a unigram baseline, with a fifth held out."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
-    return score_documents(read_table(spark, data_dir, "documents"), held_out)
+    return score_documents(read_for_all_cores(spark, data_dir, "documents"), held_out)
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class and number of links, at a Jaccard similarity of 0.8 on five-word shingles."""
-    return jaccard_join(read_table(spark, data_dir, "documents"))
+    return jaccard_join(read_for_all_cores(spark, data_dir, "documents"))
 
 
 def host_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's measures and verdict. base_failed marks those that are too short or mostly repetition."""
-    return quality_verdicts(read_table(spark, data_dir, "documents")).select(
+    return quality_verdicts(read_for_all_cores(spark, data_dir, "documents")).select(
         "doc_id",
         "n_words",
         "word_chars",
@@ -96,7 +107,7 @@ def host_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
-    return extract_main_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return extract_main_text(read_for_all_cores(spark, data_dir, "pages").select("page_id", "url", "html"))
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +130,7 @@ def maximal_chats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the number of its tokens and digests of their ids and of the text that they decode to."""
-    documents = read_table(spark, data_dir, "documents")
+    documents = read_for_all_cores(spark, data_dir, "documents")
     return encode_documents(documents, tokenizer_path(), packed=True, with_decoded=True).select(
         "doc_id",
         "n_tokens",
@@ -142,7 +153,7 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages that an earlier document, or an earlier part of itself, already has."""
-    return remove_repeats(read_table(spark, data_dir, "documents"))
+    return remove_repeats(read_for_all_cores(spark, data_dir, "documents"))
 
 
 TEXT_MEASURES_SQL = r"""
