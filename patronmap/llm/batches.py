@@ -24,6 +24,19 @@ def in_pieces(batches: Iterable[pa.RecordBatch], column: str, size: int = 2**20)
             yield batch.slice(start, end - start)
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """A task's rows, sorted by numeric keys, in batches that split no group, each with the bounds of its groups."""
+    held = None
+    for batch in filter(len, batches):
+        rows = batch if held is None else pa.concat_batches([held, batch])
+        bounds = run_bounds(*(rows[key].to_numpy() for key in keys))
+        held = rows.slice(bounds[-2])
+        if bounds[-2]:
+            yield rows.slice(0, bounds[-2]), bounds[:-1]
+    if held is not None:
+        yield held, np.array([0, len(held)])
+
+
 def run_bounds(*keys: np.ndarray) -> np.ndarray:
     """Where each run of equal keys starts, followed by the number of rows."""
     starts = np.ones(len(keys[0]) + 1, dtype=bool)

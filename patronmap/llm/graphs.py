@@ -3,14 +3,11 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronmap.llm.batches import run_bounds
 from patronmap.llm.tables import sized, stored
 from patronmap.session import shuffle_partitions
 
@@ -75,16 +72,3 @@ def in_tiles(members: DataFrame, blocks: Column, *order: str) -> DataFrame:
         .repartition(shuffle_partitions(members.sparkSession), *TILE)
         .sortWithinPartitions(*TILE, *order)
     )
-
-
-def whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """A task's sorted rows in batches that end with a tile, each with the bounds of its tiles."""
-    held = None
-    for batch in filter(len, batches):
-        rows = batch if held is None else pa.concat_batches([held, batch])
-        bounds = run_bounds(*(rows[column].to_numpy() for column in TILE))
-        held = rows.slice(bounds[-2])
-        if bounds[-2]:
-            yield rows.slice(0, bounds[-2]), bounds[:-1]
-    if held is not None:
-        yield held, np.array([0, len(held)])

@@ -2,13 +2,15 @@
 
 1. Documents with the same words collapse into one text, so exact copies cost nothing further.
 2. An LSH forest connects the texts that may be similar into neighbourhoods.
-3. Within each neighbourhood, tiles of bounded size compute the exact similarities from the whole shingle sets. They
+3. In large neighbourhoods, texts collapse once more if they differ only in shingles that no other text has, like
+   pages of one template. Texts with too many such shingles to resemble any other leave. Neither changes a result.
+4. Within each neighbourhood, tiles of bounded size compute the exact similarities from the whole shingle sets. They
    return counts and a few connecting edges, never the pairs.
-4. The connected components of the verified links are the classes.
+5. The connected components of the verified links are the classes.
 
 Words are split at ASCII white space and lower-cased, and shingles are compared by 64-bit hashes. A text with fewer
 words than a shingle is a single shingle, so null, empty and blank texts are copies of each other and of nothing else.
-Counting the links among n different texts that all resemble each other takes work in n^2, spread over many tasks.
+Counting the links among n texts that stay in one neighbourhood after step 3 takes work in n^2, spread over many tasks.
 """
 
 from __future__ import annotations
@@ -20,16 +22,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronmap.errors import SettingsError
-from patronmap.llm.batches import Words, bounds_of, in_pieces, mixed, owners, ranges, run_bounds
-from patronmap.llm.graphs import block_size, connected_components, in_tiles, unite, whole_tiles
+from patronmap.llm.batches import Words, bounds_of, in_pieces, mixed, owners, ranges, run_bounds, whole_groups
+from patronmap.llm.graphs import TILE, block_size, connected_components, in_tiles, unite
 from patronmap.llm.lsh_forest import Forest, candidate_edges
 from patronmap.llm.tables import MISSING_ID, document_key, join_back, packed, sized, stored, whole_text
 
 SKETCH_BATCH_BYTES = 2**19
+LARGE_NEIGHBOURHOOD = 256
 MIN_BLOCK_TEXTS, MAX_BLOCK_TEXTS = 64, 1024
 MAX_BLOCK_BYTES = 4 * 2**20
 MATRIX_CELLS = 2**22
@@ -93,30 +96,98 @@ def _sketches(texts: DataFrame, shingle_words: int, forest: Forest) -> DataFrame
             sizes = pc.binary_length(batch["text"]).cast(pa.int64())
             yield pa.record_batch({"key": batch["key"], "digest": digests, "n_bytes": sizes, "labels": labels})
 
-    return texts.mapInArrow(sketch, "key struct<id: long, version: long>, digest binary, n_bytes long, labels array<long>")
+    schema = "key struct<id: long, version: long>, digest binary, n_bytes long, labels array<long>"
+    return texts.mapInArrow(sketch, schema)
+
+
+def _tile_links(texts: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
+    """Stored rows of ``_verify`` for all tiles of every ``group`` of stored texts."""
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, bounds in whole_groups(batches, TILE):
+            tiles = (rows.slice(start, end - start) for start, end in pairwise(bounds))
+            yield pa.concat_batches([_verify(tile, shingle_words, threshold) for tile in tiles])
+
+    groups = stored(texts.groupBy("group").agg(F.count("*").alias("n_rows"), F.sum("n_bytes").alias("bytes")), "groups")
+    by_count = F.ceil(F.col("n_rows") / block_size(groups, MIN_BLOCK_TEXTS, MAX_BLOCK_TEXTS))
+    blocks = F.least(F.greatest(by_count, F.ceil(F.col("bytes") / MAX_BLOCK_BYTES)), "n_rows")
+    tiled = in_tiles(join_back(texts, groups, "group", F.col("node"), "inner"), blocks, "node")
+    return stored(tiled.mapInArrow(verify, "node long, other long, n_links long, best double"), "verified")
+
+
+def _profiles(texts: DataFrame, shingle_words: int) -> DataFrame:
+    """Per text: how many shingles it alone has, n_private; how many it shares, n_shared; and a digest of those."""
+
+    def holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_pieces(batches, "text"):
+            hashes, bounds = shingle_hashes(batch["text"], shingle_words)
+            held = pa.table({"shingle": hashes.view(np.int64), "node": batch["node"].take(owners(bounds))})
+            ends = held.group_by("shingle", use_threads=False).aggregate([("node", "min"), ("node", "max")])
+            yield from ends.select(["shingle", "node_min", "node_max"]).to_batches()
+
+    def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_pieces(batches, "text"):
+            hashes, bounds = shingle_hashes(batch["text"], shingle_words)
+            owned = zip(np.split(hashes.view(np.int64), bounds[1:-1]), batch["private"], strict=True)
+            shared = [np.setdiff1d(own, private.values.to_numpy()) for own, private in owned]
+            found = {"n_shared": list(map(len, shared)), "digest": list(map(xxhash.xxh3_128_digest, shared))}
+            yield pa.record_batch({name: batch[name] for name in ("node", "group", "copies", "n_private")} | found)
+
+    private = (
+        texts.mapInArrow(holders, "shingle long, node_min long, node_max long")
+        .groupBy("shingle")
+        .agg(F.min("node_min").alias("node"), F.max("node_max").alias("last"))
+        .where(F.col("node") == F.col("last"))
+        .groupBy("node")
+        .agg(F.collect_list("shingle").alias("private"))
+    )
+    return (
+        texts.join(private, "node", "left")
+        .withColumn("private", F.coalesce("private", F.array()))
+        .withColumn("n_private", F.size("private"))
+        .mapInArrow(profile, "node long, group long, copies long, n_private int, n_shared long, digest binary")
+    )
+
+
+def _links_by_profile(texts: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
+    """What ``_tile_links`` would give, though of the texts with one profile only a stand-in is compared with others.
+
+    They are all equally similar to any other text, and their similarity to each other follows from the profile.
+    """
+    shared, private = F.col("n_shared"), F.col("n_private")
+    hopeful = _profiles(texts, shingle_words).where(shared / (shared + private) >= threshold)
+    members = stored(hopeful.withColumn("profile", F.struct("group", "digest", private)), "profiles")
+    tallies = F.min("node").alias("other"), F.sum("copies").alias("all_copies"), F.count("*").alias("n_rows")
+    profiles = stored(members.groupBy("profile").agg(*tallies), "stand-ins")
+    stand_ins = texts.drop("copies").join(sized(profiles.select("other", "all_copies").toDF("node", "copies")), "node")
+    links = _tile_links(stand_ins, shingle_words, threshold)
+
+    outward = links.groupBy("node").agg(F.sum("n_links"), F.max("best")).toDF("other", "n_out", "best")
+    profiles = stored(profiles.join(outward, "other", "left").fillna({"n_out": 0}), "stand-ins")
+    among = F.when(F.col("n_rows") > 1, shared / (shared + 2 * private))
+    inner = F.when(among >= threshold, F.col("all_copies") - F.col("copies")).otherwise(0)
+    inherited = F.when(F.col("node") != F.col("other"), F.col("n_out")).otherwise(0)
+    theirs = join_back(members, profiles, "profile", F.col("node"), "inner").select(
+        "node", "other", (inner + inherited).alias("n_links"), F.greatest("best", among).alias("best")
+    )
+    return links.union(stored(theirs.where(F.col("n_links") > 0), "verified"))
 
 
 def _verified_links(texts: DataFrame, distinct: DataFrame, shingle_words: int, forest: Forest) -> DataFrame:
-    """Rows of ``_verify`` for all tiles of all neighbourhoods. Only texts that have a candidate are shuffled there."""
+    """Rows like those of ``_verify`` for all neighbourhoods. Only texts that have a candidate are shuffled there."""
     neighbours = connected_components(candidate_edges(distinct, forest)).withColumnRenamed("component", "group")
+    sizes = stored(neighbours.groupBy("group").agg(F.count("*").alias("n_rows")), "groups")
     candidates = stored(
-        neighbours.join(distinct.select("node", "key", "n_bytes", F.col("n_rows").alias("copies")), "node"),
+        join_back(neighbours, sizes, "group", F.col("node"), "inner")
+        .select("node", "group", (F.col("n_rows") > LARGE_NEIGHBOURHOOD).alias("large"))
+        .join(distinct.select("node", "key", "n_bytes", F.col("n_rows").alias("copies")), "node"),
         "candidates",
     )
-    groups = stored(
-        candidates.groupBy("group").agg(F.count("*").alias("n_rows"), F.sum("n_bytes").alias("group_bytes")), "groups"
-    )
-    with_text = texts.join(sized(candidates), "key").select("node", "group", "copies", "text").dropDuplicates(["node"])
-    by_count = F.ceil(F.col("n_rows") / block_size(groups, MIN_BLOCK_TEXTS, MAX_BLOCK_TEXTS))
-    blocks = F.least(F.greatest(by_count, F.ceil(F.col("group_bytes") / MAX_BLOCK_BYTES)), "n_rows")
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, bounds in whole_tiles(batches):
-            tiles = (rows.slice(start, end - start) for start, end in pairwise(bounds))
-            yield pa.concat_batches([_verify(tile, shingle_words, forest.threshold) for tile in tiles])
-
-    tiled = in_tiles(join_back(with_text, groups, "group", F.col("node"), "inner"), blocks, "node")
-    return tiled.mapInArrow(verify, "node long, other long, n_links long, best double")
+    with_text = stored(texts.join(sized(candidates), "key").drop("key").dropDuplicates(["node"]), "candidate-texts")
+    links = _tile_links(with_text.where("NOT large"), shingle_words, forest.threshold)
+    if candidates.where("large").isEmpty():
+        return links
+    return links.union(_links_by_profile(with_text.where("large"), shingle_words, forest.threshold))
 
 
 def _classified(documents: DataFrame, shingle_words: int, forest: Forest) -> DataFrame:
@@ -131,7 +202,7 @@ def _classified(documents: DataFrame, shingle_words: int, forest: Forest) -> Dat
     distinct = stored(
         collapsed.select(F.monotonically_increasing_id().alias("node"), "digest", "n_rows", "first.*"), "texts"
     )
-    links = stored(_verified_links(texts, distinct, shingle_words, forest), "verified")
+    links = _verified_links(texts, distinct, shingle_words, forest)
 
     tallies = links.groupBy("node").agg(F.sum("n_links").alias("n_near"), F.max("best").alias("best"))
     nodes = distinct.select("node", "digest", "key", "n_rows")
@@ -167,7 +238,7 @@ def jaccard_join(documents: DataFrame, shingle_words: int = 5, forest: Forest =
     max_similarity is null without links. Repeated rows are copies. Null ids take part, and come last.
     """
 
-    def doc_id(key: str):
+    def doc_id(key: str) -> Column:
         return F.nullif(F.col(key)["id"], F.lit(MISSING_ID))
 
     return _classified(documents, shingle_words, forest).select(

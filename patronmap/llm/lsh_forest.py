@@ -4,7 +4,8 @@ In every tree a text has a label: one byte from each of DEPTH MinHash values, pa
 the tree's prefix trie, since the texts below any branch lie next to each other. Two texts with Jaccard similarity s
 share a prefix of d bytes with probability at least s^d. The search starts at whole labels and shortens the prefixes
 until a pair that only just reaches the threshold is matched, in some tree, with the target recall. A branch whose
-texts are already connected needs no further search, so a large group of near copies costs linear work in each tile.
+texts are already connected needs no further search. Neither does a crowded one: all its texts are simply taken as
+candidates, so no branch is ever gathered in one task, and the work is linear whatever the texts share.
 """
 
 from __future__ import annotations
@@ -20,13 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronmap.errors import SettingsError
-from patronmap.llm.batches import mixed, owners, run_bounds
-from patronmap.llm.graphs import block_size, in_tiles, unite, whole_tiles
+from patronmap.llm.batches import mixed, owners, run_bounds, whole_groups
+from patronmap.llm.graphs import unite
 from patronmap.llm.tables import join_back, stored
 
 DEPTH = 8
 SCREENING_LOSS = 1e-5
-MIN_BLOCK_LABELS, MAX_BLOCK_LABELS = 512, 4096
+MAX_SEARCHED_BRANCH = 256
 
 
 @dataclass(frozen=True)
@@ -75,14 +76,14 @@ class Forest:
         return np.ascontiguousarray(mixed(np.array(minima, np.uint64)).astype(np.uint8).T).view(np.int64)
 
 
-def _search_tries(rows: pa.RecordBatch, tiles: np.ndarray, shortest: int, least_agreement: int) -> pa.RecordBatch:
-    """Edges that connect the texts of each tile as all pairs with enough equal signature bytes would."""
-    label, side, tile = rows["label"].to_numpy(), rows["side"].to_numpy(), owners(tiles)
+def _search_tries(rows: pa.RecordBatch, tries: np.ndarray, shortest: int, least_agreement: int) -> pa.RecordBatch:
+    """Edges that connect the texts of each trie as all pairs with enough equal signature bytes would."""
+    label, trie = rows["label"].to_numpy(), owners(tries)
     signatures = rows["labels"].flatten().to_numpy().view(np.uint8).reshape(len(rows), -1)
     nodes, member = np.unique(rows["node"].to_numpy(), return_inverse=True)
     roots, deeper = np.arange(len(nodes)), np.arange(len(rows))
     for depth in range(DEPTH, shortest - 1, -1):
-        bounds = run_bounds(tile, label >> 8 * (DEPTH - depth))
+        bounds = run_bounds(trie, label >> 8 * (DEPTH - depth))
         branch, searching = owners(bounds), np.arange(len(rows))
         for distance in count(1):
             searching = searching[searching + distance < bounds[branch[searching] + 1]]
@@ -92,8 +93,7 @@ def _search_tries(rows: pa.RecordBatch, tiles: np.ndarray, shortest: int, least_
             if not len(searching):
                 break
             one, other = searching, searching + distance
-            is_new = (deeper[one] != deeper[other]) & (side[one] == -side[other])
-            one = one[is_new & (roots[member[one]] != roots[member[other]])]
+            one = one[(deeper[one] != deeper[other]) & (roots[member[one]] != roots[member[other]])]
             one = one[(signatures[one] == signatures[one + distance]).sum(axis=1) >= least_agreement]
             roots = unite(roots, member[one], member[one + distance])
         deeper = branch
@@ -104,23 +104,28 @@ def _search_tries(rows: pa.RecordBatch, tiles: np.ndarray, shortest: int, least_
 def candidate_edges(labelled: DataFrame, forest: Forest) -> DataFrame:
     """Edges (node, other) that connect all candidates among stored rows of ``node`` and ``labels``.
 
-    Candidates share a prefix in some tree, and enough of their whole signatures. Only branches with two texts or
-    more are built, and large ones are split into tiles. A tile gives fewer edges than it has texts.
+    Candidates share a prefix in some tree and, unless that branch is crowded, enough of their whole signatures. Only
+    branches with two texts or more are built, and each gives fewer edges than it has texts.
     """
     depths, least_agreement = forest.shortest_prefixes(), forest.least_agreement()
     prefix = F.call_function("shiftright", F.col("label"), 8 * (DEPTH - F.lit(depths)[F.col("tree")]))
     leaves = labelled.select("node", F.posexplode("labels").alias("tree", "label"))
-    leaves = leaves.select("node", "tree", F.xxhash64("tree", prefix).alias("group"))
-    sizes = leaves.groupBy("group").agg(F.count("*").alias("n_rows"))
+    leaves = leaves.select("node", "tree", F.xxhash64("tree", prefix).alias("branch"))
+    sizes = leaves.groupBy("branch").agg(F.count("*").alias("n_rows"), F.min("node").alias("other"))
     branches = stored(sizes.where(F.col("n_rows") > 1), "branches")
-    members = (
-        join_back(leaves, branches, "group", F.col("node"), "inner")
-        .join(labelled.select("node", "labels"), "node")
-        .withColumn("label", F.col("labels")[F.col("tree")])
-    )
+    members = stored(join_back(leaves, branches, "branch", F.col("node"), "inner"), "leaves")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_search_tries(rows, tiles, min(depths), least_agreement) for rows, tiles in whole_tiles(batches))
+        for rows, tries in whole_groups(batches, ["branch"]):
+            yield _search_tries(rows, tries, min(depths), least_agreement)
 
-    blocks = F.ceil(F.col("n_rows") / block_size(branches, MIN_BLOCK_LABELS, MAX_BLOCK_LABELS))
-    return in_tiles(members, blocks, "label").mapInArrow(search, "node long, other long")
+    is_crowded = F.col("n_rows") > MAX_SEARCHED_BRANCH
+    return (
+        members.where(~is_crowded)
+        .join(labelled.select("node", "labels"), "node")
+        .select("branch", "node", "labels", F.col("labels")[F.col("tree")].alias("label"))
+        .repartition("branch")
+        .sortWithinPartitions("branch", "label")
+        .mapInArrow(search, "node long, other long")
+        .union(members.where(is_crowded).select("node", "other"))
+    )

@@ -10,8 +10,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from patronmap.llm.batches import Words, in_pieces
-from patronmap.llm.graphs import TILE, connected_components, in_tiles, whole_tiles
+from patronmap.llm.batches import Words, in_pieces, whole_groups
+from patronmap.llm.graphs import TILE, connected_components, in_tiles
 from patronmap.llm.spans import SPANS_TYPE, covered, merged_spans, replace_spans
 from patronmap.llm.tables import join_back, stored
 from tests.llm.support import rows, words_of
@@ -39,10 +39,12 @@ def test_spans_are_merged_and_replaced_across_pages(spark):
     draw, cases = random.Random(1), [("", []), ("abc", []), ("abc", [(0, 3)]), ("x" * 1024, [(511, 512), (512, 1024)])]
     for _ in range(40):
         text = "".join(draw.choices("ab\né😀", k=draw.randint(600, 3000)))
-        cases.append((text, [(start, start + draw.randint(1, 500)) for start in draw.sample(range(len(text) - 500), 4)]))
+        starts = draw.sample(range(len(text) - 500), 4)
+        cases.append((text, [(start, start + draw.randint(1, 500)) for start in starts]))
     table = spark.createDataFrame(cases, f"text string, spans {SPANS_TYPE}")
     text, spans = F.col("text"), F.col("spans")
-    for text, spans, replaced, length in table.select("*", replace_spans(text, spans, "#"), covered(merged_spans(spans))).collect():
+    results = table.select("*", replace_spans(text, spans, "#"), covered(merged_spans(spans)))
+    for text, spans, replaced, length in results.collect():
         gone = {place for start, end in spans for place in range(start, end)}
         assert length == len(gone)
         assert replaced == "".join(c if i not in gone else "#" * (i - 1 not in gone) for i, c in enumerate(text))
@@ -62,7 +64,7 @@ def test_a_hot_key_is_spread_when_groups_cannot_be_broadcast(nothing_is_small):
 def test_every_two_members_meet_in_exactly_one_tile(spark):
     members = spark.range(60).select(F.col("id").alias("node"), (F.col("id") % 2).alias("group"))
     tiled, met = in_tiles(members, 1 + 4 * F.col("group"), "node").toArrow(), Counter()
-    for batch, bounds in whole_tiles(tiled.to_batches(7)):
+    for batch, bounds in whole_groups(tiled.to_batches(7), TILE):
         for start, end in pairwise(bounds):
             pairs = combinations(batch.slice(start, end - start).to_pylist(), 2)
             met.update((one["node"], other["node"]) for one, other in pairs if one["side"] == -other["side"])

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from patronmap.errors import SettingsError
 from patronmap.llm import jaccard_join as join
 from patronmap.llm import lsh_forest, queries
 from patronmap.llm.lsh_forest import DEPTH, Forest
-from tests.llm.support import ODD_TEXTS, assert_columns_survive, documents, prose, rows, sample_rows, words_of
+from tests.llm.support import ODD_TEXTS, assert_columns_survive, documents, prose, sample_rows, words_of
 
 
 def brute_force(texts, ids):
@@ -38,7 +39,8 @@ def edited(text, edits, seed):
 
 def test_groups_chains_ties_and_odd_rows_match_all_pairs_in_small_tiles(nothing_is_small, monkeypatch):
     monkeypatch.setattr(join, "MAX_BLOCK_TEXTS", 16)
-    monkeypatch.setattr(lsh_forest, "MAX_BLOCK_LABELS", 16)
+    monkeypatch.setattr(join, "LARGE_NEIGHBOURHOOD", 12)
+    monkeypatch.setattr(lsh_forest, "MAX_SEARCHED_BRANCH", 12)
     story, tie, long = prose(400, 1).split(), prose(104, 2).split(), prose(60_000, 3)
     texts = [
         *(edited(prose(150, 0), 1 + seed % 3, seed) for seed in range(90)),
@@ -46,6 +48,8 @@ def test_groups_chains_ties_and_odd_rows_match_all_pairs_in_small_tiles(nothing_
         *(" ".join(part) for part in (tie, tie[:84], tie[21:])),
         *[prose(60, 4), prose(60, 4).replace("a", "A").replace(" ", "\n ")] * 20,
         *(f"{prose(60, 5)} {prose(20, seed)}" for seed in range(100, 130)),
+        *(f"{prose(60, 6)} {prose(size, size * seed)}" for size in (1, 7, 14) for seed in range(200, 210)),
+        prose(60, 6),
         *(long, edited(long, 500, 1), long[:9000]),
         *ODD_TEXTS,
     ]
@@ -54,6 +58,15 @@ def test_groups_chains_ties_and_odd_rows_match_all_pairs_in_small_tiles(nothing_
     assert tallies(join.jaccard_join(documents(nothing_is_small, texts, ids))) == brute_force(texts, ids)
 
 
+def test_a_huge_group_of_near_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    compare = Mock(wraps=join._tile_links)
+    monkeypatch.setattr(join, "_tile_links", compare)
+    pages = [f"{prose(50, 1)} request{number} {prose(50, 2)}" for number in range(20_000)]
+    joined = join.jaccard_join(documents(spark, pages)).drop("doc_id").distinct()
+    assert list(map(tuple, joined.collect())) == [(0, 19_999, 20_000, 1, 92 / 102)]
+    assert sum(call.args[0].count() for call in compare.call_args_list) == 1
+
+
 def test_the_query_matches_all_pairs(spark, tiny_dir):
     sample = sample_rows(tiny_dir)
     expected = brute_force([row["text"] for row in sample], [row["doc_id"] for row in sample])
@@ -64,7 +77,8 @@ def test_the_query_matches_all_pairs(spark, tiny_dir):
 def test_pairs_exactly_at_the_threshold_reach_the_target_recall(forest):
     stories = [prose(24, seed).split() for seed in range(4000)]
     longer, shorter = (
-        forest.labels(*join.shingle_hashes(pa.array(" ".join(words[:size]) for words in stories), 5)) for size in (24, 20)
+        forest.labels(*join.shingle_hashes(pa.array(" ".join(words[:size]) for words in stories), 5))
+        for size in (24, 20)
     )
     shifts = 8 * (DEPTH - np.array(forest.shortest_prefixes()))
     matched = (longer >> shifts == shorter >> shifts).any(axis=1)
@@ -84,4 +98,4 @@ def test_one_row_of_each_class_stays(spark):
     table = documents(spark, [edited(story, 1, 1), story, story, story, None, "", "other"], [5, 3, 3, None, 7, 8, None])
     kept = join.drop_near_duplicates(table)
     assert_columns_survive(kept, table)
-    assert Counter((row["doc_id"], row["text"]) for row in rows(kept)) == Counter([(3, story), (7, None), (None, "other")])
+    assert Counter(row[:2] for row in kept.collect()) == Counter([(3, story), (7, None), (None, "other")])
