@@ -26,7 +26,7 @@ class QualityRules:
 
     min_words: int = 50
     max_repeat_word_percent: int = 50
-    max_dup_line_percent: int = 30
+    max_dup_line_percent: int = 50
     max_symbols_per_100_words: int = 10
     min_mean_word_length: float = 2.0
     max_mean_word_length: float = 15.0

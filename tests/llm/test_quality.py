@@ -39,7 +39,8 @@ def test_values_on_a_limit_pass(spark):
         half_repeated.rsplit(" ", 1)[0]: ["repeated_words"],
         prose(100, 3) + "#" * 10: [],
         prose(100, 3) + "#" * 11: ["symbols"],
-        prose(100, 4) + "\nmore\nmore": ["repeated_lines"],
+        prose(100, 4) + "\nmore" * 3: [],
+        prose(100, 4) + "\nmore" * 4: ["repeated_lines"],
         prose(50, 5) + "x" * 1000: ["word_length"],
     }
     found = by_id(quality_verdicts(documents(spark, list(failures), source=[None] * len(failures))))
