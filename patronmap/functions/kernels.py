@@ -16,6 +16,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DISTANCES_PER_BLOCK = 2**17
 DISTANCES_PER_STEP = 2**16
+CENTER_CANDIDATES = 3
 
 
 def as_matrix(columns: Iterable[pa.Array | pa.ChunkedArray]) -> np.ndarray:
@@ -74,15 +75,21 @@ def weighted_kmeans(
     def squares(centers: np.ndarray) -> np.ndarray:
         return sum((axis - centers[..., number, None]) ** 2 for number, axis in enumerate(axes))
 
-    centers, gaps, chances = np.empty((starts, k, len(axes))), np.inf, weights[None]
-    for label in range(k):
-        ladders = np.cumsum(chances, axis=1)
-        centers[:, label] = axes.T[(ladders < (1 - random.random((starts, 1))) * ladders[:, -1:]).sum(axis=1)]
-        gaps = np.minimum(gaps, squares(centers[:, label]))
-        chances = weights * gaps
-
-    costs = []
+    def draw_centers(centers: np.ndarray) -> None:
+        """Of a few candidates for each further centre, the one that lowers the cost most is taken."""
+        gaps, chances, each = np.full((1, 1), np.inf), weights[None], np.arange(len(centers))
+        for label in range(k):
+            ladders = np.cumsum(chances, axis=1)[:, None]
+            draws = 1 - random.random((len(centers), CENTER_CANDIDATES if label else 1, 1))
+            candidates = axes.T[(ladders < draws * ladders[..., -1:]).argmin(axis=2)]
+            their_gaps = np.minimum(gaps[:, None], squares(candidates))
+            best = np.float32(their_gaps @ weights).argmin(axis=1)
+            centers[:, label], gaps = candidates[each, best], their_gaps[each, best]
+            chances = weights * gaps
+
+    centers, costs = np.empty((starts, k, len(axes))), []
     for some in np.array_split(centers, min(1 + starts * k * len(points) // DISTANCES_PER_STEP, starts)):
+        draw_centers(some)
         _settle(axes, weights, some, iterations, settled_share * len(points))
         costs.extend(squares(some).min(axis=1) @ weights)
     return np.array(sorted((centers[np.float32(costs).argmin()] + origin).tolist()))

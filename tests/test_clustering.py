@@ -113,12 +113,12 @@ class TestKMeans:
 
     def test_an_empty_cluster_is_moved_to_the_worst_served_point(self, spark):
         table = score_table(spark, on_a_line(0, 1, 10, 11, 50))
-        fit = kmeans.refine(table, COMPONENTS, {0: np.array(on_a_line(0, 10, -999), dtype=float)})[0]
+        fit = kmeans.refine(table, COMPONENTS, {(0, 3): np.array(on_a_line(0, 10, -999), dtype=float)})[0, 3]
         assert fit.means[:, 0].tolist() == [0.5, 10.5, 50]
 
     def test_unlucky_starts_cannot_make_the_cost_rise_with_k(self, spark, monkeypatch):
         table = score_table(spark, on_a_line(0, 1, 2, 100, 101, 200, 201))
-        starts = {3: np.array(on_a_line(1.0, 100.5, 200.5)), 4: np.array(on_a_line(0.0, 1.0, 2.0, 150.5))}
+        starts = {(0, 3): np.array(on_a_line(1.0, 100.5, 200.5)), (0, 4): np.array(on_a_line(0.0, 1.0, 2.0, 150.5))}
         monkeypatch.setattr(kmeans, "_best_starts", lambda *_: starts)
         fits = kmeans.sweep_kmeans(table, summarise_points(table, COMPONENTS, 100), [3, 4])
         assert fits[4].wcss < fits[3].wcss == 3
