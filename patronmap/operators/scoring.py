@@ -18,7 +18,8 @@ from patronmap.operators.labelling import attach_personas, segment_of
 from patronmap.operators.pca import with_scores
 from patronmap.sources.schemas import KEY, require_columns
 
-MAX_BROADCAST_IDS = 1000
+# Any other id then has at most one row in so many, which is less than a task's share even on a large cluster.
+MAX_BROADCAST_IDS = 20_000
 
 
 def with_raw_cluster(customers: DataFrame, model: SegmentationModel) -> DataFrame:
