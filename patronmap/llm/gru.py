@@ -9,16 +9,17 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
 from patronmap.llm.batches import bounds_of, ranges, run_bounds
 
 END = 0
-UPDATES_PER_BATCH = 64
-MAX_LANES = 256
 SCORING_WINDOW = 2**13
 MAX_GRADIENT_NORM = 1.0
+# The gates' sigmoid is 1 / (1 + e^-x), and the candidate's tanh is 2 / (1 + e^-2x) - 1, which NumPy computes faster.
+EXPONENT_FACTORS = np.array([-1, -1, -2], np.float32).reshape(3, 1, 1)
 
 
 @dataclass(frozen=True)
@@ -54,13 +55,20 @@ class Shape:
         weights, random = self.named(flat), np.random.default_rng(seed)
         for name, spread in (("embedding", 0.1), ("input", self.hidden**-0.5), ("recurrent", 0.5 * self.hidden**-0.5)):
             weights[name][:] = random.normal(0, spread, weights[name].shape)
-        weights["gate_bias"][1] = np.linspace(-1, 2, self.hidden)
+        weights["gate_bias"][1] = np.linspace(-2, 4, self.hidden)
         by_class = shares.clip(min=1e-12 * shares[shares > 0].min()).reshape(self.classes, self.classes, 1)
         weights["class_bias"][:] = np.log(by_class.sum(axis=1))
         weights["symbol_bias"][:] = np.log(by_class / by_class.sum(axis=1, keepdims=True))
         return flat
 
 
+def _falling_sigmoid(values: np.ndarray, top: int = 1) -> None:
+    """top / (1 + e^x), in place."""
+    np.exp(values, out=values)
+    values += 1
+    np.divide(top, values, out=values)
+
+
 def _softmax(states, targets, output, bias, gradients=None) -> tuple[np.ndarray, np.ndarray | None]:
     """Log probabilities of the targets. Given arrays for the gradients of output and bias, also that of the states."""
     logits = output @ states.T
@@ -85,21 +93,22 @@ class Network:
         self.shape, self.flat = shape, flat.copy()
         self.weights = shape.named(self.flat)
         self._mean, self._square, self._updates = np.zeros_like(flat), np.zeros_like(flat), 0
-        self._lanes = 1
 
-    def _input_table(self) -> np.ndarray:
-        return self.weights["embedding"] @ self.weights["input"] + self.weights["gate_bias"]
+    def _exponents(self) -> tuple[np.ndarray, np.ndarray]:
+        """What each symbol adds to the units' exponents, and the matrix by which the state does."""
+        table = self.weights["embedding"] @ self.weights["input"] + self.weights["gate_bias"]
+        return table * EXPONENT_FACTORS, self.weights["recurrent"] * EXPONENT_FACTORS
 
-    def _step(self, table: np.ndarray, inputs: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
+    @staticmethod
+    def _step(table: np.ndarray, recurrent: np.ndarray, inputs: np.ndarray, state: np.ndarray) -> tuple:
         """The next state; the gates and the candidate; and the state's part in the candidate, before the reset."""
-        units, carried = table.take(inputs, axis=1), state @ self.weights["recurrent"]
+        units, carried = table.take(inputs, axis=1), state @ recurrent
         gates, candidate = units[:2], units[2]
         gates += carried[:2]
-        np.tanh(gates, out=gates)
-        gates += 1
-        gates *= 0.5
+        _falling_sigmoid(gates)
         candidate += gates[0] * carried[2]
-        np.tanh(candidate, out=candidate)
+        _falling_sigmoid(candidate, top=2)
+        candidate -= 1
         return candidate + gates[1] * (state - candidate), units, carried[2]
 
     def _predict(self, states: np.ndarray, targets: np.ndarray, gradients: dict | None = None):
@@ -111,61 +120,61 @@ class Network:
 
         log_chances, errors = _softmax(states, group, *layer(self.weights, "class"), layer(gradients, "class"))
         order = np.argsort(group, kind="stable")
-        for rows in np.split(order, run_bounds(group[order])[1:-1]):
-            own = group[rows[0]]
-            more, more_errors = _softmax(
-                states.take(rows, axis=0),
-                within[rows],
-                *layer(self.weights, "symbol", own),
-                layer(gradients, "symbol", own),
-            )
-            log_chances[rows] += more
-            if gradients:
-                errors[rows] = errors.take(rows, axis=0) + more_errors
+        by_class, within, found = states.take(order, axis=0), within[order], []
+        for start, end in pairwise(run_bounds(group[order])):
+            own = group[order[start]]
+            arrays = *layer(self.weights, "symbol", own), layer(gradients, "symbol", own)
+            found.append(_softmax(by_class[start:end], within[start:end], *arrays))
+        back = np.empty_like(order)
+        back[order] = np.arange(len(order))
+        for total, pieces in zip((log_chances, errors), zip(*found, strict=True), strict=True):
+            if total is not None:
+                total += np.concatenate(pieces).take(back, axis=0)
         return log_chances, errors
 
     def backpropagate(
-        self, inputs: np.ndarray, targets: np.ndarray, counts: np.ndarray, state: np.ndarray
+        self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray
     ) -> tuple[float, np.ndarray, np.ndarray]:
-        """Loss, gradient and last state of one window of steps by lanes. Only targets where ``counts`` is true count.
+        """Loss, gradient and last state of one window of steps by lanes.
 
         The gradient stops at the window's first state, which is the truncation.
         """
         flat = np.zeros_like(self.flat)
-        weights, gradients, table, hidden = self.weights, self.shape.named(flat), self._input_table(), self.shape.hidden
-        states, trace = np.empty((*inputs.shape, hidden), flat.dtype), []
+        weights, gradients, hidden = self.weights, self.shape.named(flat), self.shape.hidden
+        table, recurrent = self._exponents()
+        states, trace, state = np.empty((*inputs.shape, hidden), flat.dtype), [], state.copy()
         for step, symbols in enumerate(inputs):
-            before = state.copy()
-            before[symbols == END] = 0
-            state, units, carried = self._step(table, symbols, before)
+            before, restarting = state, np.flatnonzero(symbols == END)
+            before[restarting] = 0
+            state, units, carried = self._step(table, recurrent, symbols, before)
             states[step] = state
-            trace.append((before, units, carried))
-        log_chances, errors = self._predict(states[counts], targets[counts], gradients)
-        from_output = np.zeros_like(states)
-        from_output[counts] = errors
-
-        embedded, error = np.empty_like(states), np.zeros_like(state)
-        back_input, back_recurrent = (weights[name].transpose(0, 2, 1).copy() for name in ("input", "recurrent"))
-        every_lane = np.ones((1, inputs.shape[1]), flat.dtype)
+            trace.append((before, units, carried, restarting))
+        log_chances, errors = self._predict(states.reshape(-1, hidden), targets.ravel(), gradients)
+
+        of_table, error, units = np.zeros_like(table), np.zeros_like(state), np.empty_like(units)
+        cells = np.arange(table[0].size).reshape(-1, hidden)
+        backwards = recurrent.transpose(0, 2, 1).copy()
         for step in reversed(range(len(inputs))):
-            before, (reset, update, candidate), carried = trace[step]
-            error += from_output[step]
-            kept, units = error * update, np.empty((3, *error.shape), flat.dtype)
+            before, (reset, update, candidate), carried, restarting = trace.pop()
+            error += errors.reshape(states.shape)[step]
+            kept = error * update
             renewed = error - kept
-            np.multiply(renewed, 1 - candidate * candidate, out=units[2])
-            np.multiply(renewed * update, before - candidate, out=units[1])
+            np.multiply(renewed, 0.5 * (candidate * candidate - 1), out=units[2])
+            np.multiply(renewed * update, candidate - before, out=units[1])
             through_reset = units[2] * reset
-            np.multiply(through_reset * carried, 1 - reset, out=units[0])
-            units[:2] *= 2  # a gate g = (1 + tanh(x)) / 2 has the slope 2 g (1 - g)
-            gradients["gate_bias"] += every_lane @ units
-            gradients["input"] += weights["embedding"].take(inputs[step], axis=0).T @ units
-            np.sum(units @ back_input, axis=0, out=embedded[step])
+            np.multiply(through_reset * carried, reset - 1, out=units[0])
+            used = cells.take(inputs[step], axis=0).ravel()
+            for total, unit in zip(of_table, units, strict=True):
+                np.add.at(total.reshape(-1), used, unit.ravel())
             units[2] = through_reset
             gradients["recurrent"] += before.T @ units
-            error = kept + (units @ back_recurrent).sum(axis=0)
-            error[inputs[step] == END] = 0
-        cells = inputs.reshape(-1, 1).astype(np.intp) * hidden + np.arange(hidden)
-        np.add.at(gradients["embedding"].reshape(-1), cells.ravel(), embedded.ravel())
+            error = sum(units @ backwards, kept)
+            error[restarting] = 0
+        of_table *= EXPONENT_FACTORS
+        gradients["recurrent"] *= EXPONENT_FACTORS
+        gradients["gate_bias"][:] = of_table.sum(axis=1, keepdims=True)
+        gradients["input"][:] = weights["embedding"].T @ of_table
+        gradients["embedding"][:] = (of_table @ weights["input"].transpose(0, 2, 1)).sum(axis=0)
         return -float(log_chances.sum()), flat, state
 
     def _update(self, gradient: np.ndarray, rate: float) -> None:
@@ -178,18 +187,17 @@ class Network:
         rate *= math.sqrt(1 - 0.99**self._updates) / (1 - 0.9**self._updates)
         self.flat -= rate * self._mean / (np.sqrt(self._square) + 1e-5)
 
-    def train(self, symbols: np.ndarray, window: int, rate: float) -> None:
+    def train(self, symbols: np.ndarray, lanes: int, window: int, rate: float) -> None:
         """One pass over texts laid end to end, cut into lanes that advance together and carry their states along.
 
-        Lanes never become fewer, so that a short last batch cannot end the training with many noisy updates.
+        The last lanes are filled up with the first few symbols.
         """
-        lanes = self._lanes = min(max(math.ceil(len(symbols) / (window * UPDATES_PER_BATCH)), self._lanes), MAX_LANES)
         place = np.arange(lanes * math.ceil(len(symbols) / lanes)).reshape(lanes, -1).T
         state = np.zeros((lanes, self.shape.hidden), self.flat.dtype)
         for first in range(0, len(place), window):
             here = np.ascontiguousarray(place[first : first + window])
             inputs, targets = symbols.take(here - 1, mode="wrap"), symbols.take(here, mode="wrap")
-            _, gradient, state = self.backpropagate(inputs, targets, here < len(symbols), state)
+            _, gradient, state = self.backpropagate(inputs, targets, state)
             self._update(gradient / (lanes * window), rate)
 
     def log_likelihoods(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -201,7 +209,7 @@ class Network:
         lengths = np.diff(bounds)
         order = np.argsort(-lengths, kind="stable")
         running = np.searchsorted(-lengths[order], -np.arange(lengths.max()))
-        table, totals = self._input_table(), np.zeros(len(lengths))
+        exponents, totals = self._exponents(), np.zeros(len(lengths))
         state = np.zeros((len(lengths), self.shape.hidden), self.flat.dtype)
         for steps in np.split(np.arange(len(running)), run_bounds(bounds_of(running)[:-1] // SCORING_WINDOW)[1:-1]):
             widths = running[steps]
@@ -209,7 +217,7 @@ class Network:
             place = bounds[texts] + np.repeat(steps, widths)
             inputs, states, done = symbols[place - 1].astype(np.intp), [], 0
             for width in widths.tolist():
-                state = self._step(table, inputs[done : done + width], state[:width])[0]
+                state = self._step(*exponents, inputs[done : done + width], state[:width])[0]
                 states.append(state)
                 done += width
             totals += np.bincount(texts, self._predict(np.concatenate(states), symbols[place])[0], len(totals))

@@ -34,6 +34,7 @@ OTHER = 1
 SYMBOL_TYPE = np.dtype("<u2")
 BATCH_BYTES = 8 * 2**20
 TOKENS_PER_TRAINER = 1_000_000
+LEAST_UPDATES, MAX_LANES = 64, 256
 FIXED_POINT = 2**40
 
 
@@ -191,23 +192,26 @@ def _symbols(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 def _train_phase(encoded: DataFrame, weights: np.ndarray, rate: float, settings: ModelSettings) -> np.ndarray:
     """The mean of the tasks' weights after a pass over their documents, each counting by its tokens.
 
-    The changes are added up as integers, so the order in which tasks finish doesn't matter.
+    A hash deals the documents out and orders them, so every task sees a fair mix. The changes are added up as
+    integers. So neither the layout of the input nor the order in which tasks finish matters.
     """
     n_tokens = encoded.agg(F.sum("n_tokens")).first()[0]
     if not n_tokens:
         return weights
     start = encoded.sparkSession.sparkContext.broadcast(weights)
+    lanes = min(math.ceil(n_tokens / (settings.window * LEAST_UPDATES)), MAX_LANES)
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network, seen = Network(settings.shape, start.value), 0
         for batch in in_pieces(batches, "symbols", BATCH_BYTES):
             symbols, _ = _symbols(batch)
-            network.train(symbols, settings.window, rate)
+            network.train(symbols, lanes, settings.window, rate)
             seen += len(symbols)
         change = (network.flat - start.value).astype(float) * (seen / n_tokens * FIXED_POINT)
         yield pa.record_batch({"weight": np.arange(len(change)), "change": np.rint(change).astype(np.int64)})
 
-    shares = encoded.select("symbols").coalesce(math.ceil(n_tokens / TOKENS_PER_TRAINER))
+    drawn = encoded.select("symbols", F.xxhash64("doc_id", "symbols").alias("draw"))
+    shares = drawn.repartition(math.ceil(n_tokens / TOKENS_PER_TRAINER), "draw").sortWithinPartitions("draw")
     changes = shares.mapInArrow(train, "weight long, change long").groupBy("weight").sum("change").toArrow()
     start.unpersist()
     return (weights + changes.sort_by("weight").column(1).to_numpy() / FIXED_POINT).astype(weights.dtype)
@@ -228,7 +232,7 @@ def score_documents(documents: DataFrame, held_out: Column, settings: ModelSetti
     probability of the whole text, however long, and base_score that of the unigram baseline; n_known counts the
     tokens seen in training. A null or blank text is its end token alone. Repeated rows are each learned from and each
     scored, and ids may be null. Without training rows the baseline is 0, and the network has only its start.
-    Scores vary a little with the layout of the input files, which decides what each task trains on.
+    The same rows give the same scores in any order.
     """
     is_held_out = F.coalesce(held_out, F.lit(False))
     phase = F.when(is_held_out, -1).otherwise(F.pmod(F.hash("doc_id", F.lit(settings.seed)), F.lit(settings.phases)))

@@ -28,7 +28,7 @@ def plain_log_likelihood(weights, symbols):
     for symbol in symbols:
         given = weights["embedding"][previous] @ weights["input"] + weights["gate_bias"][:, 0]
         carried = state @ weights["recurrent"]
-        reset, update = 1 / (1 + np.exp(-2 * (given + carried)[:2]))
+        reset, update = 1 / (1 + np.exp(-(given + carried)[:2]))
         state = update * state + (1 - update) * np.tanh(given[2] + reset * carried[2])
         (group, within), previous = divmod(symbol, SHAPE.classes), symbol
         total += log_softmax(weights["class_output"] @ state + weights["class_bias"][:, 0])[group]
@@ -59,7 +59,7 @@ def test_states_are_carried_across_windows(monkeypatch):
 
 def test_gradients_match_finite_differences():
     network, draw = random_network(), np.random.default_rng(2)
-    window = *draw.integers(0, 9, (2, 7, 3)), draw.random((7, 3)) < 0.9, draw.normal(size=(3, SHAPE.hidden))
+    window = *draw.integers(0, 9, (2, 7, 3)), draw.normal(size=(3, SHAPE.hidden))
     loss, gradient, _ = network.backpropagate(*window)
     for place, slope in enumerate(gradient):
         network.flat[place] += 1e-7
@@ -67,13 +67,17 @@ def test_gradients_match_finite_differences():
         network.flat[place] -= 1e-7
 
 
-def test_the_query_counts_exactly_and_beats_the_baseline_on_held_out_text(spark, tiny_dir):
+def test_the_query_counts_exactly_and_beats_the_baseline_on_text_that_it_never_learns_from(spark, tiny_dir):
     scored = rows(queries.language_model_scores(spark, tiny_dir))
     texts = {row["doc_id"]: row["text"] for row in sample_rows(tiny_dir)}
     assert {row["doc_id"]: row["held_out"] for row in scored} == {i: zlib.crc32(b"%d" % i) % 5 == 1 for i in texts}
     assert_counts_are_exact(scored, texts)
     assert np.mean([row["score"] > row["base_score"] for row in scored if row["held_out"]]) > 0.85
 
+    trained = {row["doc_id"]: row["score"] for row in reversed(scored) if not row["held_out"]}
+    alone = score_documents(documents(spark, [texts[doc_id] for doc_id in trained], list(trained)), F.lit(False))
+    assert {row["doc_id"]: row["score"] for row in rows(alone)} == pytest.approx(trained)
+
 
 def test_word_order_is_learned_among_odd_rows_with_most_counts_joined(spark):
     cycle = prose(12, 0).split()
