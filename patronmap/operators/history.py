@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronmap.functions.numeric import whole_days_between
@@ -69,7 +69,7 @@ def monthly_features(sales: DataFrame, cancellations: DataFrame, price_cap: floa
         "calendar": calendar,
     }
 
-    def is_current(entry):
+    def is_current(entry: Column) -> Column:
         begins = entry["snapshot_month"]
         return (begins >= F.col("month")) & (F.isnull("until") | (begins < F.col("until")))
 

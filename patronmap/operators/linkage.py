@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from itertools import count
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronmap.errors import DataError
@@ -97,18 +97,21 @@ def _in_boxes(clusters: DataFrame, dimensions: int, limit: int, shift: float) ->
     unbounded = F.struct(F.lit(float("-inf")).alias("low"), F.lit(float("inf")).alias("high"))
     placed = clusters.select("id", "mean", F.array_repeat(unbounded, dimensions).alias("box"))
     axes = [F.col("mean")[axis] for axis in range(dimensions)]
-    deviations = [F.stddev_pop(axis) for axis in axes]
-    widest = F.array_max(F.array(*deviations))
-    walls = [F.when(own >= widest / 2, F.avg(x) + shift * own) for x, own in zip(axes, deviations, strict=True)]
+    widest = F.array_max(F.array(*map(F.stddev_pop, axes)))
 
-    def halved(side, axis):
+    def wall_across(axis: Column) -> Column:
+        shifted = F.avg(axis) + shift * F.stddev_pop(axis)
+        dividing = F.when((F.min(axis) < shifted) & (shifted <= F.max(axis)), shifted).otherwise(F.avg(axis))
+        return F.when(F.stddev_pop(axis) >= widest / 2, dividing)
+
+    def halved(side: Column, axis: Column) -> Column:
         place, wall = F.col("mean")[axis], F.get("walls", axis)
         lower, upper = side.withField("high", wall), side.withField("low", wall)
         return F.when(place < wall, lower).when(place >= wall, upper).otherwise(side)
 
-    before = None
+    walls, before = F.array(*map(wall_across, axes)).alias("walls"), None
     while True:
-        boxes = placed.groupBy("box").agg(F.count("*").alias("members"), F.array(*walls).alias("walls"))
+        boxes = placed.groupBy("box").agg(F.count("*").alias("members"), walls)
         crowded = materialize(boxes.where(F.col("members") > limit))
         now = crowded.agg(F.count("*"), F.sum("members")).first()
         if not now[0] or now == before:

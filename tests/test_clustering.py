@@ -11,7 +11,7 @@ from patronmap.errors import DataError
 from patronmap.operators import agreement, gap, hierarchy, kmeans, segmentation, silhouette, stability
 from patronmap.operators.cells import FOR_MEAN_DISTANCES, FOR_SUMS_OF_SQUARES, summarise_points
 from patronmap.operators.labelling import segment_letters
-from patronmap.operators.linkage import HEIGHT_ERROR, OTHER_LINKAGES, linkage_tree
+from patronmap.operators.linkage import HEIGHT_ERROR, OTHER_LINKAGES, _in_boxes, linkage_tree
 from patronmap.queries import clustering as queries
 from patronmap.small_tables import small_table
 from tests import brute_force
@@ -269,6 +269,12 @@ class TestHierarchy:
     def test_clumps_copies_outliers_and_small_boxes_give_the_exact_tree(self, spark, linkage):
         self.assert_is_the_exact_tree(spark, lumpy_points(1500), linkage, box_clusters=300)
 
+    def test_a_far_outlier_cannot_leave_a_box_crowded(self, spark):
+        table = score_table(spark, [*on_a_line(-1e9), *blobs(900)[0]])
+        clusters = table.select(F.col("customer_id").alias("id"), F.array(*COMPONENTS).alias("mean"))
+        sizes = [size for _, size in _in_boxes(clusters, 3, 400, shift=0.4).groupBy("box").count().collect()]
+        assert sum(sizes) == 901 and max(sizes) <= 400
+
     def test_merges_and_cuts_match_brute_force(self, spark, store):
         points = np.random.default_rng(6).standard_t(3, size=(70, 3))
         points[:9] = points[9]
