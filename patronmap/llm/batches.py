@@ -22,6 +22,7 @@ def in_pieces(batches: Iterable[pa.RecordBatch], column: str, size: int = 2**20)
         lengths = pc.binary_length(batch[column]).fill_null(0).to_numpy().astype(np.int64) + len(PADDING)
         for start, end in pairwise(run_bounds((np.cumsum(lengths) - lengths) // size)):
             yield batch.slice(start, end - start)
+        pa.default_memory_pool().release_unused()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:

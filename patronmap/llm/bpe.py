@@ -22,13 +22,12 @@ from tokenizers import Regex, normalizers, pre_tokenizers
 
 from patronmap.errors import SettingsError
 from patronmap.llm.batches import Words, binary_column, bounds_of, flat_bytes, in_pieces
-from patronmap.llm.tables import whole_text
+from patronmap.llm.tables import limit_batch_bytes, whole_text
 
 ID_TYPE = np.dtype("<u4")
 NO_MERGE = np.iinfo(np.int32).max
 SHORT_WORD_BYTES = 128
-MAX_CACHED_WORDS = 500_000
-BATCH_BYTES = 2 * 2**20
+MAX_CACHED_WORDS = 200_000
 # Below the first combining mark, NFC changes nothing and all versions of Unicode agree on letters and their case.
 BEYOND_LATIN = re.compile("[^\x00-\u02ff]")
 SUPPORTED_NORMALIZERS = [
@@ -155,7 +154,7 @@ class Codec:
         self._latin_splitter = regex.compile(pattern)
         self._splitter = pre_tokenizers.Split(Regex(pattern), "removed", invert=True)
         self._normalizer = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
-        self._cache: dict[bytes, bytes] = {}
+        self._known = self._known_ids = pa.array([], pa.binary())
 
     def _split(self, text: str) -> list[str]:
         """The special tokens and the normalised words in a text."""
@@ -167,7 +166,7 @@ class Codec:
             return [word for word, _ in self._splitter.pre_tokenize_str(self._normalizer.normalize_str(text))]
         return self._latin_splitter.findall(text.lower())
 
-    def _encode_runs(self, runs: list[bytes]) -> list[bytes]:
+    def _encode_runs(self, runs: list[bytes]) -> pa.Array:
         """The packed ids of runs of text without white space."""
         split = [self._split(run.decode(errors="replace")) for run in runs]
         words = pa.array(split, pa.list_(pa.string()))
@@ -180,18 +179,15 @@ class Codec:
             if (word := distinct.dictionary.index(token).as_py()) >= 0:
                 ids[bounds[word]], ids[bounds[word] + 1 : bounds[word + 1]] = number, -1
         encoded = binary_column(ids[ids >= 0].astype(ID_TYPE), bounds_of(ids >= 0)[bounds])
-        return _joined(encoded.take(distinct.indices), words.offsets.to_numpy()).to_pylist()
+        return _joined(encoded.take(distinct.indices), words.offsets.to_numpy())
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        """The packed ids of every text."""
-        runs = Words.of(texts)
-        encoded = runs.as_column().dictionary_encode()
-        distinct = encoded.dictionary.to_pylist()
-        if len(self._cache) > MAX_CACHED_WORDS:
-            self._cache.clear()
-        new = [run for run in distinct if run not in self._cache]
-        self._cache.update(zip(new, self._encode_runs(new), strict=True))
-        return _joined(pa.array(map(self._cache.get, distinct), pa.binary()).take(encoded.indices), runs.bounds)
+        """The packed ids of every text. Runs that are known from earlier texts keep their place in the dictionary."""
+        runs, known = Words.of(texts), self._known[:MAX_CACHED_WORDS]
+        encoded = pa.concat_arrays([known, runs.as_column()]).dictionary_encode()
+        new_ids = self._encode_runs(encoded.dictionary[len(known) :].to_pylist())
+        self._known, self._known_ids = encoded.dictionary, pa.concat_arrays([self._known_ids[: len(known)], new_ids])
+        return _joined(self._known_ids.take(encoded.indices[len(known) :]), runs.bounds)
 
     def decode(self, id_lists: pa.ListArray) -> pa.Array:
         """The tokens of every list, joined by spaces."""
@@ -223,11 +219,12 @@ def encode_documents(
     text becomes its id. Texts and words of any length are encoded whole; a null or blank text has no tokens.
     Repeated rows and null ids each get their row. Only the caller's machine needs the tokenizer's file.
     """
+    limit_batch_bytes(documents.sparkSession)
     tokenizer = documents.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = None
-        for batch in in_pieces(batches, "text", BATCH_BYTES):
+        for batch in in_pieces(batches, "text"):
             codec = codec or Codec(tokenizer.value)
             ids = codec.encode(batch["text"])
             lists = _unpacked(ids)
@@ -249,6 +246,7 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     That is the tokens as the vocabulary spells them, joined by spaces. Null and unknown ids are skipped, and a null
     list gives the empty text.
     """
+    limit_batch_bytes(encoded.sparkSession)
     tokenizer = encoded.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
     is_packed = dict(encoded.dtypes)["token_ids"] == "binary"
 

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from patronmap.errors import SettingsError
 from patronmap.llm.batches import Words, in_pieces, list_column, owners, ranges
 from patronmap.llm.spans import SPANS_TYPE, covered, merged_spans, replace_spans
-from patronmap.llm.tables import stored, whole_text, with_new_text
+from patronmap.llm.tables import limit_batch_bytes, stored, whole_text, with_new_text
 
 WORD_BYTES = np.array([byte > 0x7F or chr(byte).isalnum() for byte in range(256)])
 HIT_TYPE = f"struct<n_words: long, word_spans: {SPANS_TYPE}, spans: {SPANS_TYPE}, item_ids: array<string>>"
@@ -172,6 +172,7 @@ def _with_hits(rows: DataFrame, items: DataFrame, window: int, name: str, keep_t
 def _scanned(rows: DataFrame, benchmark: DataFrame, rule: ContaminationRule, keep_text: bool) -> DataFrame:
     if rule.window < 1:
         raise SettingsError("A window has at least one word.")
+    limit_batch_bytes(rows.sparkSession)
     items = benchmark.select(whole_text("item_id").alias("item_id"), whole_text().alias("text")).distinct()
     size = items.agg(F.sum(F.octet_length("text") + F.octet_length("item_id"))).first()[0]
     names = [f"hits_{number}" for number in range(math.ceil((size or 1) / rule.max_broadcast_bytes))]

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronmap.llm.batches import in_pieces
-from patronmap.llm.tables import whole_text
+from patronmap.llm.tables import limit_batch_bytes, whole_text
 
 MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+)>?""",
@@ -311,6 +311,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
             texts = pa.array(map(main_text, batch["text"].to_pylist()), batch["text"].type)
             yield batch.set_column(batch.num_columns - 1, "text", texts)
 
+    limit_batch_bytes(pages.sparkSession)
     rows = pages.drop("text", "n_chars").withColumn("text", F.make_valid_utf8(whole_text("html"))).drop("html")
     plain = rows.toDF(*(f"column_{number}" for number in range(len(rows.columns) - 1)), "text")
     extracted = plain.mapInArrow(extract, plain.schema).toDF(*rows.columns)

@@ -29,7 +29,16 @@ from patronmap.errors import SettingsError
 from patronmap.llm.batches import Words, bounds_of, in_pieces, mixed, owners, ranges, run_bounds, whole_groups
 from patronmap.llm.graphs import TILE, block_size, connected_components, in_tiles, unite
 from patronmap.llm.lsh_forest import Forest, candidate_edges
-from patronmap.llm.tables import MISSING_ID, document_key, join_back, packed, sized, stored, whole_text
+from patronmap.llm.tables import (
+    MISSING_ID,
+    document_key,
+    join_back,
+    limit_batch_bytes,
+    packed,
+    sized,
+    stored,
+    whole_text,
+)
 
 SKETCH_BATCH_BYTES = 2**19
 LARGE_NEIGHBOURHOOD = 256
@@ -194,6 +203,7 @@ def _classified(documents: DataFrame, shingle_words: int, forest: Forest) -> Dat
     """Per row: its ``key``, the ``first`` key of its class, class_size, n_copies, n_links and max_similarity."""
     if shingle_words < 1:
         raise SettingsError("A shingle has at least one word.")
+    limit_batch_bytes(documents.sparkSession)
     texts = documents.select(document_key().alias("key"), F.make_valid_utf8(whole_text()).alias("text"))
     sketches = stored(_sketches(texts, shingle_words, forest), "sketches")
     collapsed = sketches.groupBy("digest").agg(

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from patronmap.errors import SettingsError
 from patronmap.llm.batches import Words, binary_column, bounds_of, flat_bytes, in_pieces, list_column
 from patronmap.llm.gru import END, Network, Shape
-from patronmap.llm.tables import stored, whole_text
+from patronmap.llm.tables import limit_batch_bytes, stored, whole_text
 
 ADDED_COUNT = 0.5
 ENDING_BYTES = 3
@@ -234,6 +234,7 @@ def score_documents(documents: DataFrame, held_out: Column, settings: ModelSetti
     scored, and ids may be null. Without training rows the baseline is 0, and the network has only its start.
     The same rows give the same scores in any order.
     """
+    limit_batch_bytes(documents.sparkSession)
     is_held_out = F.coalesce(held_out, F.lit(False))
     phase = F.when(is_held_out, -1).otherwise(F.pmod(F.hash("doc_id", F.lit(settings.seed)), F.lit(settings.phases)))
     texts = documents.select(

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from patronmap.errors import SettingsError
 from patronmap.llm.batches import Words, in_pieces, mixed
 from patronmap.llm.spans import SPANS_TYPE, covered, merged_spans, replace_spans
-from patronmap.llm.tables import document_key, join_back, sized, stored, whole_text
+from patronmap.llm.tables import document_key, join_back, limit_batch_bytes, sized, stored, whole_text
 
 GEAR = mixed(np.arange(1, 257, dtype=np.uint64)).astype(np.uint32)
 GEAR_SHIFT = 2
@@ -97,6 +97,7 @@ def remove_repeats(documents: DataFrame, chunking: Chunking = Chunking()) -> Dat
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_chunks(batch, chunking) for batch in in_pieces(batches, "text"))
 
+    limit_batch_bytes(documents.sparkSession)
     identity = document_key()["id"].alias("id"), F.hash(whole_text()).alias("version")
     texts = documents.select("doc_id", *identity, F.make_valid_utf8(whole_text()).alias("text"))
     chunks = texts.drop("doc_id").mapInArrow(cut, CHUNKS_SCHEMA)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronmap.session import new_work_folder, shuffle_partitions
@@ -10,6 +10,17 @@ from patronmap.session import new_work_folder, shuffle_partitions
 MAX_BROADCAST_ENTRIES = 250_000
 SLICES_PER_PARTITION = 4
 MISSING_ID = 2**63 - 1
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8_000_000
+
+
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """Send Python smaller batches than Spark's default, unless the session has a limit of its own.
+
+    A batch of texts is held twice outside the heap, by the executor and by its worker. The setting stays in force,
+    since Spark reads it only when a plan runs; it changes no result.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
 
 
 def whole_text(column: str = "text") -> Column:
