@@ -80,7 +80,8 @@ def _maximal_parts(hashes: DataFrame) -> DataFrame:
     distinct = wholes.groupBy("prefix").agg(
         F.min(F.struct("conversation", "last_part")).alias("first"), F.count("*").alias("n_copies")
     )
-    return distinct.join(hashes.select("prefix").distinct(), "prefix", "left_anti").select(
+    continued = hashes.where(F.col("prefix") != 0).select("prefix").distinct()
+    return distinct.join(continued, "prefix", "left_anti").select(
         "first.conversation", F.explode(F.sequence(F.lit(0), "first.last_part")).alias("part"), "n_copies"
     )
 
