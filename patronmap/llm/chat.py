@@ -14,6 +14,7 @@ A conversation of more than TURNS_PER_PART turns is never gathered in one task,
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from patronmap.llm.tables import sized, stored, whole_text
 
 TURNS_PER_PART = 1024
 AFTER_ALL_TURNS = 2**63 - 1
+HASH_TYPE = "decimal(38,0)"
 PART = ["conversation", "part"]
 TURN = ["conversation", "order"]
 
@@ -42,15 +44,49 @@ class ChatTemplate:
         return text
 
 
-def _turns(conversations: DataFrame, template: ChatTemplate) -> DataFrame:
+@dataclass(frozen=True)
+class _Chats:
+    """Conversations as ``parts`` of sorted turns, the hashes of their ``wholes``, and those of shorter prefixes."""
+
+    parts: DataFrame
+    wholes: DataFrame
+    continued: DataFrame
+
+
+def _turns(conversations: DataFrame) -> DataFrame:
     number = F.coalesce(F.col("turn").cast("long"), F.lit(AFTER_ALL_TURNS))
     role = F.coalesce(F.col("role").cast("string"), F.lit("unknown"))
-    digest = F.unhex(F.md5(F.concat_ws(":", F.length(role), role, whole_text())))
     return conversations.select(
         F.struct(F.isnull("conv_id").alias("unnamed"), "conv_id").alias("conversation"),
-        F.struct(number.alias("turn"), digest.alias("digest")).alias("order"),
-        F.regexp_replace(template.defused(role), r"\s+", " ").alias("role"),
-        template.defused(whole_text()).alias("text"),
+        F.struct(number.alias("turn"), role.alias("role"), whole_text().alias("text")).alias("said"),
+    )
+
+
+def _with_order(said: Column) -> Column:
+    """A turn as (order, role, text), where the order is its number and a digest of its content."""
+    role, text = said["role"], said["text"]
+    digest = F.unhex(F.md5(F.concat_ws(":", F.length(role), role, text)))
+    order = F.struct(said["turn"].alias("turn"), digest.alias("digest"))
+    return F.struct(order.alias("order"), role.alias("role"), text.alias("text"))
+
+
+def _step(order: Column, place: Column) -> Column:
+    """A 95-bit hash of a turn's content and place. The hash of a prefix is the sum of its steps."""
+    content = place.cast("long"), order["digest"]
+    return (F.xxhash64(*content).cast("decimal(19,0)") * 2**31 + F.hash(*content)).cast(HASH_TYPE)
+
+
+def _short_chats(turns: DataFrame) -> _Chats:
+    """Conversations that fit one part. The three tables read the same shuffle, which holds nothing but the turns."""
+    in_order = F.sort_array(F.transform(F.collect_set("said"), _with_order))
+    parts = turns.groupBy("conversation").agg(in_order.alias("turns")).withColumn("part", F.lit(0).cast("long"))
+    steps, zero = F.transform("turns.order", _step), F.lit(0).cast(HASH_TYPE)
+    rolling = F.aggregate(steps, F.array(zero), lambda sums, step: F.array_append(sums, F.element_at(sums, -1) + step))
+    whole = F.aggregate(steps, zero, lambda total, step: total + step)
+    return _Chats(
+        parts,
+        parts.select("conversation", whole.alias("prefix"), F.col("part").alias("last_part")),
+        parts.select(F.explode(F.slice(rolling, 2, F.size("turns") - 1)).alias("prefix")),
     )
 
 
@@ -65,57 +101,66 @@ def _with_sum_before(rows: DataFrame, value: Column, name: str, levels: list[str
     return rows.join(carried, levels).withColumn(name, F.col(name) + before)
 
 
-def _prefix_hashes(turns: DataFrame, **pieces: Column) -> DataFrame:
-    """Per distinct turn: ``step``, a 95-bit hash of its place and content, and ``prefix``, the steps before it."""
-    levels, content = ["conversation", *pieces], ("place", "order.digest")
-    placed = _with_sum_before(turns.withColumns(pieces), F.lit(1), "place", levels, "order")
-    steps = placed.withColumn("step", F.xxhash64(*content).cast("decimal(19,0)") * 2**31 + F.hash(*content))
+def _long_chats(turns: DataFrame) -> _Chats:
+    """Conversations of any length, which are summed in pieces.
+
+    The pieces are blocks of turn numbers and, since any number of turns may tie, the number itself with the start of
+    the digest.
+    """
+    turns = turns.withColumn("said", _with_order(F.col("said"))).select("conversation", "said.*")
+    pieces = {
+        "block": F.shiftright("order.turn", 10),
+        "cell": F.struct("order.turn", F.substring(F.hex("order.digest"), 1, 3)),
+    }
+    levels, distinct = ["conversation", *pieces], stored(turns.select(TURN).distinct(), "turns")
+    placed = _with_sum_before(distinct.withColumns(pieces), F.lit(1), "place", levels, "order")
+    steps = placed.withColumn("step", _step(F.col("order"), F.col("place")))
     hashed = _with_sum_before(steps, F.col("step"), "prefix", levels, "order")
-    return hashed.select(*TURN, F.floor(F.col("place") / TURNS_PER_PART).alias("part"), "step", "prefix")
+    part = F.floor(F.col("place") / TURNS_PER_PART).alias("part")
+    hashes = stored(hashed.select(*TURN, part, "step", "prefix"), "prefixes")
+    in_order = F.sort_array(F.collect_list(F.struct("order", "role", "text")))
+    return _Chats(
+        turns.dropDuplicates(TURN).join(hashes.select(*TURN, "part"), TURN).groupBy(PART).agg(in_order.alias("turns")),
+        hashes.groupBy("conversation").agg(F.sum("step").alias("prefix"), F.max("part").alias("last_part")),
+        hashes.where(F.col("prefix") != 0).select("prefix"),
+    )
+
+
+def _chats_by_length(turns: DataFrame) -> list[_Chats]:
+    """The conversations of at most TURNS_PER_PART rows and, if there are any, the others. Counting reads only ids."""
+    counts = turns.groupBy("conversation").count()
+    long = stored(counts.where(F.col("count") > TURNS_PER_PART).select("conversation"), "long-chats")
+    if long.isEmpty():
+        return [_short_chats(turns)]
+    long = sized(long)
+    return [
+        _short_chats(turns.join(long, "conversation", "left_anti")),
+        _long_chats(turns.join(long, "conversation", "left_semi")),
+    ]
 
 
-def _maximal_parts(hashes: DataFrame) -> DataFrame:
+def _maximal_parts(chats: list[_Chats]) -> DataFrame:
     """The parts of the conversations that no other one continues, the lowest id standing for equal ones."""
-    wholes = hashes.groupBy("conversation").agg(F.sum("step").alias("prefix"), F.max("part").alias("last_part"))
+    wholes = reduce(DataFrame.unionByName, (some.wholes for some in chats))
+    continued = reduce(DataFrame.unionByName, (some.continued for some in chats))
     distinct = wholes.groupBy("prefix").agg(
         F.min(F.struct("conversation", "last_part")).alias("first"), F.count("*").alias("n_copies")
     )
-    continued = hashes.where(F.col("prefix") != 0).select("prefix").distinct()
-    return distinct.join(continued, "prefix", "left_anti").select(
+    maximal = distinct.join(continued.distinct(), "prefix", "left_anti").select(
         "first.conversation", F.explode(F.sequence(F.lit(0), "first.last_part")).alias("part"), "n_copies"
     )
-
-
-def _hashes_and_parts(turns: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The stored prefix hashes, and the turns with their ``part``.
-
-    Long conversations are summed in pieces: by blocks of turn numbers and, since any number of turns may tie, by the
-    number itself with the start of the digest.
-    """
-    distinct = stored(turns.select(TURN).distinct(), "turns")
-    long = stored(distinct.groupBy("conversation").count().where(F.col("count") > TURNS_PER_PART), "long-chats")
-    if long.isEmpty():
-        return stored(_prefix_hashes(distinct), "prefixes"), turns.withColumn("part", F.lit(0).cast("long"))
-
-    def short_and_long(rows: DataFrame) -> list[DataFrame]:
-        return [rows.join(sized(long), "conversation", how) for how in ("left_anti", "left_semi")]
-
-    (of_short, of_long), (short_turns, long_turns) = short_and_long(distinct), short_and_long(turns)
-    block, cell = F.shiftright("order.turn", 10), F.struct("order.turn", F.substring(F.hex("order.digest"), 1, 3))
-    long_hashes = stored(_prefix_hashes(of_long, block=block, cell=cell), "prefixes")
-    long_turns = long_turns.dropDuplicates(TURN).join(long_hashes.select(*TURN, "part"), TURN)
-    hashes = stored(_prefix_hashes(of_short), "prefixes").union(long_hashes)
-    return hashes, long_turns.unionByName(short_turns.withColumn("part", F.lit(0)))
+    return reduce(DataFrame.unionByName, (some.parts.join(maximal, PART) for some in chats))
 
 
 def _rendered(turns: Column, template: ChatTemplate) -> tuple[Column, Column]:
     """The text of sorted turns, and the spans of what the trained role says, each with its closing marker."""
 
     def header(turn: Column) -> Column:
-        return F.concat(F.lit(template.opening), turn["role"], F.lit("\n"))
+        role = F.regexp_replace(template.defused(turn["role"]), r"\s+", " ")
+        return F.concat(F.lit(template.opening), role, F.lit("\n"))
 
     def body(turn: Column) -> Column:
-        return F.concat(turn["text"], F.lit(template.closing))
+        return F.concat(template.defused(turn["text"]), F.lit(template.closing))
 
     def advance(so_far: Column, turn: Column) -> Column:
         start = so_far["length"] + F.length(header(turn))
@@ -137,10 +182,8 @@ def format_chats(conversations: DataFrame, template: ChatTemplate = ChatTemplate
     parts, which count from 0. trained_spans are the code points of ``text`` on which to take the loss. Texts are kept
     whole, and those of conversations with a single part are shuffled once.
     """
-    hashes, turns = _hashes_and_parts(_turns(conversations, template))
-    parts = turns.groupBy(PART).agg(F.sort_array(F.collect_set(F.struct("order", "role", "text"))).alias("turns"))
     text, spans = _rendered(F.col("turns"), template)
-    return parts.join(_maximal_parts(hashes), PART).select(
+    return _maximal_parts(_chats_by_length(_turns(conversations))).select(
         "conversation.conv_id",
         "part",
         F.size("turns").cast("long").alias("n_turns"),
