@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronmap.llm.spans import SPANS_TYPE
-from patronmap.llm.tables import sized, stored, whole_text
+from patronmap.llm.tables import join_back, stored, whole_text
 
 TURNS_PER_PART = 1024
 AFTER_ALL_TURNS = 2**63 - 1
@@ -128,15 +128,12 @@ def _long_chats(turns: DataFrame) -> _Chats:
 
 def _chats_by_length(turns: DataFrame) -> list[_Chats]:
     """The conversations of at most TURNS_PER_PART rows and, if there are any, the others. Counting reads only ids."""
-    counts = turns.groupBy("conversation").count()
-    long = stored(counts.where(F.col("count") > TURNS_PER_PART).select("conversation"), "long-chats")
+    counts = turns.groupBy("conversation").agg(F.count("*").alias("n_rows"))
+    long = stored(counts.where(F.col("n_rows") > TURNS_PER_PART), "long-chats")
     if long.isEmpty():
         return [_short_chats(turns)]
-    long = sized(long)
-    return [
-        _short_chats(turns.join(long, "conversation", "left_anti")),
-        _long_chats(turns.join(long, "conversation", "left_semi")),
-    ]
+    marked, is_long = join_back(turns, long, "conversation", F.col("said")), F.isnotnull("n_rows")
+    return [_short_chats(marked.where(~is_long)), _long_chats(marked.where(is_long))]
 
 
 def _maximal_parts(chats: list[_Chats]) -> DataFrame:

@@ -7,6 +7,7 @@ from collections import defaultdict
 from patronmap.llm import queries
 from patronmap.llm.chat import TURNS_PER_PART, format_chats
 from tests.llm.support import sample_rows
+from tests.support import physical_plan
 
 
 def formatted(spark, turns):
@@ -73,6 +74,26 @@ def test_nulls_ties_forged_markers_and_a_very_long_conversation(spark):
     }
 
 
+def test_short_and_long_conversations_collapse_into_each_other_when_salted(nothing_is_small, monkeypatch):
+    """Repeated rows make some copies of a conversation count as long, while others count as short."""
+    monkeypatch.setattr("patronmap.llm.chat.TURNS_PER_PART", 3)
+    draw = random.Random(2)
+    choices = [("user", "Hi"), ("assistant", "Hi"), ("user", "é😀"), ("tool", "")]
+    chats = {conv_id: tuple(draw.choices(choices, k=draw.randint(1, 5))) for conv_id in range(150)}
+    chats[150] = tuple(draw.choices(choices, k=400))
+    turns = [(i, at, *turn) for i, chat in chats.items() for at, turn in enumerate(chat) for _ in range(1 + i % 2)]
+    found = formatted(nothing_is_small, turns)
+    joined = {row.conv_id: (row.n_copies, "".join(r.text for r in found if r.conv_id == row.conv_id)) for row in found}
+    assert joined == maximal(chats)
+    assert max(row.n_turns for row in found) == 3
+
+
+def test_short_conversations_are_read_and_shuffled_once(at_scale, tiny_dir):
+    chats = queries.maximal_chats(at_scale, tiny_dir)
+    chats.collect()
+    assert physical_plan(chats).split("== Initial Plan ==")[0].count("FileScan") == 1
+
+
 def test_an_empty_table(spark):
     assert formatted(spark, []) == []
 
