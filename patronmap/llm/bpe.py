@@ -11,6 +11,7 @@ import heapq
 import json
 import re
 from collections.abc import Iterator
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -18,6 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers, pre_tokenizers
 
 from patronmap.errors import SettingsError
@@ -149,6 +151,7 @@ class Codec:
         self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         spelled = {number: token for token, number in (vocabulary | self._special_ids).items()}
         self._tokens = pa.array([spelled.get(number) for number in range(max(spelled) + 2)], pa.string())
+        self._suffix = suffix
 
         pattern = layout["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self._latin_splitter = regex.compile(pattern)
@@ -189,14 +192,28 @@ class Codec:
         self._known, self._known_ids = encoded.dictionary, pa.concat_arrays([self._known_ids[: len(known)], new_ids])
         return _joined(self._known_ids.take(encoded.indices[len(known) :]), runs.bounds)
 
-    def decode(self, id_lists: pa.ListArray) -> pa.Array:
-        """The tokens of every list, joined by spaces."""
+    @cached_property
+    def _token_bytes(self) -> pa.Array:
+        """The bytes that each id stands for, with a space after a word's end and after a special token."""
+        byte_of = {char: byte for byte, char in enumerate(_byte_characters())}
+
+        def unspelled(token: str) -> bytes:
+            if token in self._special_ids:
+                return f"{token} ".encode()
+            stem = token.removesuffix(self._suffix)
+            return bytes(map(byte_of.get, stem)) + (b"" if stem == token else b" ")
+
+        return pa.array([token and unspelled(token) for token in self._tokens.to_pylist()], pa.binary())
+
+    def decode(self, id_lists: pa.ListArray, as_bytes: bool = False) -> pa.Array:
+        """The tokens of every list joined by spaces, or else the bytes that they stand for."""
+        spellings, separator = (self._token_bytes, b"") if as_bytes else (self._tokens, " ")
         ids = id_lists.flatten().fill_null(-1).to_numpy()
-        tokens = self._tokens.take(np.where(ids < 0, len(self._tokens) - 1, ids.clip(max=len(self._tokens) - 1)))
+        tokens = spellings.take(np.where(ids < 0, len(spellings) - 1, ids.clip(max=len(spellings) - 1)))
         bounds = bounds_of(id_lists.value_lengths().fill_null(0).to_numpy())
         if tokens.null_count:
             tokens, bounds = tokens.drop_null(), bounds_of(tokens.is_valid().to_numpy(zero_copy_only=False))[bounds]
-        return pc.binary_join(pa.ListArray.from_arrays(bounds.astype(np.int32), tokens), " ")
+        return pc.binary_join(pa.ListArray.from_arrays(bounds.astype(np.int32), tokens), separator)
 
 
 def _joined(values: pa.Array, groups: np.ndarray) -> pa.Array:
@@ -240,11 +257,12 @@ def encode_documents(
     return texts.mapInArrow(encode, f"{schema}, decoded string" if with_decoded else schema)
 
 
-def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
+def decode_documents(encoded: DataFrame, tokenizer_path: str, readable: bool = False) -> DataFrame:
     """Per row of token_ids, packed or not: doc_id and ``decoded``, as ``tokenizers`` gives it with special tokens.
 
-    That is the tokens as the vocabulary spells them, joined by spaces. Null and unknown ids are skipped, and a null
-    list gives the empty text.
+    That is the tokens as the vocabulary spells them, joined by spaces. ``readable`` gives the encoded words instead:
+    in lower case, one space apart, and with U+FFFD where ids spell only part of a character. Null and unknown ids are
+    skipped, and a null list gives the empty text.
     """
     limit_batch_bytes(encoded.sparkSession)
     tokenizer = encoded.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
@@ -254,6 +272,8 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
         codec = Codec(tokenizer.value)
         for batch in batches:
             lists = _unpacked(batch["token_ids"]) if is_packed else batch["token_ids"]
-            yield pa.record_batch({"doc_id": batch["doc_id"], "decoded": codec.decode(lists)})
+            yield pa.record_batch({"doc_id": batch["doc_id"], "decoded": codec.decode(lists, as_bytes=readable)})
 
-    return encoded.select(encoded["doc_id"].cast("long"), "token_ids").mapInArrow(decode, "doc_id long, decoded string")
+    ids = encoded.select(encoded["doc_id"].cast("long"), "token_ids")
+    decoded = ids.mapInArrow(decode, f"doc_id long, decoded {'binary' if readable else 'string'}")
+    return decoded.withColumn("decoded", F.rtrim(F.make_valid_utf8(whole_text("decoded")))) if readable else decoded

@@ -85,3 +85,20 @@ def test_another_kind_of_tokenizer_is_refused(tmp_path):
     (tmp_path / "other.json").write_text(json.dumps({"model": {"type": "Unigram"}}))
     with pytest.raises(SettingsError):
         bpe.read_tokenizer(str(tmp_path / "other.json"))
+
+
+@pytest.mark.parametrize("packed", [False, True])
+def test_readable_decoding_restores_the_normalised_words(spark, packed):
+    unchanged = ["plain words", "żółć 日本語 😀😀", "ab" * 5000, "a <|endoftext|> b", ""]
+    texts = {text: text for text in unchanged} | {" It's\tCAFÉ,\n12 ": "it 's café , 1 2", "</w>": "</ w >", None: ""}
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    encoded = bpe.encode_documents(table, queries.tokenizer_path(), packed)
+    decoded = bpe.decode_documents(encoded, queries.tokenizer_path(), readable=True)
+    assert dict(decoded.collect()) == dict(enumerate(texts.values()))
+
+
+def test_readable_decoding_of_a_broken_character_and_unknown_ids(spark, library):
+    vocabulary = library.get_vocab()
+    rows = [(1, [vocabulary["a"], vocabulary["Ã"], None, -1, 10**6]), (2, None)]
+    table = spark.createDataFrame(rows, "doc_id long, token_ids array<int>").coalesce(1)
+    assert dict(bpe.decode_documents(table, queries.tokenizer_path(), readable=True).collect()) == {1: "a\ufffd", 2: ""}
