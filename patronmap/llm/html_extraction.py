@@ -2,7 +2,8 @@
 
 Every paragraph earns points for its length and its commas, and passes them up to its ancestors in shrinking shares.
 An element's score is discounted by the share of its text that lies in links. The best container is kept, with those of
-its siblings that continue it. Page furniture that says what it is, by tag, role or class, never takes part.
+its siblings that continue it. Paragraphs far from the headline pass up little, so that a long thread of comments
+doesn't outweigh a short article. Page furniture that says what it is, by tag, role, class or caption, never takes part.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -45,17 +47,28 @@ ENDED_BY = {"li": "li", "dd": "dd dt", "dt": "dd dt", "td": "td th tr", "th": "t
 # Words in a class, id or role that mark page furniture, and those that mark the article.
 FURNITURE_NAMES = frozenset(
     """ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment
-    commentlist comments complementary consent contentinfo cookie cookies copyright dialog discussion disqus footer
-    gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended related
-    replies reply respond responses share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar
-    widget""".split()
+    comments complementary consent contentinfo cookie cookies copyright dialog discussion disqus footer gdpr masthead
+    menu modal nav navigation newsletter notice pager pagination popup promo recommended related replies reply respond
+    responses share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 CONTENT_NAMES = frozenset("article body content entry main post story".split())
 QUALIFIERS = ("category-", "has-", "no-", "tag-", "with-")
+STATES = ("-closed", "-disabled", "-enabled", "-open")
+# Words for a place and for a shape, which authors run together with those names, as in "topnav" and "cookiebar".
+PLACE = re.compile("^(?:bottom|global|left|main|page|reader|right|site|top|user)")
+SHAPE = re.compile("(?:area|bar|block|box|container|links|list|section|slot|unit|wrap|wrapper)$")
+# What pages print above adverts, comments and teasers, in English, German, French and Spanish.
+CAPTION = re.compile(
+    r"(?:\d+ )?(?:advertisement|sponsored(?: content| links)?|(?:reader )?comments|leave a (?:comment|reply)"
+    r"|related (?:articles|posts|stories)|anzeige|werbung|kommentare|publicité|commentaires|publicidad|comentarios)"
+    r"(?: \(\d+\))?:?",
+    re.IGNORECASE,
+)
 
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 FULL_PARAGRAPH_CHARS, PROSE_CHARS = 25, 80
 CONTENT_BONUS, HEADLINE_WEIGHT = 10, 3
+OPENING_PARAGRAPHS, DISTANT_SHARE = 2, 0.1
 SIBLING_SHARE, SIBLING_POINTS = 0.2, 10
 MAX_LINK_DENSITY = 0.5
 
@@ -74,6 +87,7 @@ class _Element:
     landmarks: int = 0
     chars: int = 0
     link_chars: int = 0
+    first_block: _Block | None = None
     headed: bool = False
     prose_points: float = 0.0
     own_points: float = 0.0
@@ -85,13 +99,13 @@ class _Element:
 
     @property
     def score(self) -> float:
-        """Prose directly under a headline counts extra, so that a long thread of comments doesn't outweigh it."""
+        """Prose directly under a headline counts extra."""
         bonus = CONTENT_BONUS * self.content + HEADLINE_WEIGHT * self.headed * self.prose_points
         weight = 2 if self.tag == "article" else 1
         return weight * (self.points + bonus) * (1 - self.link_density) if self.points else 0.0
 
 
-@dataclass
+@dataclass(eq=False)
 class _Block:
     """A run of text that no block-level tag interrupts, and the place of the element that holds it."""
 
@@ -117,13 +131,15 @@ def _tokens(page: str) -> Iterator[tuple[str, str, str]]:
 
 def _element(tag: str, attributes: str, parent: int, in_article: bool) -> _Element:
     element = _Element(tag, parent, hidden=tag in NEVER_TEXT, content=tag in ("article", "main"))
-    names = {tag} & FURNITURE_TAGS
+    names = set(tag.split("-")) if "-" in tag else {tag} & FURNITURE_TAGS
     if attributes:
         given = {name.lower(): "".join(value) for name, *value in ATTRIBUTE.findall(attributes)}
         element.classes = given.get("class", "")
         labels = GENERATED_NAME.sub("", " ".join(given.get(name, "") for name in ("class", "id", "role", "itemprop")))
-        own_labels = " ".join(label for label in labels.split() if not label.startswith(QUALIFIERS))
-        names |= {part.lower() for part in NAME_PART.findall(own_labels)}
+        own_labels = (label for label in labels.split() if not (label.startswith(QUALIFIERS) or label.endswith(STATES)))
+        for name in map(str.lower, NAME_PART.findall(" ".join(own_labels))):
+            unplaced = PLACE.sub("", name)
+            names |= {name, unplaced, SHAPE.sub("", unplaced)}
         element.hidden |= "hidden" in given or given.get("aria-hidden") == "true"
         element.hidden |= bool(INVISIBLE.search(given.get("style", "")))
     names -= {"header"} if in_article or names & CONTENT_NAMES - {"main"} else set()
@@ -139,6 +155,7 @@ class _Page:
         self.elements, self.blocks = [_Element("body", -1)], []
         self._open, self._open_tags = [0], Counter()
         self._pieces, self._link_chars, self._in_link, self._after_break = [], 0, False, False
+        self._inline_furniture, self._has_own_text = [], False
         for kind, value, attributes in _tokens(page):
             if kind == "start":
                 self._start(value, attributes)
@@ -154,14 +171,18 @@ class _Page:
 
     def _text(self, text: str) -> None:
         self._pieces.append(text)
-        self._after_break &= not text.strip()
+        if text.strip():
+            self._after_break = False
+            self._has_own_text |= not self._inline_furniture
         if self._in_link:
             self._link_chars += len(" ".join(text.split()))
 
     def _end_block(self) -> None:
-        if text := " ".join("".join(self._pieces).split()):
-            self.blocks.append(_Block(self._open[-1], text, self._link_chars))
+        """Inline furniture goes only if it is all of a block, since within a sentence it is part of the wording."""
+        if self._has_own_text:
+            self.blocks.append(_Block(self._open[-1], " ".join("".join(self._pieces).split()), self._link_chars))
         self._pieces, self._link_chars, self._after_break = [], 0, False
+        self._inline_furniture, self._has_own_text = [], False
 
     def _start(self, tag: str, attributes: str) -> None:
         if tag == "br" and not self._current.hidden:
@@ -180,12 +201,20 @@ class _Page:
             return
         element = _element(tag, attributes, self._open[-1], self._open_tags["article"] + self._open_tags["main"] > 0)
         element.hidden |= self._current.hidden
-        if tag in BLOCKS or (element.hidden and tag not in ("html", "body")):
+        is_widget = element.furniture and "-" in tag and not element.hidden and self._current.tag not in PARAGRAPHS
+        if is_widget:
+            self._end_block()
+        if tag in BLOCKS or is_widget or (element.hidden and tag not in ("html", "body")):
             self._open.append(len(self.elements))
             self._open_tags[tag] += 1
             self.elements.append(element)
+        elif self._inline_furniture[-1:] == [tag] or (element.furniture and tag not in ("html", "body")):
+            if self._current.tag not in HEADINGS and self._current.tag != "pre":
+                self._inline_furniture.append(tag)
 
     def _end(self, tag: str) -> None:
+        if self._inline_furniture[-1:] == [tag]:
+            self._inline_furniture.pop()
         self._in_link &= tag not in ("a", "li", "td", "nav", "div", "header")
         if tag in HEADINGS and self._current.tag in HEADINGS:
             tag = self._current.tag
@@ -199,13 +228,24 @@ class _Page:
                 break
 
 
+def _around(elements: list[_Element], block: _Block) -> Iterator[_Element]:
+    """The elements that hold a block, from the innermost to the body."""
+    place = block.element
+    while place >= 0:
+        yield elements[place]
+        place = elements[place].parent
+
+
 def _sum_up(elements: list[_Element], blocks: list[_Block]) -> None:
-    """Count the characters, linked characters and landmarks (main parts and headlines) under each element."""
+    """Find each element's first block, and count its characters, linked ones and landmarks (main parts, headlines)."""
     for element in elements:
         element.chars, element.link_chars, element.landmarks = 0, 0, int(element.tag in ("main", "h1"))
+        element.first_block = None
     for block in blocks:
         elements[block.element].chars += len(block.text)
         elements[block.element].link_chars += block.link_chars
+        for element in takewhile(lambda outer: outer.first_block is None, _around(elements, block)):
+            element.first_block = block
     for element in reversed(elements[1:]):
         parent = elements[element.parent]
         parent.chars += element.chars
@@ -213,9 +253,29 @@ def _sum_up(elements: list[_Element], blocks: list[_Block]) -> None:
         parent.landmarks += element.landmarks
 
 
+def _mark_boxes(elements: list[_Element], blocks: list[_Block]) -> None:
+    """Mark unnamed furniture: the box that a caption such as "Advertisement" opens, and the few words around a form."""
+
+    def mark(box: _Element) -> None:
+        box.furniture |= box.tag in ("div", "section") and not (box.landmarks or box.content)
+
+    for caption in (block for block in blocks if CAPTION.fullmatch(block.text) and not block.link_chars):
+        for box in _around(elements, caption):
+            may_be_article = 2 * box.chars > elements[0].chars and elements[caption.element].tag not in HEADINGS
+            if box.first_block is not caption or may_be_article:
+                break
+            mark(box)
+            if box.chars > len(caption.text):
+                break
+    for form in elements:
+        if form.tag == "form" and elements[form.parent].chars - form.chars < PROSE_CHARS:
+            mark(elements[form.parent])
+
+
 def _outside_furniture(elements: list[_Element], blocks: list[_Block]) -> list[_Block]:
     """A form or layout wrapper around a landmark and most of the text is not furniture, whatever its name."""
     _sum_up(elements, blocks)
+    _mark_boxes(elements, blocks)
     inside = [False]
     for element in elements[1:]:
         wraps_page = element.landmarks and 2 * element.chars > elements[0].chars
@@ -224,8 +284,28 @@ def _outside_furniture(elements: list[_Element], blocks: list[_Block]) -> list[_
     return [block for block in blocks if not inside[block.element]]
 
 
+def _near_headline(elements: list[_Element], blocks: list[_Block]) -> list[bool]:
+    """Per element: whether it lies in the smallest one that holds the headline and the opening paragraphs after it.
+
+    On a page with no headline or several, or without such paragraphs, all elements do. So does declared content with
+    a title of its own, since the headline may be just the site's name.
+    """
+    headlines = [at for at, block in enumerate(blocks) if elements[block.element].tag == "h1" and not block.link_chars]
+    following = blocks[headlines[0] + 1 :] if len(headlines) == 1 else []
+    prose = [block for block in following if len(block.text) - block.link_chars >= PROSE_CHARS]
+    if len(prose) < OPENING_PARAGRAPHS:
+        return [True] * len(elements)
+    around_opening = set(_around(elements, prose[OPENING_PARAGRAPHS - 1]))
+    story = next(outer for outer in _around(elements, blocks[headlines[0]]) if outer in around_opening)
+    near = [story is elements[0]]
+    for element in elements[1:]:
+        titled = element.content and element.chars > 0 and elements[element.first_block.element].tag == "h2"
+        near.append(element is story or titled or near[element.parent])
+    return near
+
+
 def _pass_points_up(elements: list[_Element], blocks: list[_Block]) -> None:
-    blocks_in = Counter(block.element for block in blocks)
+    blocks_in, near = Counter(block.element for block in blocks), _near_headline(elements, blocks)
     for block in blocks:
         holder, length = elements[block.element], len(block.text)
         commas = sum(map(block.text.count, ",，、،"))
@@ -238,6 +318,7 @@ def _pass_points_up(elements: list[_Element], blocks: list[_Block]) -> None:
             elements[elements[place].parent if elements[place].tag in ("header", "hgroup") else place].headed = True
         elif length >= PROSE_CHARS:
             elements[place].prose_points += points
+        points *= 1 if near[block.element] else DISTANT_SHARE
         for share in ANCESTOR_SHARES:
             elements[place].points += points * share
             if (place := elements[place].parent) < 0:
@@ -260,23 +341,45 @@ def _best_container(elements: list[_Element]) -> _Element:
     return best
 
 
-def _continues(sibling: _Element, best: _Element) -> bool:
-    """Whether an element beside the best container belongs to the same text."""
+def _continues(elements: list[_Element], sibling: _Element, best: _Element) -> bool:
+    """Whether an element beside the best container belongs to the same text.
+
+    One of the same make does if the make is distinctive, or if it fills the gap between the headline and the best. One
+    of another make that opens with a minor heading is a box beside the article, however much prose it has.
+    """
+    if sibling.first_block is None:
+        return False
+    opening, best_opening = (elements[element.first_block.element].tag for element in (sibling, best))
     alike = (sibling.tag, sibling.classes) == (best.tag, best.classes)
     strong = sibling.own_points * (1 - sibling.link_density) >= max(SIBLING_POINTS, SIBLING_SHARE * best.points)
     if best.tag == "article":
         return alike and strong
-    if alike and sibling.own_points and (best.classes or best.tag == "section"):
-        return True
+    leads_in = elements[best.parent].headed and sibling.first_block.element < best.first_block.element
+    if alike and sibling.own_points:
+        if best.classes or best.tag == "section" or (leads_in and best.parent > 0 and best_opening not in HEADINGS):
+            return True
+    elif best_opening == "h1" and opening in HEADINGS - {"h1", "h2", sibling.tag} and not sibling.content:
+        return False
     return strong or (sibling.tag in PARAGRAPHS | TEXT_GROUPS and sibling.link_density < MAX_LINK_DENSITY / 2)
 
 
-def _missing_headline(elements: list[_Element], blocks: list[_Block], article: list[_Block]) -> list[_Block]:
-    """The headline just above an article that has none of its own, unless it is a link, as a site's name is."""
+def _missing_headline(page: _Page, blocks: list[_Block], article: list[_Block], best: _Element) -> list[_Block]:
+    """The headline of an article that has none of its own, unless it is a link, as a site's name is.
+
+    It is the last of ``blocks`` above the article, or lies in the best container's own ``header``, which outside an
+    ``article`` element passes for that of the site.
+    """
+    elements = page.elements
     if not article or any(elements[block.element].tag == "h1" for block in article):
         return []
+
+    def in_own_header(block: _Block) -> bool:
+        header = elements[elements[block.element].parent]
+        return header.tag == "header" and header.parent > 0 and elements[header.parent] is best
+
     above = blocks[: blocks.index(article[0])][-1:]
-    return [block for block in above if elements[block.element].tag == "h1" and not block.link_chars]
+    above += filter(in_own_header, page.blocks[: page.blocks.index(article[0])])
+    return [block for block in above if elements[block.element].tag == "h1" and not block.link_chars][-1:]
 
 
 def main_text(page: str) -> str:
@@ -290,11 +393,11 @@ def main_text(page: str) -> str:
     best = _best_container(elements)
     kept = [best is elements[0]]
     for element in elements[1:]:
-        chosen = kept[element.parent] or (element.parent == best.parent and _continues(element, best))
+        chosen = kept[element.parent] or (element.parent == best.parent and _continues(elements, element, best))
         is_menu = element.link_density > MAX_LINK_DENSITY and element.tag in ("div", "ol", "section", "table", "ul")
         kept.append(element is best or (chosen and not is_menu))
     article = [block for block in blocks if kept[block.element]]
-    return "\n".join(block.text for block in (*_missing_headline(elements, blocks, article), *article))
+    return "\n".join(block.text for block in (*_missing_headline(parsed, blocks, article, best), *article))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -43,6 +43,28 @@ LAYOUTS = {
     "scripts": f"<title>T</title><script>s='</p><p>{prose(90, 6)}'</script><style>p{{}}</style>{HEADLINE}"
     f"<!-- <p>{prose(90, 6)}</p> --><img alt='a > b'><svg><text>drawn</text></svg>{STORY}",
     "deep": f"{'<div>' * 20_000}{HEADLINE}{STORY}",
+    "fused names": f"<div class=commentary>{HEADLINE}<div class=cookiebar>{ASIDE}</div>{STORY}<div id=adslot>{ASIDE}"
+    f"</div><div class=usercomments>{CHATTER}</div><div id=pagefooter>{ASIDE}</div></div>",
+    "inline furniture": f"<article>{HEADLINE}<span class=share>Share this</span>{STORY}"
+    f"<ins class=advert><b>{prose(20, 6)}</b></ins><hr><cookie-notice>{prose(20, 7)}</cookie-notice></article>",
+    "custom elements": f"<article>{HEADLINE}{STORY}<reader-comments>{CHATTER}</reader-comments></article>",
+    "labelled advert": f"<div>{HEADLINE}{BODY[0]}<div><div>Advertisement</div>{ASIDE}</div>{''.join(BODY[1:])}</div>",
+    "labelled comments": f"<article>{HEADLINE}{STORY}<section><h2>12 Comments</h2>{CHATTER}</section></article>",
+    "comments as articles": f"<div>{HEADLINE}{STORY}</div><div>{f'<article>{ASIDE * 12}</article>' * 2}</div>",
+    "flat comments": f"<main><div class=x1>{HEADLINE}{STORY}</div><div class=x2><h3>Comments (9)</h3>{ASIDE * 9}</div>",
+    "headline apart": f"<div><div class=x1>{HEADLINE}<div class=x3>{STORY}</div></div><div class=x2>{CHATTER}</div>",
+    "wrapped headline": f"<div><div class=x1><div>{HEADLINE}</div>{STORY}</div><div class=x2>{CHATTER}</div></div>",
+    "page in an article": f"<article><div>{LINKS}</div><div class=story>{HEADLINE}{STORY}</div>"
+    f"<div><h2>Related articles</h2>{ASIDE}</div></article>",
+    "unnamed sidebar": f"<div><div class=x1>{HEADLINE}{STORY}</div><div class=x2><h3>About</h3>{ASIDE * 3}</div></div>",
+    "unnamed form": f"<div>{HEADLINE}{STORY}<div><p>{prose(9, 6)}</p><form><input><button>Go</button></form></div>",
+    "header in a div": f"<div>{LINKS}</div><div class=x1><header>{HEADLINE}</header>{STORY}</div>",
+    "sections apart": f"<div>{HEADLINE}<div><div>{BODY[0]}{BODY[1]}</div></div><div class=ad>{ASIDE}</div>"
+    f"<div><div>{BODY[2]}{BODY[3]}</div></div></div><div>{LINKS}</div>",
+    "long thread": f"<div><div class=x1>{HEADLINE}<div>{STORY}</div></div><div class=x2>{CHATTER * 3}</div></div>",
+    "caption on top": f"{HEADLINE}<div><div>Advertisement</div>{STORY}</div>",
+    "opening apart": f"<div><div class=x1>{HEADLINE}{''.join(BODY[:3])}</div><div class=x1>{BODY[3]}</div></div>",
+    "state in a name": f"<article class='post comments-open'><h2>The headline</h2>{STORY}</article><div>{LINKS}</div>",
 }
 
 
@@ -57,6 +79,35 @@ def test_references_inline_tags_lists_and_white_space():
     assert main_text(page) == "A&B <b> é😀 unbroken link next 1 < 2\none\ntwo\nquoted\nOnly a link"
 
 
+def test_furniture_words_within_the_article_are_kept():
+    page = """<article><h2><span id=Social>Social</span></h2><p>See the <span class=related>related</span> work.</p>
+    <pre><span class=comment># a remark</span></pre><table><tr><th>Comments<th>Likes</table>
+    <p>Tap <share-icon>share</share-icon> now</p></article>"""
+    assert main_text(page) == "Social\nSee the related work.\n# a remark\nComments\nLikes\nTap share now"
+
+
+@pytest.mark.parametrize("wrapping", ["<div class=x2>{}</div>", "<div><div class=x2>{}</div>", "<div><article>{}"])
+def test_a_long_body_beside_its_introduction_is_kept(wrapping):
+    page = f"<div><div class=x1>{HEADLINE}{STORY}</div>{wrapping.format(STORY * 9)}</div>"
+    assert main_text(page) == "\n".join([EXPECTED, *PARAGRAPHS * 9])
+
+
+@pytest.mark.parametrize(("blurbs", "opening"), [(1, "<div>"), (2, f"<div>{LINKS}<article>")], ids=["div", "article"])
+def test_a_site_name_with_a_blurb_does_not_displace_a_long_article(blurbs, opening):
+    page = f"<div><h1>Site</h1>{ASIDE * blurbs}</div>{opening}<h2>The headline</h2>{STORY * 3}"
+    assert main_text(page).endswith("\n".join([EXPECTED, *PARAGRAPHS * 2]))
+
+
+TAGS = [*"div section article main header form h1 h3 p ul li ad-slot".split(), "span class=ad", "a href=x", "b hidden"]
+PIECES = [*(f"<{tag}>" for tag in TAGS), *(f"</{tag.split()[0]}>" for tag in TAGS), "Comments", *PARAGRAPHS]
+
+
+@given(st.lists(st.sampled_from(PIECES), max_size=40))
+def test_any_nesting_gives_only_words_of_the_page_in_their_order(pieces):
+    words = iter(" ".join(piece for piece in pieces if not piece.startswith("<")).split())
+    assert all(word in words for word in main_text(" ".join(pieces)).split())
+
+
 @given(st.lists(st.sampled_from([*"<>/='\" &#;9x\n", *"<p>,</p>,<a href,<!--,<h1>,</div>,<li>,<td>".split(",")])))
 def test_any_markup_gives_trimmed_blocks(pieces):
     assert all(line == " ".join(line.split()) for line in main_text("".join(pieces)).split("\n"))
