@@ -1,14 +1,15 @@
 """Ready-made runs of the text operators, with their default settings, over a folder of Parquet tables.
 
 Every query is a function of ``(spark, data_dir)``. Where an operator's output is bulky, the query returns a digest of
-it, by which two runs can be compared. A ``*_SQL`` constant states the leading columns of a query in DuckDB's SQL; the
-library never runs it, and the tests compare the two.
+it, by which two runs can be compared. A ``*_SQL`` constant states the leading columns of a query in DuckDB's SQL, for
+documents with distinct ids; the library never runs it, and the tests compare the two.
 """
 
 from __future__ import annotations
 
 import math
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -174,3 +175,70 @@ SELECT doc_id, len(words) AS n_words, length(regexp_replace(body, '[\x20\x09-\x0
     coalesce(n, 0) AS n_repeat_words, n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
 FROM split LEFT JOIN repeats USING (doc_id)
 """
+
+GENERIC_SECRETS_SQL = r"""
+WITH searches AS (
+    SELECT doc_id, coalesce(text, '') AS body, unnest([1, 2, 3]) AS place, unnest(['assign', 'access', 'hex']) AS kind,
+        unnest([12, 18, 16]) AS shortest, unnest([
+            '(?:[Pp][Aa][Ss][Ss][Ww](?:[Oo][Rr])?[Dd]|[Ss][Ee][Cc][Rr][Ee][Tt]|[Tt][Oo][Kk][Ee][Nn]'
+                || '|[Aa][Pp][Ii]_?[Kk][Ee][Yy])["'']?\x20*[:=]\x20*["'']?([A-Za-z0-9+/_.=-]+)',
+            '(AKIA[A-Z0-9]+)', '([0-9a-f]{16,})'
+        ]) AS pattern
+    FROM documents),
+matches AS (
+    SELECT doc_id, place, kind, shortest, generate_subscripts(regexp_extract_all(body, pattern), 1) AS number,
+        length(unnest(string_split_regex(body, pattern))) + length(unnest(regexp_extract_all(body, pattern))) AS step,
+        length(unnest(regexp_extract_all(body, pattern, 1))) AS width
+    FROM searches),
+secrets AS (
+    SELECT *, sum(step) OVER (PARTITION BY doc_id, kind ORDER BY number) AS stop
+    FROM matches QUALIFY width >= shortest),
+listed AS (
+    SELECT doc_id, count(*) FILTER (place = 1) AS a, count(*) FILTER (place = 2) AS b, count(*) FILTER (place = 3) AS c,
+        string_agg(concat_ws(':', kind, stop - width, stop), ',' ORDER BY stop - width, place) AS spans
+    FROM secrets GROUP BY doc_id)
+SELECT doc_id, coalesce(a, 0) AS n_assign, coalesce(b, 0) AS n_access, coalesce(c, 0) AS n_hex,
+    sha256(coalesce(spans, '')) AS base_sha256
+FROM documents LEFT JOIN listed USING (doc_id)
+"""
+
+_LOWER_TEXT_SQL = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
+# DuckDB has no CRC-32, so it is taken bit by bit. 3988292384 is its polynomial, 0xEDB88320.
+_ID_CRC32_SQL = """xor(4294967295, list_reduce(
+    flatten([[(ascii(digit)::BIGINT >> b) & 1 FOR b IN range(8)] FOR digit IN string_split(doc_id::VARCHAR, '')]),
+    lambda crc, b: xor(crc >> 1, 3988292384 * (xor(crc, b) & 1)), 4294967295))"""
+UNIGRAM_SCORES_SQL = rf"""
+WITH tokens AS (
+    SELECT doc_id, {_ID_CRC32_SQL} % 5 = 1 AS held_out,
+        unnest(list_append(regexp_extract_all({_LOWER_TEXT_SQL}, '[^\x20\x09-\x0D]+'), '')) AS token
+    FROM documents),
+counts AS (SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY token)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known,
+    (SELECT coalesce(sum(c), 0)::BIGINT FROM counts) AS train_tokens,
+    sum(log10((coalesce(c, 0) + 0.5) / (SELECT coalesce(sum(c), 0) + 0.5 * (count(*) + 1) FROM counts))) AS base_score
+FROM tokens LEFT JOIN counts USING (token) GROUP BY doc_id, held_out
+"""
+
+_PLAIN_WORDS_SQL = rf"regexp_extract_all({_LOWER_TEXT_SQL}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
+BENCHMARK_OVERLAP_SQL = f"""
+WITH items AS (
+    SELECT coalesce(item_id::VARCHAR, '') AS item, {_PLAIN_WORDS_SQL} AS words, least(len(words), 13) AS width
+    FROM benchmark),
+ngrams AS (
+    SELECT DISTINCT item, width, unnest([words[i:i + width - 1] FOR i IN range(1, len(words) - width + 2)]) AS ngram
+    FROM items WHERE width > 0),
+split AS (SELECT doc_id, {_PLAIN_WORDS_SQL} AS words FROM documents),
+placed AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS i FROM split),
+windows AS (
+    SELECT doc_id, i, unnest([ahead[1:w] FOR w IN widths]) AS ngram
+    FROM (
+        SELECT doc_id, i, list(word) OVER (PARTITION BY doc_id ORDER BY i ROWS BETWEEN 0 PRECEDING AND 12 FOLLOWING)
+            AS ahead, (SELECT list(DISTINCT width) FROM ngrams) AS widths
+        FROM placed)),
+hits AS (
+    SELECT doc_id, count(DISTINCT j) AS n, list_sort(list(DISTINCT item)) AS ids
+    FROM (SELECT doc_id, item, unnest(range(i, i + width)) AS j FROM windows JOIN ngrams USING (ngram)) GROUP BY doc_id)
+SELECT doc_id, len(words) AS n_words, coalesce(n, 0) AS n_hit, coalesce(len(ids), 0) AS n_items,
+    sha256(coalesce(array_to_string(ids, ','), '')) AS items_sha256, n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
+FROM split LEFT JOIN hits USING (doc_id)
+"""
