@@ -43,6 +43,8 @@ class ModelSettings:
     """The network has ``classes`` squared symbols, half of them words, and a state of ``hidden`` numbers.
 
     Gradients reach back ``window`` tokens. The ``learning_rate`` falls linearly over the ``phases``.
+    A phase has a task per million tokens, up to ``max_trainers``; on a larger corpus each task streams a longer share,
+    so that all tokens are still learned from and the weights to be averaged stay bounded.
     ``max_broadcast_words`` only decides where a word's count is looked up, and never changes a result.
     """
 
@@ -53,10 +55,13 @@ class ModelSettings:
     learning_rate: float = 0.01
     seed: int = 1
     max_broadcast_words: int = 250_000
+    max_trainers: int = 16_384
 
     def __post_init__(self) -> None:
         if not 2 <= self.classes <= 256 or min(self.hidden, self.window, self.phases) < 1:
             raise SettingsError("A model has 2 to 256 classes, and its state, window and phases are at least 1.")
+        if self.max_trainers < 1:
+            raise SettingsError("Training needs at least one task.")
 
     @property
     def shape(self) -> Shape:
@@ -211,7 +216,8 @@ def _train_phase(encoded: DataFrame, weights: np.ndarray, rate: float, settings:
         yield pa.record_batch({"weight": np.arange(len(change)), "change": np.rint(change).astype(np.int64)})
 
     drawn = encoded.select("symbols", F.xxhash64("doc_id", "symbols").alias("draw"))
-    shares = drawn.repartition(math.ceil(n_tokens / TOKENS_PER_TRAINER), "draw").sortWithinPartitions("draw")
+    trainers = min(math.ceil(n_tokens / TOKENS_PER_TRAINER), settings.max_trainers)
+    shares = drawn.repartition(trainers, "draw").sortWithinPartitions("draw")
     changes = shares.mapInArrow(train, "weight long, change long").groupBy("weight").sum("change").toArrow()
     start.unpersist()
     return (weights + changes.sort_by("weight").column(1).to_numpy() / FIXED_POINT).astype(weights.dtype)

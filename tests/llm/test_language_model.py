@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from patronmap.llm import gru, queries
+from patronmap.llm import gru, language_model, queries
 from patronmap.llm.batches import bounds_of
 from patronmap.llm.language_model import ModelSettings, score_documents
 from tests.llm.support import ODD_TEXTS, documents, lower_ascii, prose, rows, sample_rows, words_of
@@ -91,6 +91,17 @@ def test_word_order_is_learned_among_odd_rows_with_most_counts_joined(spark):
     assert perplexity[0] < 2 and perplexity[1] > 20
 
 
+def test_a_bounded_number_of_trainers_still_learns_from_every_token(spark, monkeypatch):
+    table = documents(spark, [prose(100, seed % 5) for seed in range(40)])
+
+    def scores(tokens_per_trainer, max_trainers):
+        monkeypatch.setattr(language_model, "TOKENS_PER_TRAINER", tokens_per_trainer)
+        scored = score_documents(table, F.lit(False), ModelSettings(classes=6, phases=1, max_trainers=max_trainers))
+        return {row["doc_id"]: row["score"] for row in rows(scored)}
+
+    assert scores(tokens_per_trainer=1, max_trainers=2) == scores(tokens_per_trainer=2020, max_trainers=1000)
+
+
 def test_no_training_rows_and_no_rows(spark):
     settings = ModelSettings(phases=1)
     scored = rows(score_documents(documents(spark, ["a b", None]), F.lit(True), settings))
