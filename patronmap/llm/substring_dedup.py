@@ -29,7 +29,7 @@ from patronmap.llm.tables import document_key, join_back, limit_batch_bytes, siz
 GEAR = mixed(np.arange(1, 257, dtype=np.uint64)).astype(np.uint32)
 GEAR_SHIFT = 2
 DIGEST = np.dtype([("high", "<i8"), ("low", "<i4"), ("unused", "<i4")])
-CHUNKS_SCHEMA = "id long, version int, start int, end int, again boolean, high long, low int"
+CHUNKS_SCHEMA = "id long, version long, start int, end int, again boolean, high long, low int"
 
 
 @dataclass(frozen=True)
@@ -98,7 +98,7 @@ def remove_repeats(documents: DataFrame, chunking: Chunking = Chunking()) -> Dat
         return (_chunks(batch, chunking) for batch in in_pieces(batches, "text"))
 
     limit_batch_bytes(documents.sparkSession)
-    identity = document_key()["id"].alias("id"), F.hash(whole_text()).alias("version")
+    identity = (document_key()[part].alias(part) for part in ("id", "version"))
     texts = documents.select("doc_id", *identity, F.make_valid_utf8(whole_text()).alias("text"))
     chunks = texts.drop("doc_id").mapInArrow(cut, CHUNKS_SCHEMA)
     digest = F.struct("high", "low").alias("digest")

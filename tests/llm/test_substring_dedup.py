@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from patronmap.llm import queries
 from patronmap.llm.batches import Words
@@ -73,3 +74,14 @@ def test_the_query_removes_nothing_but_repeats(spark, tiny_dir):
     found = by_id(queries.deduplicated_passages(spark, tiny_dir))
     assert_only_repeats_go(found, {row["doc_id"]: row["text"] for row in sample_rows(tiny_dir)})
     assert any(row["n_removed_chars"] for row in found.values())
+
+
+def test_rows_without_ids_keep_their_own_spans_when_a_short_hash_of_their_texts_is_equal(spark):
+    def variants(stem, name):
+        text = F.concat(F.lit(f"{stem} "), F.md5(F.col("id").cast("string")))
+        return spark.range(200_000).select(text.alias(name), F.hash(text).alias("short_hash"))
+
+    passage = prose(60, 71)
+    twins = variants(passage, "copied").join(variants(prose(60, 72), "clean"), "short_hash").first()
+    found = rows(remove_repeats(documents(spark, [passage, twins.copied, twins.clean], [1, None, None])))
+    assert [row["text"] for row in found if not row["has_repeats"]] == [twins.clean]
