@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +21,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from patronmap.errors import SettingsError
-from patronmap.llm.batches import Words, in_pieces, list_column, owners, ranges
+from patronmap.llm.batches import Words, bounds_of, in_pieces, list_column, owners, ranges, run_bounds
 from patronmap.llm.spans import SPANS_TYPE, covered, merged_spans, replace_spans
 from patronmap.llm.tables import limit_batch_bytes, stored, whole_text, with_new_text
 
 WORD_BYTES = np.array([byte > 0x7F or chr(byte).isalnum() for byte in range(256)])
 HIT_TYPE = f"struct<n_words: long, word_spans: {SPANS_TYPE}, spans: {SPANS_TYPE}, item_ids: array<string>>"
 FILTER_SLOTS_PER_NGRAM = 16
+ITEMS_PER_STEP = 2**18
 
 
 @dataclass(frozen=True)
@@ -122,6 +124,22 @@ class NgramIndex:
                 same &= word_ids[place + step] == self.word_ids.take(self.starts[ngram] + step, mode="clip")
         return same
 
+    def _items_of(self, text: np.ndarray, ngram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct pairs of text and item, in order, from pairs of text and n-gram.
+
+        Every n-gram of a template lists all the items that use it, so the lists are expanded a few at a time.
+        """
+        text, ngram = np.divmod(np.unique(text << 32 | ngram), 2**32)
+        counts = self.item_bounds[ngram + 1] - self.item_bounds[ngram]
+        finished, latest = [], np.zeros(0, np.int64)
+        for start, end in pairwise(run_bounds(bounds_of(counts)[:-1] // ITEMS_PER_STEP)):
+            items = self.items[ranges(self.item_bounds[ngram[start:end]], counts[start:end])]
+            pairs = np.union1d(latest, np.repeat(text[start:end], counts[start:end]) << 32 | items)
+            of_last_text = pairs >> 32 == text[end - 1]
+            finished.append(pairs[~of_last_text])
+            latest = pairs[of_last_text]
+        return np.divmod(np.concatenate([*finished, latest]), 2**32)
+
     def hits(self, texts: pa.Array) -> pa.StructArray:
         """One HIT_TYPE per text."""
         words = Words.of(pc.ascii_lower(texts), WORD_BYTES)
@@ -137,10 +155,7 @@ class NgramIndex:
             pairs = pa.StructArray.from_arrays([edge.astype(np.int32) for edge in edges], ["start", "end"])
             return list_column(pairs, text, len(texts))
 
-        holder, ngram = np.unique([text[np.cumsum(opens) - 1], ngram], axis=1)
-        counts = self.item_bounds[ngram + 1] - self.item_bounds[ngram]
-        items = self.items[ranges(self.item_bounds[ngram], counts)]
-        holder, items = np.unique([np.repeat(holder, counts), items], axis=1)
+        holder, items = self._items_of(text[np.cumsum(opens) - 1], ngram)
         fields = {
             "n_words": np.diff(words.bounds),
             "word_spans": spans(first - words.bounds[text], after - words.bounds[text]),

@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
@@ -96,3 +97,14 @@ def test_documents_or_spans_are_removed(spark):
 
 def test_an_empty_benchmark_hits_nothing(spark):
     assert [row["n_hit"] for row in rows(find_contamination(documents(spark, ["a a"]), benchmark(spark, [])))] == [0]
+
+
+def test_a_template_that_all_items_share_takes_memory_only_for_the_result():
+    template, ids = prose(60, 81), [str(number) for number in range(2000)]
+    index = NgramIndex.of(pa.array(ids), pa.array([f"{template} {item}" for item in ids]), 13)
+    tracemalloc.start()
+    found = index.hits(pa.array([template, "clean"] * 50))
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found.field("item_ids").to_pylist() == [ids, []] * 50
+    assert peak_bytes < 30 * 2**20
