@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 import os
+from dataclasses import replace
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +23,7 @@ from patronmap.llm.html_extraction import extract_main_text
 from patronmap.llm.jaccard_join import jaccard_join
 from patronmap.llm.language_model import score_documents
 from patronmap.llm.quality import quality_verdicts
-from patronmap.llm.secret_scan import GENERIC_RULES, scan_secrets
+from patronmap.llm.secret_scan import FORMAT_RULES, GENERIC_RULES, scan_secrets
 from patronmap.llm.sharding import assign_shards, rendezvous_shard
 from patronmap.llm.substring_dedup import remove_repeats
 from patronmap.llm.tables import stored, whole_text
@@ -58,6 +59,7 @@ def tokenizer_path(folder: str | None = None) -> str:
 def secret_findings(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:
     """Per document, counts and a digest of what the generic rules find, and all findings as ``kind:start:end``.
 
+    A generic finding covers its whole match, so that of an assignment begins with the name and ends with the value.
     Pass the same ``ledger`` folder to later runs, and they scan only what is new. By default a new one is started.
     """
 
@@ -68,8 +70,9 @@ def secret_findings(spark: SparkSession, data_dir: str, ledger: str | None = Non
         return F.array_join(F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")
 
     generic = [rule.kind for rule in GENERIC_RULES]
+    rules = (*(replace(rule, whole_match=True) for rule in GENERIC_RULES), *FORMAT_RULES)
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return scan_secrets(documents, ledger or new_work_folder(spark, "secret-ledger")).select(
+    return scan_secrets(documents, ledger or new_work_folder(spark, "secret-ledger"), rules).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in generic),
         F.sha2(listed(of_kinds(*generic)), 256).alias("base_sha256"),
@@ -188,11 +191,12 @@ WITH searches AS (
 matches AS (
     SELECT doc_id, place, kind, shortest, generate_subscripts(regexp_extract_all(body, pattern), 1) AS number,
         length(unnest(string_split_regex(body, pattern))) + length(unnest(regexp_extract_all(body, pattern))) AS step,
-        length(unnest(regexp_extract_all(body, pattern, 1))) AS width
+        length(unnest(regexp_extract_all(body, pattern))) AS width,
+        length(unnest(regexp_extract_all(body, pattern, 1))) AS secret_width
     FROM searches),
 secrets AS (
     SELECT *, sum(step) OVER (PARTITION BY doc_id, kind ORDER BY number) AS stop
-    FROM matches QUALIFY width >= shortest),
+    FROM matches QUALIFY secret_width >= shortest),
 listed AS (
     SELECT doc_id, count(*) FILTER (place = 1) AS a, count(*) FILTER (place = 2) AS b, count(*) FILTER (place = 3) AS c,
         string_agg(concat_ws(':', kind, stop - width, stop), ',' ORDER BY stop - width, place) AS spans
