@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from patronmap.errors import DataError
 from patronmap.functions.outlines import merge_within_box
 from patronmap.operators.ranking import top_rows
-from patronmap.session import materialize, shuffle_partitions
+from patronmap.session import materialize, shuffle_partitions, written
 from patronmap.sources.schemas import KEY
 
 OTHER_LINKAGES = ("complete", "average")
@@ -77,7 +77,7 @@ class LinkageTree:
         arrived = F.col("root").isin(roots)
         while not climbing.where(~arrived).isEmpty():
             higher = climbing.where(~arrived).toDF("id", "via").join(climbing.toDF("via", "root"), "via")
-            climbing = materialize(climbing.where(arrived).union(higher.select("id", "root")).repartition("id"))
+            climbing = written(climbing.where(arrived).union(higher.select("id", "root")), "linkage-roots")
         number = F.array_position(F.lit(roots).cast("array<long>"), F.coalesce("root", "id")).cast("int")
         clusters = self.leaves.join(climbing, "id", "left").select(*self.columns, number.alias(name))
         return points.join(clusters, list(self.columns)).select(*points.columns, name)
@@ -112,7 +112,7 @@ def _in_boxes(clusters: DataFrame, dimensions: int, limit: int, shift: float) ->
     walls, before = F.array(*map(wall_across, axes)).alias("walls"), None
     while True:
         boxes = placed.groupBy("box").agg(F.count("*").alias("members"), walls)
-        crowded = materialize(boxes.where(F.col("members") > limit))
+        crowded = written(boxes.where(F.col("members") > limit), "linkage-walls")
         now = crowded.agg(F.count("*"), F.sum("members")).first()
         if not now[0] or now == before:
             return clusters.join(placed.drop("mean"), "id")
@@ -142,7 +142,7 @@ def linkage_tree(
     for number in count():
         boxed = _in_boxes(clusters, len(columns), limit, shift=(0.0, 0.4, -0.4)[number % 3])
         spread_out = boxed.repartition(shuffle_partitions(points.sparkSession), "box")
-        rows = materialize(spread_out.groupBy("box").applyInArrow(merge, _ROWS))
+        rows = written(spread_out.groupBy("box").applyInArrow(merge, _ROWS), "linkage-pass")
         made = rows.where(F.isnotnull("merged_into")).select("id", "size", "merged_into", "partner_size", "height")
         merges = made if merges is None else merges.union(made)
         clusters = rows.where(F.isnull("merged_into")).drop("merged_into", "partner_size")

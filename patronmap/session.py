@@ -73,6 +73,17 @@ def materialize(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def written(table: DataFrame, purpose: str) -> DataFrame:
+    """Write a table to the shared folder and read it back, so that Spark plans with its true size.
+
+    A checkpoint keeps the size that was estimated for its plan, and a join multiplies those of its sides. In a loop
+    that joins a table to its own derivative, the estimate's digits thus double each time, until they fill the heap.
+    """
+    folder = new_work_folder(table.sparkSession, purpose)
+    table.write.parquet(folder)
+    return table.sparkSession.read.schema(table.schema).parquet(folder)
+
+
 @contextmanager
 def cached(table: DataFrame) -> Iterator[DataFrame]:
     """Cache a table for the passes inside the block. Lost partitions are recomputed from their lineage."""
