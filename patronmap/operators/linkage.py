@@ -32,6 +32,8 @@ HEIGHT_ERROR = 0.005
 BOX_CLUSTERS = 2000
 LEAST_PROGRESS = 0.1
 MAX_BOX_GROWTH = 32
+# Steps of the golden ratio never bring a wall back to where it has held clusters up before.
+WALL_STEP = (5**0.5 - 1) / 2
 
 _ROWS = (
     "id long, size long, height double, mean array<double>, spread double, outline array<double>, "
@@ -92,17 +94,19 @@ def _in_boxes(clusters: DataFrame, dimensions: int, limit: int, shift: float) ->
     """Add the ``box``, a (low, high) per axis, that holds a cluster's mean together with at most ``limit`` others.
 
     A crowded box is cut along its wider axes, ``shift`` deviations from the middle, so that walls fall elsewhere in
-    every pass.
+    every pass. It is cut along no more axes than its size calls for, since clusters near a wall have to wait.
     """
     unbounded = F.struct(F.lit(float("-inf")).alias("low"), F.lit(float("inf")).alias("high"))
     placed = clusters.select("id", "mean", F.array_repeat(unbounded, dimensions).alias("box"))
     axes = [F.col("mean")[axis] for axis in range(dimensions)]
-    widest = F.array_max(F.array(*map(F.stddev_pop, axes)))
+    widths = F.sort_array(F.array(*map(F.stddev_pop, axes)), asc=False)
+    halvings = F.ceil(F.log2(F.count("*") / limit)).cast("int")
+    least_width = F.greatest(widths[0] / 2, F.get(widths, halvings - 1))
 
     def wall_across(axis: Column) -> Column:
         shifted = F.avg(axis) + shift * F.stddev_pop(axis)
         dividing = F.when((F.min(axis) < shifted) & (shifted <= F.max(axis)), shifted).otherwise(F.avg(axis))
-        return F.when(F.stddev_pop(axis) >= widest / 2, dividing)
+        return F.when(F.stddev_pop(axis) >= least_width, dividing)
 
     def halved(side: Column, axis: Column) -> Column:
         place, wall = F.col("mean")[axis], F.get("walls", axis)
@@ -140,7 +144,7 @@ def linkage_tree(
 
     merges, left, limit = None, clusters.count(), box_clusters
     for number in count():
-        boxed = _in_boxes(clusters, len(columns), limit, shift=(0.0, 0.4, -0.4)[number % 3])
+        boxed = _in_boxes(clusters, len(columns), limit, shift=(0.5 + number * WALL_STEP) % 1 - 0.5)
         spread_out = boxed.repartition(shuffle_partitions(points.sparkSession), "box")
         rows = written(spread_out.groupBy("box").applyInArrow(merge, _ROWS), "linkage-pass")
         made = rows.where(F.isnotnull("merged_into")).select("id", "size", "merged_into", "partner_size", "height")

@@ -23,3 +23,8 @@ def test_size_estimates_do_not_compound_while_boxes_are_cut(spark):
 def test_size_estimates_do_not_compound_from_pass_to_pass(spark):
     tree = linkage.linkage_tree(score_table(spark, blobs(120)[0]), COMPONENTS, "average", box_clusters=80)
     assert estimated_bytes(tree.merges) < 2**20
+
+
+def test_a_barely_crowded_box_is_cut_only_once(spark):
+    clusters = as_clusters(spark, np.random.default_rng(0).random((300, 3)))
+    assert linkage._in_boxes(clusters, 3, 250, shift=0.0).select("box").distinct().count() == 2
