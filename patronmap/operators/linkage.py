@@ -32,6 +32,8 @@ HEIGHT_ERROR = 0.005
 BOX_CLUSTERS = 2000
 LEAST_PROGRESS = 0.1
 MAX_BOX_GROWTH = 32
+USUAL_PROGRESS = 0.6
+USUAL_BOX_GROWTH = 8
 # Steps of the golden ratio never bring a wall back to where it has held clusters up before.
 WALL_STEP = (5**0.5 - 1) / 2
 
@@ -129,7 +131,8 @@ def linkage_tree(
 ) -> LinkageTree:
     """The tree of 'complete' or 'average' linkage. ``box_clusters`` decides the size of tasks, never the tree.
 
-    With many components most clusters lie near a wall. Boxes are then enlarged, at most MAX_BOX_GROWTH times.
+    A cluster that waits at a wall holds up its neighbours, so boxes are enlarged USUAL_BOX_GROWTH times unless passes
+    go well. With many components most clusters lie near a wall, and boxes may grow up to MAX_BOX_GROWTH times.
     """
     if linkage not in OTHER_LINKAGES:
         raise ValueError(f"linkage must be one of {', '.join(OTHER_LINKAGES)}")
@@ -153,6 +156,7 @@ def linkage_tree(
         before, left = left, clusters.count()
         if left <= 1:
             return LinkageTree(linkage, tuple(columns), leaves, merges)
-        limit *= 2 if left > (1 - LEAST_PROGRESS) * before else 1
+        progress = USUAL_PROGRESS if limit < USUAL_BOX_GROWTH * box_clusters else LEAST_PROGRESS
+        limit *= 2 if left > (1 - progress) * before else 1
         if limit > MAX_BOX_GROWTH * box_clusters:
             raise DataError(f"{len(columns)} components are too many for {linkage} linkage of so many customers")

@@ -28,3 +28,17 @@ def test_size_estimates_do_not_compound_from_pass_to_pass(spark):
 def test_a_barely_crowded_box_is_cut_only_once(spark):
     clusters = as_clusters(spark, np.random.default_rng(0).random((300, 3)))
     assert linkage._in_boxes(clusters, 3, 250, shift=0.0).select("box").distinct().count() == 2
+
+
+def test_boxes_grow_while_passes_leave_many_clusters(spark, monkeypatch):
+    limits, in_boxes = [], linkage._in_boxes
+
+    def noting_limit(clusters, dimensions, limit, shift):
+        limits.append(limit)
+        return in_boxes(clusters, dimensions, limit, shift)
+
+    monkeypatch.setattr(linkage, "_in_boxes", noting_limit)
+    points = np.random.default_rng(0).random((600, 3))
+    tree = linkage.linkage_tree(score_table(spark, points), COMPONENTS, "complete", box_clusters=100)
+    assert limits[:2] == [100, 200]
+    assert tree.merges.count() == 599
