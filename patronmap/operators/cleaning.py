@@ -1,12 +1,13 @@
 """From raw invoice lines to clean sale lines and cancellation lines.
 
 Text is compared exactly and never trimmed. The only shuffle is the one that removes repeats. It is keyed
-by the whole line, so a busy customer is spread over all tasks, and copies collapse before they are sent.
+by customer, invoice and time, so a busy customer is spread over all tasks while an order's lines stay together.
 """
 
 from __future__ import annotations
 
 import calendar
+import math
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -14,9 +15,15 @@ from pyspark.sql import functions as F
 
 from patronmap.config import DEFAULTS, CleaningRules
 from patronmap.functions.numeric import is_finite, sum_or_zero
+from patronmap.session import shuffle_partitions
+from patronmap.sources.files import input_bytes
 from patronmap.sources.schemas import KEY, LINE_COLUMNS, require_columns
 
 WEEKDAY_NAMES = tuple(day.name.title() for day in calendar.Day)
+ORDER_COLUMNS = (KEY, "invoice_no", "invoice_date")
+# A line takes about 10 bytes in Parquet, and some hundreds while its copies are looked for.
+INPUT_BYTES_PER_TASK = 2**22
+MAX_TASKS = 2**15
 
 
 def is_product(rules: CleaningRules = DEFAULTS.cleaning) -> Column:
@@ -59,9 +66,21 @@ def drop_non_products(lines: DataFrame, rules: CleaningRules = DEFAULTS.cleaning
     return lines.where(is_product(rules))
 
 
+def _by_order(lines: DataFrame) -> DataFrame:
+    """Deal the lines out by order, to more tasks the larger their files are. Copies end up in the same task.
+
+    Left to itself, Spark would first look for copies within each scan task. That removes few lines, and takes a hash
+    table of all the millions that one well-compressed split holds.
+    """
+    tasks = min(math.ceil(input_bytes(lines) / INPUT_BYTES_PER_TASK), MAX_TASKS)
+    if tasks > shuffle_partitions(lines.sparkSession):
+        return lines.repartition(tasks, *ORDER_COLUMNS)
+    return lines.repartition(*ORDER_COLUMNS)
+
+
 def drop_duplicate_lines(lines: DataFrame) -> DataFrame:
     """Keep one of each set of lines that are equal in all eight values, nulls included."""
-    return lines.select(*LINE_COLUMNS).distinct()
+    return _by_order(lines.select(*LINE_COLUMNS)).distinct()
 
 
 def product_lines(raw: DataFrame, rules: CleaningRules = DEFAULTS.cleaning) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -23,3 +23,11 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     location = context._jvm.org.apache.hadoop.fs.Path(pattern)
     found = location.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(location)
     return [status.getPath().toString() for status in found or []]
+
+
+def input_bytes(table: DataFrame) -> int:
+    """The total size of the files that a table is read from, which is 0 if it has none."""
+    context = table.sparkSession.sparkContext
+    path, uri = context._jvm.org.apache.hadoop.fs.Path, context._jvm.java.net.URI
+    settings, locations = context._jsc.hadoopConfiguration(), (path(uri(name)) for name in table.inputFiles())
+    return sum(location.getFileSystem(settings).getFileStatus(location).getLen() for location in locations)
