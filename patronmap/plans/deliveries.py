@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from patronmap.config import DEFAULTS, Settings
 from patronmap.errors import DataError
-from patronmap.operators.cleaning import clean_lines
+from patronmap.operators.bloom import possible_partners
+from patronmap.operators.cleaning import ORDER_COLUMNS, clean_lines
 from patronmap.operators.features import TOTAL_COLUMNS, customer_totals, features_from_totals
 from patronmap.operators.skew import busy_customers, join_by_customer
 from patronmap.plans.prepare import load_clean_lines, write_features
@@ -69,14 +70,16 @@ def unseen_lines(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     """The delivered lines that equal no stored line in all eight values.
 
     A direct anti-join would shuffle the whole history. Instead, stored lines from before the oldest delivered one
-    are dropped at the scan, and the rest are searched for twins, for which Spark can broadcast a small delivery.
+    are dropped at the scan, as are nearly all those of orders that the delivery doesn't name. The rest are searched
+    for twins, for which Spark can broadcast a small delivery.
     """
 
     def same_line(left: str, right: str) -> list[Column]:
         return [F.col(f"{left}.{name}").eqNullSafe(F.col(f"{right}.{name}")) for name in LINE_COLUMNS]
 
     recent = stored.where(F.col("invoice_date") >= delivered.select(F.min("invoice_date")).scalar())
-    twins = recent.alias("stored").join(delivered.alias("sent"), same_line("stored", "sent"), "left_semi")
+    likely = possible_partners(recent, delivered, ORDER_COLUMNS)
+    twins = likely.alias("stored").join(delivered.alias("sent"), same_line("stored", "sent"), "left_semi")
     return delivered.alias("new").join(twins.alias("twin"), same_line("new", "twin"), "left_anti")
 
 
@@ -115,7 +118,10 @@ def merge_deliveries(
     if store.is_complete(FEATURES.name):
         pending = store.spark.read.schema(buyers.schema).parquet(records.path(PENDING_CUSTOMERS))
         touched = materialize(pending.distinct())
-        theirs = (join_by_customer(lines, touched, busy_customers(lines)) for lines in (sales, cancellations))
+        theirs = (
+            join_by_customer(possible_partners(lines, touched, [KEY]), touched, busy_customers(lines))
+            for lines in (sales, cancellations)
+        )
         refreshed = customer_totals(*theirs)
         totals = store.read(FEATURES).join(touched, KEY, "left_anti").select(*TOTAL_COLUMNS).union(refreshed)
     else:
