@@ -147,14 +147,16 @@ def clean_lines(raw: DataFrame, rules: CleaningRules = DEFAULTS.cleaning) -> tup
 
 
 def cleaning_funnel(raw: DataFrame, rules: CleaningRules = DEFAULTS.cleaning) -> DataFrame:
-    """How many rows enter, are removed by and leave each cleaning step, from a single scan."""
+    """How many rows enter, are removed by and leave each cleaning step. Only the ids are scanned twice."""
     require_columns(raw, LINE_COLUMNS, "invoice lines")
-    known = F.isnotnull(KEY)
-    # Guests are only counted, so their values are blanked and they all collapse before the shuffle.
+    known, lines = F.isnotnull(KEY), fill_gaps(raw.select(*LINE_COLUMNS), rules)
+    copies = F.count("*").alias("copies")
+    # Guests are only counted, in one row without values, so their lines are never shuffled.
     distinct = (
-        fill_gaps(raw, rules)
-        .groupBy(*(F.when(known, F.col(name)).alias(name) for name in LINE_COLUMNS))
-        .agg(F.count("*").alias("copies"))
+        _by_order(lines.where(known))
+        .groupBy(*LINE_COLUMNS)
+        .agg(copies)
+        .unionByName(lines.where(~known).agg(copies), allowMissingColumns=True)
     )
     product = known & is_product(rules)
     uncancelled = product & ~is_cancellation(rules)

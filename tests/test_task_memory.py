@@ -35,6 +35,7 @@ def test_larger_files_are_dealt_to_more_tasks(spark, tmp_path, monkeypatch):
         revenue.approx_distinct_counts,
         revenue.revenue_by_hour,
         revenue.revenue_by_weekday,
+        lines.cleaning_funnel,
     ],
 )
 def test_scan_tasks_keep_no_table_of_their_lines(at_scale, tiny_dir, query):
