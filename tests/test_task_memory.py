@@ -4,8 +4,8 @@ import re
 
 import pytest
 
-from patronmap.operators import cleaning
-from patronmap.queries import lines, revenue
+from patronmap.operators import cleaning, history
+from patronmap.queries import lines, revenue, scoring
 from patronmap.sources.files import input_bytes
 from tests.samples import invoice_lines, line
 from tests.support import physical_plan
@@ -40,3 +40,15 @@ def test_larger_files_are_dealt_to_more_tasks(spark, tmp_path, monkeypatch):
 )
 def test_scan_tasks_keep_no_table_of_their_lines(at_scale, tiny_dir, query):
     assert_lines_are_dealt_out_first(physical_plan(query(at_scale, tiny_dir)))
+
+
+def test_the_history_deals_its_lines_out_first(at_scale, tiny_dir, monkeypatch):
+    plans, materialize = [], history.materialize
+
+    def noting_plan(table):
+        plans.append(physical_plan(table))
+        return materialize(table)
+
+    monkeypatch.setattr(history, "materialize", noting_plan)
+    scoring.segment_history(at_scale, tiny_dir)
+    assert_lines_are_dealt_out_first("\n".join(plans))
