@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from patronmap.operators import cleaning, history
+from patronmap.operators import cleaning, history, quality
 from patronmap.queries import lines, revenue, scoring
 from patronmap.sources.files import input_bytes
 from tests.samples import invoice_lines, line
@@ -52,3 +52,7 @@ def test_the_history_deals_its_lines_out_first(at_scale, tiny_dir, monkeypatch):
     monkeypatch.setattr(history, "materialize", noting_plan)
     scoring.segment_history(at_scale, tiny_dir)
     assert_lines_are_dealt_out_first("\n".join(plans))
+
+
+def test_the_headline_figures_deal_their_lines_out_first(at_scale, tiny_dir):
+    assert_lines_are_dealt_out_first(physical_plan(quality.revenue_kpis(*lines.read_clean_lines(at_scale, tiny_dir))))
