@@ -37,6 +37,7 @@ def test_larger_files_are_dealt_to_more_tasks(spark, tmp_path, monkeypatch):
         revenue.revenue_by_weekday,
         lines.cleaning_funnel,
         revenue.anomaly_invoices,
+        revenue.anomaly_products,
     ],
 )
 def test_scan_tasks_keep_no_table_of_their_lines(at_scale, tiny_dir, query):
