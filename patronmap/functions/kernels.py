@@ -17,6 +17,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 DISTANCES_PER_BLOCK = 2**17
 DISTANCES_PER_STEP = 2**16
 CENTER_CANDIDATES = 3
+XXH64_PRIMES = (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)
 
 
 def as_matrix(columns: Iterable[pa.Array | pa.ChunkedArray]) -> np.ndarray:
@@ -31,12 +32,16 @@ def rows_where(points: np.ndarray, chosen: np.ndarray) -> np.ndarray:
 
 def nearest(points: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each point's nearest centre, from 0, and its squared distance. It agrees with the SQL form to the bit."""
-    labels, best = np.zeros(len(points), dtype=np.intp), np.full(len(points), np.inf)
-    for label, center in enumerate(centers):
-        distance = sum((points[:, axis] - origin) ** 2 for axis, origin in enumerate(center))
+    numbers = np.arange(len(centers), dtype=np.min_scalar_type(len(centers)))
+    labels, best = np.zeros(len(points), numbers.dtype), np.full(len(points), np.inf)
+    distance, term = np.empty(len(points)), np.empty(len(points))
+    for label, center in zip(numbers, centers, strict=True):
+        np.square(np.subtract(points[:, 0], center[0], out=distance), out=distance)
+        for axis in range(1, len(center)):
+            distance += np.square(np.subtract(points[:, axis], center[axis], out=term), out=term)
         np.maximum(labels, (distance < best) * label, out=labels)
         np.minimum(best, distance, out=best)
-    return labels, best
+    return labels.astype(np.intp), best
 
 
 def sums_by_label(labels: np.ndarray, k: int, columns: Iterable[np.ndarray]) -> np.ndarray:
@@ -54,6 +59,24 @@ def is_drawn(ids: np.ndarray, resample: int, seed: int, chance: float) -> np.nda
     return mixed < np.uint64(chance * 2**64)
 
 
+def hashed_shares(ids: np.ndarray, seeds: Iterable[int]) -> np.ndarray:
+    """A row per id and a column per seed of numbers in [0, 1): the top 53 bits of the id's XXH64 hash."""
+    first, second, third, fourth, fifth = XXH64_PRIMES
+
+    def rotated(words: np.ndarray, bits: int) -> np.ndarray:
+        return words << bits | words >> 64 - bits
+
+    lanes, shares = rotated(ids.astype(np.uint64) * second, 31) * first, []
+    for seed in seeds:
+        mixed = rotated(lanes ^ (seed + fifth + 8) % 2**64, 27) * first + fourth
+        for shift, factor in ((33, second), (29, third)):
+            mixed ^= mixed >> shift
+            mixed *= factor
+        mixed ^= mixed >> 32
+        shares.append((mixed >> 11).view(np.int64) * 2.0**-53)
+    return np.array(shares).T
+
+
 def weighted_kmeans(
     points: np.ndarray,
     weights: np.ndarray,

@@ -9,21 +9,24 @@ its scans, so the statistic costs ``gap_sets`` times as much as the customers' o
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patronmap.config import DEFAULTS, ClusterSettings
+from patronmap.functions.kernels import hashed_shares
 from patronmap.functions.vectors import projection
 from patronmap.operators.cells import Cells, summarise_points
-from patronmap.operators.kmeans import clusters_by_group, sweep_groups
+from patronmap.operators.kmeans import Scan, clusters_by_group, sweep_groups
 from patronmap.operators.moments import scatter_matrix
 from patronmap.operators.silhouette import separation
 from patronmap.sources.schemas import KEY
 
 POINTS_PER_TASK = 2_000_000
+POINTS_PER_BLOCK = 10_000
 
 
 def principal_extents(points: DataFrame, cells: Cells) -> np.ndarray:
@@ -48,15 +51,37 @@ def uniform_sets(spark: SparkSession, extents: dict[str, float], size: int, sets
     )
 
 
+def uniform_scan(spark: SparkSession, extents: dict[str, float], size: int, seed: int) -> Scan:
+    """The points of ``uniform_sets``, to the bit, for the many passes of k-means.
+
+    Handing a row to Python costs far more than hashing it. So Spark deals out numbered blocks, only of the sets that
+    have not settled yet, and each task works out the places in its own blocks.
+    """
+    seeds = spark.range(1).select(*(F.xxhash64(F.lit(seed), F.lit(axis)) for axis in range(len(extents)))).first()[:]
+    sides, starts = np.array(list(extents.values())), range(0, size, POINTS_PER_BLOCK)
+
+    def blocks(sets: Sequence[int]) -> DataFrame:
+        tasks = max(spark.sparkContext.defaultParallelism, math.ceil(size * len(sets) / POINTS_PER_TASK))
+        return spark.range(len(starts) * len(sets), numPartitions=min(tasks, len(starts) * len(sets)))
+
+    def unpack(batch: pa.RecordBatch, sets: Sequence[int]) -> Iterator[tuple[int, np.ndarray]]:
+        for number in batch["id"].to_pylist():
+            start, its_set = starts[number // len(sets)], sets[number % len(sets)]
+            ids = its_set * size + np.arange(start, min(start + starts.step, size))
+            yield its_set, hashed_shares(ids, seeds) * sides
+
+    return Scan(blocks, unpack)
+
+
 def uniform_dispersion(
     points: DataFrame, cells: Cells, ks: Sequence[int], settings: ClusterSettings = DEFAULTS.clustering
 ) -> DataFrame:
     """Per k: expected_log_w, the mean log dispersion of the uniform sets, and its standard_error."""
-    size, sets = cells.points, settings.gap_sets
+    spark, size, sets = points.sparkSession, cells.points, settings.gap_sets
     extents = dict(zip(cells.columns, principal_extents(points, cells).tolist(), strict=True))
-    uniform, ks = uniform_sets(points.sparkSession, extents, size, sets, settings.seed), [k for k in ks if k < size]
+    uniform, ks = uniform_sets(spark, extents, size, sets, settings.seed), [k for k in ks if k < size]
     their_cells = summarise_points(uniform, cells.columns, settings.max_cells, group_column="uniform_set")
-    fits = sweep_groups(uniform, their_cells, ks, settings, lambda ids, number: ids // size == number)
+    fits = sweep_groups(uniform, their_cells, ks, settings, uniform_scan(spark, extents, size, settings.seed))
     fits_by_set = {number: [fits[number, k] for k in ks] for number in range(sets)}
     clusters = clusters_by_group(F.col("uniform_set"), fits_by_set)
     log_w = F.log("dispersion")

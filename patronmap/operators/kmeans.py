@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import groupby, pairwise
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,17 @@ Members = Callable[[np.ndarray, int], np.ndarray]
 Model = tuple[int, int]
 
 
+class Scan(NamedTuple):
+    """How a pass gets at the points of some numbered groups.
+
+    ``rows`` gives the table to read for them. In a task, ``unpack`` turns a batch of it into pairs of a group and a
+    matrix with some of that group's points.
+    """
+
+    rows: Callable[[Sequence[int]], DataFrame]
+    unpack: Callable[[pa.RecordBatch, Sequence[int]], Iterator[tuple[int, np.ndarray]]]
+
+
 @dataclass(frozen=True, eq=False)
 class KMeansFit:
     """Points belong to the nearest of ``centers``; the other fields describe the clusters that this gives.
@@ -87,17 +99,18 @@ def sweep_kmeans(
 
 
 def sweep_groups(
-    points: DataFrame, cells: Cells, ks: Iterable[int], settings: ClusterSettings, members: Members | None = None
+    points: DataFrame, cells: Cells, ks: Iterable[int], settings: ClusterSettings, scan: Scan | None = None
 ) -> dict[Model, KMeansFit]:
-    """``sweep_kmeans`` for every numbered group of the cells, with all groups sharing the scans."""
+    """``sweep_kmeans`` for every numbered group of the cells, with all groups sharing each ``scan``."""
+    scan = scan or _table_scan(points, cells.columns)
     ks, groups = sorted(set(ks)), zip(*np.unique(cells.groups, return_counts=True), strict=True)
     models = [(int(group), k) for group, n_cells in groups for k in ks if k <= n_cells]
-    fits = refine(points, cells.columns, _best_starts(points.sparkSession, cells, models, settings), settings, members)
+    fits = _refine(scan, cells.columns, _best_starts(points.sparkSession, cells, models, settings), settings)
     for fewer, model in pairwise(models):
         if fewer[0] == model[0] and fits[model].wcss > fits[fewer].wcss:
             # Copies of a centre attract nobody, so refining moves them to the points that are served worst.
             padded = np.resize(fits[fewer].centers, fits[model].centers.shape)
-            fits |= refine(points, cells.columns, {model: padded}, settings, members)
+            fits |= _refine(scan, cells.columns, {model: padded}, settings)
     return fits
 
 
@@ -131,13 +144,30 @@ def refine(
     A fit is kept only once the following pass has shown that moving the centres to the means reassigns at
     most ``settings.settled_share`` of the points. The centre of an empty cluster jumps to the worst-served point.
     """
+    return _refine(_table_scan(points, columns, members), tuple(columns), starts, settings)
+
+
+def _table_scan(points: DataFrame, columns: Sequence[str], members: Members | None = None) -> Scan:
+    """The scan of a table with a row per point. Without ``members``, every group holds all of them."""
+
+    def unpack(batch: pa.RecordBatch, groups: Sequence[int]) -> Iterator[tuple[int, np.ndarray]]:
+        everyone = as_matrix(batch[name] for name in columns)
+        for group in groups:
+            yield group, rows_where(everyone, members(batch[KEY].to_numpy(), group)) if members else everyone
+
+    return Scan(lambda groups: points.select(*columns, *([KEY] if members else [])), unpack)
+
+
+def _refine(
+    scan: Scan, columns: tuple[str, ...], starts: Mapping[Model, np.ndarray], settings: ClusterSettings
+) -> dict[Model, KMeansFit]:
     fits: dict[Model, KMeansFit] = {}
     moving = dict(starts)
     for _ in range(settings.max_iterations):
         if not moving:
             break
         earlier = {model: fits[model].centers for model in moving if model in fits and fits[model].sizes.all()}
-        for model, (fit, moved, worst_served) in _lloyd_pass(points, tuple(columns), moving, earlier, members).items():
+        for model, (fit, moved, worst_served) in _lloyd_pass(scan, columns, moving, earlier).items():
             del moving[model]
             if model in earlier and moved <= settings.settled_share * fit.sizes.sum():
                 continue
@@ -151,25 +181,21 @@ def refine(
 
 
 def _lloyd_pass(
-    points: DataFrame,
-    columns: tuple[str, ...],
-    models: Mapping[Model, np.ndarray],
-    earlier: Mapping[Model, np.ndarray],
-    members: Members | None,
+    scan: Scan, columns: tuple[str, ...], models: Mapping[Model, np.ndarray], earlier: Mapping[Model, np.ndarray]
 ) -> dict[Model, tuple[KMeansFit, int, list[float]]]:
     """Per model: its clusters, the points that its ``earlier`` centres assigned otherwise, and its worst-served point.
 
     Every task sends one row of sums per model and cluster, however many points it holds.
     """
     measures = ["size", "cost", "moved", *(f"pull_{axis}" for axis in range(len(columns)))]
+    by_group = {group: list(its_models) for group, its_models in groupby(sorted(models), key=itemgetter(0))}
+    groups, unpack = list(by_group), scan.unpack
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals, worst = {}, dict.fromkeys(models, [0.0])
         for batch in batches:
-            everyone = as_matrix(batch[name] for name in columns)
-            for group, its_models in groupby(sorted(models), key=itemgetter(0)):
-                own = rows_where(everyone, members(batch[KEY].to_numpy(), group)) if members else everyone
-                for model in its_models if len(own) else ():
+            for group, own in unpack(batch, groups):
+                for model in by_group[group] if len(own) else ():
                     centers = models[model]
                     labels, costs = nearest(own, centers)
                     moved = labels != (nearest(own, earlier[model])[0] if model in earlier else labels)
@@ -184,7 +210,7 @@ def _lloyd_pass(
 
     ddl = "group long, k long, cluster long, worst array<double>, " + ", ".join(f"{name} double" for name in measures)
     sums = (
-        points.select(*columns, *([KEY] if members else []))
+        scan.rows(groups)
         .mapInArrow(partial_sums, ddl)
         .groupBy("group", "k", "cluster")
         .agg(F.max("worst").alias("worst"), F.array(*map(F.sum, measures)).alias("sums"))

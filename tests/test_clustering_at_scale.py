@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from patronmap.operators import linkage
+from patronmap.operators import gap, linkage
 from tests.samples import COMPONENTS, blobs, score_table
 
 
@@ -42,3 +42,14 @@ def test_boxes_grow_while_passes_leave_many_clusters(spark, monkeypatch):
     tree = linkage.linkage_tree(score_table(spark, points), COMPONENTS, "complete", box_clusters=100)
     assert limits[:2] == [100, 200]
     assert tree.merges.count() == 599
+
+
+def test_a_pass_gets_the_very_points_of_the_unsettled_uniform_sets(spark, monkeypatch):
+    monkeypatch.setattr(gap, "POINTS_PER_BLOCK", 40)
+    extents = {"pc1": 7.3, "pc2": 0.0, "pc3": 1e-3}
+    wanted, scan = gap.uniform_sets(spark, extents, 101, 4, 5).toPandas(), gap.uniform_scan(spark, extents, 101, 5)
+    blocks = [block for batch in scan.rows([1, 3]).toArrow().to_batches() for block in scan.unpack(batch, [1, 3])]
+    assert len(blocks) == 6
+    for number in (1, 3):
+        found = np.vstack([points for its_set, points in blocks if its_set == number])
+        assert found.tolist() == wanted[wanted.uniform_set == number][COMPONENTS].to_numpy().tolist()
