@@ -3,7 +3,9 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from patronmap.config import ClusterSettings
 from patronmap.operators import gap, linkage
+from patronmap.operators.cells import summarise_points
 from tests.samples import COMPONENTS, blobs, score_table
 
 
@@ -53,3 +55,16 @@ def test_a_pass_gets_the_very_points_of_the_unsettled_uniform_sets(spark, monkey
     for number in (1, 3):
         found = np.vstack([points for its_set, points in blocks if its_set == number])
         assert found.tolist() == wanted[wanted.uniform_set == number][COMPONENTS].to_numpy().tolist()
+
+
+def test_settled_uniform_sets_leave_the_passes(spark, monkeypatch):
+    scanned, uniform_scan = [], gap.uniform_scan
+
+    def noting_sets(*arguments):
+        scan = uniform_scan(*arguments)
+        return scan._replace(rows=lambda sets: scanned.append(len(sets)) or scan.rows(sets))
+
+    monkeypatch.setattr(gap, "uniform_scan", noting_sets)
+    table, settings = score_table(spark, blobs(1500)[0]), ClusterSettings(max_cells=100, gap_sets=6)
+    gap.uniform_dispersion(table, summarise_points(table, COMPONENTS, settings.max_cells), [4], settings)
+    assert scanned[0] == 6 > scanned[-1]
