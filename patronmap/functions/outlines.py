@@ -6,6 +6,7 @@ The module is sent to the executors by value, so they need NumPy but not this pa
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,12 +16,17 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 OUTLINE_POINTS = 512
 DIRECTIONS = 2048
+DISTANCES_PER_BLOCK = 2**16
+# From this many distances between two outlines on, a matrix product of their own pays.
+LARGE_PAIR = 512
 
 
 def extreme_points(points: np.ndarray) -> np.ndarray:
     """The points that reach furthest in one of many fixed directions. A greatest distance ends at such a point."""
     directions = np.random.default_rng(0).normal(size=(DIRECTIONS, points.shape[1]))
-    wins = np.bincount((directions @ (points - points[0]).T).argmax(axis=1), minlength=len(points))
+    axes, blocks = (points - points[0]).T.copy(), 1 + DIRECTIONS * len(points) // DISTANCES_PER_BLOCK
+    furthest = np.concatenate([(some @ axes).argmax(axis=1) for some in np.array_split(directions, blocks)])
+    wins = np.bincount(furthest, minlength=len(points))
     return points[np.argsort(-wins, kind="stable")[: min(np.count_nonzero(wins), OUTLINE_POINTS)]]
 
 
@@ -28,117 +34,206 @@ def moment_points(points: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray,
     """Half of OUTLINE_POINTS weighted points that have, piece by piece, the same mean and covariance."""
     dimensions = points.shape[1]
 
-    def piece(members: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        mean = weights[members] @ points[members] / weights[members].sum()
-        offsets = points[members] - mean
-        return members, mean, (offsets.T * weights[members]) @ offsets
+    def piece(members: np.ndarray) -> tuple[float, np.ndarray, float, np.ndarray, np.ndarray]:
+        own, shares = points.take(members, axis=0), weights[members]
+        mass = shares.sum()
+        mean = shares @ own / mass
+        offsets = own - mean
+        scatter = (offsets.T * shares) @ offsets
+        return scatter.trace(), members, mass, mean, scatter
 
     pieces = [piece(np.arange(len(points)))]
     while len(pieces) < OUTLINE_POINTS // (4 * dimensions):
-        pieces.sort(key=lambda one: one[2].trace())
-        members, mean, scatter = pieces[-1]
+        pieces.sort(key=lambda one: one[0])
+        _, members, _, mean, scatter = pieces[-1]
         axis = scatter.diagonal().argmax()
         lower = points[members, axis] < mean[axis]
-        if lower.all() or not lower.any():
+        if np.count_nonzero(lower) in (0, len(members)):
             break
         pieces[-1:] = piece(members[lower]), piece(members[~lower])
-    masses = np.array([weights[members].sum() for members, _, _ in pieces])
-    variances, axes = np.linalg.eigh(np.array([scatter for _, _, scatter in pieces]) / masses[:, None, None])
+    masses, means, scatters = map(np.array, zip(*(one[2:] for one in pieces), strict=True))
+    variances, axes = np.linalg.eigh(scatters / masses[:, None, None])
     arms = axes.transpose(0, 2, 1) * np.sqrt(dimensions * variances.clip(min=0))[:, :, None]
-    stars = np.array([mean for _, mean, _ in pieces])[:, None] + np.concatenate([arms, -arms], axis=1)
+    stars = means[:, None] + np.concatenate([arms, -arms], axis=1)
     return stars.reshape(-1, dimensions), np.repeat(masses / (2 * dimensions), 2 * dimensions)
 
 
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The runs of whole numbers with these starts and lengths, one after another."""
+    return np.repeat(starts + lengths - np.cumsum(lengths), lengths) + np.arange(lengths.sum())
+
+
+def _factors(points: np.ndarray, squares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns whose product, for any two points a and b, is squares[a] - 2 a.b + squares[b]."""
+    rows, columns = np.ones((len(points), points.shape[1] + 2)), np.ones((points.shape[1] + 2, len(points)))
+    rows[:, :-2], rows[:, -2] = points, squares
+    columns[:-2], columns[-1] = -2 * points.T, squares
+    return rows, columns
+
+
 class _Box:
-    """Clusters in order of id. One that has been merged away has an infinite ``absent``."""
+    """Clusters in order of id. Measured ``pairs`` keep their ``distances`` until one of the two is merged.
+
+    Clusters a < b of n form the pair a * n + b.
+    """
 
     def __init__(self, rows: pa.Table, linkage: str) -> None:
-        self.complete = linkage == "complete"
+        self.complete, self.count = linkage == "complete", len(rows)
         self.sizes, self.heights, self.spreads = (rows[x].to_numpy().copy() for x in ("size", "height", "spread"))
-        self.means = np.array(rows["mean"].to_pylist()).T.copy()
-        self.outlines = [np.reshape(outline, (-1, len(self.means))) for outline in rows["outline"].to_numpy()]
-        self.weights, self.absent = list(rows["weights"].to_numpy()), np.zeros(len(rows))
+        self.means = np.array(rows["mean"].combine_chunks().flatten()).reshape(self.count, -1).copy()
+        self.outlines = [outline.reshape(-1, self.means.shape[1]) for outline in rows["outline"].to_numpy()]
+        self.lengths = np.array([len(outline) for outline in self.outlines])
+        self.weights, self.present = list(rows["weights"].to_numpy()), np.ones(self.count, dtype=bool)
         self.walls = np.array([[side["low"], side["high"]] for side in rows["box"][0].as_py()])
+        self.pairs, self.distances = np.zeros(0, np.int64), np.zeros(0)
 
-    def room(self, one: int) -> float:
+    def room(self, some: np.ndarray) -> np.ndarray:
         """No cluster outside the box can be nearer than this."""
-        to_wall = np.abs(self.walls - self.means[:, one, None]).min()
-        return np.sqrt(to_wall**2 + self.spreads[one]) if self.complete else to_wall
-
-    def distance(self, one: int, other: int) -> float:
-        one, other = sorted((one, other))
-        origin = self.outlines[one][0]
-        left, right = self.outlines[one] - origin, self.outlines[other] - origin
-        squares = left @ (-2 * right.T)
-        squares += (left * left).sum(axis=1)[:, None]
-        squares += (right * right).sum(axis=1)
+        to_wall = np.abs(self.walls - self.means[some, :, None]).min(axis=(1, 2))
+        return np.sqrt(to_wall**2 + self.spreads[some]) if self.complete else to_wall
+
+    def large_distance(self, one: int, other: int) -> float:
+        """The linkage distance of one pair."""
+        points = np.concatenate([self.outlines[one], self.outlines[other]]) - self.outlines[one][0]
+        rows, columns = _factors(points, np.einsum("ij,ij->i", points, points))
+        squares = rows[: self.lengths[one]] @ columns[:, self.lengths[one] :]
         if self.complete:
             return np.sqrt(squares.max())
         distances = np.sqrt(np.abs(squares, out=squares), out=squares)
         return self.weights[one] @ distances @ self.weights[other] / self.sizes[one] / self.sizes[other]
 
-    def nearest(self, one: int, known: int, known_distance: float) -> tuple[int, float]:
-        """The nearest cluster, or ``known`` if none is nearer. Clusters are measured in order of a lower bound."""
-        bounds = ((self.means - self.means[:, one, None]) ** 2).sum(axis=0) + self.absent
+    def small_distances(self, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """The linkage distances of many pairs at once, from one run of all the distances between their points."""
+
+        def joined(parts: list[np.ndarray], some: np.ndarray) -> np.ndarray:
+            return np.concatenate([parts[one] for one in some.tolist()])
+
+        rows, columns = self.lengths[ones], self.lengths[others]
+        widths, firsts = np.repeat(columns, rows), np.cumsum(rows * columns) - rows * columns
+        left = np.repeat(np.arange(len(widths)), widths)
+        right = _ranges(np.repeat(np.cumsum(columns) - columns, rows), widths)
+        axes = zip(joined(self.outlines, ones).T, joined(self.outlines, others).T, strict=True)
+        squares = sum((own.take(left) - theirs.take(right)) ** 2 for own, theirs in axes)
         if self.complete:
-            bounds += self.spreads + self.spreads[one]
-        bounds[[one, known]] = np.inf
-        while bounds[other := int(bounds.argmin())] < known_distance**2:
-            bounds[other] = np.inf
-            if (distance := self.distance(one, other)) < known_distance:
-                known, known_distance = other, distance
-        return known, known_distance
-
-    def merge(self, kept: int, gone: int, distance: float) -> None:
-        """Afterwards ``gone`` has its old size and the height of this merge."""
-        both = [kept, gone]
-        shares, gap = self.sizes[both] / self.sizes[both].sum(), self.means[:, gone] - self.means[:, kept]
-        self.spreads[kept] = shares @ self.spreads[both] + shares.prod() * (gap @ gap)
-        self.means[:, kept] += shares[1] * gap
-        self.sizes[kept] += self.sizes[gone]
-        self.heights[both], self.absent[gone] = max(distance, *self.heights[both]), np.inf
-        outline, weights = (np.concatenate([parts[kept], parts[gone]]) for parts in (self.outlines, self.weights))
-        if len(outline) > OUTLINE_POINTS and self.complete:
-            outline, weights = extreme_points(outline), weights[:0]
-        elif len(outline) > OUTLINE_POINTS:
-            outline, weights = moment_points(outline, weights)
-        self.outlines[kept], self.weights[kept] = outline, weights
-        self.outlines[gone], self.weights[gone] = np.zeros(0), np.zeros(0)
+            return np.sqrt(np.maximum.reduceat(squares, firsts))
+        weights = joined(self.weights, ones).take(left) * joined(self.weights, others).take(right)
+        return np.add.reduceat(np.sqrt(squares) * weights, firsts) / self.sizes[ones] / self.sizes[others]
+
+    def spans(self, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """How far each pair stretches along the line through its two means. Its greatest distance is no shorter."""
+        gaps = self.means[ones] - self.means[others]
+        apart = np.linalg.norm(gaps, axis=1)
+        directions = gaps / np.where(apart > 0, apart, 1)[:, None]
+        ends, outward = np.concatenate([ones, others]), np.concatenate([directions, -directions])
+        order, beyond = np.argsort(ends), np.empty(len(ends))
+        for own in np.split(order, np.flatnonzero(np.diff(ends[order])) + 1):
+            one = ends[own[0]]
+            beyond[own] = (outward[own] @ (self.outlines[one] - self.means[one]).T).max(axis=1)
+        return apart + beyond.reshape(2, -1).sum(axis=0)
+
+    def measure(self, ones: np.ndarray, others: np.ndarray) -> None:
+        """Add those of these pairs that have not been measured yet."""
+        pairs = np.sort(np.minimum(ones, others) * self.count + np.maximum(ones, others))
+        pairs = np.setdiff1d(pairs[np.diff(pairs, prepend=-1) > 0], self.pairs, assume_unique=True)
+        ones, others = np.divmod(pairs, self.count)
+        distances, work = np.empty(len(pairs)), self.lengths[ones] * self.lengths[others]
+        small, large = np.flatnonzero(work < LARGE_PAIR), work >= LARGE_PAIR
+        distances[large] = list(map(self.large_distance, ones[large].tolist(), others[large].tolist()))
+        for some in np.array_split(small, 1 + work[small].sum() // DISTANCES_PER_BLOCK) if len(small) else ():
+            distances[some] = self.small_distances(ones[some], others[some])
+        self.pairs, self.distances = np.append(self.pairs, pairs), np.append(self.distances, distances)
+
+    def nearest(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each cluster's nearest among the measured pairs, and how far that is. Ties go to the smallest id."""
+        ends = np.divmod(self.pairs, self.count)
+        ones, others, distances = np.concatenate(ends), np.concatenate(ends[::-1]), np.tile(self.distances, 2)
+        nearest, least = np.full(self.count, self.count - 1), np.full(self.count, np.inf)
+        np.minimum.at(least, ones, distances)
+        best = distances == least[ones]
+        np.minimum.at(nearest, ones[best], others[best])
+        return nearest, least
+
+    def search(self, some: np.ndarray) -> None:
+        """Measure these clusters against every other that may be their nearest and lie within their room.
+
+        The one with the smallest lower bound is measured first. Its distance then rules out nearly all the others.
+        """
+        present = np.flatnonzero(self.present)
+        means = self.means[present] - np.median(self.means[present], axis=0)
+        # The squares are shrunk, and the reach is stretched, by more than rounding could move them the other way.
+        squares = (means**2).sum(axis=1) * (1 - 1e-14) + (self.spreads[present] if self.complete else 0)
+        rows, columns = _factors(means, squares)
+        places, step = np.searchsorted(present, some), max(DISTANCES_PER_BLOCK // len(present), 8)
+
+        def squared_bounds() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            for block in np.split(places, range(step, len(places), step)):
+                bounds = rows[block] @ columns
+                bounds[np.arange(len(block)), block] = np.inf
+                yield present[block], bounds
+
+        self.measure(some, present[np.concatenate([bounds.argmin(axis=1) for _, bounds in squared_bounds()])])
+        reach, rivals = self.nearest()[1], []
+        reach[some] = np.minimum(reach[some], self.room(some)) * (1 + 1e-9)
+        for block, bounds in squared_bounds():
+            ones, others = np.divmod(np.flatnonzero(bounds <= reach[block, None] ** 2), len(present))
+            rivals.append([block[ones], present[others]])
+        ones, others = np.concatenate(rivals, axis=1)
+        near, large = np.ones(len(ones), dtype=bool), self.lengths[ones] * self.lengths[others] >= LARGE_PAIR
+        if self.complete and large.any():
+            near[large] = self.spans(ones[large], others[large]) <= reach[ones[large]]
+        self.measure(ones[near], others[near])
+
+    def merge(self, kept: np.ndarray, gone: np.ndarray, distances: np.ndarray) -> np.ndarray:
+        """Merge disjoint pairs, and mark who took part. Each of ``gone`` keeps its size and gets the merge's height."""
+        sizes, gaps = self.sizes[kept] + self.sizes[gone], self.means[gone] - self.means[kept]
+        own, added = self.sizes[kept] / sizes, self.sizes[gone] / sizes
+        self.spreads[kept] = own * self.spreads[kept] + added * self.spreads[gone] + own * added * (gaps**2).sum(axis=1)
+        self.means[kept] += added[:, None] * gaps
+        self.heights[kept] = self.heights[gone] = np.max([distances, self.heights[kept], self.heights[gone]], axis=0)
+        self.sizes[kept], self.present[gone] = sizes, False
+        for one, other in zip(kept.tolist(), gone.tolist(), strict=True):
+            outline = np.concatenate([self.outlines[one], self.outlines[other]])
+            weights = np.concatenate([self.weights[one], self.weights[other]])
+            if len(outline) > OUTLINE_POINTS and self.complete:
+                outline, weights = extreme_points(outline), weights[:0]
+            elif len(outline) > OUTLINE_POINTS:
+                outline, weights = moment_points(outline, weights)
+            self.outlines[one], self.weights[one], self.lengths[one] = outline, weights, len(outline)
+            self.outlines[other] = self.weights[other] = np.zeros(0)
+        merged = np.zeros(self.count, dtype=bool)
+        merged[kept] = merged[gone] = True
+        valid = ~(merged[self.pairs // self.count] | merged[self.pairs % self.count])
+        self.pairs, self.distances = self.pairs[valid], self.distances[valid]
+        return merged
 
 
 def merge_within_box(rows: pa.Table, linkage: str) -> pa.Table:
     """The box's clusters after all safe merges. Those that are gone name their partner and its size at the time.
 
-    A chain leads from each cluster to its nearest, until two are each other's. If its end might have a nearer one
-    outside the box, the whole chain has to wait for the next pass.
+    Each sweep merges all pairs that are each other's nearest, unless one of the two might have a nearer one outside the
+    box. A merge brings nobody closer, so only new clusters and those that lost their nearest have to search again.
     """
     rows = rows.sort_by("id")
-    box, waiting = _Box(rows, linkage), np.zeros(len(rows), dtype=bool)
+    box, searching = _Box(rows, linkage), np.arange(len(rows))
     partners, partner_sizes = np.zeros(len(rows), np.int64), np.zeros(len(rows), np.int64)
-    chain = []
-    while chain or len(open_ones := np.flatnonzero(~waiting & (box.absent == 0))):
-        chain = chain or [(int(open_ones[box.sizes[open_ones].argmin()]), np.inf)]
-        one, back = chain[-1]
-        previous = chain[-2][0] if len(chain) > 1 else one
-        other, distance = box.nearest(one, previous, back)
-        if other == one or waiting[other] or distance > box.room(one):
-            waiting[[member for member, _ in chain]] = True
-            chain = []
-        elif other == previous:
-            kept, gone = sorted((one, other))
-            partners[gone], partner_sizes[gone] = kept, box.sizes[kept]
-            box.merge(kept, gone, distance)
-            del chain[-2:]
-        else:
-            chain.append((other, distance))
-
-    numbers, stays = pa.list_(pa.float64()), box.absent == 0
+    while len(searching) and np.count_nonzero(box.present) > 1:
+        box.search(searching)
+        nearest, distances = box.nearest()
+        ones = np.flatnonzero(np.isfinite(distances))
+        kept = ones[(ones < nearest[ones]) & (nearest[nearest[ones]] == ones)]
+        kept = kept[distances[kept] <= np.minimum(box.room(kept), box.room(nearest[kept]))]
+        gone = nearest[kept]
+        partners[gone], partner_sizes[gone] = kept, box.sizes[kept]
+        merged = box.merge(kept, gone, distances[kept])
+        searching = ones[merged[nearest[ones]] & box.present[ones]]
+
+    numbers, stays = pa.list_(pa.float64()), box.present
     return pa.table(
         {
             "id": rows["id"],
             "size": box.sizes,
             "height": box.heights,
-            "mean": pa.array(box.means.T.tolist(), numbers),
+            "mean": pa.array(box.means.tolist(), numbers),
             "spread": box.spreads,
             "outline": pa.array([outline.ravel() for outline in box.outlines], numbers),
             "weights": pa.array(box.weights, numbers),

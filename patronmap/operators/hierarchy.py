@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 from patronmap.functions.kernels import cut, sums_by_label, ward_merges
 from patronmap.operators.cells import Cells
 from patronmap.operators.kmeans import require_distinct_points
-from patronmap.operators.linkage import OTHER_LINKAGES, LinkageTree, linkage_tree
-from patronmap.session import together
+from patronmap.operators.linkage import OTHER_LINKAGES, LinkageTree, linkage_trees
 from patronmap.small_tables import small_table
 
 LINKAGES = ("ward", *OTHER_LINKAGES)
@@ -57,7 +56,7 @@ def build_tree(cells: Cells) -> Dendrogram:
 
 def other_trees(points: DataFrame, columns: Sequence[str]) -> list[LinkageTree]:
     """The complete and the average linkage tree, built side by side."""
-    return together(points.sparkSession, *(partial(linkage_tree, points, columns, name) for name in OTHER_LINKAGES))
+    return linkage_trees(points, columns, OTHER_LINKAGES)
 
 
 def hierarchical_merges(spark: SparkSession, tree: Dendrogram, n: int = 9) -> DataFrame:

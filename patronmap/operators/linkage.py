@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import count
 
 import pyarrow as pa
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from patronmap.errors import DataError
 from patronmap.functions.outlines import merge_within_box
 from patronmap.operators.ranking import top_rows
-from patronmap.session import materialize, shuffle_partitions, written
+from patronmap.session import materialize, shuffle_partitions, together, written
 from patronmap.sources.schemas import KEY
 
 OTHER_LINKAGES = ("complete", "average")
@@ -92,14 +93,18 @@ def _last(merges: DataFrame, n: int) -> DataFrame:
     return top_rows(merges, order, n, "clusters_left")
 
 
+def _whole_space(dimensions: int) -> Column:
+    unbounded = F.struct(F.lit(float("-inf")).alias("low"), F.lit(float("inf")).alias("high"))
+    return F.array_repeat(unbounded, dimensions).alias("box")
+
+
 def _in_boxes(clusters: DataFrame, dimensions: int, limit: int, shift: float) -> DataFrame:
     """Add the ``box``, a (low, high) per axis, that holds a cluster's mean together with at most ``limit`` others.
 
     A crowded box is cut along its wider axes, ``shift`` deviations from the middle, so that walls fall elsewhere in
     every pass. It is cut along no more axes than its size calls for, since clusters near a wall have to wait.
     """
-    unbounded = F.struct(F.lit(float("-inf")).alias("low"), F.lit(float("inf")).alias("high"))
-    placed = clusters.select("id", "mean", F.array_repeat(unbounded, dimensions).alias("box"))
+    placed = clusters.select("id", "mean", _whole_space(dimensions))
     axes = [F.col("mean")[axis] for axis in range(dimensions)]
     widths = F.sort_array(F.array(*map(F.stddev_pop, axes)), asc=False)
     halvings = F.ceil(F.log2(F.count("*") / limit)).cast("int")
@@ -126,37 +131,55 @@ def _in_boxes(clusters: DataFrame, dimensions: int, limit: int, shift: float) ->
         placed, before = materialize(cut), now
 
 
-def linkage_tree(
-    points: DataFrame, columns: Sequence[str], linkage: str, box_clusters: int = BOX_CLUSTERS
-) -> LinkageTree:
-    """The tree of 'complete' or 'average' linkage. ``box_clusters`` decides the size of tasks, never the tree.
+def _all_merges(boxed: DataFrame, left: int, dimensions: int, box_clusters: int, linkage: str) -> DataFrame:
+    """The merges that make one cluster of the ``left`` ones in ``boxed``.
 
     A cluster that waits at a wall holds up its neighbours, so boxes are enlarged USUAL_BOX_GROWTH times unless passes
     go well. With many components most clusters lie near a wall, and boxes may grow up to MAX_BOX_GROWTH times.
     """
-    if linkage not in OTHER_LINKAGES:
-        raise ValueError(f"linkage must be one of {', '.join(OTHER_LINKAGES)}")
-    leaves = materialize(points.groupBy(*columns).agg(F.min(KEY).alias("id"), F.count("*").alias("size")))
-    place = F.array(*columns).cast("array<double>")
-    clusters = leaves.select("id", "size", place.alias("mean"), place.alias("outline")).withColumns(
-        {"height": F.lit(0.0), "spread": F.lit(0.0), "weights": F.array(F.col("size").cast("double"))}
-    )
 
     def merge(box: pa.Table) -> pa.Table:
         return merge_within_box(box, linkage)
 
-    merges, left, limit = None, clusters.count(), box_clusters
-    for number in count():
-        boxed = _in_boxes(clusters, len(columns), limit, shift=(0.5 + number * WALL_STEP) % 1 - 0.5)
-        spread_out = boxed.repartition(shuffle_partitions(points.sparkSession), "box")
+    merges, limit = None, box_clusters
+    for number in count(1):
+        spread_out = boxed.repartition(shuffle_partitions(boxed.sparkSession), "box")
         rows = written(spread_out.groupBy("box").applyInArrow(merge, _ROWS), "linkage-pass")
         made = rows.where(F.isnotnull("merged_into")).select("id", "size", "merged_into", "partner_size", "height")
         merges = made if merges is None else merges.union(made)
         clusters = rows.where(F.isnull("merged_into")).drop("merged_into", "partner_size")
         before, left = left, clusters.count()
         if left <= 1:
-            return LinkageTree(linkage, tuple(columns), leaves, merges)
+            return merges
         progress = USUAL_PROGRESS if limit < USUAL_BOX_GROWTH * box_clusters else LEAST_PROGRESS
         limit *= 2 if left > (1 - progress) * before else 1
         if limit > MAX_BOX_GROWTH * box_clusters:
-            raise DataError(f"{len(columns)} components are too many for {linkage} linkage of so many customers")
+            raise DataError(f"{dimensions} components are too many for {linkage} linkage of so many customers")
+        if left <= limit:
+            boxed = clusters.select("*", _whole_space(dimensions))
+        else:
+            boxed = _in_boxes(clusters, dimensions, limit, shift=(0.5 + number * WALL_STEP) % 1 - 0.5)
+
+
+def linkage_trees(
+    points: DataFrame, columns: Sequence[str], linkages: Sequence[str], box_clusters: int = BOX_CLUSTERS
+) -> list[LinkageTree]:
+    """A tree per linkage, built side by side. They share their leaves and their first boxes, the costliest to cut."""
+    if not set(linkages) <= set(OTHER_LINKAGES):
+        raise ValueError(f"linkage must be one of {', '.join(OTHER_LINKAGES)}")
+    leaves = materialize(points.groupBy(*columns).agg(F.min(KEY).alias("id"), F.count("*").alias("size")))
+    place = F.array(*columns).cast("array<double>")
+    clusters = leaves.select("id", "size", place.alias("mean"), place.alias("outline")).withColumns(
+        {"height": F.lit(0.0), "spread": F.lit(0.0), "weights": F.array(F.col("size").cast("double"))}
+    )
+    boxed = _in_boxes(clusters, len(columns), box_clusters, shift=0.0)
+    grow = partial(_all_merges, boxed, leaves.count(), len(columns), box_clusters)
+    merges = together(points.sparkSession, *(partial(grow, linkage) for linkage in linkages))
+    return [LinkageTree(linkage, tuple(columns), leaves, own) for linkage, own in zip(linkages, merges, strict=True)]
+
+
+def linkage_tree(
+    points: DataFrame, columns: Sequence[str], linkage: str, box_clusters: int = BOX_CLUSTERS
+) -> LinkageTree:
+    """The tree of 'complete' or 'average' linkage. ``box_clusters`` decides the size of tasks, never the tree."""
+    return linkage_trees(points, columns, [linkage], box_clusters)[0]

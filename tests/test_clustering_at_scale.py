@@ -1,11 +1,15 @@
 """What keeps the iterative clustering jobs affordable on large tables."""
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from patronmap.config import ClusterSettings
-from patronmap.operators import gap, linkage
+from patronmap.functions import outlines
+from patronmap.operators import gap, hierarchy, linkage
 from patronmap.operators.cells import summarise_points
+from tests import brute_force
 from tests.samples import COMPONENTS, blobs, score_table
 
 
@@ -17,6 +21,18 @@ def as_clusters(spark, points):
     return score_table(spark, points).select(F.col("customer_id").alias("id"), F.array(*COMPONENTS).alias("mean"))
 
 
+def as_one_box(points):
+    alike = {"size": 1, "height": 0.0, "spread": 0.0, "weights": [1.0], "box": [{"low": -np.inf, "high": np.inf}] * 3}
+    rows = [{"id": number, "mean": point, "outline": point, **alike} for number, point in enumerate(points.tolist())]
+    return pa.Table.from_pylist(rows)
+
+
+def assert_last_heights_are_exact(points, name):
+    heights = outlines.merge_within_box(as_one_box(points), name).drop_null()["height"].to_pylist()
+    exact = [height for _, _, height in brute_force.whole_tree(points, name)[0]]
+    assert sorted(heights, reverse=True)[:9] == pytest.approx(exact, rel=1e-9)
+
+
 def test_size_estimates_do_not_compound_while_boxes_are_cut(spark):
     boxed = linkage._in_boxes(as_clusters(spark, np.arange(64)[:, None] * [1, 0, 0]), 3, 2, shift=0.0)
     assert estimated_bytes(boxed).bit_length() < 200
@@ -46,6 +62,36 @@ def test_boxes_grow_while_passes_leave_many_clusters(spark, monkeypatch):
     assert tree.merges.count() == 599
 
 
+@pytest.mark.parametrize("name", linkage.OTHER_LINKAGES)
+def test_a_box_makes_the_exact_merges_in_few_sweeps(name, monkeypatch):
+    sweeps, nearest = [], outlines._Box.nearest
+    monkeypatch.setattr(outlines._Box, "nearest", lambda *arguments: sweeps.append(1) or nearest(*arguments))
+    points = np.random.default_rng(0).normal(size=(500, 3))
+    assert_last_heights_are_exact(points, name)
+    assert len(sweeps) < 100
+
+
+@pytest.mark.parametrize("name", linkage.OTHER_LINKAGES)
+def test_rounding_hides_no_neighbour_in_a_far_and_tight_clump(name):
+    points = np.random.default_rng(0).normal(size=(10, 3))
+    points[:5] = points[:5] * 1e-3 + 1e6
+    assert_last_heights_are_exact(points, name)
+
+
+@pytest.mark.parametrize("name", linkage.OTHER_LINKAGES)
+def test_tied_distances_do_not_stall_a_box(name):
+    lattice = np.indices((6, 6, 6), dtype=float).reshape(3, -1).T
+    assert outlines.merge_within_box(as_one_box(lattice), name)["merged_into"].null_count == 1
+
+
+def test_both_trees_share_their_first_boxes_and_the_last_box_is_not_cut(spark, monkeypatch):
+    cuts, in_boxes = [], linkage._in_boxes
+    monkeypatch.setattr(linkage, "_in_boxes", lambda *arguments, shift: cuts.append(1) or in_boxes(*arguments, shift))
+    trees = hierarchy.other_trees(score_table(spark, np.random.default_rng(0).random((2500, 3))), COMPONENTS)
+    assert [tree.merges.count() for tree in trees] == [2499, 2499]
+    assert len(cuts) == 1
+
+
 def test_a_pass_gets_the_very_points_of_the_unsettled_uniform_sets(spark, monkeypatch):
     monkeypatch.setattr(gap, "POINTS_PER_BLOCK", 40)
     extents = {"pc1": 7.3, "pc2": 0.0, "pc3": 1e-3}
