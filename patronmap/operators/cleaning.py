@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from patronmap.config import DEFAULTS, CleaningRules
 from patronmap.functions.numeric import is_finite, sum_or_zero
-from patronmap.session import shuffle_partitions
+from patronmap.session import deal_out
 from patronmap.sources.files import input_bytes
 from patronmap.sources.schemas import KEY, LINE_COLUMNS, require_columns
 
@@ -66,16 +66,18 @@ def drop_non_products(lines: DataFrame, rules: CleaningRules = DEFAULTS.cleaning
     return lines.where(is_product(rules))
 
 
+def line_tasks(lines: DataFrame) -> int:
+    """How many tasks it takes for each to hold a bounded number of these lines, judged by the size of their files."""
+    return min(math.ceil(input_bytes(lines) / INPUT_BYTES_PER_TASK), MAX_TASKS)
+
+
 def _by_order(lines: DataFrame) -> DataFrame:
     """Deal the lines out by order, to more tasks the larger their files are. Copies end up in the same task.
 
     Left to itself, Spark would first look for copies within each scan task. That removes few lines, and takes a hash
     table of all the millions that one well-compressed split holds.
     """
-    tasks = min(math.ceil(input_bytes(lines) / INPUT_BYTES_PER_TASK), MAX_TASKS)
-    if tasks > shuffle_partitions(lines.sparkSession):
-        return lines.repartition(tasks, *ORDER_COLUMNS)
-    return lines.repartition(*ORDER_COLUMNS)
+    return deal_out(lines, line_tasks(lines), *ORDER_COLUMNS)
 
 
 def drop_duplicate_lines(lines: DataFrame) -> DataFrame:

@@ -99,6 +99,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def deal_out(table: DataFrame, tasks: int, *keys: str) -> DataFrame:
+    """Shuffle by the keys into at least so many tasks.
+
+    Unless it is given their number, Spark fuses tasks by the size of their compressed input. That says little about
+    the memory they need, so it is only left to do so where a single task could hold everything.
+    """
+    if tasks <= 1:
+        return table.repartition(*keys)
+    spark = table.sparkSession
+    return table.repartition(max(tasks, min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))), *keys)
+
+
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so that small ones don't leave the cluster idle.
 

@@ -11,6 +11,7 @@ from tests.samples import invoice_lines, line
 from tests.support import physical_plan
 
 GROUPING_OF_LINES = r"HashAggregate\(keys=\[(?=[^\]]*description)(?=[^\]]*unit_price)"
+SIZED_BY_INPUT = {("300", "REPARTITION_BY_NUM")}
 
 
 def assert_lines_are_dealt_out_first(plan):
@@ -18,6 +19,20 @@ def assert_lines_are_dealt_out_first(plan):
     assert not re.search(rf"Exchange .*\n.*{GROUPING_OF_LINES}", plan)
 
 
+def shuffles_by_customer(plan):
+    """The number of tasks of each, and who chose it. Spark fuses tasks unless that is REPARTITION_BY_NUM."""
+    return set(re.findall(r"Exchange hashpartitioning\(customer_id#.*, (\d+)\), (\w+)", plan))
+
+
+@pytest.fixture
+def wide(spark, tiny_dir, monkeypatch):
+    """A session with more shuffle partitions than the 300 tasks that the lines call for."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "400")
+    monkeypatch.setattr(cleaning, "INPUT_BYTES_PER_TASK", input_bytes(lines.read_sales(spark, tiny_dir)) / 299.5)
+    return session
+
+
 def test_larger_files_are_dealt_to_more_tasks(spark, tmp_path, monkeypatch):
     folder = tmp_path / "raw lines"
     invoice_lines(spark, [line(str(number % 400)) for number in range(800)]).write.parquet(str(folder))
@@ -59,3 +74,7 @@ def test_the_history_deals_its_lines_out_first(at_scale, tiny_dir, monkeypatch):
 
 def test_the_headline_figures_deal_their_lines_out_first(at_scale, tiny_dir):
     assert_lines_are_dealt_out_first(physical_plan(quality.revenue_kpis(*lines.read_clean_lines(at_scale, tiny_dir))))
+
+
+def test_the_tasks_of_hourly_revenue_are_never_fused(wide, tiny_dir):
+    assert shuffles_by_customer(physical_plan(revenue.revenue_by_hour(wide, tiny_dir))) == SIZED_BY_INPUT
