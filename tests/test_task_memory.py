@@ -78,3 +78,7 @@ def test_the_headline_figures_deal_their_lines_out_first(at_scale, tiny_dir):
 
 def test_the_tasks_of_hourly_revenue_are_never_fused(wide, tiny_dir):
     assert shuffles_by_customer(physical_plan(revenue.revenue_by_hour(wide, tiny_dir))) == SIZED_BY_INPUT
+
+
+def test_the_tasks_of_weekday_revenue_are_never_fused(wide, tiny_dir):
+    assert shuffles_by_customer(physical_plan(revenue.revenue_by_weekday(wide, tiny_dir))) == SIZED_BY_INPUT
