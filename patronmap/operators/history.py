@@ -2,6 +2,7 @@
 
 The lines are not read once per month. They are aggregated to what each month adds for each customer, an invoice or a
 product counting in the month where it first appears, and running totals over those few rows give all months at once.
+Every shuffle goes to more tasks the more lines there are.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronmap.functions.numeric import whole_days_between
+from patronmap.operators.cleaning import ORDER_COLUMNS, line_tasks
 from patronmap.operators.features import (
     latest_snapshot,
     log_features,
@@ -19,30 +21,38 @@ from patronmap.operators.features import (
     purchase_ratios,
     winsorize,
 )
-from patronmap.session import materialize
+from patronmap.session import deal_out, materialize
 from patronmap.sources.schemas import KEY
 
 SUMMED = ("frequency", "unique_products", "gross_monetary", "total_quantity", "return_invoices", "return_value_abs")
 
 
-def _monthly_additions(sales: DataFrame, cancellations: DataFrame) -> DataFrame:
+def _monthly_additions(sales: DataFrame, cancellations: DataFrame, tasks: int) -> DataFrame:
     month = F.trunc(F.col("invoice_date").cast("date"), "month").alias("month")
     is_new_invoice = (F.row_number().over(Window.partitionBy(KEY, "invoice_no").orderBy("month")) == 1).cast("long")
-    bought = sales.groupBy(KEY, "invoice_no", month).agg(
+
+    def orders(lines: DataFrame, *totals: Column) -> DataFrame:
+        return deal_out(lines.groupBy(*ORDER_COLUMNS).agg(*totals).select("*", month), tasks, KEY, "invoice_no")
+
+    bought = orders(
+        sales,
         F.sum("amount").alias("gross_monetary"),
         F.sum("quantity").alias("total_quantity"),
         F.min("invoice_date").alias("first_purchase"),
         F.max("invoice_date").alias("last_purchase"),
     )
-    returned = cancellations.groupBy(KEY, "invoice_no", month).agg(F.sum(F.abs("amount")).alias("return_value_abs"))
-    tried = sales.where(F.isnotnull("stock_code")).groupBy(KEY, "stock_code").agg(F.min(month).alias("month"))
-    additions = (
+    returned = orders(cancellations, F.sum(F.abs("amount")).alias("return_value_abs"))
+    ordered = sales.where(F.isnotnull("stock_code")).select(*ORDER_COLUMNS, "stock_code").distinct()
+    products = deal_out(ordered.select(KEY, "stock_code", month), tasks, KEY, "stock_code")
+    tried = products.groupBy(KEY, "stock_code").agg(F.min("month").alias("month"))
+    parts = (
         bought.withColumn("frequency", is_new_invoice),
         returned.withColumn("return_invoices", is_new_invoice),
         tried.withColumn("unique_products", F.lit(1)),
     )
+    additions = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
     return (
-        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), additions)
+        deal_out(additions, tasks, KEY, "month")
         .groupBy(KEY, "month")
         .agg(
             F.min("first_purchase").alias("first_purchase"),
@@ -57,7 +67,8 @@ def monthly_features(sales: DataFrame, cancellations: DataFrame, price_cap: floa
 
     They come from the lines dated in or before that month alone, and recency counts from that month's latest sale.
     """
-    additions = materialize(_monthly_additions(sales, cancellations))
+    tasks = line_tasks(sales)
+    additions = materialize(_monthly_additions(sales, cancellations, tasks))
     months = additions.groupBy(F.col("month").alias("snapshot_month")).agg(latest_snapshot().alias("snapshot"))
     calendar = months.where(F.isnotnull("snapshot")).select(F.collect_list(F.struct("*"))).scalar()
 
@@ -74,7 +85,8 @@ def monthly_features(sales: DataFrame, cancellations: DataFrame, price_cap: floa
         return (begins >= F.col("month")) & (F.isnull("until") | (begins < F.col("until")))
 
     totals = (
-        additions.withColumns(running)
+        deal_out(additions, tasks, KEY)
+        .withColumns(running)
         .where(F.isnotnull("first_purchase"))
         .select(F.inline(F.filter("calendar", is_current)), KEY, "first_purchase", "last_purchase", *SUMMED)
         .withColumn("recency", whole_days_between("last_purchase", "snapshot"))

@@ -82,3 +82,9 @@ def test_the_tasks_of_hourly_revenue_are_never_fused(wide, tiny_dir):
 
 def test_the_tasks_of_weekday_revenue_are_never_fused(wide, tiny_dir):
     assert shuffles_by_customer(physical_plan(revenue.revenue_by_weekday(wide, tiny_dir))) == SIZED_BY_INPUT
+
+
+def test_every_shuffle_of_the_history_is_sized_by_its_lines(wide, tiny_dir, monkeypatch):
+    monkeypatch.setattr(history, "materialize", lambda table: table)
+    monthly = history.monthly_features(*lines.read_clean_lines(wide, tiny_dir), price_cap=10.0)
+    assert shuffles_by_customer(physical_plan(monthly)) == SIZED_BY_INPUT
