@@ -88,3 +88,9 @@ def test_every_shuffle_of_the_history_is_sized_by_its_lines(wide, tiny_dir, monk
     monkeypatch.setattr(history, "materialize", lambda table: table)
     monthly = history.monthly_features(*lines.read_clean_lines(wide, tiny_dir), price_cap=10.0)
     assert shuffles_by_customer(physical_plan(monthly)) == SIZED_BY_INPUT
+
+
+def test_the_tasks_of_the_headline_figures_are_never_fused(wide, tiny_dir):
+    figures = quality.revenue_kpis(*lines.read_clean_lines(wide, tiny_dir))
+    by_order = [step for step in physical_plan(figures).splitlines() if "invoice_date" in step]
+    assert shuffles_by_customer("\n".join(by_order)) == SIZED_BY_INPUT
