@@ -94,3 +94,7 @@ def test_the_tasks_of_the_headline_figures_are_never_fused(wide, tiny_dir):
     figures = quality.revenue_kpis(*lines.read_clean_lines(wide, tiny_dir))
     by_order = [step for step in physical_plan(figures).splitlines() if "invoice_date" in step]
     assert shuffles_by_customer("\n".join(by_order)) == SIZED_BY_INPUT
+
+
+def test_the_tasks_of_spike_invoices_are_never_fused(wide, tiny_dir):
+    assert shuffles_by_customer(physical_plan(revenue.anomaly_invoices(wide, tiny_dir))) == SIZED_BY_INPUT
