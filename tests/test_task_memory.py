@@ -102,3 +102,7 @@ def test_the_tasks_of_spike_invoices_are_never_fused(wide, tiny_dir):
 
 def test_the_tasks_of_spike_products_are_never_fused(wide, tiny_dir):
     assert shuffles_by_customer(physical_plan(revenue.anomaly_products(wide, tiny_dir))) == SIZED_BY_INPUT
+
+
+def test_the_tasks_of_the_trend_are_never_fused(wide, tiny_dir):
+    assert shuffles_by_customer(physical_plan(revenue.revenue_trend(wide, tiny_dir))) == SIZED_BY_INPUT
