@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
+MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
@@ -31,3 +35,18 @@ def input_bytes(table: DataFrame) -> int:
     path, uri = context._jvm.org.apache.hadoop.fs.Path, context._jvm.java.net.URI
     settings, locations = context._jsc.hadoopConfiguration(), (path(uri(name)) for name in table.inputFiles())
     return sum(location.getFileSystem(settings).getFileStatus(location).getLen() for location in locations)
+
+
+def read_in_splits(spark: SparkSession, path: str, split_bytes: int) -> DataFrame:
+    """Parquet files of which a task scans about ``split_bytes`` at most, or one row group where those are larger.
+
+    Splits can only be sized per session, so large tables are opened in a copy of it, and the caller's stays as it is.
+    """
+    table = spark.read.parquet(path)
+    splits = math.ceil(input_bytes(table) / split_bytes)
+    if splits <= int(spark.conf.get(MIN_SPLITS_SETTING, None) or spark.sparkContext.defaultParallelism):
+        return table
+    reader = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    reader.conf.set(MIN_SPLITS_SETTING, splits)
+    # A union belongs to the session of its first side.
+    return table.limit(0).union(reader.read.schema(table.schema).parquet(path))

@@ -14,10 +14,13 @@ from patronmap.config import Paths
 from patronmap.errors import MissingInputError, SettingsError
 from patronmap.session import new_work_folder, together
 from patronmap.sources.csv_tables import read_csv, write_csv
-from patronmap.sources.files import is_committed, path_exists
-from patronmap.sources.schemas import Table
+from patronmap.sources.files import is_committed, path_exists, read_in_splits
+from patronmap.sources.schemas import INVOICE_LINES, Table
 
 FORMATS = ("parquet", "csv")
+# Raw lines go from the scan straight into a shuffle. A task that feeds hundreds of others first gathers all of its
+# lines in memory, where they take over twenty times their size in Parquet.
+LINE_BYTES_PER_SCAN = 2**24
 
 _log = logging.getLogger(__name__)
 
@@ -62,6 +65,8 @@ class TableStore:
         try:
             if format == "csv":
                 return table.conform(read_csv(self.spark, path, table.types, table.other_type))
+            if table is INVOICE_LINES:
+                return table.conform(read_in_splits(self.spark, path, LINE_BYTES_PER_SCAN))
             return table.conform(self.spark.read.parquet(path))
         except AnalysisException as error:
             if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":

@@ -2,13 +2,14 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from patronmap.operators import cleaning, history, quality
 from patronmap.queries import lines, revenue, scoring
 from patronmap.sources.files import input_bytes
 from tests.samples import invoice_lines, line
-from tests.support import physical_plan
+from tests.support import assert_matches_sql, physical_plan
 
 GROUPING_OF_LINES = r"HashAggregate\(keys=\[(?=[^\]]*description)(?=[^\]]*unit_price)"
 SIZED_BY_INPUT = {("300", "REPARTITION_BY_NUM")}
@@ -33,6 +34,31 @@ def wide(spark, tiny_dir, monkeypatch):
     return session
 
 
+@pytest.fixture(scope="module")
+def bulky_dir(spark, tmp_path_factory):
+    """One file of 40 MB with 40 days of lines. Their long descriptions are made up for the test."""
+    folder = tmp_path_factory.mktemp("bulky")
+    days = [f"2024-{month:02}-{day:02} 10:00" for month in (1, 2) for day in range(1, 21)]
+    sold = [line(str(n % 300), f"A{n % 11}", "x" * 10_000, 1 + n * n % 97, days[n % 40]) for n in range(2000)]
+    twice = invoice_lines(spark, sold * 2).toArrow()
+    pq.write_table(twice, folder / "invoice_lines.parquet", 100, compression="none", use_dictionary=False)
+    return str(folder)
+
+
+@pytest.fixture
+def busy(spark):
+    """A session that makes splits as large as it may, as when there is plenty of input for every core."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    session.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    return session
+
+
+def scan_tasks(table):
+    scans = table._jdf.queryExecution().sparkPlan().collectLeaves()
+    return [scans.apply(place).inputRDD().getNumPartitions() for place in range(scans.size())]
+
+
 def test_larger_files_are_dealt_to_more_tasks(spark, tmp_path, monkeypatch):
     folder = tmp_path / "raw lines"
     invoice_lines(spark, [line(str(number % 400)) for number in range(800)]).write.parquet(str(folder))
@@ -106,3 +132,18 @@ def test_the_tasks_of_spike_products_are_never_fused(wide, tiny_dir):
 
 def test_the_tasks_of_the_trend_are_never_fused(wide, tiny_dir):
     assert shuffles_by_customer(physical_plan(revenue.revenue_trend(wide, tiny_dir))) == SIZED_BY_INPUT
+
+
+def test_weekday_revenue_scans_a_large_file_in_small_splits(busy, bulky_dir):
+    settings = busy.conf.getAll
+    weekdays = revenue.revenue_by_weekday(busy, bulky_dir)
+    assert scan_tasks(weekdays) == [3]
+    assert "GreaterThan(quantity,0)" in physical_plan(weekdays)
+    assert weekdays._jdf.sparkSession().equals(busy._jsparkSession)
+    assert busy.conf.getAll == settings
+    assert_matches_sql(weekdays, revenue.WEEKDAY_REVENUE_SQL, bulky_dir)
+
+
+def test_splits_that_are_smaller_still_are_kept(busy, bulky_dir):
+    busy.conf.set("spark.sql.files.maxPartitionBytes", "4m")
+    assert scan_tasks(lines.read_sales(busy, bulky_dir)) == [10]
