@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from patronmap.config import DEFAULTS
 from patronmap.functions.numeric import sum_or_zero
+from patronmap.operators.cleaning import ORDER_COLUMNS, line_tasks
 from patronmap.operators.features import SaleTotals
 from patronmap.operators.quantiles import summarise_groups
 from patronmap.operators.reshape import features_long
+from patronmap.session import deal_out
 from patronmap.sources.schemas import KEY
 
 # 2**14 registers per sketch give a standard error of 0.8%.
@@ -66,21 +68,26 @@ def quality_summary(
     )
 
 
+def _volume(lines: DataFrame, value: Column) -> Column:
+    """The number of invoices and of lines, and the total value. More lines spread their invoices over more tasks."""
+    totals = [sum_or_zero(name).alias(name) for name in ("lines", "value")]
+    orders = lines.groupBy(*ORDER_COLUMNS).agg(F.count("*").alias("lines"), F.sum(value).alias("value"))
+    invoices = deal_out(orders, line_tasks(lines), "invoice_no").groupBy("invoice_no").agg(*totals)
+    return invoices.select(F.struct(F.count("invoice_no").alias("invoices"), *totals)).scalar()
+
+
 def revenue_kpis(sales: DataFrame, cancellations: DataFrame) -> DataFrame:
     """Nine headline figures as metric and value.
 
     Returns include those of customers who never bought, so net revenue can lie below the customers' net total.
     """
-    returns = F.struct(F.count_distinct("invoice_no").alias("invoices"), sum_or_zero(F.abs("amount")).alias("value"))
-    volume = F.struct(F.count("*").alias("lines"), sum_or_zero("amount").alias("value"))
     figures = sales.agg(
         F.count_distinct(KEY).alias("customers"),
-        F.count_distinct("invoice_no").alias("invoices"),
         F.count_distinct("stock_code").alias("products"),
-    ).withColumns({"returned": cancellations.select(returns).scalar(), "sold": sales.select(volume).scalar()})
+    ).withColumns({"returned": _volume(cancellations, F.abs("amount")), "sold": _volume(sales, F.col("amount"))})
     metrics = {
         "customers": F.col("customers"),
-        "invoices": F.col("invoices"),
+        "invoices": F.col("sold.invoices"),
         "cancelled_invoices": F.col("returned.invoices"),
         "unique_products": F.col("products"),
         "line_items": F.col("sold.lines"),

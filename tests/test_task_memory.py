@@ -25,6 +25,11 @@ def shuffles_by_customer(plan):
     return set(re.findall(r"Exchange hashpartitioning\(customer_id#.*, (\d+)\), (\w+)", plan))
 
 
+def shuffles_by_invoice(plan):
+    """The same for every shuffle that has the invoice number among its keys."""
+    return set(re.findall(r"Exchange hashpartitioning\(.*invoice_no#.*, (\d+)\), (\w+)", plan))
+
+
 @pytest.fixture
 def wide(spark, tiny_dir, monkeypatch):
     """A session with more shuffle partitions than the 300 tasks that the lines call for."""
@@ -147,3 +152,16 @@ def test_weekday_revenue_scans_a_large_file_in_small_splits(busy, bulky_dir):
 def test_splits_that_are_smaller_still_are_kept(busy, bulky_dir):
     busy.conf.set("spark.sql.files.maxPartitionBytes", "4m")
     assert scan_tasks(lines.read_sales(busy, bulky_dir)) == [10]
+
+
+def test_the_headline_figures_count_invoices_in_tasks_sized_by_the_lines(wide, tiny_dir):
+    figures = quality.revenue_kpis(*lines.read_clean_lines(wide, tiny_dir))
+    assert shuffles_by_invoice(physical_plan(figures)) == SIZED_BY_INPUT
+
+
+def test_an_invoice_of_several_orders_counts_once_in_the_headline_figures(spark):
+    orders = [{}, {"customer": 2}, {"at": "2024-01-02 10:00"}]
+    raw = invoice_lines(spark, [line(invoice, price=2.0, **order) for invoice in ("1", "C1") for order in orders])
+    figures = dict(quality.revenue_kpis(*cleaning.clean_lines(raw)).collect())
+    wanted = {"invoices": 1, "cancelled_invoices": 1, "line_items": 3, "gross_revenue": 6, "return_value_abs": 6}
+    assert {name: figures[name] for name in wanted} == wanted
