@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from patronmap.config import DEFAULTS
 from patronmap.functions.formatting import shortened
 from patronmap.functions.numeric import whole_cents
+from patronmap.operators.cleaning import line_tasks
 from patronmap.operators.ranking import top_rows
+from patronmap.session import deal_out
 from patronmap.sources.schemas import KEY
 
 
@@ -120,10 +122,16 @@ def _is_on(days: Sequence[date]) -> Column:
 def anomaly_invoices(sales: DataFrame, days: Sequence[date], n: int = 10) -> DataFrame:
     """The ``n`` largest invoices on the given days, numbered in invoice_rank."""
     invoice = ["sale_date", "invoice_no", KEY, "country"]
-    invoices = (
+    orders = (
         sales.where(_is_on(days))
+        .groupBy(*invoice, "invoice_date")
+        .agg(F.sum("amount").alias("amount"), F.count("*").alias("lines"))
+    )
+    # A few days can hold most of the sales, so the tasks are sized by all of those.
+    invoices = (
+        deal_out(orders, line_tasks(sales), *invoice)
         .groupBy(*invoice)
-        .agg(F.sum("amount").alias("invoice_revenue"), F.count("*").alias("line_items"))
+        .agg(F.sum("amount").alias("invoice_revenue"), F.sum("lines").alias("line_items"))
     )
     order = [whole_cents("invoice_revenue").desc(), *map(F.asc_nulls_last, invoice)]
     return top_rows(invoices, order, n, "invoice_rank")

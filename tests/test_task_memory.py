@@ -165,3 +165,14 @@ def test_an_invoice_of_several_orders_counts_once_in_the_headline_figures(spark)
     figures = dict(quality.revenue_kpis(*cleaning.clean_lines(raw)).collect())
     wanted = {"invoices": 1, "cancelled_invoices": 1, "line_items": 3, "gross_revenue": 6, "return_value_abs": 6}
     assert {name: figures[name] for name in wanted} == wanted
+
+
+def test_spike_invoices_are_totalled_in_tasks_sized_by_the_lines(wide, tiny_dir):
+    assert shuffles_by_invoice(physical_plan(revenue.anomaly_invoices(wide, tiny_dir))) == SIZED_BY_INPUT
+
+
+def test_spike_invoices_scan_a_large_file_in_small_splits(busy, bulky_dir):
+    invoices = revenue.anomaly_invoices(busy, bulky_dir)
+    assert scan_tasks(invoices) == [3]
+    assert physical_plan(invoices).count("GreaterThanOrEqual(invoice_date") == 6
+    assert_matches_sql(invoices, revenue.SPIKE_INVOICES_SQL, bulky_dir)
