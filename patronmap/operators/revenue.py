@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from patronmap.config import DEFAULTS
 from patronmap.functions.formatting import shortened
 from patronmap.functions.numeric import whole_cents
-from patronmap.operators.cleaning import line_tasks
+from patronmap.operators.cleaning import ORDER_COLUMNS, line_tasks
 from patronmap.operators.ranking import top_rows
 from patronmap.session import deal_out
 from patronmap.sources.schemas import KEY
@@ -140,14 +140,18 @@ def anomaly_invoices(sales: DataFrame, days: Sequence[date], n: int = 10) -> Dat
 def anomaly_products(sales: DataFrame, days: Sequence[date], n: int = 8) -> DataFrame:
     """The ``n`` products with most revenue on the given days together, numbered in product_rank."""
     product = ["stock_code", "description"]
+    totals = [F.sum(name).alias(name) for name in ("amount", "quantity")]
+    ordered = sales.where(_is_on(days)).groupBy(*ORDER_COLUMNS, *product).agg(*totals)
     products = (
-        sales.where(_is_on(days))
+        deal_out(ordered, line_tasks(sales), *product, "invoice_no")
+        .groupBy(*product, "invoice_no")
+        .agg(*totals)
         .groupBy(*product)
         .agg(
             shortened(F.col("description")).alias("short_description"),
             F.sum("amount").alias("revenue"),
             F.sum("quantity").alias("quantity"),
-            F.count_distinct("invoice_no").alias("invoices"),
+            F.count("invoice_no").alias("invoices"),
         )
     )
     return top_rows(products, [whole_cents("revenue").desc(), *map(F.asc_nulls_last, product)], n, "product_rank")

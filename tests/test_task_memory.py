@@ -176,3 +176,13 @@ def test_spike_invoices_scan_a_large_file_in_small_splits(busy, bulky_dir):
     assert scan_tasks(invoices) == [3]
     assert physical_plan(invoices).count("GreaterThanOrEqual(invoice_date") == 6
     assert_matches_sql(invoices, revenue.SPIKE_INVOICES_SQL, bulky_dir)
+
+
+def test_spike_products_count_invoices_in_tasks_sized_by_the_lines(wide, tiny_dir):
+    assert shuffles_by_invoice(physical_plan(revenue.anomaly_products(wide, tiny_dir))) == SIZED_BY_INPUT
+
+
+def test_spike_products_scan_a_large_file_in_small_splits(busy, bulky_dir):
+    products = revenue.anomaly_products(busy, bulky_dir)
+    assert scan_tasks(products) == [3]
+    assert_matches_sql(products, revenue.SPIKE_PRODUCTS_SQL, bulky_dir)
