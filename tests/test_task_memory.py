@@ -186,3 +186,10 @@ def test_spike_products_scan_a_large_file_in_small_splits(busy, bulky_dir):
     products = revenue.anomaly_products(busy, bulky_dir)
     assert scan_tasks(products) == [3]
     assert_matches_sql(products, revenue.SPIKE_PRODUCTS_SQL, bulky_dir)
+
+
+def test_the_trend_scans_a_large_file_in_small_splits(busy, bulky_dir):
+    trend = revenue.revenue_trend(busy, bulky_dir)
+    assert scan_tasks(trend) == [3]
+    assert {chosen_by for _, chosen_by in shuffles_by_invoice(physical_plan(trend))} == {"REPARTITION_BY_NUM"}
+    assert_matches_sql(trend, revenue.REVENUE_TREND_SQL, bulky_dir)
