@@ -18,6 +18,9 @@ from patronmap.operators.ranking import top_rows
 from patronmap.session import deal_out
 from patronmap.sources.schemas import KEY
 
+# A day is copied to each stretch of the calendar that reaches it, so never more often than this.
+TREND_STRETCHES = 64
+
 
 def daily_revenue(sales: DataFrame) -> DataFrame:
     """Gross revenue and distinct invoices of every day with a sale."""
@@ -53,34 +56,20 @@ def revenue_trend(daily: DataFrame, span: float = DEFAULTS.reports.trend_span) -
 
     Each day gets its own quadratic, fitted with tricube weights to the nearest ``span`` of the trading days.
     Days without sales are absent, not zero. The work depends on the number of days, never on that of sales.
+    Pairs of days grow with the square of that number, so they are summed as they arise and never shuffled or kept.
     """
-    calendar = Window.orderBy("sale_date")
-    days = F.count("*").over(calendar.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    numbered = daily.withColumns({"day_no": F.row_number().over(calendar), "days": days})
-    # The small addition keeps a product such as 0.2 * 35 from falling just short of its whole number.
-    neighbours = F.greatest(F.floor(F.col("days") * span + 1e-9), F.lit(1))
-    fits_in_reach = F.sequence(
-        F.greatest(F.col("day_no") - neighbours + 1, F.lit(1)), F.least(F.col("day_no") + neighbours - 1, "days")
-    )
-    fit = Window.partitionBy("fit_no")
-
-    def own(column: str) -> Column:
-        return F.max(F.when(F.col("day_no") == F.col("fit_no"), F.col(column)))
-
-    nearness = F.row_number().over(fit.orderBy(F.abs("offset")))
+    distances = F.sort_array(F.transform("near_dates", lambda day: F.abs(F.datediff(day, "sale_date"))))
     weighted = (
-        numbered.withColumn("fit_no", F.explode(fits_in_reach))
-        .repartition("fit_no")
-        .withColumn("offset", F.datediff("sale_date", own("sale_date").over(fit)))
-        .withColumn("rise", F.col("revenue") - own("revenue").over(fit))
-        .withColumn("nearness", nearness)
-        .where(F.col("nearness") <= neighbours)
-        .withColumn("u", F.col("offset") / F.greatest(F.max(F.abs("offset")).over(fit), F.lit(1)))
-        .withColumn("weight", F.pow(1 - F.pow(F.abs("u"), 3), 3))
+        _with_near_days(daily, span)
+        .withColumn("reach", F.greatest(F.get(distances, F.col("neighbours") - 1), F.lit(1)))
+        .withColumn("near", F.explode(F.arrays_zip("near_dates", "near_revenues")))
+        .withColumn("rise", F.col("near.near_revenues") - F.col("revenue"))
+        .withColumn("u", F.datediff("near.near_dates", "sale_date") / F.col("reach"))
+        .withColumn("weight", F.when(F.abs("u") < 1, F.pow(1 - F.pow(F.abs("u"), 3), 3)))
     )
     terms = [F.col("weight") * F.pow("u", power) for power in range(5)]
-    moments = weighted.groupBy("fit_no").agg(
-        *(own(column).alias(column) for column in daily.columns),
+    moments = weighted.groupBy("stretch", "fit_no").agg(
+        *(F.first(column).alias(column) for column in daily.columns),
         F.count_if(F.col("weight") > 0).alias("weighted_days"),
         *(F.sum(term).alias(f"s{power}") for power, term in enumerate(terms)),
         *(F.sum(term * F.col("rise")).alias(f"t{power}") for power, term in enumerate(terms[:3])),
@@ -91,6 +80,52 @@ def revenue_trend(daily: DataFrame, span: float = DEFAULTS.reports.trend_span) -
     return trend.withColumn("residual", F.col("revenue") - F.col("trend"))
 
 
+def _with_near_days(daily: DataFrame, span: float) -> DataFrame:
+    """Give each day the dates and revenues of all days that may be among its nearest ``neighbours``.
+
+    The calendar is cut into stretches. Each goes to a task once, together with the days that its ends reach.
+    """
+    calendar = Window.orderBy("sale_date")
+    days = F.count("*").over(calendar.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    # The small addition keeps a product such as 0.2 * 35 from falling just short of its whole number.
+    in_span = F.least(F.greatest(F.floor(F.col("days") * span + 1e-9), F.lit(1)), "days")
+    day_no, fit_no, first_no, neighbours = map(F.col, ("day_no", "fit_no", "first_no", "neighbours"))
+
+    def stretch_of(number: Column) -> Column:
+        return F.ceil(F.least(F.greatest(number, F.lit(1)), "days") / F.col("days") * TREND_STRETCHES)
+
+    def in_order(column: str) -> Column:
+        return F.sort_array(F.collect_list(F.struct(day_no, column)))[column]
+
+    stretches = (
+        daily.withColumns({"day_no": F.row_number().over(calendar), "days": days})
+        .withColumn("neighbours", in_span.cast("int"))
+        .withColumn(
+            "stretch", F.explode(F.sequence(stretch_of(day_no - neighbours + 1), stretch_of(day_no + neighbours - 1)))
+        )
+        .repartition(min(daily.sparkSession.sparkContext.defaultParallelism, TREND_STRETCHES), "stretch")
+        .groupBy("stretch", "neighbours")
+        .agg(
+            F.min(day_no).alias("first_no"),
+            F.collect_list(F.when(stretch_of(day_no) == F.col("stretch"), day_no)).alias("own_days"),
+            *(in_order(column).alias(column) for column in daily.columns),
+        )
+    )
+    start = F.greatest(fit_no - neighbours + 1, first_no)
+
+    def near(column: str) -> Column:
+        return F.slice(column, start - first_no + 1, fit_no + neighbours - start)
+
+    return stretches.withColumn("fit_no", F.explode("own_days")).select(
+        "stretch",
+        fit_no,
+        neighbours,
+        *(F.get(column, fit_no - first_no).alias(column) for column in daily.columns),
+        near("sale_date").alias("near_dates"),
+        near("revenue").alias("near_revenues"),
+    )
+
+
 def _quadratic_intercept() -> Column:
     """Cramer's rule on the normal equations, whose entries are the moments s0 to s4 and t0 to t2."""
     s0, s1, s2, s3, s4, t0, t1, t2 = map(F.col, ("s0", "s1", "s2", "s3", "s4", "t0", "t1", "t2"))

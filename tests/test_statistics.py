@@ -223,6 +223,21 @@ class TestTrend:
         spiked = self.trend_of(spark, days, amounts + 900 * (days == 60))
         assert revenue.spike_dates(spiked, 1) == [date(2024, 3, 1)]
 
+    def test_a_long_history_is_fitted_across_long_closures(self, spark):
+        random = np.random.default_rng(7)
+        days, amounts = random.choice([1, 2, 900], 1000, p=[0.8, 0.19, 0.01]).cumsum(), random.lognormal(8, 1, 1000)
+        found = frame(self.trend_of(spark, days[::-1], amounts[::-1]), "sale_date")
+        assert found.revenue.tolist() == amounts.tolist()
+        assert found.trend.to_numpy() == pytest.approx(brute_force.local_quadratic(days, amounts), rel=1e-6)
+
+    @pytest.mark.parametrize("span", [0.2, 1.0, 1.5])
+    def test_every_day_keeps_its_own_values_and_gaps(self, spark, span):
+        days = [(date(2024, 1, 1) + timedelta(day), float(day * day), day if day % 3 else None) for day in range(150)]
+        daily = small_table(spark, [*days, (None, 5.0, 1)], "sale_date date, revenue double, invoices long")
+        found = revenue.revenue_trend(daily, span)
+        assert rows(found.select(*daily.columns)) == rows(daily)
+        assert [row.residual for row in found.collect()] == pytest.approx([0] * 151, abs=1e-8)
+
 
 @pytest.mark.parametrize(
     ("display", "shown"),

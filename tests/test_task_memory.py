@@ -4,8 +4,10 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from patronmap.operators import cleaning, history, quality
+from patronmap.operators.revenue import revenue_trend
 from patronmap.queries import lines, revenue, scoring
 from patronmap.sources.files import input_bytes
 from tests.samples import invoice_lines, line
@@ -64,6 +66,13 @@ def scan_tasks(table):
     return [scans.apply(place).inputRDD().getNumPartitions() for place in range(scans.size())]
 
 
+def shuffled_rows(step):
+    """How many rows a step that has run, and all steps before it, wrote to shuffles."""
+    written, earlier = step.metrics().get("shuffleRecordsWritten"), step.children()
+    own = written.get().value() if written.isDefined() else 0
+    return own + sum(shuffled_rows(earlier.apply(place)) for place in range(earlier.size()))
+
+
 def test_larger_files_are_dealt_to_more_tasks(spark, tmp_path, monkeypatch):
     folder = tmp_path / "raw lines"
     invoice_lines(spark, [line(str(number % 400)) for number in range(800)]).write.parquet(str(folder))
@@ -193,3 +202,17 @@ def test_the_trend_scans_a_large_file_in_small_splits(busy, bulky_dir):
     assert scan_tasks(trend) == [3]
     assert {chosen_by for _, chosen_by in shuffles_by_invoice(physical_plan(trend))} == {"REPARTITION_BY_NUM"}
     assert_matches_sql(trend, revenue.REVENUE_TREND_SQL, bulky_dir)
+
+
+def test_the_trend_shuffles_rows_in_proportion_to_its_days(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+
+    def shuffled(days):
+        day = F.col("id").cast("int")
+        daily = session.range(days).select(F.date_from_unix_date(day).alias("sale_date"), F.sqrt(day).alias("revenue"))
+        trend = revenue_trend(daily)
+        assert len(trend.collect()) == days
+        return shuffled_rows(trend._jdf.queryExecution().executedPlan())
+
+    assert 0 < shuffled(2000) < 4.5 * shuffled(500)
